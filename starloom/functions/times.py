@@ -9,7 +9,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SECONDS_PER_DAY = 86_400
 
 _MONTH = r"(?!0000)\d{4}-\d\d?"
-_DAY_AND_TIME = r"-\d\d?[ T]\d\d?:\d\d?(?::\d\d?(?:\.\d+)?)?"
+_MINUTE = _MONTH + r"-\d\d?[ T]\d\d?:\d\d?"
+_SECONDS = r":\d\d?(?:\.\d+)?"
 _OFFSET = r"Z|[+-]\d\d:\d\d"
 
 
@@ -21,14 +22,17 @@ def parse_instant(text: Column | str) -> Column:
     text such as ``12:30`` as a time of the current day.
     """
     text = F.trim(text)
-    with_seconds = F.regexp_replace(text, rf"([ T]\d+:\d+)({_OFFSET})\z", "$1:00$2")
     with_day = F.substring_index(F.concat(text, F.lit("-01")), "-", 3)
-    return (
-        F.when(text.rlike(rf"\A{_MONTH}{_DAY_AND_TIME}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_MONTH}(?:-\d\d?)?\z"), F.concat(with_day, F.lit("T00:00:00Z")))
-        .when(text.rlike(rf"\A{_MONTH}{_DAY_AND_TIME}(?:{_OFFSET})\z"), with_seconds)
-        .try_cast("timestamp")
-    )
+    # Each shape, commonest first, and how it is spelled out to the second and with an offset.
+    spellings = {
+        _MINUTE + _SECONDS: F.concat(text, F.lit("Z")),
+        _MONTH + r"(?:-\d\d?)?": F.concat(with_day, F.lit("T00:00:00Z")),
+        f"{_MINUTE}{_SECONDS}(?:{_OFFSET})": text,
+        _MINUTE: F.concat(text, F.lit(":00Z")),
+        f"{_MINUTE}(?:{_OFFSET})": F.regexp_replace(text, rf"({_OFFSET})\z", ":00$1"),
+    }
+    spelled_out = [F.when(text.rlike(rf"\A{shape}\z"), full) for shape, full in spellings.items()]
+    return F.coalesce(*spelled_out).try_cast("timestamp")
 
 
 def utc_date(moment: Column | str) -> Column:

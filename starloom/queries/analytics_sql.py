@@ -109,8 +109,9 @@ FROM valued WINDOW peers AS (PARTITION BY category)
 # The queries below estimate or learn their results. These state the exact figures to hold them to.
 
 EXACT_COLUMN_PROFILE = f"""{WITH_DROPS},
+one_zero AS (SELECT * REPLACE (if(total_amount = 0, 0, total_amount) AS total_amount) FROM order_rows),
 cells AS (
-    SELECT * FROM (SELECT delivered_at, COLUMNS(* EXCLUDE (delivered_at))::VARCHAR FROM order_rows)
+    SELECT * FROM (SELECT delivered_at, COLUMNS(* EXCLUDE (delivered_at))::VARCHAR FROM one_zero)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_at)))))
 SELECT delivered_at, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
        count(DISTINCT cell) AS distinct_count

@@ -2,9 +2,12 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.sources.archive import SCHEMAS
+from starloom.sources import files
 
 
 def day(number: int) -> datetime:
@@ -48,9 +51,9 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the archive's feeds as views."""
     with duckdb.connect() as connection:
-        for feed in SCHEMAS:
-            path = Path(folder, f"{feed}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)
+        for feed in Path(folder).glob("*.parquet"):
+            pattern = feed / "*.parquet" if feed.is_dir() else feed
+            connection.read_parquet(str(pattern)).create_view(feed.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -64,8 +67,47 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str, close: Sequence
 
     order = [(name, "ascending") for name in actual.column_names if name not in close]
     for name in close:
-        values = (table.sort_by(order)[name].to_pylist() for table in (actual, expected))
-        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) for a, b in zip(*values))
+        got, wanted = (table.sort_by(order)[name].to_pylist() for table in (actual, expected))
+        # A small difference of large terms carries the rounding error of those terms.
+        rounding = 16 * math.ulp(max(map(abs, wanted), default=0))
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=rounding) for a, b in zip(got, wanted))
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def stops_at_write(number: int, job: Callable[[], object], *, committed: bool = False) -> bool:
+    """Run ``job`` as if its process died at its nth table write, counted from 0.
+
+    The write's data files are there either way; with ``committed`` its version is published too.
+    Returns False if the job finished with fewer writes.
+    """
+    publish, writes = files.publish_text, count()
+
+    def dying_publish(*arguments) -> None:
+        position = next(writes)
+        if position < number + committed:
+            publish(*arguments)
+        if position >= number:
+            raise RuntimeError("simulated stop")
+
+    with mock.patch.object(files, "publish_text", dying_publish):
+        try:
+            job()
+        except Exception as error:
+            if "simulated stop" not in str(error):
+                raise
+            return True
+    return False
 
 
 def plan_of(rows: DataFrame) -> str:
