@@ -9,9 +9,9 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SECONDS_PER_DAY = 86_400
 
 _MONTH = r"(?!0000)\d{4}-\d\d?"
-_MINUTE = _MONTH + r"-\d\d?[ T]\d\d?:\d\d?"
-_SECONDS = r":\d\d?(?:\.\d+)?"
-_OFFSET = r"Z|[+-]\d\d:\d\d"
+_DAY = r"-\d\d?"
+_TIME = r"[ T]\d\d?:\d\d?(?::\d\d?(?:\.\d+)?)?"
+_OFFSET = r"(Z|[+-]\d\d:\d\d)"
 
 
 def parse_instant(text: Column | str) -> Column:
@@ -22,17 +22,19 @@ def parse_instant(text: Column | str) -> Column:
     text such as ``12:30`` as a time of the current day.
     """
     text = F.trim(text)
-    with_day = F.substring_index(F.concat(text, F.lit("-01")), "-", 3)
-    # Each shape, commonest first, and how it is spelled out to the second and with an offset.
-    spellings = {
-        _MINUTE + _SECONDS: F.concat(text, F.lit("Z")),
-        _MONTH + r"(?:-\d\d?)?": F.concat(with_day, F.lit("T00:00:00Z")),
-        f"{_MINUTE}{_SECONDS}(?:{_OFFSET})": text,
-        _MINUTE: F.concat(text, F.lit(":00Z")),
-        f"{_MINUTE}(?:{_OFFSET})": F.regexp_replace(text, rf"({_OFFSET})\z", ":00$1"),
-    }
-    spelled_out = [F.when(text.rlike(rf"\A{shape}\z"), full) for shape, full in spellings.items()]
-    return F.coalesce(*spelled_out).try_cast("timestamp")
+    is_plain = text.rlike(rf"\A{_MONTH}(?:{_DAY}(?:{_TIME})?)?\z")
+    has_offset = text.rlike(rf"\A{_MONTH}{_DAY}{_TIME}{_OFFSET}\z")
+    # The cast accepts an offset only after seconds.
+    with_seconds = F.regexp_replace(text, rf"([ T]\d+:\d+){_OFFSET}\z", "$1:00$2")
+    return F.when(is_plain, as_utc(text.try_cast("timestamp_ntz"))).when(
+        has_offset, with_seconds.try_cast("timestamp")
+    )
+
+
+def as_utc(wall_time: Column) -> Column:
+    """The instant at which clocks in UTC show a time that has no zone."""
+    elapsed = wall_time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_micros(F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND")))
 
 
 def utc_date(moment: Column | str) -> Column:

@@ -126,10 +126,14 @@ def _has_key(on: Sequence[str]) -> Column:
 
 def _like(target: DataFrame, source: DataFrame) -> DataFrame:
     """The source in the target's columns and types. Its other columns are left out."""
-    if source.dtypes == target.dtypes:
-        return source
+    alike = set(source.dtypes)
     return source.select(
-        [F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in target.schema]
+        [
+            quoted(field.name)
+            if (field.name, field.dataType.simpleString()) in alike
+            else F.col(quoted(field.name)).cast(field.dataType).alias(field.name)
+            for field in target.schema
+        ]
     )
 
 

@@ -7,13 +7,15 @@ slices are written once before they are counted.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.positions import partition_of, row_in_partition
 from starloom.scratch import materialize
 
-_SLICE, _PLACE = "_slice", "_place"
+_ROW_ID = "_row_id"
 
 
 def number_rows(
@@ -21,8 +23,8 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``, a BIGINT that counts from ``start`` without gaps in the given order."""
     sliced = _ordered_slices(rows, order)
-    shift = _slice_shifts(sliced, size=F.count("*"), origin=F.min(_PLACE), start=start)
-    return sliced.withColumn(name, F.col(_PLACE) + shift).drop(_SLICE, _PLACE)
+    ahead = _size_of_earlier_slices(sliced, F.count("*")) + row_in_partition(F.col(_ROW_ID))
+    return sliced.withColumn(name, ahead + start).drop(_ROW_ID)
 
 
 def number_runs(
@@ -30,10 +32,9 @@ def number_runs(
 ) -> DataFrame:
     """Like `number_rows` for rows that each stand for ``length`` rows: 3, 1, 2 give 1, 4, 5."""
     sliced = _ordered_slices(runs, order)
-    shift = _slice_shifts(sliced, size=F.sum(length), origin=F.lit(0), start=1)
-    so_far = Window.partitionBy(_SLICE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
-    ahead = F.sum(length).over(so_far) - F.col(length)
-    return sliced.withColumn(name, ahead + shift).drop(_SLICE, _PLACE)
+    in_slice = Window.partitionBy(partition_of(F.col(_ROW_ID))).orderBy(_ROW_ID)
+    last = _size_of_earlier_slices(sliced, F.sum(length)) + F.sum(length).over(in_slice)
+    return sliced.withColumn(name, last - F.col(length) + 1).drop(_ROW_ID)
 
 
 def sparse_keys(rows: DataFrame, name: str) -> DataFrame:
@@ -52,16 +53,14 @@ def _ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
         .sortWithinPartitions(*order)
         .drop("_input")
     )
-    return materialize(
-        ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-    )
+    return materialize(ordered.withColumn(_ROW_ID, F.monotonically_increasing_id()))
 
 
-def _slice_shifts(sliced: DataFrame, size: Column, origin: Column, start: int) -> Column:
-    """What to add to a count that begins at ``origin`` in each slice. Collects a row per slice."""
-    slices = sorted(sliced.groupBy(_SLICE).agg(size, origin).collect())
-    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
-    for index, slice_size, slice_origin in slices:
-        shifts[index] = start - slice_origin
-        start += slice_size
-    return F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[{_SLICE}]")
+def _size_of_earlier_slices(sliced: DataFrame, size: Column) -> Column:
+    """For each row, the total ``size`` of the slices before its own. Collects a row per slice."""
+    if len(sliced.inputFiles()) <= 1:
+        return F.lit(0)
+    index = partition_of(F.col(_ROW_ID))
+    sizes = dict(sliced.groupBy(index).agg(size).collect())
+    totals = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
+    return F.get(F.expr(f"array({', '.join(f'{total}L' for total in totals)})"), index)

@@ -104,6 +104,11 @@ def set_aside(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{RAW}{name}" for name in columns})
 
 
+def take_back(rows: DataFrame, *columns: str) -> DataFrame:
+    """Undo `set_aside`."""
+    return rows.withColumnsRenamed({f"{RAW}{name}": name for name in columns})
+
+
 def raw_columns(rows: DataFrame) -> list[str]:
     """The columns that `set_aside` renamed."""
     return [name for name in rows.columns if name.startswith(RAW)]

@@ -1,27 +1,30 @@
 """From landed Parquet files to the order star: bronze, silver, dimensions, then the fact.
 
-Each write is atomic and each step can be repeated, so after a stop anywhere it is enough to start
-the run again.
+Every table records the last ingest batch it has loaded. So the gold tables join and sort only the
+rows that are new to them, and after a stop anywhere it is enough to start the run again.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.concurrency import for_each
-from starloom.functions.times import instant, load_clock
-from starloom.operators.quality import UNRESOLVED_LIMIT, Inspection
+from starloom.functions.times import load_clock
+from starloom.operators.quality import UNRESOLVED_LIMIT, Inspection, enforce_gate
 from starloom.plans.entities import ENTITIES, ORDERS, Entity
 from starloom.plans.order_star import (
+    advance_fact,
     dimension_table,
     fact_table,
+    inspect_orders,
     load_dimension,
-    load_fact,
     stored_members,
 )
+from starloom.sources.tables import Mark
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.ingest import ingest_files
+from starloom.streaming.ingest import INGESTED_AT, ingest_files, pending_rows
 
 
 def load_file_warehouse(
@@ -30,19 +33,27 @@ def load_file_warehouse(
     *,
     now: datetime | None = None,
     unresolved_limit: float = UNRESOLVED_LIMIT,
+    append_silver: bool = False,
 ) -> Inspection | None:
     """Run the whole load once over ``landing``, which has a folder per entity.
 
-    Returns the findings about the orders, or None while none have landed. If too many of their
-    keys are unresolved, `TooManyUnresolvedKeys` is raised and the fact stays as it was; the other
-    tables are loaded by then, and the next run offers all orders again.
+    Returns the findings about all orders so far, or None while none have landed. If too many of
+    their keys are unresolved, `TooManyUnresolvedKeys` is raised and the fact stays as it was; the
+    other tables are loaded by then, and the next run offers the held-back orders again.
+
+    Silver is overwritten from all of bronze, which applies the current cleaning rules to old rows
+    too. With ``append_silver`` only the new rows are cleaned.
     """
-    load_entities(landing, warehouse, ENTITIES, now=now)
-    orders = warehouse.silver(ORDERS.plural)
-    if not orders.exists():
+    load_entities(landing, warehouse, ENTITIES, now=now, append_silver=append_silver)
+    silver, fact = warehouse.silver(ORDERS.plural), fact_table(warehouse)
+    if not silver.exists():
         return None
     members = stored_members(warehouse)
-    return load_fact(fact_table(warehouse), orders.read(), members, limit=unresolved_limit)
+    inspection = inspect_orders(silver.read(), members)
+    enforce_gate(inspection, unresolved_limit)
+    orders, mark = pending_rows(silver, fact)
+    advance_fact(fact, orders, members, mark, repair=True)
+    return inspection
 
 
 def ingest_entities(
@@ -57,28 +68,40 @@ def ingest_entities(
     return dict(zip(names, for_each(warehouse.spark, ingest, names)))
 
 
-def publish_silver(warehouse: Warehouse, entity: Entity, bronze: DataFrame) -> DataFrame:
-    """Overwrite an entity's silver table with its cleaned bronze rows, and return them as stored."""
+def publish_silver(
+    warehouse: Warehouse, entity: Entity, bronze: DataFrame, mark: Mark | None = None
+) -> DataFrame:
+    """Overwrite an entity's silver table with its cleaned bronze rows; return them as stored."""
     silver = warehouse.silver(entity.plural)
-    silver.overwrite(entity.clean(bronze))
+    silver.overwrite(entity.clean(bronze), mark=mark)
     return silver.read()
 
 
 def load_entities(
-    landing: str, warehouse: Warehouse, entities: Sequence[Entity], *, now: datetime | None = None
+    landing: str,
+    warehouse: Warehouse,
+    entities: Sequence[Entity],
+    *,
+    now: datetime | None = None,
+    append_silver: bool = False,
 ) -> None:
     """Take each entity, side by side, through bronze and silver to its dimension if it has one."""
     now = load_clock(now)
 
     def load(entity: Entity) -> None:
-        bronze = warehouse.bronze(entity.name)
+        bronze, silver = warehouse.bronze(entity.name), warehouse.silver(entity.plural)
         ingest_files(f"{landing}/{entity.name}", bronze, now=now)
         if not bronze.exists():
             return
-        silver = publish_silver(warehouse, entity, bronze.read())
+        landed, mark = pending_rows(bronze, silver)
+        if append_silver:
+            silver.append(entity.clean(landed), mark=mark)
+        else:
+            publish_silver(warehouse, entity, bronze.read(), mark)
         if entity.dimension:
             table = dimension_table(warehouse, entity)
-            load_dimension(table, entity.dimension, silver, instant(now))
+            cleaned, mark = pending_rows(silver, table)
+            load_dimension(table, entity.dimension, cleaned, F.col(INGESTED_AT), mark=mark)
 
     for_each(warehouse.spark, load, entities)
 

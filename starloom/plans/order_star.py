@@ -25,6 +25,8 @@ from starloom.plans.entities import (
     Entity,
     arrival_order,
     raw_columns,
+    set_aside,
+    take_back,
 )
 from starloom.scratch import materialize
 from starloom.sources.tables import Mark, VersionedTable
@@ -136,6 +138,35 @@ def load_fact(
     return inspection
 
 
+def advance_fact(
+    fact: VersionedTable, orders: DataFrame, members: Members, mark: Mark, *, repair: bool = False
+) -> None:
+    """Like `upsert_fact`, for cleaned orders that may be older than the stored ones.
+
+    To compare the two, this fact keeps the natural keys as ``_raw_`` columns. They also let
+    ``repair`` fill in, in the same write, the null keys whose members have arrived since.
+    """
+    natural_keys = [dimension.natural_key for dimension in members]
+    keys = [dimension.surrogate_key for dimension in members]
+    stored = fact.current()
+    if repair and stored.exists:
+        null_keys = sum(F.isnull(key).cast("int") for key in keys)
+        waiting = fact.read().withColumn("_null_keys", null_keys).where(_any_null(keys)).drop(*keys)
+        offered = orders.unionByName(take_back(waiting, *natural_keys), allowMissingColumns=True)
+        is_news = F.isnull("_null_keys") | (null_keys < F.col("_null_keys"))
+        rows = resolve_orders(offered, members).where(is_news).drop("_null_keys")
+    else:
+        rows = resolve_orders(orders, members)
+    fact.upsert(
+        set_aside(rows, *natural_keys),
+        ["order_id"],
+        latest_by=arrival_order(orders),
+        only_newer=True,
+        # New members call for a repair even when there are no new orders.
+        mark=None if repair and stored.has_reached(mark) else mark,
+    )
+
+
 def verify_fact(fact: VersionedTable) -> None:
     """Raise unless the stored fact has the recorded number of rows and one row per order."""
     per_order = fact.read().groupBy("order_id").count()
@@ -161,8 +192,7 @@ def repair_fact_keys(fact: VersionedTable, orders: DataFrame, members: Members)
     loaded_rows = latest_per_key(orders.where(passes(ORDER_RULES)), version)
     natural_keys = loaded_rows.select(*version, *(dimension.natural_key for dimension in members))
 
-    rows = stored.where(" OR ".join(f"{key} IS NULL" for key in keys))
-    rows = rows.join(natural_keys, version, "left")
+    rows = stored.where(_any_null(keys)).join(natural_keys, version, "left")
     for dimension, known in members.items():
         key = dimension.surrogate_key
         rows = dimension.resolve(rows.withColumnRenamed(key, "_stored"), known)
@@ -181,3 +211,7 @@ def describe_orders(fact: DataFrame, customers: DataFrame, products: DataFrame)
     """Fact rows with their customer's name and their product's discounted price, by key."""
     named = lookup(fact, customers.select("DimCustomerKey", "full_name"), ["DimCustomerKey"])
     return lookup(named, products.select("DimProductsKey", "discounted_price"), ["DimProductsKey"])
+
+
+def _any_null(columns: list[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import EPOCH, instant, load_clock
 from starloom.operators.latest import latest_per_key
 from starloom.plans.sales_star import rebuild_sales_star
+from starloom.scratch import materialize
 from starloom.sources.tables import Mark, Version, VersionedTable
 from starloom.sources.warehouse import Warehouse
 
@@ -23,11 +24,18 @@ def load_sales_warehouse(
     warehouse: Warehouse,
     *,
     mark_column: str = "order_date",
+    backfill: bool = False,
     now: datetime | None = None,
 ) -> None:
-    """Run the whole load once. After a stop anywhere, it is enough to run it again."""
+    """Run the whole load once. After a stop anywhere, it is enough to run it again.
+
+    With ``backfill``, silver is also compared with the whole source; see `backfill_sales`.
+    """
+    silver, now = warehouse.silver("sales"), load_clock(now)
     load_sales_increment(source, warehouse, mark_column=mark_column, now=now)
-    rebuild_sales_star(warehouse.silver("sales").read(), warehouse)
+    if backfill:
+        backfill_sales(source, silver, now=now)
+    rebuild_sales_star(silver.read(), warehouse)
 
 
 def load_sales_increment(
@@ -48,6 +56,22 @@ def load_sales_increment(
     upsert_sales(silver, extract, now=now, mark=greatest_date(extract, mark_column))
 
 
+def backfill_sales(
+    source: DataFrame, silver: VersionedTable, *, now: datetime | None = None
+) -> Version:
+    """Upsert the orders that silver lacks or holds in an outdated version, whatever their dates.
+
+    Loading by a date mark never sees late, back-dated or undated rows. This catches up with them;
+    it leaves the other orders, their ``processed_date`` included, and the mark as they are.
+    """
+    latest = current_sales(source)
+    values = latest.drop("inserted_at")
+    stored = silver.read_or_empty(values.schema).select("order_id", F.struct("*").alias("_stored"))
+    is_current = F.struct(*values.columns).eqNullSafe(F.col("_stored"))
+    missed = latest.join(stored, "order_id", "left").where(~is_current).drop("_stored")
+    return upsert_sales(silver, materialize(missed), now=now)
+
+
 def extract_to_bronze(
     source: DataFrame,
     bronze: VersionedTable,

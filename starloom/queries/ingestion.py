@@ -34,8 +34,7 @@ def bronze_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze orders, with lineage, after a run per delivery and a last one that finds nothing."""
     archive, landing = Archive(spark, folder), scratch_folder(spark, "landing")
     bronze = scratch_warehouse(spark).bronze("orders")
-    for now in archive.arrival_times("order_drops"):
-        land(archive.delivery("order_drops", now), landing)
+    for now in archive.replay({"order_drops": landing}):
         ingest_files(landing, bronze, now=now)
     ingest_files(landing, bronze)
     return stored_rows(bronze, _BRONZE_ORDERS)

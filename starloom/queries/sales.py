@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.changes import ACTION
 from starloom.operators.numbering import number_rows
 from starloom.operators.shapes import empty_like, stack
 from starloom.plans import sales_star
 from starloom.plans.sales_source import create_typed_table, insert_batch
 from starloom.plans.sales_warehouse import (
+    backfill_sales,
     current_sales,
     extract_to_bronze,
     load_sales_increment,
@@ -18,8 +20,10 @@ from starloom.plans.sales_warehouse import (
 )
 from starloom.plans.summaries import refresh_monthly_revenue
 from starloom.queries.trial import scratch_warehouse, stored_rows
+from starloom.reports.revenue import PAYMENT_MIX
 from starloom.reports.sales_audits import restatements
 from starloom.sources.archive import Archive
+from starloom.sources.warehouse import Warehouse
 
 SALE_COLUMNS = """
     order_id bigint, order_date date, customer_id bigint, customer_name string,
@@ -87,6 +91,17 @@ def sales_load_by_last_updated(spark: SparkSession, folder: str) -> DataFrame:
     return stored_rows(warehouse.silver("sales"), f"{SALE_COLUMNS}, processed_date timestamp")
 
 
+def sales_backfill_missed(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver by order date, then catch up with what that missed; each order and its fate."""
+    archive, warehouse = Archive(spark, folder), scratch_warehouse(spark)
+    for now in archive.arrival_times(_FEED):
+        load_sales_increment(archive.as_of(_FEED, now), warehouse, now=now)
+    silver = warehouse.silver("sales")
+    backfill_sales(archive.read(_FEED), silver)
+    columns = StructType.fromDDL(SALE_COLUMNS).names
+    return silver.read_merged().select(*columns, F.col(ACTION).alias("backfill_action"))
+
+
 def sales_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Keep monthly revenue in step with each upsert; every run's figures and changes."""
     archive, warehouse = Archive(spark, folder), scratch_warehouse(spark)
@@ -130,11 +145,12 @@ def sales_dim_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_fact_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact, rebuilt with its dimensions: five keys and two measures per order."""
-    warehouse = scratch_warehouse(spark)
-    silver = warehouse.silver("sales")
-    silver.overwrite(_complete_silver(spark, folder))
-    sales_star.rebuild_sales_star(silver.read(), warehouse)
-    return warehouse.gold(sales_star.FACT).read()
+    return _rebuilt_star(spark, folder).gold(sales_star.FACT).read()
+
+
+def sales_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per country and payment type, asked of the stored star in SQL."""
+    return _rebuilt_star(spark, folder).sql(PAYMENT_MIX)
 
 
 def sales_sorted_by_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +166,14 @@ def _complete_silver(spark: SparkSession, folder: str) -> DataFrame:
     return sales.withColumn("processed_date", F.col("inserted_at")).drop("inserted_at")
 
 
+def _rebuilt_star(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark)
+    silver = warehouse.silver("sales")
+    silver.overwrite(_complete_silver(spark, folder))
+    sales_star.rebuild_sales_star(silver.read(), warehouse)
+    return warehouse
+
+
 def _rebuilt(spark: SparkSession, folder: str, name: str) -> DataFrame:
     silver = _complete_silver(spark, folder)
     return sales_star.rebuild_dimension(name, silver, scratch_warehouse(spark))

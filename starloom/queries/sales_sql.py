@@ -39,6 +39,15 @@ SALES_LOAD_BY_LAST_UPDATED = f"""{WITH_SALES}, {extracted_sales("last_updated")}
 SELECT {SALE_COLUMNS}, inserted_at AS processed_date FROM loaded_sales
 """
 
+SALES_BACKFILL_MISSED = f"""{WITH_SALES}, {extracted_sales("order_date")},
+missed AS (SELECT {SALE_COLUMNS} FROM current_sales EXCEPT SELECT {SALE_COLUMNS} FROM loaded_sales)
+SELECT {SALE_COLUMNS},
+       CASE WHEN order_id NOT IN (SELECT order_id FROM loaded_sales) THEN 'inserted'
+            WHEN order_id IN (SELECT order_id FROM missed) THEN 'updated'
+            ELSE 'kept' END AS backfill_action
+FROM current_sales
+"""
+
 SALES_REVENUE_RESTATEMENT = f"""{WITH_SALES},
 runs AS (
     SELECT inserted_at AS run_at, lead(inserted_at) OVER (ORDER BY inserted_at) AS next_run_at
@@ -88,6 +97,12 @@ FROM current_sales
 
 SALES_FACT_REBUILD = f"{WITH_SALES} SELECT {_FACT_COLUMNS} FROM current_sales"
 
+SALES_PAYMENT_MIX = f"""{WITH_SALES}
+SELECT country, payment_type, count(*) AS order_count,
+       coalesce(sum(quantity * unit_price::DECIMAL(28, 2)), 0)::DECIMAL(28, 2) AS revenue
+FROM current_sales GROUP BY ALL
+"""
+
 SALES_SORTED_BY_CUSTOMER = f"""{WITH_SALES}
 SELECT row_number() OVER (ORDER BY customer_name NULLS FIRST, order_id) AS sort_position,
        {SALE_COLUMNS}

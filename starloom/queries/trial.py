@@ -19,7 +19,7 @@ from starloom.plans.entities import (
 )
 from starloom.plans.order_star import Members, dimension_table, load_dimension, stored_members
 from starloom.scratch import scratch_folder
-from starloom.sources.archive import Archive, land
+from starloom.sources.archive import Archive
 from starloom.sources.tables import VersionedTable
 from starloom.sources.warehouse import Warehouse
 
@@ -41,12 +41,7 @@ def replay_deliveries(
     archive: Archive, landing: str, entities: Sequence[Entity]
 ) -> Iterator[datetime]:
     """Land the entities' files one delivery at a time, and yield the time of each."""
-    for at in archive.arrival_times(*(FEEDS[entity] for entity in entities)):
-        deliveries = [
-            (archive.delivery(FEEDS[entity], at), f"{landing}/{entity.name}") for entity in entities
-        ]
-        for_each(archive.spark, lambda delivery: land(*delivery), deliveries)
-        yield at
+    return archive.replay({FEEDS[entity]: f"{landing}/{entity.name}" for entity in entities})
 
 
 def backfill_dimensions(archive: Archive, warehouse: Warehouse) -> Members:

@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from starloom.functions.money import cents, discounted_price, money_sum
 from starloom.functions.text import email_domain
 
+# Spark SQL over the stored sales star, for `Warehouse.sql`.
+PAYMENT_MIX = """
+WITH totals AS (
+    SELECT DimCountryKey, DimPaymentKey, count(*) AS order_count,
+           CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(28, 2)) AS revenue
+    FROM gold_fact_sales
+    GROUP BY DimCountryKey, DimPaymentKey)
+SELECT country, payment_type, order_count, revenue
+FROM totals
+LEFT JOIN gold_dim_sales_countries USING (DimCountryKey)
+LEFT JOIN gold_dim_sales_payments USING (DimPaymentKey)
+"""
+
 
 def revenue_by_segment_year(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, customers, units and revenue per segment and year. Unknown customers have none."""

@@ -1,7 +1,6 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"{label}-{uuid4().hex}")
+    return files.make_temporary_folder(spark, shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

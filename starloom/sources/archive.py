@@ -5,15 +5,20 @@ arrived. Replaying it through the load jobs rebuilds a warehouse with the histor
 had, which is how a backfill or a trial of changed rules is run.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import for_each
 from starloom.functions.names import quoted
+from starloom.functions.positions import row_in_partition
 from starloom.functions.times import from_micros, instant
+from starloom.scratch import scratch_folder
+from starloom.sources import files
 
 _ARRIVAL = {"sales_source": "inserted_at"}
 
@@ -55,9 +60,6 @@ CSV_HEADERS = {
 # A micro-batch takes about this much Parquet for every core of the cluster.
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
-# The bits of monotonically_increasing_id() that count the rows within a partition.
-_ROW_IN_PARTITION = (1 << 33) - 1
-
 
 @dataclass(frozen=True)
 class Archive:
@@ -77,11 +79,10 @@ class Archive:
         # As a glob the path may name a single file; a plain path would have to be a folder.
         return reader.parquet(f"{self.folder}/{{{feed}.parquet}}")
 
-    def arrival_times(self, *feeds: str) -> list[datetime]:
-        """The time of every delivery of the feeds, ascending."""
-        times = [self.read(feed).select(F.unix_micros(_arrival(feed))) for feed in feeds]
-        distinct = reduce(DataFrame.union, times).distinct()
-        return sorted(from_micros(micros) for (micros,) in distinct.collect())
+    def arrival_times(self, feed: str) -> list[datetime]:
+        """The time of every delivery of a feed, ascending."""
+        times = self.read(feed).select(F.unix_micros(_arrival(feed))).distinct()
+        return sorted(from_micros(micros) for (micros,) in times.collect())
 
     def delivery(self, feed: str, at: datetime) -> DataFrame:
         """The rows that arrived at one time."""
@@ -91,12 +92,33 @@ class Archive:
         """The rows that had arrived by some time."""
         return self.read(feed).where(F.col(_arrival(feed)) <= instant(at))
 
+    def replay(self, landing_folders: Mapping[str, str]) -> Iterator[datetime]:
+        """Land each feed in its folder, one delivery at a time, and yield the time of each.
+
+        A feed is split into its deliveries in one pass; landing one then only moves its files.
+        """
+        waiting = scratch_folder(self.spark, "deliveries")
+
+        def split(feed: str) -> list[str]:
+            rows = self.read(feed).withColumn("_at", F.unix_micros(_arrival(feed)))
+            rows.write.partitionBy("_at").parquet(f"{waiting}/{feed}")
+            return files.matching_names(self.spark, f"{waiting}/{feed}/_at=*")
+
+        feeds_at = defaultdict(list)
+        for feed, partitions in zip(landing_folders, for_each(self.spark, split, landing_folders)):
+            for partition in partitions:
+                feeds_at[int(partition.removeprefix("_at="))].append(feed)
+        for at, feeds in sorted(feeds_at.items()):
+            for feed in feeds:
+                files.move(self.spark, f"{waiting}/{feed}/_at={at}", f"{landing_folders[feed]}/{at}")
+            yield from_micros(at)
+
     def export_csv(self, feed: str, folder: str) -> None:
         """Write a feed's lines as CSV files, in parallel and each with the header."""
         # The extra blank line gives even an empty export a file with a header.
         blank = self.spark.range(1, numPartitions=1).select(F.lit(""))
         lines = self.read(feed).select("line_text").union(blank)
-        opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
+        opens_file = row_in_partition(F.monotonically_increasing_id()) == 0
         text = F.concat_ws("\n", F.when(opens_file, CSV_HEADERS[feed]), "line_text")
         lines.select(text).write.mode("append").option("maxRecordsPerFile", 0).text(folder)
 

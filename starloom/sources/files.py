@@ -6,11 +6,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path. Spark's readers take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -23,10 +18,19 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return 0 if matches is None else len(matches)
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in and below a folder; 0 if it does not exist."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last component of every path that matches a glob pattern."""
     system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    # Joined in the JVM, because fetching them one by one takes several calls for each.
+    lines = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n") if paths else ""
+    return [line.rsplit("/", 1)[1] for line in lines.splitlines()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -41,23 +45,37 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or none. An existing file is an error."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by someone else")
+    move(spark, draft, path)
+
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must not be taken."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"Cannot move {source} to {target}")
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a folder that did not exist before, and have it removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder under a new, random name, and have it removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,6 +12,7 @@ This is an output convention for one writer at a time. All work on rows is ordin
 """
 
 import json
+import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -31,6 +32,9 @@ from starloom.sources import files
 
 SIGN = "_sign"
 
+# Up to this size, rewriting a whole table takes less time than finding the files to rewrite.
+SMALL_TABLE_ROWS = 250_000
+
 
 class NoSuchVersion(LookupError):
     """A table, or the requested version of it, does not exist."""
@@ -206,15 +210,15 @@ class VersionedTable:
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> Version:
         """Set columns where ``condition`` is true, rewriting only the files with such rows."""
         base = self.version()
-        matches = self._matches_per_file(base, lambda stored: stored.where(condition))
-        rows = changes.update_rows(self._scan(base.schema, matches), condition, assignments)
+        touched, matches = self._search(base, lambda stored: stored.where(condition))
+        rows = changes.update_rows(self._scan(base.schema, touched), condition, assignments)
         return self._commit(
             base,
             "UPDATE",
             schema=base.schema,
-            kept=self._without(base.parts, matches),
+            kept=self._without(base.parts, touched),
             written=self._write(rows)["written"] if matches else None,
-            rows_updated=sum(matches.values()),
+            rows_updated=matches,
         )
 
     def merge(
@@ -276,11 +280,25 @@ class VersionedTable:
                 return lookup(stored, keys.distinct(), keys.columns, "left_semi")
             return stored.join(keys.distinct(), keys.columns, "left_semi")
 
-        touched = self._matches_per_file(base, holding_keys)
+        if base.rows_total <= SMALL_TABLE_ROWS:
+            touched = set(base.parts)
+        else:
+            touched, _ = self._search(base, holding_keys)
         write = self._write(change(self._scan(schema, touched)), action=F.col(ACTION))
         kept = self._without(base.parts, touched)
         return self._commit(base, "MERGE", schema=schema, kept=kept, mark=mark, **write)
 
+    def cluster(self, by: Sequence[str]) -> Version:
+        """Rewrite the same rows into even files that each hold a narrow range of ``by``.
+
+        Run now and then, this merges small files, and lets changes to a range of keys, such as
+        recent orders, leave all other files alone.
+        """
+        base = self.version()
+        ordered = self._scan(base.schema, base.parts).orderBy([quoted(name) for name in by])
+        written = self._write(ordered)["written"]
+        return self._commit(base, "CLUSTER", schema=base.schema, kept=[], written=written)
+
     def drop(self) -> None:
         """Forget the table's rows, schema, marks and stream progress, if it exists.
 
@@ -307,19 +325,26 @@ class VersionedTable:
             found.update(f"{folder}/{name}" for name in names)
         return found
 
-    def _without(self, parts: Sequence[str], unwanted: Iterable[str]) -> list[str]:
-        affected = {file.split("/")[0] for file in unwanted} & set(parts)
-        return sorted(((set(parts) - affected) | self._files(affected)) - set(unwanted))
+    def _without(self, parts: Sequence[str], unwanted: set[str]) -> list[str]:
+        others = set(parts) - unwanted
+        split = others & {file.split("/")[0] for file in unwanted}
+        return sorted((others - split) | (self._files(split) - unwanted))
 
-    def _matches_per_file(
+    def _search(
         self, version: Version, matching: Callable[[DataFrame], DataFrame]
-    ) -> dict[str, int]:
+    ) -> tuple[set[str], int]:
+        """The files that hold matching rows, and the number of those rows.
+
+        Rows carry a checksum of their file's name, which is far cheaper to shuffle than the name.
+        A collision only has one more file rewritten.
+        """
         if not version.parts:
-            return {}
+            return set(), 0
         stored = self._scan(version.schema, version.parts)
-        matches = matching(stored.withColumn("_file", F.col("_metadata.file_path")))
-        counts = matches.groupBy("_file").count().collect()
-        return {"/".join(path.split("/")[-2:]): count for path, count in counts}
+        tagged = stored.withColumn("_file", F.expr("crc32(binary(_metadata.file_name))"))
+        counts = dict(matching(tagged).groupBy("_file").count().collect())
+        tags = {file: zlib.crc32(file.split("/")[1].encode()) for file in self._files(version.parts)}
+        return {file for file, tag in tags.items() if tag in counts}, sum(counts.values())
 
     def _write(self, rows: DataFrame, action: Column | None = None) -> dict:
         """Write rows to a new folder, counting them on the way. Returns fields of `Version`."""

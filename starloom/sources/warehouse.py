@@ -1,6 +1,6 @@
 """A warehouse: a folder per layer, with a folder per table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.names import quoted
 from starloom.sources import files
@@ -32,16 +32,17 @@ class Warehouse:
         """A dimension, fact or summary."""
         return self.table("gold", name)
 
-    def table_names(self, layer: str) -> list[str]:
-        """The tables that exist in a layer."""
-        folders = files.matching_names(self.spark, f"{self.location}/{layer}/*")
-        return sorted(name for name in folders if self.table(layer, name).exists())
-
-    def create_views(self) -> list[str]:
-        """Expose the current version of every table to SQL as ``<layer>_<table>``."""
-        views = []
-        for layer in LAYERS:
-            for name in self.table_names(layer):
-                views.append(f"{layer}_{name}")
-                self.table(layer, name).read().createOrReplaceTempView(quoted(views[-1]))
-        return views
+    def tables(self) -> dict[str, VersionedTable]:
+        """The tables that exist, by ``<layer>_<table>``."""
+        found = {
+            f"{layer}_{name}": self.table(layer, name)
+            for layer in LAYERS
+            for name in files.matching_names(self.spark, f"{self.location}/{layer}/*")
+        }
+        return {name: table for name, table in found.items() if table.exists()}
+
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL in which the current version of every table is the view ``<layer>_<table>``."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(quoted(name))
+        return self.spark.sql(query)

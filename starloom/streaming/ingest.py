@@ -1,24 +1,28 @@
 """Append the unseen Parquet files of a landing folder to a bronze table."""
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
-from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom.functions.times import instant, load_clock, to_micros
 from starloom.operators.rescue import RESCUED, rescue_misfits
-from starloom.operators.shapes import widen
+from starloom.operators.shapes import SchemaConflict, stack, widen
 from starloom.sources import files
 from starloom.sources.tables import Mark, VersionedTable
 from starloom.streaming.batches import drain
 
-INGESTED_AT, SOURCE_FILE = "_ingested_at", "_source_file"
+log = logging.getLogger(__name__)
+
+# The lineage of a bronze row: its file, when it was taken, and the number of that batch.
+SOURCE_FILE, INGESTED_AT, INGEST_BATCH = "_source_file", "_ingested_at", "_ingest_batch"
 
 # The field metadata that says when a column first landed, in microseconds since 1970.
 FIRST_SEEN = "first_seen_micros"
@@ -37,18 +41,31 @@ _STREAM_NAME = "ingest"
 def ingest_files(landing: str, bronze: VersionedTable, *, now: datetime | None = None) -> int:
     """Append every unseen file once, with row lineage, and return the number of rows added.
 
-    The table's schema gains each new column of the files and never loses one. Files that
-    disagree on a column's type stop the run before any write; `ingest_with_rescue` can take over
-    from there, as the two share their progress.
+    The table's schema gains each new column of the files and never loses one. While the folder
+    holds files that disagree with it on a type, it is taken as agreed by `ingest_with_rescue`.
     """
     spark, now = bronze.spark, load_clock(now)
-    before = bronze.current()
-    schema = track_schema(spark, landing, landed_columns(before.schema), now)
+    before, file_count = bronze.current(), files.count_files(spark, landing)
+    known = landed_columns(before.schema)
+    try:
+        schema = track_schema(spark, landing, known, now) if file_count else StructType()
+    except SchemaConflict as conflict:
+        if not known.names:
+            raise
+        log.warning("%s; rescuing the values that do not fit %s", conflict, bronze.location)
+        return ingest_with_rescue(landing, bronze, known, now=now)
     if not schema.names:
         return 0
+
+    def append(rows: DataFrame, mark: Mark) -> None:
+        # The stream may have listed a file that landed after the schema was inferred.
+        has_grown = files.count_files(spark, landing) != file_count
+        if has_grown and track_schema(spark, landing, schema, now).names != schema.names:
+            raise RuntimeError(f"New columns landed in {landing} during the run; start it again")
+        bronze.append(_stamped(rows, now, mark), mark=mark)
+
     stream = spark.readStream.schema(schema).options(**_STREAM_OPTIONS).parquet(landing)
-    stamped = stream.withColumns(_lineage(now))
-    drain(stamped, _STREAM_NAME, bronze, lambda rows, mark: bronze.append(rows, mark=mark))
+    drain(_with_source_file(stream), _STREAM_NAME, bronze, append)
     return bronze.current().rows_total - before.rows_total
 
 
@@ -58,20 +75,20 @@ def ingest_with_rescue(
     """Like `ingest_files`, but hold the table to ``agreed`` and rescue what does not fit it.
 
     A Parquet stream fails on a file whose types differ from its schema. So this streams the
-    folder's listing instead, and reads each batch with one scan per distinct file schema.
+    folder's listing instead, and reads each batch with one scan per distinct file schema. Both
+    functions share their progress, so either can take over from the other.
     """
     spark, now = bronze.spark, load_clock(now)
     if not files.count_matches(spark, landing):
         return 0
 
     def conformed(paths: list[str]) -> DataFrame:
-        rows = spark.read.parquet(*paths).withColumns(_lineage(now))
-        lineage = [rows.schema[INGESTED_AT], rows.schema[SOURCE_FILE]]
-        return rescue_misfits(rows, StructType([*agreed, *lineage]))
+        rows = _with_source_file(spark.read.parquet(*paths))
+        return rescue_misfits(rows, StructType([*agreed, rows.schema[SOURCE_FILE]]))
 
     def append(listing: DataFrame, mark: Mark) -> None:
         if scans := [conformed(paths) for paths in _paths_by_schema(listing)]:
-            bronze.append(reduce(DataFrame.unionByName, scans), mark=mark)
+            bronze.append(_stamped(stack(scans), now, mark), mark=mark)
 
     before = bronze.current()
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
@@ -80,17 +97,15 @@ def ingest_with_rescue(
     return bronze.current().rows_total - before.rows_total
 
 
-def track_schema(
-    spark: SparkSession, landing: str, known: StructType, now: datetime
-) -> StructType:
-    """``known`` plus the columns that are new in the landed files; no columns without files."""
-    if not files.count_matches(spark, landing):
-        return StructType()
+def track_schema(spark: SparkSession, landing: str, known: StructType, now: datetime) -> StructType:
+    """``known`` plus the columns that are new in the landed files. Tasks read the footers."""
     try:
         landed = spark.read.options(**_LISTING_OPTIONS).parquet(landing, mergeSchema=True).schema
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return StructType()
+    except (PySparkException, Py4JJavaError) as error:
+        if "[UNABLE_TO_INFER_SCHEMA]" in str(error):
+            return known
+        if "[CANNOT_MERGE_SCHEMAS]" in str(error):
+            raise SchemaConflict(f"The files in {landing} disagree on a column's type") from error
         raise
     stamp = {FIRST_SEEN: to_micros(now)}
     stamped = [StructField(field.name, field.dataType, metadata=stamp) for field in landed]
@@ -99,12 +114,25 @@ def track_schema(
 
 def landed_columns(bronze: StructType) -> StructType:
     """A bronze schema without the columns that ingestion adds."""
-    added = (INGESTED_AT, SOURCE_FILE, RESCUED)
+    added = (SOURCE_FILE, INGESTED_AT, INGEST_BATCH, RESCUED)
     return StructType([field for field in bronze if field.name not in added])
 
 
-def _lineage(now: datetime) -> dict[str, Column]:
-    return {INGESTED_AT: instant(now), SOURCE_FILE: F.col("_metadata.file_path")}
+def pending_rows(source: VersionedTable, target: VersionedTable) -> tuple[DataFrame, Mark]:
+    """The ingested rows of ``source`` that ``target`` has not loaded, and the mark for doing so."""
+    version = source.version()
+    loaded = target.current().marks.get(_STREAM_NAME, -1)
+    rows = source.read(version.number).where(F.col(INGEST_BATCH) > loaded)
+    return rows, Mark(_STREAM_NAME, version.marks[_STREAM_NAME])
+
+
+def _with_source_file(scan: DataFrame) -> DataFrame:
+    return scan.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def _stamped(rows: DataFrame, now: datetime, mark: Mark) -> DataFrame:
+    batch = F.lit(mark.position).cast("bigint")
+    return rows.withColumns({INGESTED_AT: instant(now), INGEST_BATCH: batch})
 
 
 def _paths_by_schema(listing: DataFrame) -> list[list[str]]:

@@ -16,9 +16,8 @@ from starloom.plans.entities import (
     Entity,
     arrival_order,
     clean_orders,
-    set_aside,
 )
-from starloom.plans.order_star import Members, inspect_orders, load_dimension, resolve_orders
+from starloom.plans.order_star import Members, advance_fact, inspect_orders, load_dimension
 from starloom.plans.sales_warehouse import sales_recency, with_upper_name
 from starloom.plans.summaries import refresh_daily_revenue
 from starloom.sources.tables import Mark, VersionedTable
@@ -57,16 +56,13 @@ def follow_dimension(rows: DataFrame, entity: Entity, table: VersionedTable) ->
 def follow_fact(orders: DataFrame, fact: VersionedTable, members: Members) -> dict[int, Inspection]:
     """Upsert valid orders into the fact, and return the findings about each batch by its number.
 
-    Unknown members give null keys and stop nothing. The natural keys stay in the fact as ``_raw_``
-    columns, because a row of a later batch has to be compared with the stored one.
+    Unknown members give null keys and stop nothing.
     """
     findings = {}
 
     def load(batch: DataFrame, mark: Mark) -> None:
         findings[mark.position] = inspect_orders(batch, members)
-        resolved = resolve_orders(clean_orders(batch), members)
-        rows = set_aside(resolved, *(dimension.natural_key for dimension in members))
-        fact.upsert(rows, ["order_id"], latest_by=arrival_order(rows), only_newer=True, mark=mark)
+        advance_fact(fact, clean_orders(batch), members, mark)
 
     drain(orders, "fact", fact, load)
     return findings

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starloom.session import build_session
+from starloom.sources import tables
 from starloom.sources.archive import SCHEMAS
 from starloom.sources.tables import VersionedTable
 from starloom.sources.warehouse import Warehouse
@@ -50,7 +51,9 @@ def archive(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFac
 
 
 @pytest.fixture
-def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+def warehouse(spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Warehouse:
+    """A new warehouse whose tables, however small, are changed file by file as large ones are."""
+    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 

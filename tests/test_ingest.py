@@ -1,9 +1,13 @@
 import os
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from starloom.operators.rescue import RESCUED, rescue_misfits
+from starloom.operators.shapes import SchemaConflict
+from starloom.streaming.batches import drain
 from starloom.streaming.ingest import ingest_files, ingest_with_rescue
 from tests.support import assert_rows, day, frame, stops_at_write, write_file
 
@@ -69,7 +73,7 @@ def test_files_that_disagree_on_types_are_rescued(landing, table):
     write_file(landing / "b.parquet", "id string, note string", [("2", None), ("n/a", "x")])
     write_file(landing / "c.parquet", "ID double", [(2.5,)])
     write_file(landing / "d.parquet", "id bigint", [(3,), (2**40,)])
-    assert ingest_with_rescue(str(landing), table, StructType.fromDDL("id int")) == 5
+    assert ingest_files(str(landing), table) == 5
     assert_rows(
         table.read().select("id", RESCUED),
         [
@@ -83,6 +87,28 @@ def test_files_that_disagree_on_types_are_rescued(landing, table):
     )
 
 
+def test_a_first_delivery_that_disagrees_with_itself_needs_an_agreed_schema(landing, table):
+    write_file(landing / "a.parquet", "id int", [(1,)])
+    write_file(landing / "b.parquet", "id string", [("2",)])
+    with pytest.raises(SchemaConflict, match="disagree"):
+        ingest_files(str(landing), table)
+    ingest_with_rescue(str(landing), table, StructType.fromDDL("id int"))
+    assert_rows(table.read().select("id"), [(1,), (2,)])
+
+
+def test_a_column_that_lands_during_a_run_is_not_lost(landing, table):
+    def drain_after_a_late_file(*arguments):
+        write_file(landing / "b.parquet", "id int, note string", [(2, "n")])
+        drain(*arguments)
+
+    write_file(landing / "a.parquet", "id int", [(1,)])
+    with mock.patch("starloom.streaming.ingest.drain", drain_after_a_late_file):
+        with pytest.raises(StreamingQueryException, match="New columns landed"):
+            ingest_files(str(landing), table)
+    ingest_files(str(landing), table)
+    assert_rows(table.read().select("id", "note"), [(1, None), (2, "n")])
+
+
 def test_rescue_keeps_nested_values_and_fills_absent_columns(spark):
     rows = frame(spark, "id array<int>, `a.b` string", [([1], ""), (None, None)])
     assert_rows(

@@ -20,7 +20,7 @@ from starloom.plans.order_star import (
     repair_fact_keys,
     verify_fact,
 )
-from starloom.sources.warehouse import LAYERS, Warehouse
+from starloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, day, frame, rows_of, stops_at_write, write_file
 
 # What the senders' files must hold at the least; they need not say when they were delivered.
@@ -160,6 +160,33 @@ def test_orders_wait_for_dimensions_that_have_not_landed(tmp_path, warehouse):
     assert_rows(keys_of(fact_table(warehouse)), [(1, 1, 1)])
 
 
+@pytest.mark.parametrize("append_silver", [False, True])
+def test_a_run_without_new_orders_fills_in_late_members(tmp_path, warehouse, append_silver):
+    def run():
+        load_file_warehouse(str(tmp_path), warehouse, unresolved_limit=1, append_silver=append_silver)
+
+    land(tmp_path, "first", customers=[7], products=[1], orders=[(1, 7, 1), (2, 5, 9), (3, 6, 1)])
+    run()
+    land(tmp_path, "second", customers=[5])
+    run()
+    assert_rows(keys_of(fact_table(warehouse)), [(1, 1, 1), (2, 2, None), (3, None, 1)])
+    assert fact_table(warehouse).current().rows_updated == 1
+    assert_rows(warehouse.silver("customers").read().select("customer_id"), [(7,), (5,)])
+
+
+def test_drifting_files_reach_gold(tmp_path, warehouse):
+    land(tmp_path, "first", customers=[7], products=[1], orders=[(1, 7, 1)])
+    load_file_warehouse(str(tmp_path), warehouse)
+    write_file(tmp_path / "product" / "wider.parquet", f"{LANDED_PRODUCTS}, size int", [(2, 1.0, 40)])
+    as_text = LANDED_ORDERS.replace("bigint", "string")
+    orders = [("2", " 7 ", "2", None, 1, 9.5), ("3", "guest", "2", None, 1, 9.5)]
+    write_file(tmp_path / "orders" / "text.parquet", as_text, orders)
+
+    assert load_file_warehouse(str(tmp_path), warehouse).issues == {"null_customers": 1}
+    assert_rows(keys_of(fact_table(warehouse)), [(1, 1, 1), (2, 1, 2)])
+    assert_rows(warehouse.sql("SELECT product_id, size FROM gold_dim_products"), [(1, None), (2, 40)])
+
+
 def test_a_reset_renumbers_members_and_the_fact_follows(tmp_path, warehouse):
     land(tmp_path, "first", customers=[9], products=[1], orders=[(1, 9, 1)])
     load_file_warehouse(str(tmp_path), warehouse)
@@ -186,12 +213,11 @@ def test_restarts_after_stops_end_with_the_same_tables(spark, tmp_path):
     def run():
         load_file_warehouse(str(tmp_path), troubled, now=day(2))
 
-    stops = 0
-    while stops_at_write(stops, run, committed=bool(stops % 2)):
-        stops += 1
-    assert stops >= 6
-    for layer in LAYERS:
-        assert troubled.table_names(layer) == steady.table_names(layer)
-        for name in steady.table_names(layer):
-            assert_rows(troubled.table(layer, name).read(), rows_of(steady.table(layer, name).read()))
+    # Each attempt stores one more of the run's nine tables and leaves other writes unfinished.
+    for _ in range(9):
+        assert stops_at_write(0, run, committed=True)
+    run()
+    assert troubled.tables().keys() == steady.tables().keys()
+    for table, expected in zip(troubled.tables().values(), steady.tables().values()):
+        assert_rows(table.read(), rows_of(expected.read()))
     assert_rows(keys_of(fact_table(troubled)), [(1, 1, 1), (2, 3, 2), (3, 3, 1)])

@@ -93,6 +93,16 @@ def test_changes_come_from_the_rewritten_files_alone(table, pairs, three_files):
     assert_rows(table.read_changes(None, 2).drop(SIGN), rows_of(table.read()))
 
 
+def test_clustering_confines_later_changes_to_a_range_of_files(spark, table, as_if_large):
+    table.overwrite(spark.range(1000).withColumn("value", F.lit("old")).repartition(8, "id"))
+    table.cluster(["id"])
+    clustered = set(table.read().inputFiles())
+    table.upsert(spark.range(990, 1010).withColumn("value", F.lit("new")), ["id"], latest_by=[])
+    assert len(clustered - set(table.read().inputFiles())) == 1 < len(clustered)
+    assert_rows(table.read(), [(n, "old" if n < 990 else "new") for n in range(1010)])
+    assert table.current().rows_total == 1010
+
+
 def test_detail_counts_the_current_files(table, three_files):
     table.update(F.col("id") < 4, {"value": F.lit("new")})
     paths = [Path(table.location, "data", *uri.split("/")[-2:]) for uri in table.read().inputFiles()]
@@ -168,13 +178,13 @@ def test_drop_forgets_rows_marks_and_progress_but_not_history(spark, table, pair
     assert_rows(table.read(0), [(1, "a")])
 
 
-def test_warehouse_tables_are_views_in_sql(spark, warehouse, pairs):
+def test_warehouse_tables_are_views_in_sql(warehouse, pairs):
     warehouse.gold("DimThings").overwrite(pairs((1, "a"), (2, "a")))
     warehouse.bronze("dropped").overwrite(pairs())
     warehouse.bronze("dropped").drop()
-    assert warehouse.create_views() == ["gold_dimthings"]
+    assert list(warehouse.tables()) == ["gold_dimthings"]
     query = "WITH kinds AS (SELECT DISTINCT value FROM gold_DimThings) SELECT * FROM kinds"
-    assert_rows(spark.sql(query), [("a",)])
+    assert_rows(warehouse.sql(query), [("a",)])
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
