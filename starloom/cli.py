@@ -122,7 +122,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(update, "table")
     command.add_argument("--where", required=True, metavar="CONDITION")
-    command.add_argument("--set", nargs=2, action="append", required=True, metavar=("COLUMN", "SQL"))
+    command.add_argument(
+        "--set", nargs=2, action="append", required=True, metavar=("COLUMN", "EXPRESSION")
+    )
 
     add(cluster, "table").add_argument("--by", nargs="+", required=True, help="the key columns")
 

@@ -26,8 +26,8 @@ def money_sum(amount: Column | str) -> Column:
 def discounted_price(price: Column) -> Column:
     """The price after the standard discount, rounded to cents with halves away from zero.
 
-    The arithmetic is decimal, because in binary floating point half-cent ties round either way.
-    Prices too large for the decimal type have no cents to round.
+    The arithmetic is decimal, because in binary floating point half-cent ties fall either way.
+    Prices too large for the decimal type have no cents anyway.
     """
     exact = F.round(price.try_cast("decimal(36,20)") * F.lit(DISCOUNT_FACTOR), 2)
     return F.coalesce(exact.cast("double"), price * float(DISCOUNT_FACTOR))

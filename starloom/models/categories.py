@@ -25,23 +25,23 @@ HOLD_OUT_EVERY = 5
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Log weights: a ``prior`` per category, and a ``weight`` per word and category seen together."""
+    """Logarithms: a ``prior`` per category, and a ``weight`` per word seen with a category."""
 
     priors: DataFrame
     weights: DataFrame
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "CategoryModel":
+        """Count the categories, and the words of each, in products that have one."""
         share = F.col("count") / labelled.agg(F.count("*")).scalar()
-        shares = materialize(labelled.groupBy("category").count().select("category", share.alias("share")))
-        together = _words(labelled, "category").groupBy("word", "category").count()
-        weights = lookup(together, shares, ["category"]).select(
-            "word",
-            "category",
-            _fixed_log(F.col("share")).alias("prior"),
-            _fixed_log(1 + F.col("count") / (SMOOTHING * F.col("share"))).alias("weight"),
+        sizes = labelled.groupBy("category").count()
+        priors = materialize(
+            sizes.select("category", share.alias("share"), _fixed_log(share).alias("prior"))
         )
-        return cls(shares.select("category", _fixed_log(F.col("share")).alias("prior")), materialize(weights))
+        together = _words(labelled, "category").groupBy("word", "category").count()
+        weight = _fixed_log(1 + F.col("count") / (SMOOTHING * F.col("share"))).alias("weight")
+        weights = lookup(together, priors, ["category"]).select("word", "category", "prior", weight)
+        return cls(priors, materialize(weights))
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``predicted_category``, null only if the model knows no category.
@@ -56,8 +56,8 @@ class CategoryModel:
         )
         best = scores.groupBy("product_id").agg(F.max(F.struct("score", "category")).alias("best"))
         commonest = self.priors.agg(F.max(F.struct(F.col("prior").alias("score"), "category")))
-        choice = F.greatest("best", commonest.scalar())["category"]
-        return products.join(best, "product_id", "left").withColumn("predicted_category", choice).drop("best")
+        choice = F.greatest("best", commonest.scalar())["category"].alias("predicted_category")
+        return products.join(best, "product_id", "left").select(*products.columns, choice)
 
 
 def propose_categories(products: DataFrame) -> tuple[DataFrame, float | None]:
@@ -70,10 +70,9 @@ def propose_categories(products: DataFrame) -> tuple[DataFrame, float | None]:
         F.when(F.isnull("category"), "unlabelled")
         .when(F.col("product_id") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
+        .alias("data_split")
     )
-    rows = materialize(
-        products.select("product_id", "product_name", "brand", "category", split.alias("data_split"))
-    )
+    rows = materialize(products.select("product_id", "product_name", "brand", "category", split))
     model = CategoryModel.fit(rows.where("data_split = 'train'"))
     proposals = materialize(model.predict(rows).drop("product_name", "brand"))
     held_out = proposals.where("data_split = 'test'")

@@ -103,7 +103,7 @@ def upsert_rows(
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The distinct rows whose number of copies differs, with ``copies_before`` and ``copies_after``.
+    """The distinct rows whose ``copies_before`` and ``copies_after`` differ.
 
     Nulls are equal, and a column that one side lacks is null there.
     """

@@ -25,7 +25,7 @@ def lookup(
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+    """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The result has the columns of
     ``rows`` and then the table's other columns.
@@ -37,7 +37,7 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = list(on)
-    if not _within_broadcast_threshold(table):
+    if not is_broadcastable(table):
         fingerprint = _fingerprint(rows, table, keys)
         if hot := _hot_fingerprints(rows, fingerprint):
             rows, table = _salted(rows, table, fingerprint.isin(hot))
@@ -50,8 +50,8 @@ def lookup(
     return joined.drop(_SALT, *renamed.values())
 
 
-def _within_broadcast_threshold(table: DataFrame) -> bool:
-    """Compare the size that ``explain("cost")`` prints with the limit the planner applies to it."""
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether the size that ``explain("cost")`` prints is within the broadcast threshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(size)) <= limit

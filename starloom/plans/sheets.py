@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
+from starloom.scratch import materialize
 from starloom.sources.csv_exports import read_export
 from starloom.sources.tables import Version, VersionedTable
-from starloom.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,10 @@ def maintain_sheet_table(
     schema: StructType | None = None,
     corrections: Sequence[Correction] = (),
 ) -> Version:
-    """Load an export, apply the corrections, merge the change export and log the table's details."""
+    """Load an export, apply the corrections, merge the changes and log the table's details."""
     load_sheet(export, table, schema)
     apply_corrections(table, corrections)
     version = apply_change_file(change_export, table, on, latest_by)
-    log.info("Version %d of %s: %s", version.number, table.location, table.detail().first().asDict())
+    details = table.detail().first().asDict()
+    log.info("Version %d of %s: %s", version.number, table.location, details)
     return version

@@ -29,9 +29,10 @@ def refresh_summary(
         return stored
     changed = detail.read_changes(stored.marks.get(_DETAIL_VERSION), mark.position)
     sums = {"order_count": F.lit(1).cast("bigint"), **sums}
+    came = F.col(SIGN) > 0
     terms = changed.select(
         *[value.alias(name) for name, value in groups.items()],
-        *[F.when(F.col(SIGN) > 0, term).otherwise(-term).alias(name) for name, term in sums.items()],
+        *[F.when(came, term).otherwise(-term).alias(name) for name, term in sums.items()],
     )
     if stored.exists:
         terms = terms.unionByName(summary.read())

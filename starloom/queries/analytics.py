@@ -44,7 +44,8 @@ def order_row_number_in_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_segment_year(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, customers, units and revenue per customer segment and year."""
-    return revenue.revenue_by_segment_year(_orders(spark, folder), _current(spark, folder, CUSTOMERS))
+    customers = _current(spark, folder, CUSTOMERS)
+    return revenue.revenue_by_segment_year(_orders(spark, folder), customers)
 
 
 def revenue_rollup_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,8 @@ def top_products_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The orders of every member of the customer dimension, also of those who have none."""
-    members = CUSTOMER_DIMENSION.new_keys(Archive(spark, folder).read("customer_drops"), DELIVERED_AT)
+    customers = Archive(spark, folder).read("customer_drops")
+    members = CUSTOMER_DIMENSION.new_keys(customers, DELIVERED_AT)
     return revenue.customer_order_summary(_orders(spark, folder), members)
 
 

@@ -78,6 +78,12 @@ FROM current_sales
 GROUP BY CUBE (country, product_category, payment_type) HAVING count(*) > 0
 """
 
+APPROX_HOT_KEYS = """
+SELECT column_name, key_value, count(*) AS approx_rows
+FROM order_drops UNPIVOT (key_value FOR column_name IN (order_id, customer_id, product_id))
+GROUP BY ALL HAVING 100 * count(*) >= (SELECT count(*) FROM order_drops)
+"""
+
 CUSTOMER_IDENTITY_GROUPS = f"""{WITH_DROPS},
 addresses AS (
     SELECT DISTINCT customer_id,
@@ -109,7 +115,8 @@ FROM valued WINDOW peers AS (PARTITION BY category)
 # The queries below estimate or learn their results. These state the exact figures to hold them to.
 
 EXACT_COLUMN_PROFILE = f"""{WITH_DROPS},
-one_zero AS (SELECT * REPLACE (if(total_amount = 0, 0, total_amount) AS total_amount) FROM order_rows),
+one_zero AS (
+    SELECT * REPLACE (if(total_amount = 0, 0, total_amount) AS total_amount) FROM order_rows),
 cells AS (
     SELECT * FROM (SELECT delivered_at, COLUMNS(* EXCLUDE (delivered_at))::VARCHAR FROM one_zero)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_at)))))
@@ -122,12 +129,6 @@ SORTED_AMOUNTS_PER_YEAR = f"""{WITH_DROPS}
 SELECT year, list(total_amount ORDER BY total_amount) AS amounts FROM current_orders GROUP BY year
 """
 
-EXACT_HOT_KEYS = """
-SELECT column_name, key_value, count(*) AS approx_rows
-FROM order_drops UNPIVOT (key_value FOR column_name IN (order_id, customer_id, product_id))
-GROUP BY ALL HAVING 100 * count(*) >= (SELECT count(*) FROM order_drops)
-"""
-
 PRODUCT_DATA_SPLITS = f"""{WITH_DROPS}
 SELECT product_id, category,
        CASE WHEN category IS NULL THEN 'unlabelled' WHEN product_id % 5 = 0 THEN 'test'

@@ -59,8 +59,8 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         ORDERS: passes(ORDER_RULES),
     }
     accounts = {
-        entity.name: file_audits.reconcile_layers(archive.read(FEEDS[entity]), entity.key, condition)
-        for entity, condition in accepted.items()
+        entity.name: file_audits.reconcile_layers(archive.read(FEEDS[entity]), entity.key, is_fit)
+        for entity, is_fit in accepted.items()
     }
     return stack_labelled("entity", accounts)
 

@@ -35,7 +35,8 @@ GROUP BY ALL HAVING count(*) >= 2 ORDER BY cnt DESC, order_id
 
 UNRESOLVED_KEY_GATE = f"""{WITH_DROPS},
 runs AS (
-    SELECT delivered_at AS run_at, (sum(count(*)) OVER (ORDER BY delivered_at))::BIGINT AS input_rows
+    SELECT delivered_at AS run_at,
+           (sum(count(*)) OVER (ORDER BY delivered_at))::BIGINT AS input_rows
     FROM order_rows GROUP BY delivered_at),
 counts AS (
     SELECT run_at, input_rows, count(order_id) AS valid_rows,
@@ -52,7 +53,8 @@ needs AS (
     SELECT 'customers' AS dimension, customer_id AS member_id, customer_since AS since,
            order_id, delivered_at
     FROM keyed_orders
-    UNION ALL SELECT 'products', product_id, product_since, order_id, delivered_at FROM keyed_orders)
+    UNION ALL
+    SELECT 'products', product_id, product_since, order_id, delivered_at FROM keyed_orders)
 SELECT dimension, member_id, count(*) AS early_rows, count(DISTINCT order_id) AS early_orders,
        min(delivered_at) AS first_needed_at, min(since) AS arrived_at
 FROM needs WHERE (since <= delivered_at) IS NOT TRUE
@@ -84,7 +86,8 @@ loads AS (
            max(member_key) FILTER (create_date = delivered_at) AS last_new_key
     FROM member_rows LEFT JOIN members USING (dimension, member_id) GROUP BY ALL)
 SELECT * EXCLUDE (first_new_key, last_new_key),
-       (SELECT count(*) FROM members m WHERE m.dimension = loads.dimension AND create_date < load_at)
+       (SELECT count(*) FROM members m
+        WHERE m.dimension = loads.dimension AND create_date < load_at)
            - existing_members AS absent_members,
        first_new_key, last_new_key
 FROM loads
@@ -117,7 +120,8 @@ GROUP BY inserted_at, order_id HAVING count(*) > 1
 
 SALES_MERGE_AUDIT = f"""{WITH_SALES},
 compared AS (
-    SELECT inserted_at, offered, lag(offered) OVER (PARTITION BY order_id ORDER BY inserted_at) AS old
+    SELECT inserted_at, offered,
+           lag(offered) OVER (PARTITION BY order_id ORDER BY inserted_at) AS old
     FROM (SELECT order_id, inserted_at, json_array({SALE_COLUMNS})::VARCHAR AS offered
           FROM offered_sales)),
 sizes AS (

@@ -19,7 +19,8 @@ def instant(text: str) -> str:
     return f"""list_transform(
         [regexp_extract(trim({text}, ' '), '{pattern}',
                         ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'sign', 'oh', 'om'])],
-        lambda p: try_cast(nullif(p.y, '0000') || '-' || p.mo || '-' || if(p.d = '', '1', p.d) AS DATE)
+        lambda p:
+            try_cast(nullif(p.y, '0000') || '-' || p.mo || '-' || if(p.d = '', '1', p.d) AS DATE)
             + to_hours(('0' || p.h)::INT) + to_minutes(('0' || p.mi)::INT)
             + to_microseconds((p.s || rpad(p.f, 6, '0'))::BIGINT)
             - to_minutes((p.sign || '1')::INT * (('0' || p.oh)::INT * 60 + ('0' || p.om)::INT))

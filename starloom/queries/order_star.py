@@ -180,16 +180,17 @@ def sql_discount_function(spark: SparkSession, folder: str) -> DataFrame:
     """The unrounded discount, applied to a view of the products by calling a SQL routine."""
     register_discount_function(spark, "apply_discount")
     Archive(spark, folder).read("product_drops").createOrReplaceTempView("delivered_products")
-    return spark.sql(
-        "SELECT product_id, price, apply_discount(price) AS discounted_price FROM delivered_products"
-    )
+    return spark.sql("""
+        SELECT product_id, price, apply_discount(price) AS discounted_price
+        FROM delivered_products""")
 
 
 def _silver(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     bronze = Archive(spark, folder).read(FEEDS[entity])
     silver = publish_silver(scratch_warehouse(spark), entity, bronze)
     public = silver.drop(*raw_columns(silver)).columns
-    return silver.select([name for name in dict.fromkeys(bronze.columns + public) if name in public])
+    landed_first = dict.fromkeys(bronze.columns + public)
+    return silver.select([name for name in landed_first if name in public])
 
 
 def _dimension(spark: SparkSession, folder: str, entity: Entity, columns: str) -> DataFrame:

@@ -49,8 +49,8 @@ def column_coverage(bronze: DataFrame) -> DataFrame:
         """array<struct<column_name string, first_seen_at timestamp, in_delivery boolean,
                         filled_rows bigint, null_rows bigint>>"""
     )
-    rows = per_run.select("run_at", coverage.alias("coverage")).select("run_at", F.inline("coverage"))
-    return rows.where("first_seen_at <= run_at")
+    runs = per_run.select("run_at", coverage.alias("coverage"))
+    return runs.select("run_at", F.inline("coverage")).where("first_seen_at <= run_at")
 
 
 def gate_history(
@@ -90,10 +90,10 @@ def gate_history(
 
 def early_members(orders: DataFrame, dimension: Type1Dimension, drops: DataFrame) -> DataFrame:
     """The members that valid orders named before they were delivered, or that never came."""
-    key = dimension.natural_key
-    dated = lookup(orders.where(passes(ORDER_RULES)), dimension.first_seen(drops, DELIVERED_AT), [key])
+    key, arrivals = dimension.natural_key, dimension.first_seen(drops, DELIVERED_AT)
     return (
-        dated.where(_is_early())
+        lookup(orders.where(passes(ORDER_RULES)), arrivals, [key])
+        .where(_is_early())
         .groupBy(F.col(key).alias("member_id"))
         .agg(
             F.count("*").alias("early_rows"),
@@ -109,8 +109,8 @@ def reconcile_layers(bronze: DataFrame, key: str, accepted: Column) -> DataFrame
     totals = bronze.groupBy(DELIVERED_AT).agg(
         F.count("*").alias("bronze_rows"), F.count_if(accepted).alias("accepted_rows")
     )
-    last_deliveries = bronze.where(accepted).groupBy(key).agg(F.max(DELIVERED_AT).alias(DELIVERED_AT))
-    in_gold = last_deliveries.groupBy(DELIVERED_AT).agg(F.count("*").alias("gold_rows"))
+    survivors = bronze.where(accepted).groupBy(key).agg(F.max(DELIVERED_AT).alias(DELIVERED_AT))
+    in_gold = survivors.groupBy(DELIVERED_AT).agg(F.count("*").alias("gold_rows"))
     return (
         totals.join(in_gold, DELIVERED_AT, "left")
         .fillna(0)

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import quoted
-from starloom.scratch import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -22,7 +21,7 @@ def column_profile(rows: DataFrame, group: str) -> DataFrame:
     """
     columns = [name for name in rows.columns if name != group]
 
-    def sketched(name: str):
+    def sketched(name: str) -> Column:
         # Hashing first lets the sketch take any type, and empty text, which it would ignore.
         value = F.when(F.isnotnull(quoted(name)), F.xxhash64(quoted(name)))
         return F.struct(
@@ -54,8 +53,8 @@ def percentiles(rows: DataFrame, group: str, value: str, percents: Sequence[int]
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx(value, fractions, _PERCENTILE_ACCURACY).alias(value)
     per_group = rows.groupBy(group).agg(F.count("*").alias("row_count"), estimates)
-    pairs = F.arrays_zip(F.lit(list(percents)).alias("pct"), value)
-    return per_group.select(group, "row_count", F.inline(pairs)).select(group, "pct", "row_count", value)
+    pairs = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), value))
+    return per_group.select(group, "row_count", pairs).select(group, "pct", "row_count", value)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -65,11 +64,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     value. A second pass counts just those.
     """
     candidates = rows.stat.freqItems(list(columns), share / 2).first()
-    narrowed = rows.select(
-        [
-            F.when(F.col(name).isin([each for each in values if each is not None]), F.col(name)).alias(name)
+    narrowed = rows.withColumns(
+        {
+            name: F.when(F.col(name).isin(values), F.col(name))
             for name, values in zip(columns, candidates)
-        ]
+        }
     )
     return (
         narrowed.unpivot([], list(columns), "column_name", "key_value")

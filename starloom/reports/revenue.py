@@ -74,7 +74,7 @@ def top_products_per_year(orders: DataFrame, products: DataFrame, places: int =
 
 
 def customer_order_summary(orders: DataFrame, members: DataFrame) -> DataFrame:
-    """Every row of ``members`` with its orders, distinct products, revenue and first and last day."""
+    """Every member with its orders, distinct products, revenue, and first and last order."""
     summary = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
         F.count_distinct("product_id").alias("product_count"),
@@ -87,7 +87,7 @@ def customer_order_summary(orders: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def discount_impact_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category, what priced products brought in and their worth at list and discounted price."""
+    """Per category, the revenue of priced products, and their list and discounted value."""
     units, price = F.col("units"), F.col("price")
     return (
         _order_totals(orders, "product_id")

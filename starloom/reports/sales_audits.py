@@ -26,8 +26,8 @@ def merge_conflicts(source: DataFrame) -> DataFrame:
     offers = copies.groupBy(_INSERT, _KEY).agg(
         F.sum("count").alias("source_rows"), F.count("*").alias("variants")
     )
-    first_insert = F.min(_INSERT).over(Window.partitionBy(_KEY))
-    return offers.withColumn("matches_target", F.col(_INSERT) > first_insert).where("source_rows > 1")
+    came_before = F.min(_INSERT).over(Window.partitionBy(_KEY)) < F.col(_INSERT)
+    return offers.withColumn("matches_target", came_before).where("source_rows > 1")
 
 
 def merge_outcomes(source: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def missed_by_mark(source: DataFrame, mark_column: str = "order_date") -> DataFr
     """The orders that loading by a date mark, once per insert, leaves missing or stale."""
     earlier = Window.orderBy(_INSERT).rowsBetween(Window.unboundedPreceding, -1)
     newest = source.groupBy(_INSERT).agg(F.max(mark_column).alias("newest"))
-    marks = newest.select(_INSERT, F.greatest(F.max("newest").over(earlier), first_mark()).alias("mark"))
+    mark = F.greatest(F.max("newest").over(earlier), first_mark())
+    marks = newest.select(_INSERT, mark.alias("mark"))
 
     version = F.struct(*precedence(source.columns, [_KEY], SALES_RECENCY))
     extracted = F.when(F.col(mark_column) > F.col("mark"), version)

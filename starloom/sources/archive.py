@@ -75,9 +75,9 @@ class Archive:
     def stream(self, feed: str) -> DataFrame:
         """A feed as a file stream, read in place in batches that suit the cluster's size."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         # As a glob the path may name a single file; a plain path would have to be a folder.
-        return reader.parquet(f"{self.folder}/{{{feed}.parquet}}")
+        return reader.schema(SCHEMAS[feed]).parquet(f"{self.folder}/{{{feed}.parquet}}")
 
     def arrival_times(self, feed: str) -> list[datetime]:
         """The time of every delivery of a feed, ascending."""
@@ -110,7 +110,8 @@ class Archive:
                 feeds_at[int(partition.removeprefix("_at="))].append(feed)
         for at, feeds in sorted(feeds_at.items()):
             for feed in feeds:
-                files.move(self.spark, f"{waiting}/{feed}/_at={at}", f"{landing_folders[feed]}/{at}")
+                delivery = f"{waiting}/{feed}/_at={at}"
+                files.move(self.spark, delivery, f"{landing_folders[feed]}/{at}")
             yield from_micros(at)
 
     def export_csv(self, feed: str, folder: str) -> None:

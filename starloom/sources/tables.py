@@ -26,8 +26,9 @@ from starloom.functions.times import load_clock, to_micros
 from starloom.operators import changes
 from starloom.operators.changes import ACTION, INSERTED, KEPT, UPDATED
 from starloom.operators.latest import latest_per_key
-from starloom.operators.lookup import lookup
+from starloom.operators.lookup import is_broadcastable, lookup
 from starloom.operators.shapes import empty_like, widen
+from starloom.scratch import materialize
 from starloom.sources import files
 
 SIGN = "_sign"
@@ -77,7 +78,9 @@ class Version:
         return StructType.fromJson(self.columns) if self.exists else StructType()
 
     def has_reached(self, mark: Mark | None) -> bool:
-        return mark is not None and mark.name in self.marks and self.marks[mark.name] >= mark.position
+        if mark is None or mark.name not in self.marks:
+            return False
+        return self.marks[mark.name] >= mark.position
 
 
 class VersionedTable:
@@ -265,27 +268,33 @@ class VersionedTable:
         keys_repeat: bool = False,
         mark: Mark | None = None,
     ) -> Version:
-        """Replace the files that hold any of ``keys`` with ``change`` of their rows.
+        """Replace the stored rows that have any of ``keys`` with ``change`` of them.
 
-        The files are found by scanning the key columns alone, and all others are kept as they
-        are. ``change`` returns the table's columns, widened by ``schema``, and `ACTION`.
+        ``change`` may be given other stored rows too, and must keep those. It returns the table's
+        columns, widened by ``schema``, and `ACTION`. Only files that hold one of the keys are
+        rewritten. When the keys are few enough for Spark to broadcast, the other rows of those
+        files are copied without a shuffle.
         """
         base = self.current()
         if base.has_reached(mark):
             return base
-        schema = widen(base.schema, schema)
-
-        def holding_keys(stored: DataFrame) -> DataFrame:
-            if keys_repeat:
-                return lookup(stored, keys.distinct(), keys.columns, "left_semi")
-            return stored.join(keys.distinct(), keys.columns, "left_semi")
-
+        schema, on = widen(base.schema, schema), keys.columns
         if base.rows_total <= SMALL_TABLE_ROWS:
-            touched = set(base.parts)
+            touched, few_keys = set(base.parts), False
+        else:
+            keys = materialize(keys.distinct())
+            join = lookup if keys_repeat else DataFrame.join
+            touched, _ = self._search(base, lambda stored: join(stored, keys, on, "left_semi"))
+            few_keys = is_broadcastable(keys)
+
+        stored = self._scan(schema, touched)
+        if few_keys:
+            bystanders = stored.join(keys, on, "left_anti").withColumn(ACTION, F.lit(KEPT))
+            matched = stored.join(keys, on, "left_semi").select(*map(quoted, schema.names))
+            rows = change(matched).unionByName(bystanders)
         else:
-            touched, _ = self._search(base, holding_keys)
-        write = self._write(change(self._scan(schema, touched)), action=F.col(ACTION))
-        kept = self._without(base.parts, touched)
+            rows = change(stored)
+        write, kept = self._write(rows, action=F.col(ACTION)), self._without(base.parts, touched)
         return self._commit(base, "MERGE", schema=schema, kept=kept, mark=mark, **write)
 
     def cluster(self, by: Sequence[str]) -> Version:
@@ -343,8 +352,12 @@ class VersionedTable:
         stored = self._scan(version.schema, version.parts)
         tagged = stored.withColumn("_file", F.expr("crc32(binary(_metadata.file_name))"))
         counts = dict(matching(tagged).groupBy("_file").count().collect())
-        tags = {file: zlib.crc32(file.split("/")[1].encode()) for file in self._files(version.parts)}
-        return {file for file, tag in tags.items() if tag in counts}, sum(counts.values())
+        found = {
+            file
+            for file in self._files(version.parts)
+            if zlib.crc32(file.split("/")[1].encode()) in counts
+        }
+        return found, sum(counts.values())
 
     def _write(self, rows: DataFrame, action: Column | None = None) -> dict:
         """Write rows to a new folder, counting them on the way. Returns fields of `Version`."""
@@ -388,7 +401,8 @@ class VersionedTable:
         """Make ``version`` the successor of ``base``. Fails if another write got there first."""
         now = max(base.committed_micros, to_micros(load_clock()))
         version = replace(version, number=base.number + 1, committed_micros=now)
-        files.publish_text(self.spark, self._record_path(version.number), json.dumps(asdict(version)))
+        record = json.dumps(asdict(version))
+        files.publish_text(self.spark, self._record_path(version.number), record)
         return version
 
     def _record(self, number: int) -> Version:

@@ -83,7 +83,8 @@ def follow_daily_revenue(orders: DataFrame, counted: VersionedTable, daily: Vers
 
     def load(batch: DataFrame, mark: Mark) -> None:
         rows = clean_orders(batch.where(passes(ORDER_RULES)))
-        counted.upsert(rows, ["order_id"], latest_by=arrival_order(rows), only_newer=True, mark=mark)
+        latest_by = arrival_order(rows)
+        counted.upsert(rows, ["order_id"], latest_by=latest_by, only_newer=True, mark=mark)
         refresh_daily_revenue(daily, counted)
 
     drain(orders, "daily_revenue", counted, load)

@@ -52,6 +52,7 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[tuple]]:
         texts = [",".join(record[: pick([7, 7, 7, 4, 1])]) for record in records]
         return [(3 * number, text) for number, text in enumerate(["", "  ", ",,,,,,", *texts])]
 
+    ids_and_date, absent = [*[NUMBER_TEXTS] * 3, ORDER_DATES], [None]
     members = list(range(-3, 40))
     chained = [f"{pad}Link{n}@x.test" for n in range(60) for pad in ("", " ")]
     days = [None, date(999, 1, 1), *(date(2024, month, 15) for month in range(1, 7))]
@@ -89,9 +90,9 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[tuple]]:
         ),
         "region_drops": rows(12, [None, 1, 2, 3], NAMES, [None, "North", "north"], TIMES[1:3]),
         "drifted_order_drops": [
-            *rows(30, *[NUMBER_TEXTS] * 3, ORDER_DATES, [None], NUMBER_TEXTS, [None], NOTES, [None], TIMES[:1]),
-            *rows(1, *[[None]] * 9, TIMES[1:2]),
-            *rows(60, *[NUMBER_TEXTS] * 3, ORDER_DATES, *[NUMBER_TEXTS] * 2, NOTES, [None], NOTES, TIMES[2:3]),
+            *rows(30, *ids_and_date, absent, NUMBER_TEXTS, absent, NOTES, absent, [TIMES[0]]),
+            *rows(1, *[absent] * 9, [TIMES[1]]),
+            *rows(60, *ids_and_date, NUMBER_TEXTS, NUMBER_TEXTS, NOTES, absent, NOTES, [TIMES[2]]),
         ],
         "sales_source": [
             row

@@ -14,15 +14,16 @@ VERSIONS = "id int, value string, at int"
 
 values = st.none() | st.sampled_from(["", "a", "B", "é"])
 pairs = st.lists(st.tuples(st.none() | st.integers(0, 4), values), max_size=10)
-versions = st.lists(st.tuples(st.integers(0, 3), values, st.none() | st.integers(0, 2)), max_size=10)
+times = st.none() | st.integers(0, 2)
+versions = st.lists(st.tuples(st.integers(0, 3), values, times), max_size=10)
 few_examples = settings(max_examples=12, deadline=None, derandomize=True, database=None)
 
 
 def latest_by_hand(rows):
     def rank(row):
-        return [(value is not None, value or type(value)()) for value in (row[2], row[1])]
+        return [(value is not None, value) for value in (row[2], row[1])]
 
-    return [max((row for row in rows if row[0] == key), key=rank) for key in {row[0] for row in rows}]
+    return list({row[0]: row for row in sorted(rows, key=rank)}.values())
 
 
 @few_examples

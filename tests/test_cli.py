@@ -18,7 +18,7 @@ def test_a_csv_table_is_loaded_changed_and_inspected(table, tmp_path, capsys):
     changes.write_text("Item No,Units Sold\n2,7\n2,8\n3,9\n")
     for command in (
         ["load-csv", str(export), table.location],
-        ["update", table.location, "--where", "Item_No = 1", "--set", "Units_Sold", "Units_Sold * 25"],
+        ["update", table.location, "--where", "Item_No = 1", "--set", "Units_Sold", "2 * 25"],
         ["merge-csv", str(changes), table.location, "--on", "Item_No", "--latest-by", "Units_Sold"],
         ["cluster", table.location, "--by", "Item_No"],
         ["describe", table.location],

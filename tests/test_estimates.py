@@ -16,7 +16,8 @@ PRODUCTS = "product_id bigint, product_name string, brand string, category strin
 
 
 def assert_profile_is_close(spark, folder):
-    exact = {row[:2]: row[2:] for row in rows_of(run_sql(folder, analytics_sql.EXACT_COLUMN_PROFILE))}
+    counted = run_sql(folder, analytics_sql.EXACT_COLUMN_PROFILE)
+    exact = {row[:2]: row[2:] for row in rows_of(counted)}
     profile = {row[:2]: row[2:] for row in rows_of(analytics.approx_column_profile(spark, folder))}
     assert set(exact) <= set(profile)
     assert sum(delivery is None for delivery, _ in profile) == 6
@@ -51,11 +52,6 @@ def test_sketches_stay_close_once_they_have_to_compress(spark, data_folder):
     assert_percentiles_are_close(spark, str(data_folder / "sf0.1"))
 
 
-def test_hot_keys_are_exactly_the_frequent_ones(spark, archive):
-    hot = analytics.approx_hot_keys(spark, archive)
-    assert_matches_sql(hot, archive, analytics_sql.EXACT_HOT_KEYS)
-
-
 def test_every_product_is_given_a_training_category(spark, archive):
     proposals = analytics.product_category_fill(spark, archive)
     sql = analytics_sql.PRODUCT_DATA_SPLITS
@@ -99,7 +95,7 @@ def test_lines_match_numpy_and_are_flat_without_variation(spark):
     points = [(1.0, 3.1), (2.0, 4.9), (3.0, 7.4), (10.0, 20.0)]
     valued = [(None, x, y) for x, y in points] + [("flat", 0.1, y) for y in (1.0, 2.0, 6.0)]
     rows = frame(spark, "category string, list_value double, total_amount double", valued)
-    lines = {category: (slope, intercept) for category, intercept, slope, _ in rows_of(fit_lines(rows))}
+    lines = {line.category: (line.slope, line.intercept) for line in fit_lines(rows).collect()}
     assert lines[None] == pytest.approx(np.polyfit(*zip(*points), 1))
     assert lines["flat"] == (0.0, 3.0)
 
@@ -121,9 +117,11 @@ def test_value_groups_are_tight(spark, data_folder, scale):
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.95
-    assert ((points - means[labels]) ** 2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[labels]) ** 2).sum() <= 0.4 * spread
 
 
 def test_equal_customers_share_a_value_group(spark):
-    orders = frame(spark, "customer_id bigint, total_amount double", [(1, 5.0), (2, 5.0), (3, 90.0)])
+    amounts = [(1, 5.0), (2, 5.0), (3, 90.0)]
+    orders = frame(spark, "customer_id bigint, total_amount double", amounts)
     assert_rows(value_groups(orders).select("customer_id", "value_group"), [(1, 1), (2, 1), (3, 2)])

@@ -72,7 +72,8 @@ def test_year_is_that_of_utc(check):
 
 def test_discount_matches_decimal_arithmetic(check):
     def exact(price):
-        return float((Decimal(repr(price)) * Decimal("0.9")).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        discounted = Decimal(repr(price)) * Decimal("0.9")
+        return float(discounted.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
     prices = [number / 100 for number in range(-1100, 1100, 5)] + [1.005, 0.0055, 123456789.125]
     cases = {price: exact(price) for price in prices}
@@ -102,7 +103,8 @@ def test_decimal_numbers_are_read_strictly(check):
     fitting = {"12.50": 12.5, " -1e3 ": -1000.0, ".5": 0.5, "5.": 5.0}
     misfits = ["", ".", "12,50", "NaN", "Infinity", "1e999", "1.5f", "1d", "0x1p3", None]
     check(lambda text: parse_as(text, DoubleType()), "string", fitting | dict.fromkeys(misfits))
-    check(lambda text: parse_as(text, DecimalType(3, 1)), "string", {"1.5": Decimal("1.5"), "100": None})
+    narrow = {"1.5": Decimal("1.5"), "100": None}
+    check(lambda text: parse_as(text, DecimalType(3, 1)), "string", narrow)
 
 
 def test_dates_are_read_strictly(check):

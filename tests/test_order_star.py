@@ -84,7 +84,8 @@ def test_stored_keys_and_create_dates_never_change(spark, table, as_if_large):
 
 
 def test_silver_is_overwritten_and_has_no_rescue_column(spark, warehouse):
-    bronze = frame(spark, f"{LANDED_CUSTOMERS}, _rescued_data string", [(1, "A", "B", "a@x.test", "{}")])
+    columns = f"{LANDED_CUSTOMERS}, _rescued_data string"
+    bronze = frame(spark, columns, [(1, "A", "B", "a@x.test", "{}")])
     publish_silver(warehouse, CUSTOMERS, bronze)
     silver = publish_silver(warehouse, CUSTOMERS, bronze)
     assert not {"_rescued_data", "first_name", "last_name"} & set(silver.columns)
@@ -163,7 +164,8 @@ def test_orders_wait_for_dimensions_that_have_not_landed(tmp_path, warehouse):
 @pytest.mark.parametrize("append_silver", [False, True])
 def test_a_run_without_new_orders_fills_in_late_members(tmp_path, warehouse, append_silver):
     def run():
-        load_file_warehouse(str(tmp_path), warehouse, unresolved_limit=1, append_silver=append_silver)
+        landing = str(tmp_path)
+        load_file_warehouse(landing, warehouse, unresolved_limit=1, append_silver=append_silver)
 
     land(tmp_path, "first", customers=[7], products=[1], orders=[(1, 7, 1), (2, 5, 9), (3, 6, 1)])
     run()
@@ -177,14 +179,15 @@ def test_a_run_without_new_orders_fills_in_late_members(tmp_path, warehouse, app
 def test_drifting_files_reach_gold(tmp_path, warehouse):
     land(tmp_path, "first", customers=[7], products=[1], orders=[(1, 7, 1)])
     load_file_warehouse(str(tmp_path), warehouse)
-    write_file(tmp_path / "product" / "wider.parquet", f"{LANDED_PRODUCTS}, size int", [(2, 1.0, 40)])
+    write_file(tmp_path / "product" / "new.parquet", f"{LANDED_PRODUCTS}, size int", [(2, 1.0, 40)])
     as_text = LANDED_ORDERS.replace("bigint", "string")
     orders = [("2", " 7 ", "2", None, 1, 9.5), ("3", "guest", "2", None, 1, 9.5)]
     write_file(tmp_path / "orders" / "text.parquet", as_text, orders)
 
     assert load_file_warehouse(str(tmp_path), warehouse).issues == {"null_customers": 1}
     assert_rows(keys_of(fact_table(warehouse)), [(1, 1, 1), (2, 1, 2)])
-    assert_rows(warehouse.sql("SELECT product_id, size FROM gold_dim_products"), [(1, None), (2, 40)])
+    sizes = warehouse.sql("SELECT product_id, size FROM gold_dim_products")
+    assert_rows(sizes, [(1, None), (2, 40)])
 
 
 def test_a_reset_renumbers_members_and_the_fact_follows(tmp_path, warehouse):

@@ -27,7 +27,8 @@ def test_types_are_inferred_from_all_values(spark, export):
         spark,
         export("a,b,c,d,e,f\n1,1,1,2024-01-05,1,\n 2 ,2147483648,1.5, 2024-02-29,n/a,\n"),
     )
-    assert [kind for _, kind in rows.dtypes] == ["int", "bigint", "double", "date", "string", "string"]
+    kinds = [kind for _, kind in rows.dtypes]
+    assert kinds == ["int", "bigint", "double", "date", "string", "string"]
     assert_rows(
         rows,
         [(1, 1, 1.0, date(2024, 1, 5), "1", None), (2, 2**31, 1.5, date(2024, 2, 29), "n/a", None)],

@@ -27,7 +27,8 @@ def trickle(tmp_path, growing):
     def run(feed, job, after_each=lambda: None):
         rows = Random(3).sample(FEEDS[feed], len(FEEDS[feed]))
         for part in range(3):
-            write_file(tmp_path / f"{feed}.parquet" / f"{part}.parquet", SCHEMAS[feed], rows[part::3])
+            path = tmp_path / f"{feed}.parquet" / f"{part}.parquet"
+            write_file(path, SCHEMAS[feed], rows[part::3])
             assert stops_at_write(0, lambda: job(growing.stream(feed)), committed=part != 1)
             job(growing.stream(feed))
             after_each()
@@ -61,7 +62,10 @@ def test_streamed_members_keep_their_keys(trickle, growing, table):
         assert sorted(current.values()) == list(range(1, len(current) + 1))
         keys.update(current)
 
-    trickle("customer_drops", lambda rows: loads.follow_dimension(rows, CUSTOMERS, table), check_keys)
+    def follow(rows):
+        loads.follow_dimension(rows, CUSTOMERS, table)
+
+    trickle("customer_drops", follow, check_keys)
     assert_holds(table, growing, streams_sql.STREAMED_CUSTOMERS_WITHOUT_KEYS)
 
 

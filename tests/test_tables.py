@@ -1,5 +1,6 @@
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -77,10 +78,21 @@ def test_update_rewrites_only_the_files_with_matches(table, three_files):
 def test_merges_rewrite_only_the_files_with_matches(table, pairs, three_files, method):
     getattr(table, method)(pairs((3, "new"), (7, "new")), ["id"], latest_by=[])
     assert len(three_files & set(table.read().inputFiles())) == 2
-    assert_rows(
-        table.read_merged(),
-        [(n, "old", "kept") for n in (1, 2, 4, 5, 6)] + [(3, "new", "updated"), (7, "new", "inserted")],
-    )
+    kept = [(n, "old", "kept") for n in (1, 2, 4, 5, 6)]
+    assert_rows(table.read_merged(), [*kept, (3, "new", "updated"), (7, "new", "inserted")])
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["few keys", "many keys"])
+def test_merging_file_by_file_keeps_copies_and_null_keys(spark, table, threshold):
+    def rows(*values):
+        return frame(spark, "value string, id int", values).coalesce(1)
+
+    table.append(rows(("a", 1), ("b", None), ("c", 2)))
+    table.append(rows(("d", 1), ("e", None)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        version = table.merge(rows(("x", 1), ("y", None)), ["id"])
+    assert_rows(table.read(), [("x", 1), ("x", 1), ("c", 2), ("b", None), ("e", None), ("y", None)])
+    assert (version.rows_inserted, version.rows_updated, version.rows_total) == (1, 2, 6)
 
 
 def test_changes_come_from_the_rewritten_files_alone(table, pairs, three_files):
@@ -105,7 +117,7 @@ def test_clustering_confines_later_changes_to_a_range_of_files(spark, table, as_
 
 def test_detail_counts_the_current_files(table, three_files):
     table.update(F.col("id") < 4, {"value": F.lit("new")})
-    paths = [Path(table.location, "data", *uri.split("/")[-2:]) for uri in table.read().inputFiles()]
+    paths = [Path(unquote(urlparse(uri).path)) for uri in table.read().inputFiles()]
     size = sum(path.stat().st_size for path in paths)
     assert_rows(table.detail(), [("parquet", PAIRS, 6, len(paths), size)])
 
@@ -144,7 +156,7 @@ def test_unfinished_writes_leave_the_previous_version_current(spark, table, pair
     table.overwrite(pairs((1, "a")))
     assert stops_at_write(0, lambda: table.merge(pairs((1, "b")), ["id"]))
     with pytest.raises(PySparkException, match="broken row"):
-        table.overwrite(spark.range(9).select(F.expr("if(id = 8, raise_error('broken row'), id) AS id")))
+        table.overwrite(spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) id"))
     with pytest.raises(ValueError, match="would have 1 rows, not 2"):
         table.overwrite(pairs((1, "c")), expected_rows=2)
     assert_rows(table.read(), [(1, "a")])
