@@ -16,6 +16,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spelled_as(columns: Sequence[str], names: Sequence[str]) -> list[str]:
+    """``names`` in the spelling of ``columns``. As in Spark, case does not tell names apart."""
+    spellings = {column.lower(): column for column in columns}
+    if missing := [name for name in names if name.lower() not in spellings]:
+        raise ValueError(f"{missing} are not among the columns {list(columns)}")
+    return [spellings[name.lower()] for name in names]
+
+
 def clean_headers(headers: Sequence[str]) -> list[str]:
     """Turn headers into column names: ``Unit Cost (Est.)`` becomes ``Unit_Cost_Est``.
 

@@ -8,22 +8,23 @@ from starloom.scratch import materialize
 from starloom.sources.tables import VersionedTable
 
 
-def expected_amounts(
-    orders: DataFrame, products: DataFrame, coefficients: VersionedTable
-) -> DataFrame:
+def with_list_value(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the category, and quantity times price; both null without a price above zero."""
+    priced = products.where("price > 0").select("product_id", "category", "price")
+    joined = lookup(orders, priced, ["product_id"])
+    return joined.withColumn("list_value", F.col("quantity") * F.col("price")).drop("price")
+
+
+def expected_amounts(orders: DataFrame, coefficients: VersionedTable) -> DataFrame:
     """Fit a line per category, store it in ``coefficients``, and give each order its fitted amount.
 
-    Orders whose product is unknown or has no price above zero are left out.
+    Orders without a list value are left out.
     """
-    priced = products.where("price > 0").select("product_id", "category", "price")
-    valued = materialize(
-        lookup(orders, priced, ["product_id"], "inner").selectExpr(
-            "order_id", "category", "total_amount", "quantity * price AS list_value"
-        )
-    )
+    columns = ["order_id", "category", "total_amount", "list_value"]
+    valued = materialize(orders.where("list_value IS NOT NULL").select(columns))
     coefficients.overwrite(fit_lines(valued))
     fitted = lookup(valued, coefficients.read(), ["category"], nulls_match=True)
-    return fitted.selectExpr(*valued.columns, "intercept + slope * list_value AS expected_amount")
+    return fitted.selectExpr(*columns, "intercept + slope * list_value AS expected_amount")
 
 
 def fit_lines(valued: DataFrame) -> DataFrame:

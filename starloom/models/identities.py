@@ -6,29 +6,42 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fold_ascii
 from starloom.operators.components import component_roots
 from starloom.operators.lookup import lookup
+from starloom.scratch import materialize
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group the ids that are connected by chains of shared emails, in any version of their rows.
 
-    Every id gets the least id of its group and the group's size. The ids of an email are linked
-    to the least of them only, so an address with n ids makes n links rather than n squared.
+    Every id gets the least id of its group and the group's size. The graph that is searched has
+    one node per shared address, however many ids have it, and links only where an id has several.
     """
     known = customers.where("customer_id IS NOT NULL")
-    addresses = known.select("customer_id", fold_ascii("email").alias("email"))
-    addresses = addresses.where(_is_usable(F.col("email")))
-    shared = (
-        addresses.groupBy("email")
-        .agg(F.min("customer_id").alias("least_id"), F.max("customer_id").alias("greatest_id"))
-        .where("least_id < greatest_id")
+    holdings = materialize(_shared_addresses(known))
+    homes = holdings.groupBy("customer_id").agg(F.min("address").alias("node"))
+    roots = component_roots(lookup(holdings, homes, ["customer_id"]).select("address", "node"))
+    linked = materialize(
+        lookup(homes, roots, ["node"]).selectExpr("customer_id", "coalesce(root, node) AS group_id")
+    )
+    sizes = linked.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return (
+        known.select("customer_id")
+        .distinct()
+        .join(lookup(linked, sizes, ["group_id"]), "customer_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
+        .fillna(1, ["group_size"])
     )
-    links = lookup(addresses, shared, ["email"], "inner").select("customer_id", "least_id")
-    roots = component_roots(links).toDF("customer_id", "group_id")
-    sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
 
-    everyone = known.select("customer_id").distinct().join(roots, "customer_id", "left")
-    grouped = everyone.withColumn("group_id", F.coalesce("group_id", "customer_id"))
-    return lookup(grouped, sizes, ["group_id"]).fillna(1, ["group_size"])
+
+def _shared_addresses(customers: DataFrame) -> DataFrame:
+    """Each id with each ``address`` that it shares. An address is named by its least id."""
+    emails = customers.select("customer_id", fold_ascii("email").alias("email"))
+    usable = emails.where(_is_usable(F.col("email")))
+    shared = (
+        usable.groupBy("email")
+        .agg(F.min("customer_id").alias("address"), F.max("customer_id").alias("greatest_id"))
+        .where("address < greatest_id")
+    )
+    return lookup(usable, shared, ["email"], "inner").select("customer_id", "address").distinct()
 
 
 def _is_usable(email: Column) -> Column:

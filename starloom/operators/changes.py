@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.names import quoted
+from starloom.functions.names import quoted, spelled_as
 from starloom.operators.latest import latest_per_key, only_per_key, precedence
 from starloom.operators.lookup import lookup
 
@@ -20,14 +20,11 @@ def update_rows(
     rows: DataFrame, condition: Column, assignments: Mapping[str, Column]
 ) -> DataFrame:
     """SQL ``UPDATE``: set columns where ``condition`` is true. All expressions see the old row."""
-    fields = {field.name.lower(): field for field in rows.schema}
+    names = spelled_as(rows.columns, list(assignments))
     updated = {}
-    for name, value in assignments.items():
-        if name.lower() not in fields:
-            raise ValueError(f"Cannot set {name}: it is not among {rows.columns}")
-        field = fields[name.lower()]
-        old = F.col(quoted(field.name))
-        updated[field.name] = F.when(condition, value.cast(field.dataType)).otherwise(old)
+    for name, value in zip(names, assignments.values()):
+        new = value.cast(rows.schema[name].dataType)
+        updated[name] = F.when(condition, new).otherwise(F.col(quoted(name)))
     return rows.withColumns(updated)
 
 

@@ -74,17 +74,24 @@ class Type1Dimension:
             rules={self.surrogate_key: F.coalesce, CREATED: F.least, UPDATED: F.greatest},
         )
 
-    def resolve(self, facts: DataFrame, members: DataFrame, as_of: str | None = None) -> DataFrame:
-        """Add the surrogate key to ``facts``, null where the member is unknown.
+    def resolve(
+        self,
+        facts: DataFrame,
+        members: DataFrame,
+        *,
+        as_of: str | None = None,
+        origin: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add the surrogate key to ``facts`` by a `lookup`, null where the member is unknown.
 
         ``as_of`` names a time column of ``facts``; members created after it count as unknown.
         """
-        on = [self.natural_key]
-        if as_of is None:
-            return lookup(facts, members.select(*on, self.surrogate_key), on)
-        dated = members.select(*on, self.surrogate_key, F.col(CREATED).alias("_known_since"))
-        key = F.when(F.col("_known_since") <= F.col(as_of), F.col(self.surrogate_key))
-        return lookup(facts, dated, on).withColumn(self.surrogate_key, key).drop("_known_since")
+        keys = members.select(self.natural_key, self.surrogate_key, F.col(CREATED).alias("_since"))
+        rows = lookup(facts, keys, [self.natural_key], origin=origin)
+        if as_of is not None:
+            key = F.when(F.col("_since") <= F.col(as_of), F.col(self.surrogate_key))
+            rows = rows.withColumn(self.surrogate_key, key)
+        return rows.drop("_since")
 
 
 @dataclass(frozen=True)
@@ -105,13 +112,15 @@ class RebuiltDimension:
         numbered = number_rows(members, self.columns, self.surrogate_key)
         return numbered.select(self.surrogate_key, *members.columns)
 
-    def resolve(self, facts: DataFrame, members: DataFrame) -> DataFrame:
+    def resolve(
+        self, facts: DataFrame, members: DataFrame, *, origin: DataFrame | None = None
+    ) -> DataFrame:
         """Add the key of the member with exactly a row's values; null without a natural key.
 
         Matching on every column keeps an id with several variants from multiplying the facts.
         """
         known = members.where(F.isnotnull(self.columns[0])).drop(*self.derived)
-        return lookup(facts, known, self.columns, nulls_match=True)
+        return lookup(facts, known, self.columns, nulls_match=True, origin=origin)
 
     def conflicts(self, rows: DataFrame) -> DataFrame:
         """The ids with several variants, and the fact rows that a lookup by id alone would add."""

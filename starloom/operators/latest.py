@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.names import quoted
+from starloom.functions.names import quoted, spelled_as
 
 
 def precedence(columns: Sequence[str], keys: Sequence[str], by: Sequence[str]) -> list[str]:
     """The columns that decide between two versions: ``by``, then the others in table order."""
+    keys, by = spelled_as(columns, keys), spelled_as(columns, by)
     return [name for name in dict.fromkeys([*by, *columns]) if name not in keys]
 
 
@@ -22,6 +23,7 @@ def latest_per_key(
     survivor never depends on partitioning. Each task reduces its own rows before the shuffle, so
     a key that is sent over and over reaches its reducer once per task.
     """
+    keys = spelled_as(rows.columns, keys)
     version = F.struct(*map(quoted, precedence(rows.columns, keys, by)))
     grouped = rows.groupBy(*map(quoted, keys)).agg(
         F.max(version).alias("_latest"), *[value.alias(name) for name, value in aggregates.items()]

@@ -24,6 +24,7 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
@@ -32,14 +33,15 @@ def lookup(
 
     Spark broadcasts a table that is within the session's broadcast threshold. A larger one is
     joined by shuffle, with the rows of hot keys (null included) salted over all tasks and only
-    their few table rows copied.
+    their few table rows copied. Hot keys are looked for in ``origin``, if ``rows`` came from there
+    by joins that should not be run twice.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = list(on)
     if not is_broadcastable(table):
         fingerprint = _fingerprint(rows, table, keys)
-        if hot := _hot_fingerprints(rows, fingerprint):
+        if hot := _hot_fingerprints(rows if origin is None else origin, fingerprint):
             rows, table = _salted(rows, table, fingerprint.isin(hot))
             keys.append(_SALT)
 

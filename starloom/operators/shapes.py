@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starloom.functions.names import quoted
+from starloom.functions.names import quoted, spelled_as
 from starloom.functions.parsing import parse_as
 
 
@@ -38,18 +38,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     Values that do not fit become null. A column that ``rows`` lacks is an error.
     """
-    is_text = {field.name.lower(): isinstance(field.dataType, StringType) for field in rows.schema}
-    missing = [name for name in schema.names if name.lower() not in is_text]
-    if missing:
-        raise ValueError(f"Columns {missing} are not among {rows.columns}")
-
-    def converted(field: StructField):
-        value = F.col(quoted(field.name))
-        if is_text[field.name.lower()]:
-            return parse_as(value, field.dataType).alias(field.name)
-        return value.try_cast(field.dataType).alias(field.name)
-
-    return rows.select([converted(field) for field in schema])
+
+    def converted(name: str, field: StructField) -> Column:
+        is_text = isinstance(rows.schema[name].dataType, StringType)
+        convert = parse_as if is_text else Column.try_cast
+        return convert(F.col(quoted(name)), field.dataType).alias(field.name)
+
+    return rows.select(*map(converted, spelled_as(rows.columns, schema.names), schema))
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -44,12 +44,12 @@ PRODUCT_DIMENSION = Type1Dimension("product_id", "DimProductsKey")
 def clean_customers(bronze: DataFrame) -> DataFrame:
     """Add the email's domain, and replace the two name parts with the full name."""
     derived = {"domains": email_domain("email"), "full_name": full_name("first_name", "last_name")}
-    return set_aside(bronze.drop(RESCUED).withColumns(derived), "first_name", "last_name")
+    return set_aside(_admitted(bronze).withColumns(derived), "first_name", "last_name")
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """Parse the order date, null if unreadable, and add its UTC year."""
-    rows = set_aside(bronze.drop(RESCUED), "order_date")
+    rows = set_aside(_admitted(bronze), "order_date")
     landed = F.col(f"{RAW}order_date")
     is_instant = rows.select(landed).dtypes[0][1] == "timestamp"
     parsed = landed if is_instant else parse_instant(landed.cast("string"))
@@ -58,12 +58,12 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
 
 def clean_products(bronze: DataFrame) -> DataFrame:
     """Add the price after the standard discount."""
-    return bronze.drop(RESCUED).withColumn("discounted_price", discounted_price(F.col("price")))
+    return _admitted(bronze).withColumn("discounted_price", discounted_price(F.col("price")))
 
 
 def clean_regions(bronze: DataFrame) -> DataFrame:
     """Regions need no cleaning beyond losing the rescue column."""
-    return bronze.drop(RESCUED)
+    return _admitted(bronze)
 
 
 @dataclass(frozen=True)
@@ -112,3 +112,10 @@ def take_back(rows: DataFrame, *columns: str) -> DataFrame:
 def raw_columns(rows: DataFrame) -> list[str]:
     """The columns that `set_aside` renamed."""
     return [name for name in rows.columns if name.startswith(RAW)]
+
+
+def _admitted(bronze: DataFrame) -> DataFrame:
+    """Bronze without the rescue column. A row that came without a delivery time gets one."""
+    if {DELIVERED_AT, INGESTED_AT} <= set(bronze.columns):
+        bronze = bronze.withColumn(DELIVERED_AT, F.coalesce(DELIVERED_AT, INGESTED_AT))
+    return bronze.drop(RESCUED)

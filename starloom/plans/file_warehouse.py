@@ -22,7 +22,7 @@ from starloom.plans.order_star import (
     load_dimension,
     stored_members,
 )
-from starloom.sources.tables import Mark
+from starloom.sources.versions import Mark
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.ingest import INGESTED_AT, ingest_files, pending_rows
 

@@ -29,7 +29,8 @@ from starloom.plans.entities import (
     take_back,
 )
 from starloom.scratch import materialize
-from starloom.sources.tables import Mark, VersionedTable
+from starloom.sources.tables import VersionedTable
+from starloom.sources.versions import Mark
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,7 +108,7 @@ def resolve_orders(orders: DataFrame, members: Members, as_of: str | None = None
     """The valid order rows with their surrogate keys; see `Type1Dimension.resolve`."""
     rows = orders.where(passes(ORDER_RULES))
     for dimension, known in members.items():
-        rows = dimension.resolve(rows, known, as_of)
+        rows = dimension.resolve(rows, known, as_of=as_of, origin=orders)
     return rows
 
 
@@ -192,10 +193,10 @@ def repair_fact_keys(fact: VersionedTable, orders: DataFrame, members: Members)
     loaded_rows = latest_per_key(orders.where(passes(ORDER_RULES)), version)
     natural_keys = loaded_rows.select(*version, *(dimension.natural_key for dimension in members))
 
-    rows = stored.where(_any_null(keys)).join(natural_keys, version, "left")
+    rows = waiting = materialize(stored.where(_any_null(keys)).join(natural_keys, version, "left"))
     for dimension, known in members.items():
         key = dimension.surrogate_key
-        rows = dimension.resolve(rows.withColumnRenamed(key, "_stored"), known)
+        rows = dimension.resolve(rows.withColumnRenamed(key, "_stored"), known, origin=waiting)
         repaired = F.isnull("_stored") & F.isnotnull(key)
         outcome = {key: F.coalesce("_stored", key), f"{key}_repaired": repaired}
         rows = rows.withColumns(outcome).drop("_stored", dimension.natural_key)
@@ -209,8 +210,9 @@ def repair_fact_keys(fact: VersionedTable, orders: DataFrame, members: Members)
 
 def describe_orders(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Fact rows with their customer's name and their product's discounted price, by key."""
-    named = lookup(fact, customers.select("DimCustomerKey", "full_name"), ["DimCustomerKey"])
-    return lookup(named, products.select("DimProductsKey", "discounted_price"), ["DimProductsKey"])
+    names = customers.select("DimCustomerKey", "full_name")
+    prices = products.select("DimProductsKey", "discounted_price")
+    return lookup(lookup(fact, names, ["DimCustomerKey"]), prices, ["DimProductsKey"], origin=fact)
 
 
 def _any_null(columns: list[str]) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from starloom.functions.names import quoted
 from starloom.operators.quality import failing_rows, max_length, passes
-from starloom.sources.tables import Mark, VersionedTable
+from starloom.sources.tables import VersionedTable
+from starloom.sources.versions import Mark
 
 log = logging.getLogger(__name__)
 

@@ -39,7 +39,7 @@ def rebuild_sales_star(silver: DataFrame, warehouse: Warehouse) -> None:
     ]
     rows, *stored = for_each(warehouse.spark, lambda rebuild: rebuild(), rebuilds)
     for dimension, members in zip(DIMENSIONS.values(), stored):
-        rows = dimension.resolve(rows, members)
+        rows = dimension.resolve(rows, members, origin=silver)
 
     keys = [dimension.surrogate_key for dimension in DIMENSIONS.values()]
     fact = rows.select(*keys, ORDER_KEY, *MEASURES)

@@ -9,7 +9,8 @@ from starloom.functions.times import EPOCH, instant, load_clock
 from starloom.operators.latest import latest_per_key
 from starloom.plans.sales_star import rebuild_sales_star
 from starloom.scratch import materialize
-from starloom.sources.tables import Mark, Version, VersionedTable
+from starloom.sources.tables import VersionedTable
+from starloom.sources.versions import Mark, Version
 from starloom.sources.warehouse import Warehouse
 
 # A first load takes the rows dated after this day.

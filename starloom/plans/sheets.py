@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from starloom.scratch import materialize
 from starloom.sources.csv_exports import read_export
-from starloom.sources.tables import Version, VersionedTable
+from starloom.sources.tables import VersionedTable
+from starloom.sources.versions import Version
 
 log = logging.getLogger(__name__)
 

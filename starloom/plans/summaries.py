@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import cents
 from starloom.functions.times import utc_date
-from starloom.sources.tables import SIGN, Mark, Version, VersionedTable
+from starloom.sources.tables import SIGN, VersionedTable
+from starloom.sources.versions import Mark, Version
 
 _DETAIL_VERSION = "detail_version"
 

@@ -114,8 +114,9 @@ def product_category_fill(spark: SparkSession, folder: str) -> DataFrame:
 def order_amount_model(spark: SparkSession, folder: str) -> DataFrame:
     """The amount to expect of each order, from a line per category through its list values."""
     coefficients = scratch_warehouse(spark).gold("amount_coefficients")
-    products = _current(spark, folder, PRODUCTS)
-    return amounts.expected_amounts(_orders(spark, folder), products, coefficients)
+    rows = Archive(spark, folder).read("order_drops")
+    valued = amounts.with_list_value(rows, _current(spark, folder, PRODUCTS))
+    return amounts.expected_amounts(current_orders(valued), coefficients)
 
 
 def customer_value_segments(spark: SparkSession, folder: str) -> DataFrame:

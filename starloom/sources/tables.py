@@ -11,10 +11,9 @@ folders and files that make up the new version::
 This is an output convention for one writer at a time. All work on rows is ordinary Spark jobs.
 """
 
-import json
 import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.functions.names import quoted
-from starloom.functions.times import load_clock, to_micros
 from starloom.operators import changes
 from starloom.operators.changes import ACTION, INSERTED, KEPT, UPDATED
 from starloom.operators.latest import latest_per_key
@@ -30,6 +28,7 @@ from starloom.operators.lookup import is_broadcastable, lookup
 from starloom.operators.shapes import empty_like, widen
 from starloom.scratch import materialize
 from starloom.sources import files
+from starloom.sources.versions import Mark, Version, VersionRecords
 
 SIGN = "_sign"
 
@@ -42,45 +41,12 @@ class NoSuchVersion(LookupError):
 
 
 @dataclass(frozen=True)
-class Mark:
-    """How far a load has come: a batch number, a day, a version of another table.
+class _Write:
+    """A new folder of rows, None if there were none, and what they mean for the table."""
 
-    It is stored in the same record as the rows it stands for. A write whose mark the table has
-    reached already is skipped, so loads can be repeated after a stop.
-    """
-
-    name: str
-    position: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """The record of one write. The defaults describe a table that has never been written."""
-
-    number: int = -1
-    operation: str = ""
-    committed_micros: int = 0
-    rows_inserted: int = 0
-    rows_updated: int = 0
-    rows_total: int = 0
-    drops: int = 0
-    columns: dict | None = None
-    written: str | None = None
-    parts: list[str] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def exists(self) -> bool:
-        return self.columns is not None
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns) if self.exists else StructType()
-
-    def has_reached(self, mark: Mark | None) -> bool:
-        if mark is None or mark.name not in self.marks:
-            return False
-        return self.marks[mark.name] >= mark.position
+    folder: str | None = None
+    inserted: int = 0
+    updated: int = 0
 
 
 class VersionedTable:
@@ -89,11 +55,11 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._records = VersionRecords(spark, f"{self.location}/versions")
 
     def current(self) -> Version:
-        """The newest record."""
-        count = files.count_matches(self.spark, self._record_path("*"))
-        return self._record(count - 1) if count else Version()
+        """The newest record, also if the table is dropped or was never written."""
+        return self._records.newest()
 
     def exists(self) -> bool:
         return self.current().exists
@@ -103,7 +69,7 @@ class VersionedTable:
         current = self.current()
         if number is not None and not 0 <= number <= current.number:
             raise NoSuchVersion(f"{self.location} has no version {number}")
-        version = current if number is None else self._record(number)
+        version = current if number is None else self._records.get(number)
         if not version.exists:
             raise NoSuchVersion(f"There is no table at {self.location}")
         return version
@@ -146,17 +112,7 @@ class VersionedTable:
         """One row per write, with its operation, row counts and time."""
         if self.current().number < 0:
             raise NoSuchVersion(f"There is no table at {self.location}")
-        counts = ["rows_inserted", "rows_updated", "rows_total"]
-        numbers = ", ".join(f"{name} bigint" for name in ["number", "committed_micros", *counts])
-        records = self.spark.read.schema(f"operation string, {numbers}").json(
-            f"{self.location}/versions", pathGlobFilter="*.json"
-        )
-        return records.selectExpr(
-            "number AS version",
-            "operation",
-            *counts,
-            "timestamp_micros(committed_micros) AS committed_at",
-        )
+        return self._records.history()
 
     def detail(self) -> DataFrame:
         """One row with the current version's format, schema, rows, files and bytes."""
@@ -181,7 +137,7 @@ class VersionedTable:
     def create(self, schema: StructType) -> Version:
         """Create the table without rows, or leave an existing one as it is."""
         base = self.current()
-        return base if base.exists else self._commit(base, "CREATE", schema=schema, kept=[])
+        return base if base.exists else self._commit(base, "CREATE", schema, [], _Write())
 
     def create_as(self, rows: DataFrame) -> Version:
         """Create the table from a query, or leave an existing one as it is."""
@@ -191,38 +147,32 @@ class VersionedTable:
     def overwrite(
         self, rows: DataFrame, *, expected_rows: int | None = None, mark: Mark | None = None
     ) -> Version:
-        """Replace all rows and the schema, unless their number is not ``expected_rows``."""
+        """Replace all rows and the schema. Any other number than ``expected_rows`` is an error."""
         base = self.current()
         if base.has_reached(mark):
             return base
-        emptied, write = replace(base, rows_total=0), self._write(rows)
-        if expected_rows not in (None, write["rows_inserted"]):
+        write = self._write(rows)
+        if expected_rows not in (None, write.inserted):
             raise ValueError(
-                f"{self.location} would have {write['rows_inserted']} rows, not {expected_rows}"
+                f"{self.location} would have {write.inserted} rows, not {expected_rows}"
             )
-        return self._commit(emptied, "WRITE", schema=rows.schema, kept=[], mark=mark, **write)
+        return self._commit(replace(base, rows_total=0), "WRITE", rows.schema, [], write, mark)
 
     def append(self, rows: DataFrame, *, mark: Mark | None = None) -> Version:
         """Add rows. New columns widen the schema, and rows read null in columns they lack."""
         base = self.current()
         if base.has_reached(mark):
             return base
-        schema, write = widen(base.schema, rows.schema), self._write(rows)
-        return self._commit(base, "APPEND", schema=schema, kept=base.parts, mark=mark, **write)
+        schema = widen(base.schema, rows.schema)
+        return self._commit(base, "APPEND", schema, base.parts, self._write(rows), mark)
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> Version:
         """Set columns where ``condition`` is true, rewriting only the files with such rows."""
         base = self.version()
         touched, matches = self._search(base, lambda stored: stored.where(condition))
         rows = changes.update_rows(self._scan(base.schema, touched), condition, assignments)
-        return self._commit(
-            base,
-            "UPDATE",
-            schema=base.schema,
-            kept=self._without(base.parts, touched),
-            written=self._write(rows)["written"] if matches else None,
-            rows_updated=matches,
-        )
+        write = _Write(self._write(rows).folder, updated=matches) if matches else _Write()
+        return self._commit(base, "UPDATE", base.schema, self._without(base.parts, touched), write)
 
     def merge(
         self, source: DataFrame, on: Sequence[str], *, latest_by: Sequence[str] | None = None
@@ -273,7 +223,7 @@ class VersionedTable:
         ``change`` may be given other stored rows too, and must keep those. It returns the table's
         columns, widened by ``schema``, and `ACTION`. Only files that hold one of the keys are
         rewritten. When the keys are few enough for Spark to broadcast, the other rows of those
-        files are copied without a shuffle.
+        files are copied without a shuffle. ``keys_repeat`` says that a stored key may be hot.
         """
         base = self.current()
         if base.has_reached(mark):
@@ -294,8 +244,12 @@ class VersionedTable:
             rows = change(matched).unionByName(bystanders)
         else:
             rows = change(stored)
-        write, kept = self._write(rows, action=F.col(ACTION)), self._without(base.parts, touched)
-        return self._commit(base, "MERGE", schema=schema, kept=kept, mark=mark, **write)
+        write = self._write(
+            rows,
+            inserted=F.count_if(F.col(ACTION) == INSERTED),
+            updated=F.count_if(F.col(ACTION) == UPDATED),
+        )
+        return self._commit(base, "MERGE", schema, self._without(base.parts, touched), write, mark)
 
     def cluster(self, by: Sequence[str]) -> Version:
         """Rewrite the same rows into even files that each hold a narrow range of ``by``.
@@ -305,8 +259,7 @@ class VersionedTable:
         """
         base = self.version()
         ordered = self._scan(base.schema, base.parts).orderBy([quoted(name) for name in by])
-        written = self._write(ordered)["written"]
-        return self._commit(base, "CLUSTER", schema=base.schema, kept=[], written=written)
+        return self._commit(base, "CLUSTER", base.schema, [], _Write(self._write(ordered).folder))
 
     def drop(self) -> None:
         """Forget the table's rows, schema, marks and stream progress, if it exists.
@@ -315,7 +268,7 @@ class VersionedTable:
         """
         base = self.current()
         if base.exists:
-            self._publish(base, Version(operation="DROP", drops=base.drops + 1))
+            self._records.publish(Version(operation="DROP", drops=base.drops + 1), after=base)
 
     def _scan(self, schema: StructType, parts: Iterable[str]) -> DataFrame:
         paths = self._paths(parts)
@@ -335,6 +288,7 @@ class VersionedTable:
         return found
 
     def _without(self, parts: Sequence[str], unwanted: set[str]) -> list[str]:
+        """What is left of ``parts``. A folder that loses a file is replaced by its other files."""
         others = set(parts) - unwanted
         split = others & {file.split("/")[0] for file in unwanted}
         return sorted((others - split) | (self._files(split) - unwanted))
@@ -359,54 +313,33 @@ class VersionedTable:
         }
         return found, sum(counts.values())
 
-    def _write(self, rows: DataFrame, action: Column | None = None) -> dict:
-        """Write rows to a new folder, counting them on the way. Returns fields of `Version`."""
-        action = F.lit(INSERTED) if action is None else action
-        part, observation = uuid4().hex, Observation()
-        rows.observe(
-            observation,
-            F.count("*").alias("rows"),
-            F.count_if(action == INSERTED).alias("rows_inserted"),
-            F.count_if(action == UPDATED).alias("rows_updated"),
-        ).write.parquet(*self._paths([part]))
-        counts = observation.get
-        return {"written": part if counts.pop("rows") else None, **counts}
+    def _write(self, rows: DataFrame, **counts: Column) -> _Write:
+        """Write to a new folder, taking ``counts`` on the way. By default every row is inserted."""
+        folder, observation = uuid4().hex, Observation()
+        counts = {"rows": F.count("*"), "inserted": F.count("*"), **counts}
+        observed = rows.observe(observation, *[each.alias(name) for name, each in counts.items()])
+        observed.write.parquet(f"{self.location}/data/{folder}")
+        found = observation.get
+        return _Write(folder if found.pop("rows") else None, **found)
 
     def _commit(
         self,
         base: Version,
         operation: str,
-        *,
         schema: StructType,
         kept: Sequence[str],
+        write: _Write,
         mark: Mark | None = None,
-        written: str | None = None,
-        rows_inserted: int = 0,
-        rows_updated: int = 0,
     ) -> Version:
         version = Version(
             operation=operation,
-            rows_inserted=rows_inserted,
-            rows_updated=rows_updated,
-            rows_total=base.rows_total + rows_inserted,
+            rows_inserted=write.inserted,
+            rows_updated=write.updated,
+            rows_total=base.rows_total + write.inserted,
             drops=base.drops,
             columns=schema.toNullable().jsonValue(),
-            written=written,
-            parts=[*kept, written] if written else [*kept],
+            written=write.folder,
+            parts=[*kept, write.folder] if write.folder else [*kept],
             marks={**base.marks, mark.name: mark.position} if mark else base.marks,
         )
-        return self._publish(base, version)
-
-    def _publish(self, base: Version, version: Version) -> Version:
-        """Make ``version`` the successor of ``base``. Fails if another write got there first."""
-        now = max(base.committed_micros, to_micros(load_clock()))
-        version = replace(version, number=base.number + 1, committed_micros=now)
-        record = json.dumps(asdict(version))
-        files.publish_text(self.spark, self._record_path(version.number), record)
-        return version
-
-    def _record(self, number: int) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, self._record_path(number))))
-
-    def _record_path(self, number: int | str) -> str:
-        return f"{self.location}/versions/{number}.json"
+        return self._records.publish(version, after=base)

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starloom.sources.tables import Mark, VersionedTable
+from starloom.sources.tables import VersionedTable
+from starloom.sources.versions import Mark
 
 
 def drain(

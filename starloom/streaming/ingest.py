@@ -16,7 +16,8 @@ from starloom.functions.times import instant, load_clock, to_micros
 from starloom.operators.rescue import RESCUED, rescue_misfits
 from starloom.operators.shapes import SchemaConflict, stack, widen
 from starloom.sources import files
-from starloom.sources.tables import Mark, VersionedTable
+from starloom.sources.tables import VersionedTable
+from starloom.sources.versions import Mark
 from starloom.streaming.batches import drain
 
 log = logging.getLogger(__name__)

@@ -20,7 +20,8 @@ from starloom.plans.entities import (
 from starloom.plans.order_star import Members, advance_fact, inspect_orders, load_dimension
 from starloom.plans.sales_warehouse import sales_recency, with_upper_name
 from starloom.plans.summaries import refresh_daily_revenue
-from starloom.sources.tables import Mark, VersionedTable
+from starloom.sources.tables import VersionedTable
+from starloom.sources.versions import Mark
 from starloom.streaming.batches import drain
 
 

@@ -74,8 +74,9 @@ def test_merge_refuses_an_ambiguous_source(spark):
 
 
 def test_merge_matches_columns_by_name_and_takes_the_targets_types(spark):
-    source = frame(spark, "extra int, VALUE int, id bigint", [(0, 5, 1)])
-    assert_rows(merge_rows(frame(spark, PAIRS, [(1, "x")]), source, ["id"]), [(1, "5", "updated")])
+    source = frame(spark, "extra int, VALUE int, id bigint", [(0, 5, 1), (9, 4, 1)])
+    merged = merge_rows(frame(spark, PAIRS, [(1, "x")]), source, ["ID"], latest_by=["Value"])
+    assert_rows(merged, [(1, "5", "updated")])
 
 
 @few_examples
@@ -108,7 +109,7 @@ def test_update_sees_the_old_row_and_skips_null_conditions(spark):
 
 
 def test_update_cannot_add_a_column(spark):
-    with pytest.raises(ValueError, match="Cannot set other"):
+    with pytest.raises(ValueError, match="not among the columns"):
         update_rows(frame(spark, PAIRS, []), F.lit(True), {"other": F.lit(1)})
 
 

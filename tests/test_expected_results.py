@@ -1,5 +1,7 @@
 """Every query against its SQL, over the sample archive, an awkward one and an empty one."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starloom.queries import (
@@ -39,9 +41,22 @@ STATED_QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, archive):
+    """The selected queries' results. They run a few at a time, as each leaves most cores idle."""
+    calls = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = dict.fromkeys(call["query"] for call in calls if "query" in call)
+
+    def run(query):
+        return query(spark, archive).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_matches_its_sql(spark, archive, query, sql):
-    result = query(spark, archive).toArrow()
+def test_query_matches_its_sql(results, archive, query, sql):
+    result = results[query].result()
     fitted = [name for name in result.column_names if name == "expected_amount"]
     assert_matches_sql(result, archive, sql, close=fitted)
     if query in (sales.sales_sorted_by_customer, audits.duplicate_order_keys):

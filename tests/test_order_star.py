@@ -34,8 +34,8 @@ def members_of(spark, customers, products):
     return {
         dimension: frame(
             spark,
-            f"{dimension.natural_key} bigint, {dimension.surrogate_key} bigint",
-            [(member, member + 100) for member in ids],
+            f"{dimension.natural_key} long, {dimension.surrogate_key} long, create_date timestamp",
+            [(member, member + 100, day(1)) for member in ids],
         )
         for dimension, ids in ((CUSTOMER_DIMENSION, customers), (PRODUCT_DIMENSION, products))
     }
@@ -190,6 +190,14 @@ def test_drifting_files_reach_gold(tmp_path, warehouse):
     assert_rows(sizes, [(1, None), (2, 40)])
 
 
+def test_a_row_without_a_delivery_time_counts_from_its_ingestion(tmp_path, warehouse):
+    dated = f"{LANDED_PRODUCTS}, delivered_at timestamp"
+    write_file(tmp_path / "product" / "dated.parquet", dated, [(1, 9.0, day(1))])
+    write_file(tmp_path / "product" / "undated.parquet", LANDED_PRODUCTS, [(1, 5.0)])
+    load_file_warehouse(str(tmp_path), warehouse, now=day(2))
+    assert_rows(warehouse.sql("SELECT price FROM gold_dim_products"), [(5.0,)])
+
+
 def test_a_reset_renumbers_members_and_the_fact_follows(tmp_path, warehouse):
     land(tmp_path, "first", customers=[9], products=[1], orders=[(1, 9, 1)])
     load_file_warehouse(str(tmp_path), warehouse)

@@ -16,7 +16,7 @@ from starloom.plans.sales_warehouse import (
 )
 from starloom.plans.summaries import refresh_monthly_revenue
 from starloom.queries.sales import SALE_COLUMNS
-from starloom.sources.tables import Mark
+from starloom.sources.versions import Mark
 from tests.support import assert_rows, day, frame, plan_of, stops_at_write
 
 

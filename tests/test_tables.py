@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.shapes import SchemaConflict
 from starloom.scratch import materialize, shared_folder
-from starloom.sources.tables import SIGN, Mark, NoSuchVersion, VersionedTable
+from starloom.sources.tables import SIGN, NoSuchVersion, VersionedTable
+from starloom.sources.versions import Mark
 from tests.support import assert_rows, frame, rows_of, settings, stops_at_write
 
 PAIRS = "id int, value string"
