@@ -99,6 +99,15 @@ def upsert_rows(
     return decided.select(*map(outcome, target.columns), ACTION)
 
 
+def change_matching(
+    rows: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give ``change``, a merge or an upsert, only the rows with one of ``keys``; keep the rest."""
+    matching = rows.join(keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
+    others = rows.join(keys, keys.columns, "left_anti")
+    return change(matching).unionByName(others.withColumn(ACTION, F.lit(KEPT)))
+
+
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The distinct rows whose ``copies_before`` and ``copies_after`` differ.
 

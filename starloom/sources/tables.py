@@ -31,6 +31,7 @@ from starloom.sources import files
 from starloom.sources.versions import Mark, Version, VersionRecords
 
 SIGN = "_sign"
+_FILE = "_file"
 
 # Up to this size, rewriting a whole table takes less time than finding the files to rewrite.
 SMALL_TABLE_ROWS = 250_000
@@ -169,7 +170,7 @@ class VersionedTable:
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> Version:
         """Set columns where ``condition`` is true, rewriting only the files with such rows."""
         base = self.version()
-        touched, matches = self._search(base, lambda stored: stored.where(condition))
+        touched, matches = self._locate(base, self._tagged_scan(base).where(condition))
         rows = changes.update_rows(self._scan(base.schema, touched), condition, assignments)
         write = _Write(self._write(rows).folder, updated=matches) if matches else _Write()
         return self._commit(base, "UPDATE", base.schema, self._without(base.parts, touched), write)
@@ -221,29 +222,30 @@ class VersionedTable:
         """Replace the stored rows that have any of ``keys`` with ``change`` of them.
 
         ``change`` may be given other stored rows too, and must keep those. It returns the table's
-        columns, widened by ``schema``, and `ACTION`. Only files that hold one of the keys are
-        rewritten. When the keys are few enough for Spark to broadcast, the other rows of those
-        files are copied without a shuffle. ``keys_repeat`` says that a stored key may be hot.
+        columns, widened by ``schema``, and `ACTION`. ``keys_repeat`` says that a stored key may be
+        hot.
+
+        A scan of the key columns finds the stored keys that are hit, and only their files are
+        rewritten. If those keys are few enough for Spark to broadcast, the other rows of the files
+        are copied without a shuffle.
         """
         base = self.current()
         if base.has_reached(mark):
             return base
         schema, on = widen(base.schema, schema), keys.columns
         if base.rows_total <= SMALL_TABLE_ROWS:
-            touched, few_keys = set(base.parts), False
+            touched = set(base.parts)
+            rows = change(self._scan(schema, touched))
         else:
-            keys = materialize(keys.distinct())
             join = lookup if keys_repeat else DataFrame.join
-            touched, _ = self._search(base, lambda stored: join(stored, keys, on, "left_semi"))
-            few_keys = is_broadcastable(keys)
-
-        stored = self._scan(schema, touched)
-        if few_keys:
-            bystanders = stored.join(keys, on, "left_anti").withColumn(ACTION, F.lit(KEPT))
-            matched = stored.join(keys, on, "left_semi").select(*map(quoted, schema.names))
-            rows = change(matched).unionByName(bystanders)
-        else:
-            rows = change(stored)
+            stored_keys = self._tagged_scan(base).select(*map(quoted, on), _FILE)
+            hits = materialize(join(stored_keys, keys.distinct(), on, "left_semi").distinct())
+            touched, _ = self._locate(base, hits)
+            stored = self._scan(schema, touched)
+            if is_broadcastable(hits):
+                rows = changes.change_matching(stored, hits.drop(_FILE), change)
+            else:
+                rows = change(stored)
         write = self._write(
             rows,
             inserted=F.count_if(F.col(ACTION) == INSERTED),
@@ -293,19 +295,17 @@ class VersionedTable:
         split = others & {file.split("/")[0] for file in unwanted}
         return sorted((others - split) | (self._files(split) - unwanted))
 
-    def _search(
-        self, version: Version, matching: Callable[[DataFrame], DataFrame]
-    ) -> tuple[set[str], int]:
-        """The files that hold matching rows, and the number of those rows.
+    def _tagged_scan(self, version: Version) -> DataFrame:
+        """The rows with a checksum of their file's name, which shuffles faster than the name."""
+        tag = "crc32(binary(_metadata.file_name))" if version.parts else "0"
+        return self._scan(version.schema, version.parts).withColumn(_FILE, F.expr(tag))
+
+    def _locate(self, version: Version, tagged: DataFrame) -> tuple[set[str], int]:
+        """The files that tagged rows came from, and the number of those rows.
 
-        Rows carry a checksum of their file's name, which is far cheaper to shuffle than the name.
-        A collision only has one more file rewritten.
+        Should two checksums collide, one file more than necessary is named.
         """
-        if not version.parts:
-            return set(), 0
-        stored = self._scan(version.schema, version.parts)
-        tagged = stored.withColumn("_file", F.expr("crc32(binary(_metadata.file_name))"))
-        counts = dict(matching(tagged).groupBy("_file").count().collect())
+        counts = dict(tagged.groupBy(_FILE).count().collect())
         found = {
             file
             for file in self._files(version.parts)
