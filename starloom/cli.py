@@ -68,6 +68,12 @@ def cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     VersionedTable(spark, options.table).cluster(options.by)
 
 
+def expired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the data files that a table's newest versions do not need. Removes nothing."""
+    for path in VersionedTable(spark, options.table).expired_files(options.keep):
+        print(path)
+
+
 def describe(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print a table's details and its latest writes."""
     table = VersionedTable(spark, options.table)
@@ -127,6 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     add(cluster, "table").add_argument("--by", nargs="+", required=True, help="the key columns")
+    add(expired, "table").add_argument("--keep", type=int, required=True, help="how many versions")
 
     viewers = [add(show, "table"), add(describe, "table"), add(sql, "warehouse", "query")]
     viewers[0].add_argument("--version", type=int)

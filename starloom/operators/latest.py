@@ -32,6 +32,21 @@ def latest_per_key(
     return grouped.select(*columns, *aggregates)
 
 
+def deciding_columns(
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], wanted: Sequence[str]
+) -> DataFrame:
+    """Only the columns that it takes to find the latest row's ``wanted`` values; by default all.
+
+    Columns that come later in the comparison only choose among rows that agree on the wanted ones,
+    so they need not be read or shuffled. The optimizer cannot know that.
+    """
+    if not wanted:
+        return rows
+    order = precedence(rows.columns, keys, by)
+    last = max(order.index(name) for name in spelled_as(order, wanted))
+    return rows.drop(*order[last + 1 :])
+
+
 def only_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, but evaluating them fails if a key occurs twice."""
     counted = latest_per_key(rows, keys, _copies=F.count("*"))

@@ -17,7 +17,8 @@ class SchemaConflict(ValueError):
 
 def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in ``schema``. The optimizer removes joins and unions with it."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    # It recognises LIMIT 0 as empty, but not range(0).
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def widen(schema: StructType, other: StructType) -> StructType:

@@ -15,7 +15,7 @@ from starloom.functions.money import discounted_price
 from starloom.functions.text import email_domain, full_name
 from starloom.functions.times import parse_instant, utc_year
 from starloom.operators.dimensions import Type1Dimension
-from starloom.operators.latest import latest_per_key
+from starloom.operators.latest import deciding_columns, latest_per_key
 from starloom.operators.quality import passes, positive, required
 from starloom.operators.rescue import RESCUED
 from starloom.streaming.ingest import INGESTED_AT
@@ -23,11 +23,6 @@ from starloom.streaming.ingest import INGESTED_AT
 DELIVERED_AT = "delivered_at"
 RAW = "_raw_"
 
-# The columns and types that senders of orders have agreed to.
-AGREED_ORDER_COLUMNS = """
-    order_id bigint, customer_id bigint, product_id bigint, order_date string,
-    quantity int, total_amount double, delivered_at timestamp"""
-
 # What an order row needs to enter the fact, and the names under which failures are counted.
 ORDER_RULES = (
     required("order_id", issue="null_order_ids"),
@@ -76,9 +71,11 @@ class Entity:
     clean: Callable[[DataFrame], DataFrame]
     dimension: Type1Dimension | None = None
 
-    def current(self, rows: DataFrame) -> DataFrame:
-        """The latest row of every non-null id."""
-        return latest_per_key(rows.where(F.isnotnull(self.key)), [self.key], arrival_order(rows))
+    def current(self, rows: DataFrame, *wanted: str) -> DataFrame:
+        """The latest row of every non-null id, or as much of it as holds the ``wanted`` columns."""
+        keys, by = [self.key], arrival_order(rows)
+        members = deciding_columns(rows, keys, by, wanted).where(F.isnotnull(self.key))
+        return latest_per_key(members, keys, by)
 
 
 CUSTOMERS = Entity("customers", "customers", "customer_id", clean_customers, CUSTOMER_DIMENSION)

@@ -1,4 +1,9 @@
-"""Load the order star: two type-1 dimensions and a quality-gated fact."""
+"""Load the order star: two type-1 dimensions and a quality-gated fact.
+
+A fact is kept in one of two ways. `load_fact` suits deliveries that come whole and in order; it
+stores no natural keys, so `repair_fact_keys` needs the order rows to fill in null surrogate keys.
+`advance_fact` takes rows in any order, and for that keeps the natural keys in the fact.
+"""
 
 import logging
 from collections.abc import Mapping
@@ -120,7 +125,8 @@ def upsert_fact(
         resolve_orders(orders, members, as_of),
         ["order_id"],
         latest_by=arrival_order(orders),
-        leave_out=[*raw_columns(orders), *(dimension.natural_key for dimension in members)],
+        leave_out=[*raw_columns(orders), *_natural_keys(members)],
+        origin=orders,
     )
 
 
@@ -147,22 +153,18 @@ def advance_fact(
     To compare the two, this fact keeps the natural keys as ``_raw_`` columns. They also let
     ``repair`` fill in, in the same write, the null keys whose members have arrived since.
     """
-    natural_keys = [dimension.natural_key for dimension in members]
-    keys = [dimension.surrogate_key for dimension in members]
-    stored = fact.current()
+    stored, offered = fact.current(), resolve_orders(orders, members)
+    order_ids = orders.select("order_id")
     if repair and stored.exists:
-        null_keys = sum(F.isnull(key).cast("int") for key in keys)
-        waiting = fact.read().withColumn("_null_keys", null_keys).where(_any_null(keys)).drop(*keys)
-        offered = orders.unionByName(take_back(waiting, *natural_keys), allowMissingColumns=True)
-        is_news = F.isnull("_null_keys") | (null_keys < F.col("_null_keys"))
-        rows = resolve_orders(offered, members).where(is_news).drop("_null_keys")
-    else:
-        rows = resolve_orders(orders, members)
+        repairs = _newly_resolved(fact, members)
+        offered = offered.unionByName(repairs, allowMissingColumns=True)
+        order_ids = order_ids.union(repairs.select("order_id"))
     fact.upsert(
-        set_aside(rows, *natural_keys),
+        set_aside(offered, *_natural_keys(members)),
         ["order_id"],
         latest_by=arrival_order(orders),
         only_newer=True,
+        origin=order_ids,
         # New members call for a repair even when there are no new orders.
         mark=None if repair and stored.has_reached(mark) else mark,
     )
@@ -191,7 +193,7 @@ def repair_fact_keys(fact: VersionedTable, orders: DataFrame, members: Members)
     keys = [dimension.surrogate_key for dimension in members]
     version = ["order_id", *arrival_order(stored)]
     loaded_rows = latest_per_key(orders.where(passes(ORDER_RULES)), version)
-    natural_keys = loaded_rows.select(*version, *(dimension.natural_key for dimension in members))
+    natural_keys = loaded_rows.select(*version, *_natural_keys(members))
 
     rows = waiting = materialize(stored.where(_any_null(keys)).join(natural_keys, version, "left"))
     for dimension, known in members.items():
@@ -215,5 +217,18 @@ def describe_orders(fact: DataFrame, customers: DataFrame, products: DataFrame)
     return lookup(lookup(fact, names, ["DimCustomerKey"]), prices, ["DimProductsKey"], origin=fact)
 
 
+def _newly_resolved(fact: VersionedTable, members: Members) -> DataFrame:
+    """The rows stored by `advance_fact` that would now get a key they lack, with all their keys."""
+    keys = [dimension.surrogate_key for dimension in members]
+    null_keys = sum(F.isnull(key).cast("int") for key in keys)
+    waiting = fact.read().where(_any_null(keys)).withColumn("_null_keys", null_keys).drop(*keys)
+    resolved = resolve_orders(take_back(waiting, *_natural_keys(members)), members)
+    return materialize(resolved.where(null_keys < F.col("_null_keys")).drop("_null_keys"))
+
+
+def _natural_keys(members: Members) -> list[str]:
+    return [dimension.natural_key for dimension in members]
+
+
 def _any_null(columns: list[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))

@@ -4,38 +4,28 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VarcharType
+from pyspark.sql.types import StructType
 
 from starloom.functions.names import quoted
 from starloom.operators.quality import failing_rows, max_length, passes
+from starloom.sources.schemas import SALE_COLUMNS, SALE_TEXT_LENGTHS
 from starloom.sources.tables import VersionedTable
 from starloom.sources.versions import Mark
 
 log = logging.getLogger(__name__)
 
-# The business columns of a sale, as the source table declares them.
-SALES_COLUMNS = """
-    order_id bigint, order_date date,
-    customer_id bigint, customer_name varchar(100), customer_email varchar(100),
-    product_id bigint, product_name varchar(100), product_category varchar(50),
-    quantity int, unit_price decimal(10,2),
-    payment_type varchar(50), country varchar(50), last_updated date"""
-
 _MAX_LENGTH = "max_length"
 
 
-def create_typed_table(table: VersionedTable, columns: str = SALES_COLUMNS) -> None:
-    """Create an empty table from a DDL column list, unless it exists.
+def create_sales_source(table: VersionedTable) -> None:
+    """Create the empty table, unless it exists.
 
-    Parquet has no ``varchar(n)``, so such a column is text with its limit in the stored schema.
+    Parquet has no ``varchar(n)``, so the text columns carry their limits in the stored schema.
     """
-    fields = [
-        StructField(field.name, StringType(), metadata={_MAX_LENGTH: field.dataType.length})
-        if isinstance(field.dataType, VarcharType)
-        else field
-        for field in StructType.fromDDL(columns)
-    ]
-    table.create(StructType(fields))
+    schema = StructType.fromDDL(SALE_COLUMNS)
+    for name, characters in SALE_TEXT_LENGTHS.items():
+        schema[name].metadata[_MAX_LENGTH] = characters
+    table.create(schema)
 
 
 def insert_batch(
@@ -46,7 +36,10 @@ def insert_batch(
     Text is never cut short: a row with an over-long value goes to ``refused`` whole, with the
     columns at fault.
     """
-    schema = table.version().schema
+    stored = table.version()
+    if stored.has_reached(mark):
+        return 0
+    schema = stored.schema
     rules = [
         max_length(field.name, field.metadata[_MAX_LENGTH])
         for field in schema

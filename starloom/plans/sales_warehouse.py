@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import EPOCH, instant, load_clock
-from starloom.operators.latest import latest_per_key
+from starloom.operators.latest import deciding_columns, latest_per_key
 from starloom.plans.sales_star import rebuild_sales_star
 from starloom.scratch import materialize
 from starloom.sources.tables import VersionedTable
@@ -134,6 +134,7 @@ def sales_recency(sales: DataFrame) -> list[str]:
     return [name for name in SALES_RECENCY if name in sales.columns]
 
 
-def current_sales(source: DataFrame) -> DataFrame:
-    """Each order's latest row: what silver holds once it has seen the whole source."""
-    return latest_per_key(source, ["order_id"], sales_recency(source))
+def current_sales(source: DataFrame, *wanted: str) -> DataFrame:
+    """Each order's latest row, or as much of it as holds the ``wanted`` columns."""
+    keys, by = ["order_id"], sales_recency(source)
+    return latest_per_key(deciding_columns(source, keys, by, wanted), keys, by)

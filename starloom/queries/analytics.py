@@ -44,7 +44,7 @@ def order_row_number_in_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_segment_year(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, customers, units and revenue per customer segment and year."""
-    customers = _current(spark, folder, CUSTOMERS)
+    customers = _current(spark, folder, CUSTOMERS, "segment")
     return revenue.revenue_by_segment_year(_orders(spark, folder), customers)
 
 
@@ -56,7 +56,8 @@ def revenue_rollup_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest revenue in each year and category."""
-    return revenue.top_products_per_year(_orders(spark, folder), _current(spark, folder, PRODUCTS))
+    products = _current(spark, folder, PRODUCTS, "product_name", "category")
+    return revenue.top_products_per_year(_orders(spark, folder), products)
 
 
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,7 @@ def discount_impact_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_by_email_domain(spark: SparkSession, folder: str) -> DataFrame:
     """The number and share of current customers per email domain."""
-    return revenue.customers_by_email_domain(_current(spark, folder, CUSTOMERS))
+    return revenue.customers_by_email_domain(_current(spark, folder, CUSTOMERS, "email"))
 
 
 def sales_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,8 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_category_fill(spark: SparkSession, folder: str) -> DataFrame:
     """A category for every product, learnt from names and brands."""
-    proposals, _ = categories.propose_categories(_current(spark, folder, PRODUCTS))
+    products = _current(spark, folder, PRODUCTS, "product_name", "category", "brand")
+    proposals, _ = categories.propose_categories(products)
     return proposals
 
 
@@ -133,5 +135,5 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return clean_orders(current_orders(Archive(spark, folder).read("order_drops")))
 
 
-def _current(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    return entity.current(Archive(spark, folder).read(FEEDS[entity]))
+def _current(spark: SparkSession, folder: str, entity: Entity, *wanted: str) -> DataFrame:
+    return entity.current(Archive(spark, folder).read(FEEDS[entity]), *wanted)

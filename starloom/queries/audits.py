@@ -98,7 +98,8 @@ def watermark_missed_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The customer and product ids that get several rows in the rebuilt dimensions."""
-    silver = current_sales(Archive(spark, folder).read("sales_source"))
+    details = ["customer_name", "customer_email", "product_name", "product_category"]
+    silver = current_sales(Archive(spark, folder).read("sales_source"), *details)
     conflicts = {
         name: sales_star.DIMENSIONS[f"dim_sales_{name}"].conflicts(silver)
         for name in ("customers", "products")

@@ -5,18 +5,16 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.rescue import rescue_misfits, rescued_columns
 from starloom.operators.shapes import stack_labelled
-from starloom.plans.entities import AGREED_ORDER_COLUMNS, DELIVERED_AT, ENTITIES
+from starloom.plans.entities import DELIVERED_AT, ENTITIES
 from starloom.plans.file_warehouse import ingest_entities
 from starloom.queries.trial import replay_deliveries, scratch_warehouse, stored_rows
 from starloom.reports.file_audits import column_coverage, rows_per_run
 from starloom.scratch import scratch_folder
 from starloom.sources.archive import Archive, land, populated_columns
+from starloom.sources.schemas import DELIVERED_ORDER_COLUMNS, ORDER_COLUMNS
 from starloom.streaming.ingest import ingest_files, ingest_with_rescue
 
 _LINEAGE = "_ingested_at timestamp, _source_file string"
-_BRONZE_ORDERS = f"""
-    order_id bigint, customer_id bigint, product_id bigint, order_date string,
-    quantity int, total_amount double, {_LINEAGE}"""
 
 
 def bronze_ingest_entities(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +35,7 @@ def bronze_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     for now in archive.replay({"order_drops": landing}):
         ingest_files(landing, bronze, now=now)
     ingest_files(landing, bronze)
-    return stored_rows(bronze, _BRONZE_ORDERS)
+    return stored_rows(bronze, f"{ORDER_COLUMNS}, {_LINEAGE}")
 
 
 def landing_schema_tracking(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,14 +52,14 @@ def landing_schema_tracking(spark: SparkSession, folder: str) -> DataFrame:
 def rescue_misfit_values(spark: SparkSession, folder: str) -> DataFrame:
     """Drifted orders in the agreed types, with misfits and unknown columns kept as JSON."""
     drifted = Archive(spark, folder).read("drifted_order_drops")
-    return rescue_misfits(drifted, StructType.fromDDL(AGREED_ORDER_COLUMNS))
+    return rescue_misfits(drifted, StructType.fromDDL(DELIVERED_ORDER_COLUMNS))
 
 
 def stream_mixed_schema_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest one folder of typed and all-text order files; name each row's rescued columns."""
     archive, landing = Archive(spark, folder), scratch_folder(spark, "landing")
     bronze = scratch_warehouse(spark).bronze("orders")
-    agreed = StructType.fromDDL(AGREED_ORDER_COLUMNS)
+    agreed = StructType.fromDDL(DELIVERED_ORDER_COLUMNS)
     for feed in ("order_drops", "drifted_order_drops"):
         land(archive.read(feed), landing)
     ingest_with_rescue(landing, bronze, agreed)

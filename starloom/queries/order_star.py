@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import register_discount_function
 from starloom.functions.times import instant
 from starloom.operators.dimensions import CREATED
+from starloom.operators.latest import deciding_columns
 from starloom.operators.numbering import sparse_keys
 from starloom.operators.quality import TooManyUnresolvedKeys
 from starloom.operators.shapes import stack_labelled
@@ -164,7 +165,9 @@ def warehouse_reset_reload(spark: SparkSession, folder: str) -> DataFrame:
 def dim_customers_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 customers with the lowest surrogate keys, found without numbering the others."""
     drops = Archive(spark, folder).read("customer_drops")
-    members = CUSTOMER_DIMENSION.offered(drops, [DELIVERED_AT], F.col(DELIVERED_AT))
+    shown = ["first_name", "last_name", "email"]
+    narrowed = deciding_columns(drops, [CUSTOMERS.key], [DELIVERED_AT], shown)
+    members = CUSTOMER_DIMENSION.offered(narrowed, [DELIVERED_AT], F.col(DELIVERED_AT))
     first = CUSTOMER_DIMENSION.preview(members, PREVIEW_ROWS)
     return clean_customers(first).select("DimCustomerKey", "customer_id", "email", "full_name")
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.times import to_micros
 from starloom.operators.changes import ACTION
 from starloom.operators.numbering import number_rows
 from starloom.operators.shapes import empty_like, stack
 from starloom.plans import sales_star
-from starloom.plans.sales_source import create_typed_table, insert_batch
+from starloom.plans.sales_source import create_sales_source, insert_batch
 from starloom.plans.sales_warehouse import (
     backfill_sales,
     current_sales,
@@ -23,13 +24,10 @@ from starloom.queries.trial import scratch_warehouse, stored_rows
 from starloom.reports.revenue import PAYMENT_MIX
 from starloom.reports.sales_audits import restatements
 from starloom.sources.archive import Archive
+from starloom.sources.schemas import SALE_COLUMNS
+from starloom.sources.versions import Mark
 from starloom.sources.warehouse import Warehouse
 
-SALE_COLUMNS = """
-    order_id bigint, order_date date, customer_id bigint, customer_name string,
-    customer_email string, product_id bigint, product_name string, product_category string,
-    quantity int, unit_price decimal(10,2), payment_type string, country string,
-    last_updated date"""
 _FACT_COLUMNS = """
     DimCustomerKey bigint, DimProductKey bigint, DimPaymentKey bigint, DimCountryKey bigint,
     DimSalesKey bigint, quantity int, unit_price decimal(10,2)"""
@@ -57,9 +55,10 @@ def sales_source_insert(spark: SparkSession, folder: str) -> DataFrame:
     """The typed source table after every batch, without the rows refused for over-long text."""
     archive, warehouse = Archive(spark, folder), scratch_warehouse(spark)
     table, refused = warehouse.table("source", "sales"), warehouse.table("source", "refused_sales")
-    create_typed_table(table)
+    create_sales_source(table)
     for now in archive.arrival_times(_FEED):
-        insert_batch(table, archive.delivery(_FEED, now), refused)
+        mark = Mark("inserted_at", to_micros(now))
+        insert_batch(table, archive.delivery(_FEED, now), refused, mark=mark)
     return table.read()
 
 
@@ -160,9 +159,9 @@ def sales_sorted_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("sort_position", *sales.columns).orderBy("sort_position")
 
 
-def _complete_silver(spark: SparkSession, folder: str) -> DataFrame:
+def _complete_silver(spark: SparkSession, folder: str, *wanted: str) -> DataFrame:
     """What silver holds once every insert has been upserted at the time it was made."""
-    sales = with_upper_name(current_sales(Archive(spark, folder).read(_FEED)))
+    sales = with_upper_name(current_sales(Archive(spark, folder).read(_FEED), *wanted))
     return sales.withColumn("processed_date", F.col("inserted_at")).drop("inserted_at")
 
 
@@ -175,5 +174,5 @@ def _rebuilt_star(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def _rebuilt(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    silver = _complete_silver(spark, folder)
+    silver = _complete_silver(spark, folder, *sales_star.DIMENSIONS[name].columns)
     return sales_star.rebuild_dimension(name, silver, scratch_warehouse(spark))

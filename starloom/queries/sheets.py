@@ -16,12 +16,9 @@ from starloom.plans.sheets import (
 from starloom.scratch import scratch_folder
 from starloom.sources.archive import Archive
 from starloom.sources.csv_exports import profile_types, read_fields
+from starloom.sources.schemas import SHEET_COLUMNS
 from starloom.sources.tables import VersionedTable
 
-SHEET_COLUMNS = """
-    Cust_ID string, Buyers_Name string, Item_Type string, Order_Date date,
-    Units_Sold int, Unit_Cost_Est double, Paid_Y_N string"""
-
 # The customers whose units are corrected after the load, in order, and the right figures.
 CORRECTED_UNITS = {"C-100001": 50, "C-100002": 100}
 

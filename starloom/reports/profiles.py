@@ -9,6 +9,8 @@ from starloom.functions.names import quoted
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_PRECISION = 14
+# The tasks' sketches of one group are first merged in this many places.
+_MERGE_LANES = 256
 # A percentile's rank is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 10_000
 
@@ -32,7 +34,8 @@ def column_profile(rows: DataFrame, group: str) -> DataFrame:
         )
 
     sketches = F.array(*map(sketched, columns)).alias("sketches")
-    per_group = rows.groupBy(group).agg(sketches)
+    lanes = rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
+    per_group = lanes.groupBy(group, "_lane").agg(sketches).drop("_lane")
     # The sketches of no rows give even an empty table its whole-table profile.
     neutral = rows.limit(0).agg(F.lit(None).alias(group), sketches)
     return (

@@ -19,13 +19,11 @@ from starloom.functions.positions import row_in_partition
 from starloom.functions.times import from_micros, instant
 from starloom.scratch import scratch_folder
 from starloom.sources import files
+from starloom.sources.schemas import DELIVERED_ORDER_COLUMNS, SALE_COLUMNS
 
-_ARRIVAL = {"sales_source": "inserted_at"}
-
+# The feeds of an archive, and their columns.
 SCHEMAS = {
-    "order_drops": """
-        order_id bigint, customer_id bigint, product_id bigint, order_date string,
-        quantity int, total_amount double, delivered_at timestamp""",
+    "order_drops": DELIVERED_ORDER_COLUMNS,
     "customer_drops": """
         customer_id bigint, first_name string, last_name string, email string, city string,
         segment string, region_id bigint, delivered_at timestamp""",
@@ -38,11 +36,7 @@ SCHEMAS = {
         order_id string, customer_id string, product_id string, order_date string,
         quantity string, total_amount string, sales_channel string, coupon_code string,
         gift_note string, delivered_at timestamp""",
-    "sales_source": """
-        order_id bigint, order_date date, customer_id bigint, customer_name string,
-        customer_email string, product_id bigint, product_name string, product_category string,
-        quantity int, unit_price decimal(10,2), payment_type string, country string,
-        last_updated date, inserted_at timestamp""",
+    "sales_source": f"{SALE_COLUMNS}, inserted_at timestamp",
     "sheet_lines": "line_no bigint, line_text string",
     "sheet_change_lines": "line_no bigint, line_text string",
 }
@@ -137,4 +131,4 @@ def populated_columns(delivery: DataFrame) -> DataFrame:
 
 
 def _arrival(feed: str) -> str:
-    return _ARRIVAL.get(feed, "delivered_at")
+    return "inserted_at" if feed == "sales_source" else "delivered_at"

@@ -131,6 +131,18 @@ class VersionedTable:
             F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"),
         )
 
+    def expired_files(self, keep_versions: int) -> list[str]:
+        """The data files that none of the newest versions needs, for the owner to remove.
+
+        They include what failed writes left behind, so do not ask while a write is under way.
+        """
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
+        numbers = range(self.current().number + 1)[-keep_versions:]
+        needed = {part for number in numbers for part in self._records.get(number).parts}
+        folders = set(files.matching_names(self.spark, f"{self.location}/data/*"))
+        return self._paths(self._files(folders - needed) - needed)
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream into this table keeps its checkpoint. A drop starts it afresh."""
         return f"{self.location}/progress/{stream}-{self.current().drops}"
@@ -194,17 +206,19 @@ class VersionedTable:
         latest_by: Sequence[str],
         only_newer: bool = False,
         leave_out: Sequence[str] = (),
+        origin: DataFrame | None = None,
         mark: Mark | None = None,
     ) -> Version:
         """Keep one row per key: the latest in ``source`` replaces the stored one, or is added.
 
         With ``only_newer`` it must also be later than the stored one. The ``leave_out`` columns
-        help to pick the latest row but are not stored. A null key is an error.
+        help to pick the latest row but are not stored. A null key is an error. The files to rewrite
+        are found from the keys in ``origin``, if that has them all and is cheaper than ``source``.
         """
         latest = latest_per_key(source, on, latest_by).drop(*leave_out)
         newer_by = latest_by if only_newer else None
         return self.rewrite(
-            source.select([quoted(key) for key in on]),
+            (source if origin is None else origin).select([quoted(key) for key in on]),
             lambda stored: changes.upsert_rows(stored, latest, on, newer_by=newer_by),
             schema=latest.schema,
             mark=mark,

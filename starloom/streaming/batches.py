@@ -21,8 +21,16 @@ def drain(
     Progress is kept with ``table`` under ``name``. After a stop Spark offers the last batch again
     under the same number, so ``load`` gets that number as a mark to pass to its writes.
     """
+    stored_batch = table.current().marks.get(name, -1)
+
+    def load_batch(rows: DataFrame, number: int) -> None:
+        # Batches counted from 0 again would all pass for repeats, and their rows be lost.
+        if number < stored_batch:
+            raise RuntimeError(f"The progress of {name} is behind what {table.location} holds")
+        load(rows, Mark(name, number))
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: load(rows, Mark(name, number)))
+        stream.writeStream.foreachBatch(load_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", table.progress_folder(name))
         .trigger(availableNow=True)

@@ -122,9 +122,11 @@ def landed_columns(bronze: StructType) -> StructType:
 def pending_rows(source: VersionedTable, target: VersionedTable) -> tuple[DataFrame, Mark]:
     """The ingested rows of ``source`` that ``target`` has not loaded, and the mark for doing so."""
     version = source.version()
+    mark = Mark(_STREAM_NAME, version.marks[_STREAM_NAME])
     loaded = target.current().marks.get(_STREAM_NAME, -1)
-    rows = source.read(version.number).where(F.col(INGEST_BATCH) > loaded)
-    return rows, Mark(_STREAM_NAME, version.marks[_STREAM_NAME])
+    if loaded > mark.position:
+        raise RuntimeError(f"{source.location} was reloaded; drop {target.location} as well")
+    return source.read(version.number).where(F.col(INGEST_BATCH) > loaded), mark
 
 
 def _with_source_file(scan: DataFrame) -> DataFrame:

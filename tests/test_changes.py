@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom.operators.changes import ACTION, compare_rows, merge_rows, update_rows, upsert_rows
-from starloom.operators.latest import latest_per_key, unseen_rows
+from starloom.operators.latest import deciding_columns, latest_per_key, unseen_rows
+from starloom.operators.shapes import empty_like
 from tests.support import arrow_table, assert_rows, frame, plan_of
 
 PAIRS = "id int, value string"
@@ -38,6 +39,21 @@ def test_versions_are_reduced_before_the_shuffle(spark):
     assert plan.index("Exchange") < plan.index("partial_max")
 
 
+def test_columns_after_the_wanted_ones_are_not_needed(spark):
+    rows = frame(spark, "id int, a int, b int, c int, at int", [(1, 2, 1, 1, 5), (1, 1, 9, 9, 5)])
+    narrowed = deciding_columns(rows, ["id"], ["at"], wanted=["b"])
+    assert narrowed.columns == ["id", "a", "b", "at"]
+    assert_rows(latest_per_key(narrowed, ["id"], ["at"]), [(1, 2, 1, 5)])
+
+
+def test_a_first_load_needs_no_join(spark):
+    rows = frame(spark, PAIRS, [(1, "a")])
+    nothing = empty_like(spark, rows.schema)
+    for load in (upsert_rows, merge_rows):
+        assert "Join" not in plan_of(load(nothing, rows, ["id"]))
+    assert "Join" not in plan_of(unseen_rows(rows, nothing))
+
+
 @few_examples
 @given(target=pairs, source=pairs)
 def test_merge_equals_sql_merge(spark, target, source):

@@ -1,5 +1,6 @@
 """Every query against its SQL, over the sample archive, an awkward one and an empty one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -20,7 +21,8 @@ from starloom.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql, rows_of, run_sql
+from starloom.sources.schemas import SHEET_COLUMNS
+from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
 
 MODULES = {
     analytics: analytics_sql,
@@ -48,7 +50,9 @@ def results(request, spark, archive):
     selected = dict.fromkeys(call["query"] for call in calls if "query" in call)
 
     def run(query):
-        return query(spark, archive).toArrow()
+        rows = query(spark, archive)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(rows))
+        return rows.toArrow()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {query: pool.submit(run, query) for query in selected}
@@ -99,6 +103,6 @@ def test_sheet_history_lists_the_writes_in_time_order(spark, archive):
 
 def test_sheet_detail_describes_the_stored_table(spark, archive):
     [(kind, columns, rows, files, size)] = rows_of(sheets.sheet_table_detail(spark, archive))
-    assert (kind, columns) == ("parquet", " ".join(sheets.SHEET_COLUMNS.split()))
+    assert (kind, columns) == ("parquet", " ".join(SHEET_COLUMNS.split()))
     assert rows == run_sql(archive, sheets_sql.SHEET_CSV_LOAD).num_rows
     assert (files > 0) == (size > 0) == (rows > 0)

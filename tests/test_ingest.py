@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.rescue import RESCUED, rescue_misfits
 from starloom.operators.shapes import SchemaConflict
+from starloom.sources.versions import Mark
 from starloom.streaming.batches import drain
-from starloom.streaming.ingest import ingest_files, ingest_with_rescue
+from starloom.streaming.ingest import ingest_files, ingest_with_rescue, pending_rows
 from tests.support import assert_rows, day, frame, stops_at_write, write_file
 
 
@@ -58,6 +59,21 @@ def test_a_stopped_run_resumes_without_loss_or_repeats(ingest, landing, table, c
     assert_rows(table.read().select("id"), [(1,), (2,)])
 
 
+def test_lost_progress_is_an_error_rather_than_lost_rows(spark, landing, table):
+    table.append(frame(spark, "id int", [(1,)]), mark=Mark("ingest", 5))
+    write_file(landing / "a.parquet", "id int", [(2,)])
+    with pytest.raises(StreamingQueryException, match="progress of ingest is behind"):
+        ingest_files(str(landing), table)
+
+
+def test_a_table_cannot_be_ahead_of_its_source(spark, warehouse, table):
+    rows, bronze = frame(spark, "_ingest_batch bigint", [(0,)]), warehouse.bronze("reloaded")
+    bronze.append(rows, mark=Mark("ingest", 0))
+    table.append(rows, mark=Mark("ingest", 5))
+    with pytest.raises(RuntimeError, match="was reloaded"):
+        pending_rows(bronze, table)
+
+
 def test_the_schema_gains_new_columns_and_keeps_vanished_ones(landing, table):
     write_file(landing / "a.parquet", "id int, old string", [(1, "o")])
     ingest_files(str(landing), table)

@@ -4,13 +4,7 @@ import pytest
 
 from starloom.functions.times import instant
 from starloom.operators.quality import Inspection, TooManyUnresolvedKeys
-from starloom.plans.entities import (
-    AGREED_ORDER_COLUMNS,
-    CUSTOMER_DIMENSION,
-    CUSTOMERS,
-    PRODUCT_DIMENSION,
-    clean_orders,
-)
+from starloom.plans.entities import CUSTOMER_DIMENSION, CUSTOMERS, PRODUCT_DIMENSION, clean_orders
 from starloom.plans.file_warehouse import load_file_warehouse, publish_silver, reset_entities
 from starloom.plans.order_star import (
     dimension_table,
@@ -20,13 +14,13 @@ from starloom.plans.order_star import (
     repair_fact_keys,
     verify_fact,
 )
+from starloom.sources.schemas import DELIVERED_ORDER_COLUMNS, ORDER_COLUMNS
 from starloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, day, frame, rows_of, stops_at_write, write_file
 
 # What the senders' files must hold at the least; they need not say when they were delivered.
 LANDED_CUSTOMERS = "customer_id bigint, first_name string, last_name string, email string"
 LANDED_PRODUCTS = "product_id bigint, price double"
-LANDED_ORDERS = AGREED_ORDER_COLUMNS.replace(", delivered_at timestamp", "")
 
 
 def members_of(spark, customers, products):
@@ -44,7 +38,7 @@ def members_of(spark, customers, products):
 def orders_of(spark, *rows):
     """Cleaned orders from (order id, customer id, product id, quantity, day delivered)."""
     full = [(*ids, "2024-01-01", quantity, 9.5, day(at)) for *ids, quantity, at in rows]
-    return clean_orders(frame(spark, AGREED_ORDER_COLUMNS, full))
+    return clean_orders(frame(spark, DELIVERED_ORDER_COLUMNS, full))
 
 
 def keys_of(fact):
@@ -55,7 +49,7 @@ def land(landing, name, customers=(), products=(), orders=()):
     deliveries = {
         "customers": (LANDED_CUSTOMERS, [(key, "Ada", "Lee", "ada@x.test") for key in customers]),
         "product": (LANDED_PRODUCTS, [(key, 10.05) for key in products]),
-        "orders": (LANDED_ORDERS, [(*ids, "2024-01-01", 1, 9.5) for ids in orders]),
+        "orders": (ORDER_COLUMNS, [(*ids, "2024-01-01", 1, 9.5) for ids in orders]),
     }
     for entity, (columns, rows) in deliveries.items():
         if rows:
@@ -180,7 +174,7 @@ def test_drifting_files_reach_gold(tmp_path, warehouse):
     land(tmp_path, "first", customers=[7], products=[1], orders=[(1, 7, 1)])
     load_file_warehouse(str(tmp_path), warehouse)
     write_file(tmp_path / "product" / "new.parquet", f"{LANDED_PRODUCTS}, size int", [(2, 1.0, 40)])
-    as_text = LANDED_ORDERS.replace("bigint", "string")
+    as_text = ORDER_COLUMNS.replace("bigint", "string")
     orders = [("2", " 7 ", "2", None, 1, 9.5), ("3", "guest", "2", None, 1, 9.5)]
     write_file(tmp_path / "orders" / "text.parquet", as_text, orders)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import sales_star
-from starloom.plans.sales_source import create_typed_table, insert_batch
+from starloom.plans.sales_source import create_sales_source, insert_batch
 from starloom.plans.sales_warehouse import (
     load_sales_increment,
     load_sales_warehouse,
@@ -15,7 +15,7 @@ from starloom.plans.sales_warehouse import (
     upsert_sales,
 )
 from starloom.plans.summaries import refresh_monthly_revenue
-from starloom.queries.sales import SALE_COLUMNS
+from starloom.sources.schemas import SALE_COLUMNS
 from starloom.sources.versions import Mark
 from tests.support import assert_rows, day, frame, plan_of, stops_at_write
 
@@ -84,12 +84,12 @@ def test_a_restart_after_a_stop_ends_with_the_whole_star(warehouse, sales, stop)
 
 def test_inserts_are_cast_and_over_long_rows_are_refused_whole(warehouse, table, sales):
     refused = warehouse.silver("refused")
-    create_typed_table(table)
+    create_sales_source(table)
     batch = sales(sale(1, 1, country="😀" * 50), sale(2, 1, country="x" * 50 + " "))
     as_text = batch.select([F.col(name).cast("string") for name in batch.columns])
     assert insert_batch(table, as_text, refused, mark=Mark("batch", 1)) == 1
     insert_batch(table, as_text, refused, mark=Mark("batch", 1))
-    create_typed_table(table, "other int")
+    create_sales_source(table)
     assert_rows(table.read(), [sale(1, 1, country="😀" * 50)])
     assert_rows(refused.read().select("order_id", "failed_columns"), [(2, "country")])
 

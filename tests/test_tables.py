@@ -116,6 +116,19 @@ def test_clustering_confines_later_changes_to_a_range_of_files(spark, table, as_
     assert table.current().rows_total == 1010
 
 
+def test_kept_versions_do_not_need_the_expired_files(table, pairs, three_files):
+    table.update(F.col("id") == 1, {"value": F.lit("new")})
+    assert stops_at_write(0, lambda: table.append(pairs((9, "lost"))))
+    table.update(F.col("id") == 3, {"value": F.lit("new")})
+    kept = {number: rows_of(table.read(number)) for number in (1, 2)}
+
+    assert [len(table.expired_files(keep)) for keep in (9, 2, 1)] == [1, 2, 3]
+    for path in table.expired_files(keep_versions=2):
+        Path(path).unlink()
+    for number, rows in kept.items():
+        assert_rows(table.read(number), rows)
+
+
 def test_detail_counts_the_current_files(table, three_files):
     table.update(F.col("id") < 4, {"value": F.lit("new")})
     paths = [Path(unquote(urlparse(uri).path)) for uri in table.read().inputFiles()]
