@@ -46,6 +46,7 @@ def insert_batch(
         if _MAX_LENGTH in field.metadata
     ]
     rows = batch.select([F.col(quoted(field.name)).cast(field.dataType) for field in schema])
+    # The refusals are stored first, so that a stop between the two writes cannot lose them.
     refusals = refused.append(failing_rows(rows, rules), mark=mark).rows_inserted
     table.append(rows.where(passes(rules)), mark=mark)
     if refusals:

@@ -57,10 +57,8 @@ def rescue_misfit_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_mixed_schema_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest one folder of typed and all-text order files; name each row's rescued columns."""
-    archive, landing = Archive(spark, folder), scratch_folder(spark, "landing")
+    landed = Archive(spark, folder).pattern("order_drops", "drifted_order_drops")
     bronze = scratch_warehouse(spark).bronze("orders")
     agreed = StructType.fromDDL(DELIVERED_ORDER_COLUMNS)
-    for feed in ("order_drops", "drifted_order_drops"):
-        land(archive.read(feed), landing)
-    ingest_with_rescue(landing, bronze, agreed)
+    ingest_with_rescue(landed, bronze, agreed)
     return bronze.read().select(*agreed.names, rescued_columns().alias("rescued_columns"))

@@ -70,8 +70,11 @@ class Archive:
         """A feed as a file stream, read in place in batches that suit the cluster's size."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        # As a glob the path may name a single file; a plain path would have to be a folder.
-        return reader.schema(SCHEMAS[feed]).parquet(f"{self.folder}/{{{feed}.parquet}}")
+        return reader.schema(SCHEMAS[feed]).parquet(self.pattern(feed))
+
+    def pattern(self, *feeds: str) -> str:
+        """A glob for the feeds' files. Unlike a plain path, it lets a stream read a single file."""
+        return f"{self.folder}/{{{','.join(feeds)}}}.parquet"
 
     def arrival_times(self, feed: str) -> list[datetime]:
         """The time of every delivery of a feed, ascending."""
