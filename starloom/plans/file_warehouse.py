@@ -4,6 +4,7 @@ Every table records the last ingest batch it has loaded. So the gold tables join
 rows that are new to them, and after a stop anywhere it is enough to start the run again.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -26,6 +27,8 @@ from starloom.sources.versions import Mark
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.ingest import INGESTED_AT, ingest_files, pending_rows
 
+log = logging.getLogger(__name__)
+
 
 def load_file_warehouse(
     landing: str,
@@ -90,9 +93,11 @@ def load_entities(
 
     def load(entity: Entity) -> None:
         bronze, silver = warehouse.bronze(entity.name), warehouse.silver(entity.plural)
-        ingest_files(f"{landing}/{entity.name}", bronze, now=now)
+        added = ingest_files(f"{landing}/{entity.name}", bronze, now=now)
         if not bronze.exists():
+            log.warning("No files have landed in %s/%s yet", landing, entity.name)
             return
+        log.info("%d new rows in %s", added, bronze.location)
         landed, mark = pending_rows(bronze, silver)
         if append_silver:
             silver.append(entity.clean(landed), mark=mark)

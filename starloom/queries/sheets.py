@@ -41,6 +41,13 @@ def sheet_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_table(spark, folder).read()
 
 
+def sheet_inferred_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The base export as a table in the types that its values suggest, with none declared."""
+    table = VersionedTable(spark, scratch_folder(spark, "sheet"))
+    load_sheet(_export(spark, folder, _BASE), table)
+    return table.read()
+
+
 def sheet_table_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The format, schema, rows, files and bytes of the loaded table."""
     return loaded_table(spark, folder).detail()

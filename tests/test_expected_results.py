@@ -4,7 +4,9 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.types import StructType
 
+from starloom.operators.shapes import conform
 from starloom.queries import (
     analytics,
     analytics_sql,
@@ -101,6 +103,16 @@ def test_sheet_history_lists_the_writes_in_time_order(spark, archive):
     assert times == sorted(times)
 
 
+def test_inferred_types_lose_no_value(spark, archive):
+    loaded = sheets.sheet_inferred_load(spark, archive)
+    nulls = [column.null_count for column in loaded.toArrow().columns]
+    profile = rows_of(run_sql(archive, sheets_sql.SHEET_TYPE_INFERENCE))
+    expected = {row[1:4] for row in profile if row[0] == "sheet_lines"}
+    assert {(*column, count) for column, count in zip(loaded.dtypes, nulls)} == expected
+    declared = conform(loaded, StructType.fromDDL(SHEET_COLUMNS))
+    assert_matches_sql(declared, archive, sheets_sql.SHEET_CSV_LOAD)
+
+
 def test_sheet_detail_describes_the_stored_table(spark, archive):
     [(kind, columns, rows, files, size)] = rows_of(sheets.sheet_table_detail(spark, archive))
     assert (kind, columns) == ("parquet", " ".join(SHEET_COLUMNS.split()))
