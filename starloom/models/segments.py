@@ -26,7 +26,9 @@ def value_groups(orders: DataFrame, groups: int = 5) -> DataFrame:
 
     point = array_to_vector(F.array(F.log1p("order_count"), F.log1p("revenue")))
     points = customers.withColumn("features", point)
-    clustered = KMeans(k=groups, seed=1, maxIter=100, tol=0.005).fit(points).transform(points)
+    # The block solver, which Spark would pick, fails when there are fewer points than groups.
+    kmeans = KMeans(k=groups, seed=1, maxIter=100, tol=0.005, solver="row")
+    clustered = kmeans.fit(points).transform(points)
 
     means = clustered.groupBy("prediction").agg(F.avg("revenue").alias("revenue")).collect()
     ascending = [row.prediction for row in sorted(means, key=lambda row: row.revenue)]

@@ -125,3 +125,8 @@ def test_equal_customers_share_a_value_group(spark):
     amounts = [(1, 5.0), (2, 5.0), (3, 90.0)]
     orders = frame(spark, "customer_id bigint, total_amount double", amounts)
     assert_rows(value_groups(orders).select("customer_id", "value_group"), [(1, 1), (2, 1), (3, 2)])
+
+
+def test_a_single_customer_is_a_value_group(spark):
+    orders = frame(spark, "customer_id bigint, total_amount double", [(1, 0.004)])
+    assert_rows(value_groups(orders), [(1, 1, 0, 1)])
