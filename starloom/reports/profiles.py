@@ -39,7 +39,7 @@ def column_profile(rows: DataFrame, group: str) -> DataFrame:
     # The sketches of no rows give even an empty table its whole-table profile.
     neutral = rows.limit(0).agg(F.lit(None).alias(group), sketches)
     return (
-        per_group.withColumn(group, F.explode(F.array(group, F.lit(None))))
+        per_group.withColumn(group, F.explode(F.array_distinct(F.array(group, F.lit(None)))))
         .union(neutral)
         .select(group, F.inline("sketches"))
         .groupBy(group, "column_name")

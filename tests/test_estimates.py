@@ -10,6 +10,7 @@ from starloom.models.amounts import fit_lines
 from starloom.models.categories import propose_categories
 from starloom.models.segments import value_groups
 from starloom.queries import analytics, analytics_sql
+from starloom.reports.profiles import frequent_values
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
 PRODUCTS = "product_id bigint, product_name string, brand string, category string"
@@ -52,6 +53,12 @@ def test_sketches_stay_close_once_they_have_to_compress(spark, data_folder):
     assert_percentiles_are_close(spark, str(data_folder / "sf0.1"))
 
 
+def test_a_value_spread_thinly_among_unique_ones_is_still_frequent(spark):
+    key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 101 = 1 THEN -2 WHEN id % 3 > 0 THEN id END"
+    rows = spark.range(100_000, numPartitions=37).selectExpr(f"{key} AS key")
+    assert_rows(frequent_values(rows, ["key"], 0.01), [("key", -1, 1000)])
+
+
 def test_every_product_is_given_a_training_category(spark, archive):
     proposals = analytics.product_category_fill(spark, archive)
     sql = analytics_sql.PRODUCT_DATA_SPLITS
