@@ -37,7 +37,7 @@ def refresh_summary(
     )
     if stored.exists:
         terms = terms.unionByName(summary.read())
-    return summary.overwrite(_totals(terms, list(groups)).where("order_count > 0"), mark=mark)
+    return summary.overwrite(totals(terms, list(groups)).where("order_count > 0"), mark=mark)
 
 
 def refresh_monthly_revenue(monthly: VersionedTable, sales: VersionedTable) -> Version:
@@ -60,7 +60,8 @@ def refresh_daily_revenue(daily: VersionedTable, orders: VersionedTable) -> Vers
     )
 
 
-def _totals(terms: DataFrame, groups: list[str]) -> DataFrame:
+def totals(terms: DataFrame, groups: list[str]) -> DataFrame:
+    """Sum every other column per group. Types stay the same, so totals can be summed again."""
     return terms.groupBy(groups).agg(
         *[
             F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)

@@ -13,8 +13,6 @@ def drain(
     name: str,
     table: VersionedTable,
     load: Callable[[DataFrame, Mark], object],
-    *,
-    output_mode: str = "append",
 ) -> None:
     """Call ``load`` on every batch that is available now, then stop.
 
@@ -31,7 +29,6 @@ def drain(
 
     query = (
         stream.writeStream.foreachBatch(load_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", table.progress_folder(name))
         .trigger(availableNow=True)
         .start()

@@ -19,7 +19,7 @@ from starloom.plans.entities import (
 )
 from starloom.plans.order_star import Members, advance_fact, inspect_orders, load_dimension
 from starloom.plans.sales_warehouse import sales_recency, with_upper_name
-from starloom.plans.summaries import refresh_daily_revenue
+from starloom.plans.summaries import refresh_daily_revenue, totals
 from starloom.sources.tables import VersionedTable
 from starloom.sources.versions import Mark
 from starloom.streaming.batches import drain
@@ -92,12 +92,11 @@ def follow_daily_revenue(orders: DataFrame, counted: VersionedTable, daily: Vers
 
 
 def monitor_quality(orders: DataFrame, counts: VersionedTable) -> None:
-    """Publish running counts of the order rules per delivery. The state is a row per delivery."""
-    running = orders.groupBy(DELIVERED_AT).agg(*quality_measures(ORDER_RULES))
+    """Add each batch's counts of the order rules to the running ones, a row per delivery."""
 
-    # A repeated batch is not skipped: Spark needs it evaluated to save the state, and it writes
-    # the same counts again.
-    def publish(totals: DataFrame, _: Mark) -> None:
-        counts.overwrite(totals)
+    def load(batch: DataFrame, mark: Mark) -> None:
+        added = batch.groupBy(DELIVERED_AT).agg(*quality_measures(ORDER_RULES))
+        terms = added.unionByName(counts.read_or_empty(added.schema))
+        counts.overwrite(totals(terms, [DELIVERED_AT]), mark=mark)
 
-    drain(running, "quality", counts, publish, output_mode="complete")
+    drain(orders, "quality", counts, load)

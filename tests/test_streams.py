@@ -84,7 +84,7 @@ def test_an_older_sale_never_overwrites_a_newer_one(trickle, growing, table):
     assert_holds(table, growing, streams_sql.STREAM_SALES_UPSERT)
 
 
-def test_quality_counts_resume_from_their_state(trickle, growing, table):
+def test_quality_counts_count_every_row_once(trickle, growing, table):
     trickle("order_drops", lambda orders: loads.monitor_quality(orders, table))
     assert_holds(table, growing, streams_sql.STREAM_QUALITY_MONITOR)
 
