@@ -19,7 +19,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a <> b")
     edges = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while True:
-        stepped = materialize(_small_star(_large_star(edges)))
+        stepped = materialize(_small_star(materialize(_large_star(edges))))
         edges = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
             return edges.toDF("node", "root")

@@ -40,14 +40,17 @@ from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The stored rows of each dimension that a fact refers to.
 Members = Mapping[Type1Dimension, DataFrame]
 
 
 def dimension_table(warehouse: Warehouse, entity: Entity) -> VersionedTable:
+    """Where an entity's dimension is stored."""
     return warehouse.gold(f"dim_{entity.plural}")
 
 
 def fact_table(warehouse: Warehouse) -> VersionedTable:
+    """Where the order fact is stored."""
     return warehouse.gold("fact_orders")
 
 

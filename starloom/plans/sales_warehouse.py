@@ -126,6 +126,7 @@ def greatest_date(rows: DataFrame, column: str) -> Mark | None:
 
 
 def with_upper_name(sales: DataFrame) -> DataFrame:
+    """Add the customer's name in full Unicode upper case, in which ß becomes SS."""
     return sales.withColumn("upper_name", F.upper("customer_name"))
 
 

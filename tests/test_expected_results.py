@@ -26,24 +26,79 @@ from starloom.queries import (
 from starloom.sources.schemas import SHEET_COLUMNS
 from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
 
-MODULES = {
-    analytics: analytics_sql,
-    audits: audits_sql,
-    ingestion: ingestion_sql,
-    order_star: order_star_sql,
-    sales: sales_sql,
-    sheets: sheets_sql,
-    streams: streams_sql,
+# The queries whose whole result SQL can state. The others have tests of their own.
+EXPECTED = {
+    order_star.file_warehouse_load: order_star_sql.FILE_WAREHOUSE_LOAD,
+    order_star.silver_customers: order_star_sql.SILVER_CUSTOMERS,
+    order_star.silver_orders: order_star_sql.SILVER_ORDERS,
+    order_star.silver_products: order_star_sql.SILVER_PRODUCTS,
+    order_star.silver_regions: order_star_sql.SILVER_REGIONS,
+    order_star.gold_dim_customers: order_star_sql.GOLD_DIM_CUSTOMERS,
+    order_star.gold_dim_products: order_star_sql.GOLD_DIM_PRODUCTS,
+    order_star.gold_fact_orders: order_star_sql.GOLD_FACT_ORDERS,
+    order_star.fact_key_repair: order_star_sql.FACT_KEY_REPAIR,
+    order_star.warehouse_reset_reload: order_star_sql.WAREHOUSE_RESET_RELOAD,
+    order_star.dim_customers_preview: order_star_sql.DIM_CUSTOMERS_PREVIEW,
+    order_star.sql_discount_function: order_star_sql.SQL_DISCOUNT_FUNCTION,
+    ingestion.bronze_ingest_entities: ingestion_sql.BRONZE_INGEST_ENTITIES,
+    ingestion.landing_schema_tracking: ingestion_sql.LANDING_SCHEMA_TRACKING,
+    ingestion.rescue_misfit_values: ingestion_sql.RESCUE_MISFIT_VALUES,
+    ingestion.stream_mixed_schema_ingest: ingestion_sql.STREAM_MIXED_SCHEMA_INGEST,
+    sales.sales_warehouse_load: sales_sql.SALES_WAREHOUSE_LOAD,
+    sales.sales_source_insert: sales_sql.SALES_SOURCE_INSERT,
+    sales.sales_bronze_extract: sales_sql.SALES_BRONZE_EXTRACT,
+    sales.sales_silver_upsert: sales_sql.SALES_SILVER_UPSERT,
+    sales.sales_load_by_last_updated: sales_sql.SALES_LOAD_BY_LAST_UPDATED,
+    sales.sales_backfill_missed: sales_sql.SALES_BACKFILL_MISSED,
+    sales.sales_revenue_restatement: sales_sql.SALES_REVENUE_RESTATEMENT,
+    sales.sales_dim_customers: sales_sql.SALES_DIM_CUSTOMERS,
+    sales.sales_dim_products: sales_sql.SALES_DIM_PRODUCTS,
+    sales.sales_dim_payments: sales_sql.SALES_DIM_PAYMENTS,
+    sales.sales_dim_countries: sales_sql.SALES_DIM_COUNTRIES,
+    sales.sales_dim_orders: sales_sql.SALES_DIM_ORDERS,
+    sales.sales_fact_rebuild: sales_sql.SALES_FACT_REBUILD,
+    sales.sales_payment_mix: sales_sql.SALES_PAYMENT_MIX,
+    sales.sales_sorted_by_customer: sales_sql.SALES_SORTED_BY_CUSTOMER,
+    sheets.sheet_table_maintenance: sheets_sql.SHEET_TABLE_MAINTENANCE,
+    sheets.sheet_csv_load: sheets_sql.SHEET_CSV_LOAD,
+    sheets.sheet_update_rows: sheets_sql.SHEET_UPDATE_ROWS,
+    sheets.sheet_version_as_of: sheets_sql.SHEET_VERSION_AS_OF,
+    sheets.sheet_change_merge: sheets_sql.SHEET_CHANGE_MERGE,
+    sheets.sheet_version_diff: sheets_sql.SHEET_VERSION_DIFF,
+    sheets.sheet_type_inference: sheets_sql.SHEET_TYPE_INFERENCE,
+    streams.stream_silver_orders: streams_sql.STREAM_SILVER_ORDERS,
+    streams.stream_order_dedup: streams_sql.STREAM_ORDER_DEDUP,
+    streams.stream_fact_orders: streams_sql.STREAM_FACT_ORDERS,
+    streams.stream_sales_upsert: streams_sql.STREAM_SALES_UPSERT,
+    streams.stream_quality_monitor: streams_sql.STREAM_QUALITY_MONITOR,
+    streams.stream_daily_revenue: streams_sql.STREAM_DAILY_REVENUE,
+    audits.order_quality_counts: audits_sql.ORDER_QUALITY_COUNTS,
+    audits.order_quarantine: audits_sql.ORDER_QUARANTINE,
+    audits.duplicate_order_keys: audits_sql.DUPLICATE_ORDER_KEYS,
+    audits.unresolved_key_gate: audits_sql.UNRESOLVED_KEY_GATE,
+    audits.unresolved_members: audits_sql.UNRESOLVED_MEMBERS,
+    audits.layer_reconciliation: audits_sql.LAYER_RECONCILIATION,
+    audits.dimension_load_audit: audits_sql.DIMENSION_LOAD_AUDIT,
+    audits.customer_change_log: audits_sql.CUSTOMER_CHANGE_LOG,
+    audits.merge_source_conflicts: audits_sql.MERGE_SOURCE_CONFLICTS,
+    audits.sales_merge_audit: audits_sql.SALES_MERGE_AUDIT,
+    audits.watermark_missed_orders: audits_sql.WATERMARK_MISSED_ORDERS,
+    audits.sales_dimension_conflicts: audits_sql.SALES_DIMENSION_CONFLICTS,
+    analytics.order_dense_rank_in_year: analytics_sql.ORDER_DENSE_RANK_IN_YEAR,
+    analytics.order_rank_in_year: analytics_sql.ORDER_RANK_IN_YEAR,
+    analytics.order_row_number_in_year: analytics_sql.ORDER_ROW_NUMBER_IN_YEAR,
+    analytics.revenue_by_segment_year: analytics_sql.REVENUE_BY_SEGMENT_YEAR,
+    analytics.revenue_rollup_by_region: analytics_sql.REVENUE_ROLLUP_BY_REGION,
+    analytics.top_products_per_year: analytics_sql.TOP_PRODUCTS_PER_YEAR,
+    analytics.customer_order_summary: analytics_sql.CUSTOMER_ORDER_SUMMARY,
+    analytics.discount_impact_by_category: analytics_sql.DISCOUNT_IMPACT_BY_CATEGORY,
+    analytics.customers_by_email_domain: analytics_sql.CUSTOMERS_BY_EMAIL_DOMAIN,
+    analytics.sales_revenue_cube: analytics_sql.SALES_REVENUE_CUBE,
+    analytics.approx_hot_keys: analytics_sql.APPROX_HOT_KEYS,
+    analytics.customer_identity_groups: analytics_sql.CUSTOMER_IDENTITY_GROUPS,
+    analytics.order_amount_model: analytics_sql.ORDER_AMOUNT_MODEL,
 }
 
-# SQL that states a query's whole result has the query's name in capitals.
-STATED_QUERIES = [
-    pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
-    for queries, statements in MODULES.items()
-    for name, sql in vars(statements).items()
-    if name.isupper() and hasattr(queries, name.lower())
-]
-
 
 @pytest.fixture(scope="module")
 def results(request, spark, archive):
@@ -60,9 +115,9 @@ def results(request, spark, archive):
         return {query: pool.submit(run, query) for query in selected}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_matches_its_sql(results, archive, query, sql):
-    result = results[query].result()
+@pytest.mark.parametrize("query", EXPECTED)
+def test_query_matches_its_sql(results, archive, query):
+    result, sql = results[query].result(), EXPECTED[query]
     fitted = [name for name in result.column_names if name == "expected_amount"]
     assert_matches_sql(result, archive, sql, close=fitted)
     if query in (sales.sales_sorted_by_customer, audits.duplicate_order_keys):

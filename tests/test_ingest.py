@@ -50,6 +50,14 @@ def test_each_file_is_taken_once_however_old_it_looks(ingest, landing, table):
     )
 
 
+def test_a_backlog_is_taken_in_several_batches_of_one_run(ingest, landing, table):
+    for number in range(3):
+        write_file(landing / f"{number}.parquet", "id int", [(number,)])
+    with mock.patch.dict("starloom.streaming.ingest._STREAM_OPTIONS", maxFilesPerTrigger="2"):
+        assert ingest() == 3
+    assert_rows(table.read().select("_ingest_batch"), [(0,), (0,), (1,)])
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
 def test_a_stopped_run_resumes_without_loss_or_repeats(ingest, landing, table, committed):
     write_file(landing / "a.parquet", "id int", [(1,)])
