@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.names import quoted, spelled_as
 from starloom.operators.latest import latest_per_key, only_per_key, precedence
 from starloom.operators.lookup import lookup
+from starloom.operators.shapes import cast_to
 
 # The column in which merges and upserts say what they did to each row, and its values.
 ACTION = "_action"
@@ -42,7 +43,7 @@ def merge_rows(
     """
     keys = [quoted(key) for key in on]
     has_key = _has_key(on)
-    source = _like(target, source)
+    source = cast_to(source, target.schema)
     keyed = source.where(has_key)
     offered = only_per_key(keyed, on) if latest_by is None else latest_per_key(keyed, on, latest_by)
 
@@ -73,7 +74,7 @@ def upsert_rows(
     """
     rules = rules or {}
     paired = _packed(target, on, "_old").join(
-        _packed(_like(target, source), on, "_new"), list(on), "full_outer"
+        _packed(cast_to(source, target.schema), on, "_new"), list(on), "full_outer"
     )
     replaces = F.isnotnull("_new")
     if newer_by is not None:
@@ -130,18 +131,5 @@ def _has_key(on: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in on))
 
 
-def _like(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The source in the target's columns and types. Its other columns are left out."""
-    alike = set(source.dtypes)
-    return source.select(
-        [
-            quoted(field.name)
-            if (field.name, field.dataType.simpleString()) in alike
-            else F.col(quoted(field.name)).cast(field.dataType).alias(field.name)
-            for field in target.schema
-        ]
-    )
-
-
 def _packed(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     return rows.select(*map(quoted, on), F.struct("*").alias(name))

@@ -34,11 +34,21 @@ def widen(schema: StructType, other: StructType) -> StructType:
     return StructType([*schema, *added])
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, matched by name and converted to its types.
+def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, matched by name and cast as SQL ``CAST`` does."""
+    alike = set(rows.dtypes)
+    return rows.select(
+        [
+            quoted(field.name)
+            if (field.name, field.dataType.simpleString()) in alike
+            else F.col(quoted(field.name)).cast(field.dataType).alias(field.name)
+            for field in schema
+        ]
+    )
+
 
-    Values that do not fit become null. A column that ``rows`` lacks is an error.
-    """
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Like `cast_to`, but text is read strictly and values that do not fit become null."""
 
     def converted(name: str, field: StructField) -> Column:
         is_text = isinstance(rows.schema[name].dataType, StringType)

@@ -3,11 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.names import quoted
 from starloom.operators.quality import failing_rows, max_length, passes
+from starloom.operators.shapes import cast_to
 from starloom.sources.schemas import SALE_COLUMNS, SALE_TEXT_LENGTHS
 from starloom.sources.tables import VersionedTable
 from starloom.sources.versions import Mark
@@ -45,7 +44,7 @@ def insert_batch(
         for field in schema
         if _MAX_LENGTH in field.metadata
     ]
-    rows = batch.select([F.col(quoted(field.name)).cast(field.dataType) for field in schema])
+    rows = cast_to(batch, schema)
     # The refusals are stored first, so that a stop between the two writes cannot lose them.
     refusals = refused.append(failing_rows(rows, rules), mark=mark).rows_inserted
     table.append(rows.where(passes(rules)), mark=mark)

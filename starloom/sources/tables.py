@@ -18,14 +18,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from starloom.functions.names import quoted
 from starloom.operators import changes
 from starloom.operators.changes import ACTION, INSERTED, KEPT, UPDATED
 from starloom.operators.latest import latest_per_key
 from starloom.operators.lookup import is_broadcastable, lookup
-from starloom.operators.shapes import empty_like, widen
+from starloom.operators.shapes import cast_to, empty_like, widen
 from starloom.scratch import materialize
 from starloom.sources import files
 from starloom.sources.versions import Mark, Version, VersionRecords
@@ -191,10 +191,11 @@ class VersionedTable:
         self, source: DataFrame, on: Sequence[str], *, latest_by: Sequence[str] | None = None
     ) -> Version:
         """Merge into a table whose keys may repeat or be null; see `changes.merge_rows`."""
+        schema = self.version().schema if self.exists() else source.schema
         return self.rewrite(
-            source.select([quoted(key) for key in on]),
+            cast_to(source, schema).select([quoted(key) for key in on]),
             lambda stored: changes.merge_rows(stored, source, on, latest_by),
-            schema=StructType() if self.exists() else source.schema,
+            schema=schema,
             keys_repeat=True,
         )
 
@@ -246,14 +247,12 @@ class VersionedTable:
         base = self.current()
         if base.has_reached(mark):
             return base
-        schema, on = widen(base.schema, schema), keys.columns
+        schema = widen(base.schema, schema)
         if base.rows_total <= SMALL_TABLE_ROWS:
             touched = set(base.parts)
             rows = change(self._scan(schema, touched))
         else:
-            join = lookup if keys_repeat else DataFrame.join
-            stored_keys = self._tagged_scan(base).select(*map(quoted, on), _FILE)
-            hits = materialize(join(stored_keys, keys.distinct(), on, "left_semi").distinct())
+            hits = self._stored_keys_among(base, keys, keys_repeat)
             touched, _ = self._locate(base, hits)
             stored = self._scan(schema, touched)
             if is_broadcastable(hits):
@@ -314,6 +313,20 @@ class VersionedTable:
         tag = "crc32(binary(_metadata.file_name))" if version.parts else "0"
         return self._scan(version.schema, version.parts).withColumn(_FILE, F.expr(tag))
 
+    def _stored_keys_among(self, version: Version, keys: DataFrame, may_be_hot: bool) -> DataFrame:
+        """Those of ``keys`` that are stored, tagged with their files.
+
+        For numeric ids, row groups outside their range are skipped by their statistics.
+        """
+        names = [quoted(name) for name in keys.columns]
+        stored = self._tagged_scan(version)
+        if isinstance(keys.schema[0].dataType, IntegralType):
+            least, greatest = keys.agg(F.min(names[0]), F.max(names[0])).first()
+            stored = stored.where(F.col(names[0]).between(least, greatest))
+        join = lookup if may_be_hot else DataFrame.join
+        hits = join(stored.select(*names, _FILE), keys.distinct(), keys.columns, "left_semi")
+        return materialize(hits.distinct())
+
     def _locate(self, version: Version, tagged: DataFrame) -> tuple[set[str], int]:
         """The files that tagged rows came from, and the number of those rows.
 

@@ -96,6 +96,17 @@ def test_merging_file_by_file_keeps_copies_and_null_keys(spark, table, threshold
     assert (version.rows_inserted, version.rows_updated, version.rows_total) == (1, 2, 6)
 
 
+def test_merge_keys_are_compared_in_the_tables_type(spark, table, pairs):
+    table.overwrite(frame(spark, "id string, value string", [("7", "a"), ("07", "b"), ("x", "c")]))
+    table.merge(pairs((7, "new")), ["id"])
+    assert_rows(table.read(), [("7", "new"), ("07", "b"), ("x", "c")])
+
+
+def test_an_empty_upsert_touches_no_file(table, pairs, three_files):
+    table.upsert(pairs(), ["id"], latest_by=[])
+    assert set(table.read().inputFiles()) == three_files
+
+
 def test_changes_come_from_the_rewritten_files_alone(table, pairs, three_files):
     table.upsert(pairs((3, "new")), ["id"], latest_by=[])
     table.append(pairs((7, "new")))
