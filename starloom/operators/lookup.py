@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import quoted
+from starloom.session import shuffle_partitions
 
 # A key is hot if a sample suggests that it has this many rows. The sample only decides how rows
 # are spread over tasks; every row is joined either way.
@@ -81,7 +82,7 @@ def _hot_fingerprints(rows: DataFrame, fingerprint: Column) -> list[int]:
 
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Salt by input partition: unlike a random salt, it is the same when a task is retried."""
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     ways = F.when(is_hot, salts).otherwise(1)
     return (
         rows.withColumn(_SALT, F.spark_partition_id() % ways),

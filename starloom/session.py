@@ -25,3 +25,8 @@ def build_session(
     """Get or create a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("starloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session shuffles, which is how an operator tells the size of the job."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

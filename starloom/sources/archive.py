@@ -18,6 +18,7 @@ from starloom.functions.names import quoted
 from starloom.functions.positions import row_in_partition
 from starloom.functions.times import from_micros, instant
 from starloom.scratch import scratch_folder
+from starloom.session import shuffle_partitions
 from starloom.sources import files
 from starloom.sources.schemas import DELIVERED_ORDER_COLUMNS, SALE_COLUMNS
 
@@ -51,8 +52,8 @@ CSV_HEADERS = {
     ),
 }
 
-# A micro-batch takes about this much Parquet for every core of the cluster.
-BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# A micro-batch takes about this much Parquet for every shuffle partition of the session.
+BATCH_BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class Archive:
 
     def stream(self, feed: str) -> DataFrame:
         """A feed as a file stream, read in place in batches that suit the cluster's size."""
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
         reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         return reader.schema(SCHEMAS[feed]).parquet(self.pattern(feed))
 
