@@ -103,25 +103,44 @@ class TooManyUnresolvedKeys(ValueError):
         self.inspection = inspection
 
 
-def inspect_facts(
-    rows: DataFrame, rules: Sequence[Rule], members: Mapping[str, DataFrame]
-) -> Inspection:
-    """Count the issues in ``rows`` and, per natural key, the valid rows that ``members`` lacks.
-
-    This is one query. Rows are counted per key before they meet a dimension, so no fact row is
-    shuffled and a hot key weighs no more than any other.
+def tally_facts(
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    members: Mapping[str, DataFrame],
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """A ``row_count`` for each of the `quality_measures`, and for each id that ``members`` lacks.
+
+    ``members`` maps natural keys to dimensions. Rows are counted per key before they meet one, so
+    no fact row is shuffled and a hot key weighs no more than any other. The tally of ``earlier``
+    rows is added in, less the ids that have become known, so those rows need not be read again.
     """
     counts = rows.agg(*quality_measures(rules)).unpivot([], None, "measure", "row_count")
-    valid = rows.where(passes(rules))
+    valid = rows.where(passes(rules)).withColumn("row_count", F.lit(1))
+
+    def summed(terms: DataFrame, by: str) -> DataFrame:
+        terms = terms.select(by, "row_count")
+        if earlier is not None:
+            terms = terms.union(earlier.where(F.isnotnull(by)).select(by, "row_count"))
+        return terms.groupBy(by).agg(F.sum("row_count").alias("row_count"))
+
+    tally = summed(counts, "measure")
     for key, known in members.items():
-        missed = valid.groupBy(key).count().join(known, key, "left_anti")
-        counts = counts.union(missed.agg(F.lit(f"unresolved {key}"), F.sum("count")))
-    found = {measure: count or 0 for measure, count in counts.collect()}
+        missing = summed(valid, key).join(known, key, "left_anti")
+        tally = tally.unionByName(missing, allowMissingColumns=True)
+    return tally
+
+
+def inspection_of(tally: DataFrame) -> Inspection:
+    """The totals of a `tally_facts`."""
+    keys = tally.drop("measure", "row_count").columns
+    subject = F.coalesce("measure", *[F.when(F.isnotnull(key), key) for key in keys])
+    found = dict(tally.groupBy(subject).sum("row_count").collect())
     return Inspection(
-        input_rows=found["input_rows"],
-        valid_rows=found["valid_rows"],
-        issues={rule.issue: found[rule.issue] for rule in rules if found[rule.issue]},
-        unresolved={key: found[f"unresolved {key}"] for key in members},
+        input_rows=found.pop("input_rows"),
+        valid_rows=found.pop("valid_rows"),
+        unresolved={key: found.pop(key, 0) for key in keys},
+        issues={issue: count for issue, count in sorted(found.items()) if count},
     )
 
 

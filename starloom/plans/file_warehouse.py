@@ -19,9 +19,10 @@ from starloom.plans.order_star import (
     advance_fact,
     dimension_table,
     fact_table,
-    inspect_orders,
+    inspect_orders_so_far,
     load_dimension,
     stored_members,
+    tally_table,
 )
 from starloom.sources.versions import Mark
 from starloom.sources.warehouse import Warehouse
@@ -51,8 +52,9 @@ def load_file_warehouse(
     silver, fact = warehouse.silver(ORDERS.plural), fact_table(warehouse)
     if not silver.exists():
         return None
-    members = stored_members(warehouse)
-    inspection = inspect_orders(silver.read(), members)
+    members, tally = stored_members(warehouse), tally_table(warehouse)
+    uncounted, mark = pending_rows(silver, tally)
+    inspection = inspect_orders_so_far(tally, uncounted, members, mark)
     enforce_gate(inspection, unresolved_limit)
     orders, mark = pending_rows(silver, fact)
     advance_fact(fact, orders, members, mark, repair=True)
@@ -118,6 +120,7 @@ def reset_entities(warehouse: Warehouse, entities: Sequence[Entity]) -> None:
     """
     if any(entity.dimension or entity is ORDERS for entity in entities):
         fact_table(warehouse).drop()
+        tally_table(warehouse).drop()
     for entity in entities:
         if entity.dimension:
             dimension_table(warehouse, entity).drop()

@@ -21,8 +21,9 @@ from starloom.operators.quality import (
     Inspection,
     enforce_gate,
     failing_rows,
-    inspect_facts,
+    inspection_of,
     passes,
+    tally_facts,
 )
 from starloom.plans.entities import (
     DIMENSION_ENTITIES,
@@ -54,6 +55,11 @@ def fact_table(warehouse: Warehouse) -> VersionedTable:
     return warehouse.gold("fact_orders")
 
 
+def tally_table(warehouse: Warehouse) -> VersionedTable:
+    """Where the running counts of faulty and unresolved orders are stored."""
+    return warehouse.gold("order_tally")
+
+
 def stored_members(warehouse: Warehouse) -> Members:
     """The keys and audit dates in both dimensions. One that was never loaded has no members."""
     return {
@@ -102,14 +108,21 @@ def split_orders(orders: DataFrame, accepted: VersionedTable, quarantine: Versio
 
 def inspect_orders(orders: DataFrame, members: Members) -> Inspection:
     """Count and log the order rows that break a rule or name an unknown member."""
-    known = {dimension.natural_key: rows for dimension, rows in members.items()}
-    inspection = inspect_facts(orders, ORDER_RULES, known)
-    log.info("%d of %d order rows are valid", inspection.valid_rows, inspection.input_rows)
-    if inspection.issues:
-        log.warning("Order rows that break a rule: %s", inspection.issues)
-    if any(inspection.unresolved.values()):
-        log.warning("Valid order rows with unknown members: %s", inspection.unresolved)
-    return inspection
+    return _logged(inspection_of(_tally(orders, members)))
+
+
+def inspect_orders_so_far(
+    tally: VersionedTable, new_orders: DataFrame, members: Members, mark: Mark
+) -> Inspection:
+    """Like `inspect_orders` for all orders up to ``mark``, reading only the new ones.
+
+    ``tally`` holds the running counts, and so also lists the members that orders are waiting for.
+    """
+    stored = tally.current()
+    counts = _tally(new_orders, members, earlier=tally.read() if stored.exists else None)
+    # New members change the tally even when there are no new orders.
+    tally.overwrite(counts, mark=None if stored.has_reached(mark) else mark)
+    return _logged(inspection_of(tally.read()))
 
 
 def resolve_orders(orders: DataFrame, members: Members, as_of: str | None = None) -> DataFrame:
@@ -220,6 +233,20 @@ def describe_orders(fact: DataFrame, customers: DataFrame, products: DataFrame)
     return lookup(lookup(fact, names, ["DimCustomerKey"]), prices, ["DimProductsKey"], origin=fact)
 
 
+def _tally(orders: DataFrame, members: Members, earlier: DataFrame | None = None) -> DataFrame:
+    known = {dimension.natural_key: rows for dimension, rows in members.items()}
+    return tally_facts(orders, ORDER_RULES, known, earlier)
+
+
+def _logged(inspection: Inspection) -> Inspection:
+    log.info("%d of %d order rows are valid", inspection.valid_rows, inspection.input_rows)
+    if inspection.issues:
+        log.warning("Order rows that break a rule: %s", inspection.issues)
+    if any(inspection.unresolved.values()):
+        log.warning("Valid order rows with unknown members: %s", inspection.unresolved)
+    return inspection
+
+
 def _newly_resolved(fact: VersionedTable, members: Members) -> DataFrame:
     """The rows stored by `advance_fact` that would now get a key they lack, with all their keys."""
     keys = [dimension.surrogate_key for dimension in members]

@@ -170,6 +170,18 @@ def test_a_run_without_new_orders_fills_in_late_members(tmp_path, warehouse, app
     assert_rows(warehouse.silver("customers").read().select("customer_id"), [(7,), (5,)])
 
 
+def test_the_gate_covers_all_orders_so_far_and_forgets_members_that_came(tmp_path, warehouse):
+    def run():
+        return load_file_warehouse(str(tmp_path), warehouse, unresolved_limit=1)
+
+    land(tmp_path, "first", products=[1], orders=[(1, 7, 1), (1, 7, 1), (2, 8, 9), (None, 7, 1)])
+    run()
+    land(tmp_path, "second", customers=[7], orders=[(3, 8, 1), (None, 7, 1)])
+    expected = Inspection(6, 4, {"null_order_ids": 2}, {"customer_id": 2, "product_id": 1})
+    assert run() == expected
+    assert run() == expected
+
+
 def test_drifting_files_reach_gold(tmp_path, warehouse):
     land(tmp_path, "first", customers=[7], products=[1], orders=[(1, 7, 1)])
     load_file_warehouse(str(tmp_path), warehouse)
@@ -218,8 +230,8 @@ def test_restarts_after_stops_end_with_the_same_tables(spark, tmp_path):
     def run():
         load_file_warehouse(str(tmp_path), troubled, now=day(2))
 
-    # Each attempt stores one more of the run's nine tables and leaves other writes unfinished.
-    for _ in range(9):
+    # Each attempt stores one more of the run's ten tables and leaves other writes unfinished.
+    for _ in range(10):
         assert stops_at_write(0, run, committed=True)
     run()
     assert troubled.tables().keys() == steady.tables().keys()
