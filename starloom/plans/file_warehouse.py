@@ -45,8 +45,8 @@ def load_file_warehouse(
     their keys are unresolved, `TooManyUnresolvedKeys` is raised and the fact stays as it was; the
     other tables are loaded by then, and the next run offers the held-back orders again.
 
-    Silver is overwritten from all of bronze, which applies the current cleaning rules to old rows
-    too. With ``append_silver`` only the new rows are cleaned.
+    Whenever an entity has new rows, its silver table is overwritten from all of bronze, which
+    applies the current cleaning rules to old rows too. ``append_silver`` cleans only the new ones.
     """
     load_entities(landing, warehouse, ENTITIES, now=now, append_silver=append_silver)
     silver, fact = warehouse.silver(ORDERS.plural), fact_table(warehouse)
