@@ -2,10 +2,11 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.plans.entities import CUSTOMERS, DELIVERED_AT
-from starloom.queries import audits_sql, streams_sql
+from starloom.queries import audits_sql, streams, streams_sql
 from starloom.queries.trial import backfill_dimensions
 from starloom.sources.archive import SCHEMAS, Archive
 from starloom.streaming import loads
@@ -93,3 +94,15 @@ def test_corrections_replace_counted_revenue(trickle, growing, table, warehouse)
     daily = warehouse.gold("daily")
     trickle("order_drops", lambda orders: loads.follow_daily_revenue(orders, table, daily))
     assert_holds(daily, growing, streams_sql.STREAM_DAILY_REVENUE)
+
+
+def test_one_run_works_through_a_backlog_newest_first(spark, data_folder, tmp_path, monkeypatch):
+    orders = pq.read_table(data_folder / "sf0.001" / "order_drops.parquet")
+    orders = orders.sort_by([(DELIVERED_AT, "descending")])
+    (tmp_path / "order_drops.parquet").mkdir()
+    for start in range(0, orders.num_rows, 900):
+        path = tmp_path / "order_drops.parquet" / f"{start}.parquet"
+        pq.write_table(orders.slice(start, 900), path)
+    monkeypatch.setattr("starloom.sources.archive.BATCH_BYTES_PER_PARTITION", 1)
+    daily = streams.stream_daily_revenue(spark, str(tmp_path))
+    assert_matches_sql(daily, tmp_path, streams_sql.STREAM_DAILY_REVENUE)
