@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from starloom.functions.names import quoted
 from starloom.session import shuffle_partitions
 
-# A key is hot if a sample suggests that it has this many rows. The sample only decides how rows
-# are spread over tasks; every row is joined either way.
-HOT_KEY_ROWS = 10_000
+# The sample only decides how rows are spread over tasks; every row is joined either way.
 SAMPLE_FRACTION = 0.01
+# Fewer sampled rows than this say nothing about a key's share.
+LEAST_SAMPLED_ROWS = 5
+# A hot key is cut into pieces of which this many make up one task's fair share of the rows.
+PIECES_PER_TASK = 4
 # Any key beyond the hottest thousand holds less than 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
 
@@ -33,17 +36,17 @@ def lookup(
     ``rows`` and then the table's other columns.
 
     Spark broadcasts a table that is within the session's broadcast threshold. A larger one is
-    joined by shuffle, with the rows of hot keys (null included) salted over all tasks and only
-    their few table rows copied. Hot keys are looked for in ``origin``, if ``rows`` came from there
-    by joins that should not be run twice.
+    joined by shuffle. Each hot key (null included) is then salted in proportion to its share of the
+    rows, so the table grows by a few rows per task in all. Hot keys are looked for in ``origin``,
+    if ``rows`` came from there by joins that should not be run twice.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = list(on)
     if not is_broadcastable(table):
         fingerprint = _fingerprint(rows, table, keys)
-        if hot := _hot_fingerprints(rows if origin is None else origin, fingerprint):
-            rows, table = _salted(rows, table, fingerprint.isin(hot))
+        if salts := _salts_of_hot_keys(rows if origin is None else origin, fingerprint):
+            rows, table = _salted(rows, table, fingerprint, salts)
             keys.append(_SALT)
 
     renamed = {key: f"_table_key_{position}" for position, key in enumerate(keys)}
@@ -67,23 +70,25 @@ def _fingerprint(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Colu
     return F.xxhash64(*[F.col(name).cast(field.dataType) for name, field in zip(names, common)])
 
 
-def _hot_fingerprints(rows: DataFrame, fingerprint: Column) -> list[int]:
-    hottest = (
-        rows.select(fingerprint.alias("fingerprint"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy("fingerprint")
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return [row.fingerprint for row in hottest]
+def _salts_of_hot_keys(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
+    """Into how many pieces, a power of two, to cut each key that needs more than one."""
+    sample = rows.select(fingerprint.alias("fingerprint")).sample(SAMPLE_FRACTION, seed=0)
+    counted = sample.rollup("fingerprint").count().where(F.col("count") >= LEAST_SAMPLED_ROWS)
+    sizes = dict(counted.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    piece = sizes.pop(None, 0) / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    return {
+        key: 2 ** math.ceil(math.log2(size / piece)) for key, size in sizes.items() if size > piece
+    }
 
 
-def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    rows: DataFrame, table: DataFrame, fingerprint: Column, salts: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
     """Salt by input partition: unlike a random salt, it is the same when a task is retried."""
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    ways = F.when(is_hot, salts).otherwise(1)
+    ways = F.lit(1)
+    for pieces in set(salts.values()):
+        keys = [key for key in salts if salts[key] == pieces]
+        ways = F.when(fingerprint.isin(keys), pieces).otherwise(ways)
     return (
         rows.withColumn(_SALT, F.spark_partition_id() % ways),
         table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))),

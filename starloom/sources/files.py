@@ -46,13 +46,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or none. An existing file is an error."""
     draft = f"{path}.{uuid4().hex}.draft"
-    system, location = _locate(spark, draft)
+    write_bytes(spark, draft, text.encode())
+    move(spark, draft, path)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is an error."""
+    system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    move(spark, draft, path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
