@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage in a way that survives lost executors, fixes any non-deterministic
@@ -34,5 +34,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
