@@ -53,6 +53,10 @@ class Ragged(NamedTuple):
         lengths = array.value_lengths().fill_null(0).to_numpy()
         return cls(array.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -90,6 +94,11 @@ class Ragged(NamedTuple):
         totals[filled] = np.add.reduceat(self.values.astype(float), self.offsets[:-1][filled])
         return totals
 
+    def padded(self, width: int, filler) -> np.ndarray:
+        matrix = np.full((len(self.offsets) - 1, width), filler)
+        matrix[np.arange(width) < self.lengths[:, None]] = self.values
+        return matrix
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
