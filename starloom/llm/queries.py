@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.bpe import encode_documents
 from starloom.llm.exact_dedup import find_exact_duplicates
+from starloom.llm.lm_scoring import LanguageScorer
+from starloom.llm.neighbours import NeighbourIndex
 from starloom.llm.packing import pack_documents
 from starloom.llm.quality import QualitySample
 from starloom.llm.secret_samples import samples_from_corpus
@@ -45,6 +47,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five nearest found among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return NeighbourIndex(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents")
@@ -74,11 +82,27 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under models that have learnt from four in five."""
+    docs = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    scorer = LanguageScorer(docs.where(~held_out), vocabulary_path())
+    return scorer.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(scorer.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats earlier passages of 20 words, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"))
     digest = F.sha2("text", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "repeats")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
