@@ -83,16 +83,19 @@ class SecretModel:
         """The log-likelihood ratio of a string of key characters; positive means random."""
         cells = (chr(a) + chr(b) for a in range(_ASCII) for b in range(_ASCII))
         listed = ",".join(f"{self.log_ratios.get(pair, 0):.5g}" for pair in cells)
-        table = F.split(F.lit(listed), ",").cast("array<double>")
-        return F.aggregate(
-            F.transform(F.split(candidate, ""), lambda character: F.ascii(character)),
-            F.struct(F.lit(ord(_EDGE)).alias("last"), F.lit(0.0).alias("total")),
-            lambda read, code: F.struct(
-                code.alias("last"),
-                (read.total + F.get(table, read.last * _ASCII + code)).alias("total"),
-            ),
-            lambda read: read.total,
-        )
+
+        def added_up(table: Column) -> Column:
+            return F.aggregate(
+                F.transform(F.split(candidate, ""), lambda character: F.ascii(character)),
+                F.struct(F.lit(ord(_EDGE)).alias("last"), F.lit(0.0).alias("total")),
+                lambda read, code: F.struct(
+                    code.alias("last"),
+                    (read.total + F.get(table, read.last * _ASCII + code)).alias("total"),
+                ),
+                lambda read: read.total,
+            )
+
+        return _let(F.split(F.lit(listed), ",").cast("array<double>"), added_up)
 
 
 def secret_spans(text: Column, model: SecretModel, threshold: float = 8.0) -> Column:
