@@ -129,7 +129,7 @@ class _TreeBuilder(HTMLParser):
                 self.handle_data(" ")
             return
         is_block = tag in TAG_NUMBER
-        if is_block:
+        if is_block and self._open[-1][0] not in _UNREAD:
             self.handle_endtag("p")
             self._end_siblings(_ENDS.get(tag, ()))
         elif tag == "a":
