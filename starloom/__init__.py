@@ -4,6 +4,7 @@ from starloom.operators.quality import TooManyUnresolvedKeys
 from starloom.plans.file_warehouse import load_file_warehouse
 from starloom.plans.sales_warehouse import load_sales_warehouse
 from starloom.plans.sheets import Correction, maintain_sheet_table
+from starloom.plans.withdrawals import withdraw_order_delivery
 from starloom.session import build_session
 from starloom.sources.tables import NoSuchVersion, VersionedTable
 from starloom.sources.warehouse import Warehouse
@@ -18,4 +19,5 @@ __all__ = [
     "load_file_warehouse",
     "load_sales_warehouse",
     "maintain_sheet_table",
+    "withdraw_order_delivery",
 ]

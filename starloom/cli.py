@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starloom.plans.entities import ENTITIES
 from starloom.plans.file_warehouse import load_file_warehouse, reset_entities
 from starloom.plans.sales_warehouse import load_sales_warehouse
 from starloom.plans.sheets import apply_change_file, load_sheet
+from starloom.plans.withdrawals import withdraw_order_delivery
 from starloom.session import build_session
 from starloom.sources.tables import NoSuchVersion, VersionedTable
 from starloom.sources.warehouse import Warehouse
@@ -25,6 +27,7 @@ def load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     load_file_warehouse(
         options.landing,
         Warehouse(spark, options.warehouse),
+        agreed=dict(options.agreed),
         unresolved_limit=options.unresolved_limit,
         append_silver=options.append_silver,
     )
@@ -36,6 +39,11 @@ def reset(spark: SparkSession, options: argparse.Namespace) -> None:
     reset_entities(Warehouse(spark, options.warehouse), entities)
 
 
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take an order delivery back out of bronze, silver and the fact."""
+    withdraw_order_delivery(Warehouse(spark, options.warehouse), options.delivered_at)
+
+
 def load_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the new rows of a sales table, versioned or plain Parquet, and rebuild its star."""
     table, warehouse = VersionedTable(spark, options.source), Warehouse(spark, options.warehouse)
@@ -63,17 +71,6 @@ def update(spark: SparkSession, options: argparse.Namespace) -> None:
     VersionedTable(spark, options.table).update(F.expr(options.where), assignments)
 
 
-def cluster(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a table's files in key order, so that later changes touch fewer of them."""
-    VersionedTable(spark, options.table).cluster(options.by)
-
-
-def expired(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the data files that a table's newest versions do not need. Removes nothing."""
-    for path in VersionedTable(spark, options.table).expired_files(options.keep):
-        print(path)
-
-
 def describe(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print a table's details and its latest writes."""
     table = VersionedTable(spark, options.table)
@@ -110,11 +107,23 @@ def build_parser() -> argparse.ArgumentParser:
         default=UNRESOLVED_LIMIT,
         help="the share of key lookups that may miss (default: %(default)s)",
     )
+    command.add_argument(
+        "--agreed",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("ENTITY", "DDL"),
+        help="an entity's agreed columns and types, in place of the usual ones",
+    )
     command.add_argument("--append-silver", action="store_true", help="clean only the new rows")
 
     names = [entity.name for entity in ENTITIES]
     add(reset, "warehouse").add_argument("entities", nargs="+", choices=names)
 
+    add(withdraw, "warehouse").add_argument(
+        "delivered_at", type=datetime.fromisoformat, help="as in 2024-03-10T10:00:00+00:00"
+    )
+
     command = add(load_sales, "source", "warehouse")
     command.add_argument("--mark-column", default="order_date", help="the date that shows new rows")
     command.add_argument("--backfill", action="store_true", help="also load what the mark missed")
@@ -132,9 +141,6 @@ def build_parser() -> argparse.ArgumentParser:
         "--set", nargs=2, action="append", required=True, metavar=("COLUMN", "EXPRESSION")
     )
 
-    add(cluster, "table").add_argument("--by", nargs="+", required=True, help="the key columns")
-    add(expired, "table").add_argument("--keep", type=int, required=True, help="how many versions")
-
     viewers = [add(show, "table"), add(describe, "table"), add(sql, "warehouse", "query")]
     viewers[0].add_argument("--version", type=int)
     for command in viewers:

@@ -12,7 +12,7 @@ from starloom.operators.shapes import cast_to
 
 # The column in which merges and upserts say what they did to each row, and its values.
 ACTION = "_action"
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+ACTIONS = INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
 ColumnRule = Callable[[Column, Column], Column]
 
@@ -70,7 +70,8 @@ def upsert_rows(
     A source row replaces the stored one. With ``newer_by`` it does so only if it is the greater
     in the sense of `latest_per_key`, which makes the result independent of arrival order. A
     column in ``rules`` takes no part in that; it is ``rule(stored value, source value)``, where
-    an absent side gives null. A null key is an error. Returns the target's columns and `ACTION`.
+    an absent side gives null. A null key is an error in the source; stored rows with one are kept.
+    Returns the target's columns and `ACTION`.
     """
     rules = rules or {}
     paired = _packed(target, on, "_old").join(
@@ -81,11 +82,11 @@ def upsert_rows(
         order = [quoted(name) for name in precedence(target.columns, [*on, *rules], newer_by)]
         new, old = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("_new", "_old"))
         replaces &= new > old
-    is_new = F.isnull("_old")
+    is_new, lacks_key = F.isnull("_old"), F.isnotnull("_new") & ~_has_key(on)
     decided = paired.withColumns(
         {
             "_row": F.when(is_new | replaces, F.col("_new")).otherwise(F.col("_old")),
-            ACTION: F.when(~_has_key(on), F.raise_error(f"A row has a null key in {list(on)}"))
+            ACTION: F.when(lacks_key, F.raise_error(f"A row has a null key in {list(on)}"))
             .when(is_new, INSERTED)
             .when(replaces, UPDATED)
             .otherwise(KEPT),
@@ -100,15 +101,6 @@ def upsert_rows(
     return decided.select(*map(outcome, target.columns), ACTION)
 
 
-def change_matching(
-    rows: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Give ``change``, a merge or an upsert, only the rows with one of ``keys``; keep the rest."""
-    matching = rows.join(keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
-    others = rows.join(keys, keys.columns, "left_anti")
-    return change(matching).unionByName(others.withColumn(ACTION, F.lit(KEPT)))
-
-
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The distinct rows whose ``copies_before`` and ``copies_after`` differ.
 

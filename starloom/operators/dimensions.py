@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -11,10 +11,17 @@ from starloom.operators.changes import upsert_rows
 from starloom.operators.latest import latest_per_key
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
+from starloom.scratch import materialize
 
 CREATED, UPDATED = "create_date", "update_date"
 
 
+def greatest_key(members: DataFrame, key: str) -> int:
+    """The greatest surrogate key that has been handed out, or 0."""
+    found = members.select(key).orderBy(F.desc(key)).first()
+    return found[0] if found else 0
+
+
 @dataclass(frozen=True)
 class Type1Dimension:
     """One row per natural key, overwritten in place under a surrogate key that never changes."""
@@ -42,18 +49,17 @@ class Type1Dimension:
         return members.groupBy(self.natural_key).agg(F.min(seen_at).alias(CREATED))
 
     def new_keys(
-        self, source: DataFrame, seen_at: Column | str, stored: DataFrame | None = None
+        self, offered: DataFrame, stored: DataFrame | None = None, last_key: int = 0
     ) -> DataFrame:
-        """Surrogate keys for the members that ``stored`` lacks, following on from its greatest.
+        """Surrogate keys after ``last_key`` for the `offered` members that ``stored`` lacks.
 
         They are handed out by time first seen and then natural key, so loading a history in one
         go gives the keys of loading it step by step. Only the keys go through the sort.
         """
-        members, last_key = self.first_seen(source, seen_at), 0
+        order = [CREATED, self.natural_key]
+        members = offered.select(order)
         if stored is not None:
             members = members.join(stored, self.natural_key, "left_anti")
-            last_key = stored.agg(F.max(self.surrogate_key)).first()[0] or 0
-        order = [CREATED, self.natural_key]
         return number_rows(members, order, self.surrogate_key, start=last_key + 1).drop(CREATED)
 
     def preview(self, offered: DataFrame, count: int) -> DataFrame:
@@ -132,3 +138,24 @@ class RebuiltDimension:
             .where("variants > 1")
             .withColumn("extra_fact_rows", F.expr("order_count * (variants - 1)"))
         )
+
+
+def build_together(dimensions: Sequence[RebuiltDimension], rows: DataFrame) -> list[DataFrame]:
+    """`RebuiltDimension.build` for dimensions that share no column, in one pass and one sort.
+
+    All members are numbered in one sequence, a dimension at a time. Taking off the size of the
+    dimensions before it makes each start from 1.
+    """
+    sets = [[*each.columns, *each.derived] for each in dimensions]
+    names = [name for columns in sets for name in columns]
+    which = F.coalesce(*[F.when(F.grouping(each[0]) == 0, n) for n, each in enumerate(sets)])
+    members, sizes = rows.groupingSets(sets, *names).agg(which.alias("_which")), Observation()
+    counts = [F.count_if(F.col("_which") < n).alias(str(n)) for n in range(len(sets))]
+    members = materialize(members.observe(sizes, *counts))
+    numbered = number_rows(members, ["_which", *names], "_number")
+    return [
+        numbered.where(F.col("_which") == n).select(
+            (F.col("_number") - sizes.get[str(n)]).alias(dimension.surrogate_key), *sets[n]
+        )
+        for n, dimension in enumerate(dimensions)
+    ]

@@ -55,12 +55,7 @@ def only_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """One copy of each row that ``seen`` lacks, nulls being equal.
-
-    Copies are collapsed first, so a row that is sent over and over is joined once. ``seen`` is then
-    narrowed to the offered rows; when these are few, Spark broadcasts them and only scans it.
-    """
+    """Those of some distinct rows that ``seen`` lacks, nulls being equal."""
     names = [quoted(name) for name in rows.columns]
     same = F.expr(" AND ".join(f"offered.{name} <=> seen.{name}" for name in names))
-    offered = rows.distinct().alias("offered")
-    return offered.join(seen.alias("seen").join(offered, same, "left_semi"), same, "left_anti")
+    return rows.alias("offered").join(seen.alias("seen"), same, "left_anti")

@@ -111,24 +111,32 @@ def tally_facts(
 ) -> DataFrame:
     """A ``row_count`` for each of the `quality_measures`, and for each id that ``members`` lacks.
 
-    ``members`` maps natural keys to dimensions. Rows are counted per key before they meet one, so
-    no fact row is shuffled and a hot key weighs no more than any other. The tally of ``earlier``
-    rows is added in, less the ids that have become known, so those rows need not be read again.
+    ``members`` maps natural keys to dimensions. One pass counts the rows per key before they meet
+    a dimension, so no fact row is shuffled and a hot key weighs no more than any other. The tally
+    of ``earlier`` rows is added in, less the ids that have become known, so those rows need not be
+    read again.
     """
-    counts = rows.agg(*quality_measures(rules)).unpivot([], None, "measure", "row_count")
-    valid = rows.where(passes(rules)).withColumn("row_count", F.lit(1))
-
-    def summed(terms: DataFrame, by: str) -> DataFrame:
-        terms = terms.select(by, "row_count")
-        if earlier is not None:
-            terms = terms.union(earlier.where(F.isnotnull(by)).select(by, "row_count"))
-        return terms.groupBy(by).agg(F.sum("row_count").alias("row_count"))
-
-    tally = summed(counts, "measure")
+    subjects = ["measure", *members]
+
+    def term(subject: str, value: Column) -> Column:
+        values = dict.fromkeys(subjects, F.lit(None)) | {subject: value}
+        return F.struct(*[each.alias(name) for name, each in values.items()])
+
+    measures = {rule.issue: F.expr(f"NOT ({rule.condition})") for rule in rules}
+    measures |= {"input_rows": F.lit(True), "valid_rows": passes(rules)}
+    terms = [F.when(holds, term("measure", F.lit(name))) for name, holds in measures.items()]
+    terms += [F.when(passes(rules), term(key, F.col(key))) for key in members]
+    counted = rows.select(F.inline(F.array(*terms)), F.lit(1).alias("row_count"))
+    counted = counted.dropna(how="all", subset=subjects)
+    if earlier is not None:
+        counted = counted.unionByName(earlier)
+    tally = counted.groupBy(subjects).agg(F.sum("row_count").alias("row_count"))
     for key, known in members.items():
-        missing = summed(valid, key).join(known, key, "left_anti")
-        tally = tally.unionByName(missing, allowMissingColumns=True)
-    return tally
+        # Rows about other subjects join on a hash of theirs, lest their nulls meet in one task.
+        spread = F.when(F.isnull(key), F.xxhash64(*subjects)).otherwise(0).alias("_spread")
+        known = known.select(key, F.when(F.isnotnull(key), 0).cast("bigint").alias("_spread"))
+        tally = tally.select("*", spread).join(known, [key, "_spread"], "left_anti").drop("_spread")
+    return tally.select(*subjects, "row_count")
 
 
 def inspection_of(tally: DataFrame) -> Inspection:
@@ -137,8 +145,8 @@ def inspection_of(tally: DataFrame) -> Inspection:
     subject = F.coalesce("measure", *[F.when(F.isnotnull(key), key) for key in keys])
     found = dict(tally.groupBy(subject).sum("row_count").collect())
     return Inspection(
-        input_rows=found.pop("input_rows"),
-        valid_rows=found.pop("valid_rows"),
+        input_rows=found.pop("input_rows", 0),
+        valid_rows=found.pop("valid_rows", 0),
         unresolved={key: found.pop(key, 0) for key in keys},
         issues={issue: count for issue, count in sorted(found.items()) if count},
     )

@@ -34,7 +34,9 @@ def rescue_misfits(rows: DataFrame, schema: StructType) -> DataFrame:
 
     absent = F.lit(None)
     columns = [
-        typed.get(field.name.lower(), absent).cast(field.dataType).alias(field.name)
+        typed.get(field.name.lower(), absent)
+        .cast(field.dataType)
+        .alias(field.name, metadata=field.metadata)
         for field in schema
     ]
     return rows.withColumns(staged).select(*columns, _as_json(misfits).alias(RESCUED))

@@ -1,6 +1,6 @@
 """Bring rows into the shape of a schema."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +58,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*map(converted, spelled_as(rows.columns, schema.names), schema))
 
 
+def with_columns_in_order(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Let those of ``names`` that ``rows`` has swap places until they are in the order given."""
+    wanted = iter([name for name in names if name in rows.columns])
+    return rows.select([quoted(next(wanted) if name in names else name) for name in rows.columns])
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)

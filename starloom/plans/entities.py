@@ -1,8 +1,8 @@
 """The four entities that arrive as files: how each is cleaned, checked and keyed.
 
-Silver keeps the landed value of any column it replaces, in the same place, as ``_raw_<column>``.
+Cleaning keeps the landed value of any column it replaces, in the same place, as ``_raw_<column>``.
 Two versions of a row that arrive together are told apart by their landed columns in table order,
-and this lets later layers pick the same version that bronze would.
+and this lets later steps pick the same version that bronze would.
 """
 
 from collections.abc import Callable
@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import discounted_price
+from starloom.functions.names import quoted
 from starloom.functions.text import email_domain, full_name
 from starloom.functions.times import parse_instant, utc_year
 from starloom.operators.dimensions import Type1Dimension
 from starloom.operators.latest import deciding_columns, latest_per_key
 from starloom.operators.quality import passes, positive, required
 from starloom.operators.rescue import RESCUED
-from starloom.streaming.ingest import INGESTED_AT
+from starloom.sources import schemas
+from starloom.streaming.ingest import INGESTED_AT, LINEAGE
 
 DELIVERED_AT = "delivered_at"
 RAW = "_raw_"
@@ -63,14 +65,23 @@ def clean_regions(bronze: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Entity:
-    """``name`` is that of the landing folder and bronze table, ``plural`` that of later tables."""
+    """``name`` is that of the landing folder and bronze table, ``plural`` that of later tables.
+
+    ``agreed`` has, as DDL, the columns and types that its senders have agreed to.
+    """
 
     name: str
     plural: str
     key: str
+    agreed: str
     clean: Callable[[DataFrame], DataFrame]
     dimension: Type1Dimension | None = None
 
+    def silver(self, bronze: DataFrame) -> DataFrame:
+        """Cleaned rows as silver stores them. A dimension finds its landed values in bronze."""
+        rows = self.clean(bronze)
+        return rows.drop(*raw_columns(rows)) if self.dimension else rows
+
     def current(self, rows: DataFrame, *wanted: str) -> DataFrame:
         """The latest row of every non-null id, or as much of it as holds the ``wanted`` columns."""
         keys, by = [self.key], arrival_order(rows)
@@ -78,10 +89,24 @@ class Entity:
         return latest_per_key(members, keys, by)
 
 
-CUSTOMERS = Entity("customers", "customers", "customer_id", clean_customers, CUSTOMER_DIMENSION)
-ORDERS = Entity("orders", "orders", "order_id", clean_orders)
-PRODUCTS = Entity("product", "products", "product_id", clean_products, PRODUCT_DIMENSION)
-REGIONS = Entity("region", "regions", "region_id", clean_regions)
+CUSTOMERS = Entity(
+    "customers",
+    "customers",
+    "customer_id",
+    schemas.DELIVERED_CUSTOMER_COLUMNS,
+    clean_customers,
+    CUSTOMER_DIMENSION,
+)
+PRODUCTS = Entity(
+    "product",
+    "products",
+    "product_id",
+    schemas.DELIVERED_PRODUCT_COLUMNS,
+    clean_products,
+    PRODUCT_DIMENSION,
+)
+ORDERS = Entity("orders", "orders", "order_id", schemas.DELIVERED_ORDER_COLUMNS, clean_orders)
+REGIONS = Entity("region", "regions", "region_id", schemas.DELIVERED_REGION_COLUMNS, clean_regions)
 ENTITIES = (CUSTOMERS, ORDERS, PRODUCTS, REGIONS)
 DIMENSION_ENTITIES = (CUSTOMERS, PRODUCTS)
 
@@ -101,18 +126,17 @@ def set_aside(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{RAW}{name}" for name in columns})
 
 
-def take_back(rows: DataFrame, *columns: str) -> DataFrame:
-    """Undo `set_aside`."""
-    return rows.withColumnsRenamed({f"{RAW}{name}": name for name in columns})
-
-
 def raw_columns(rows: DataFrame) -> list[str]:
     """The columns that `set_aside` renamed."""
     return [name for name in rows.columns if name.startswith(RAW)]
 
 
 def _admitted(bronze: DataFrame) -> DataFrame:
-    """Bronze without the rescue column. A row that came without a delivery time gets one."""
+    """Bronze without the rescue column, and with lineage last so that it breaks no tie.
+
+    A row that came without a delivery time gets one.
+    """
     if {DELIVERED_AT, INGESTED_AT} <= set(bronze.columns):
         bronze = bronze.withColumn(DELIVERED_AT, F.coalesce(DELIVERED_AT, INGESTED_AT))
-    return bronze.drop(RESCUED)
+    names = sorted(bronze.drop(RESCUED).columns, key=lambda name: name in LINEAGE)
+    return bronze.select([quoted(name) for name in names])

@@ -5,24 +5,29 @@ rows that are new to them, and after a stop anywhere it is enough to start the r
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.concurrency import for_each
 from starloom.functions.times import load_clock
 from starloom.operators.quality import UNRESOLVED_LIMIT, Inspection, enforce_gate
-from starloom.plans.entities import ENTITIES, ORDERS, Entity
+from starloom.operators.shapes import with_columns_in_order
+from starloom.plans.entities import DIMENSION_ENTITIES, ENTITIES, ORDERS, Entity
 from starloom.plans.order_star import (
-    advance_fact,
+    advance_and_repair_fact,
     dimension_table,
     fact_table,
     inspect_orders_so_far,
     load_dimension,
     stored_members,
     tally_table,
+    waiting_table,
 )
 from starloom.sources.versions import Mark
 from starloom.sources.warehouse import Warehouse
@@ -35,6 +40,8 @@ def load_file_warehouse(
     landing: str,
     warehouse: Warehouse,
     *,
+    agreed: Mapping[str, str] | None = None,
+    tie_breakers: Sequence[str] = (),
     now: datetime | None = None,
     unresolved_limit: float = UNRESOLVED_LIMIT,
     append_silver: bool = False,
@@ -45,32 +52,56 @@ def load_file_warehouse(
     their keys are unresolved, `TooManyUnresolvedKeys` is raised and the fact stays as it was; the
     other tables are loaded by then, and the next run offers the held-back orders again.
 
+    ``agreed`` maps entity names to their columns and types, as DDL, in place of the usual ones.
+    Values that do not fit are rescued in bronze, and further columns are carried through to gold.
+    Among the further columns of orders, ``tie_breakers`` decide between versions in the order
+    given; by default the column that landed first comes first.
+
     Whenever an entity has new rows, its silver table is overwritten from all of bronze, which
     applies the current cleaning rules to old rows too. ``append_silver`` cleans only the new ones.
+    A run that finds no new files writes nothing.
     """
-    load_entities(landing, warehouse, ENTITIES, now=now, append_silver=append_silver)
-    silver, fact = warehouse.silver(ORDERS.plural), fact_table(warehouse)
+    agreed = dict(agreed or {})
+    entities = [replace(each, agreed=agreed.pop(each.name, each.agreed)) for each in ENTITIES]
+    if agreed:
+        raise ValueError(f"There are no entities named {sorted(agreed)}")
+    load_entities(landing, warehouse, entities, now=now, append_silver=append_silver)
+    silver = warehouse.silver(ORDERS.plural)
     if not silver.exists():
         return None
+    versions = [
+        Mark(entity.plural, dimension_table(warehouse, entity).current().number)
+        for entity in DIMENSION_ENTITIES
+    ]
     members, tally = stored_members(warehouse), tally_table(warehouse)
     uncounted, mark = pending_rows(silver, tally)
-    inspection = inspect_orders_so_far(tally, uncounted, members, mark)
+    inspection = inspect_orders_so_far(tally, uncounted, members, [mark, *versions])
     enforce_gate(inspection, unresolved_limit)
-    orders, mark = pending_rows(silver, fact)
-    advance_fact(fact, orders, members, mark, repair=True)
+
+    fact, waiting = fact_table(warehouse), waiting_table(warehouse)
+    if not fact.exists():
+        waiting.drop()
+    orders, mark = pending_rows(silver, waiting)
+    orders = with_columns_in_order(orders, tie_breakers)
+    advance_and_repair_fact(fact, waiting, orders, members, [mark, *versions])
     return inspection
 
 
-def ingest_entities(
-    landing: str, warehouse: Warehouse, names: Sequence[str], *, now: datetime | None = None
-) -> dict[str, int]:
-    """Drain the named landing folders side by side, and return the rows added to each table."""
-    now = load_clock(now)
+def ingest_entity(
+    landing: str, warehouse: Warehouse, entity: Entity, *, now: datetime | None = None
+) -> int:
+    """Drain an entity's landing folder into bronze, and return the number of rows added."""
+    bronze, agreed = warehouse.bronze(entity.name), StructType.fromDDL(entity.agreed)
+    return ingest_files(f"{landing}/{entity.name}", bronze, agreed, now=now)
 
-    def ingest(name: str) -> int:
-        return ingest_files(f"{landing}/{name}", warehouse.bronze(name), now=now)
 
-    return dict(zip(names, for_each(warehouse.spark, ingest, names)))
+def ingest_entities(
+    landing: str, warehouse: Warehouse, entities: Sequence[Entity], *, now: datetime | None = None
+) -> dict[str, int]:
+    """Drain the landing folders side by side, and return the rows added to each table."""
+    ingest = partial(ingest_entity, landing, warehouse, now=load_clock(now))
+    added = for_each(warehouse.spark, ingest, entities)
+    return {entity.name: rows for entity, rows in zip(entities, added)}
 
 
 def publish_silver(
@@ -78,7 +109,7 @@ def publish_silver(
 ) -> DataFrame:
     """Overwrite an entity's silver table with its cleaned bronze rows; return them as stored."""
     silver = warehouse.silver(entity.plural)
-    silver.overwrite(entity.clean(bronze), mark=mark)
+    silver.overwrite(entity.silver(bronze), mark=mark)
     return silver.read()
 
 
@@ -95,19 +126,20 @@ def load_entities(
 
     def load(entity: Entity) -> None:
         bronze, silver = warehouse.bronze(entity.name), warehouse.silver(entity.plural)
-        added = ingest_files(f"{landing}/{entity.name}", bronze, now=now)
+        added = ingest_entity(landing, warehouse, entity, now=now)
         if not bronze.exists():
             log.warning("No files have landed in %s/%s yet", landing, entity.name)
             return
         log.info("%d new rows in %s", added, bronze.location)
         landed, mark = pending_rows(bronze, silver)
         if append_silver:
-            silver.append(entity.clean(landed), mark=mark)
+            silver.append(entity.silver(landed), mark=mark)
         else:
             publish_silver(warehouse, entity, bronze.read(), mark)
         if entity.dimension:
             table = dimension_table(warehouse, entity)
-            cleaned, mark = pending_rows(silver, table)
+            landed, mark = pending_rows(bronze, table)
+            cleaned = entity.clean(landed)
             load_dimension(table, entity.dimension, cleaned, F.col(INGESTED_AT), mark=mark)
 
     for_each(warehouse.spark, load, entities)
@@ -120,6 +152,7 @@ def reset_entities(warehouse: Warehouse, entities: Sequence[Entity]) -> None:
     """
     if any(entity.dimension or entity is ORDERS for entity in entities):
         fact_table(warehouse).drop()
+        waiting_table(warehouse).drop()
         tally_table(warehouse).drop()
     for entity in entities:
         if entity.dimension:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from starloom.concurrency import for_each
-from starloom.operators.dimensions import Type1Dimension
-from starloom.operators.latest import latest_per_key
+from starloom.operators.changes import ACTION, INSERTED, upsert_rows
+from starloom.operators.dimensions import Type1Dimension, greatest_key
+from starloom.operators.latest import latest_per_key, precedence
 from starloom.operators.lookup import lookup
 from starloom.operators.quality import (
     UNRESOLVED_LIMIT,
@@ -28,22 +29,26 @@ from starloom.operators.quality import (
 from starloom.plans.entities import (
     DIMENSION_ENTITIES,
     ORDER_RULES,
+    ORDERS,
     Entity,
     arrival_order,
+    current_orders,
     raw_columns,
     set_aside,
-    take_back,
 )
-from starloom.scratch import materialize
+from starloom.scratch import materialize, scratch_step
 from starloom.sources.tables import VersionedTable
-from starloom.sources.versions import Mark
+from starloom.sources.versions import Mark, Marks
 from starloom.sources.warehouse import Warehouse
+from starloom.streaming.ingest import INGEST_BATCH, SOURCE_FILE
 
 log = logging.getLogger(__name__)
 
 # The stored rows of each dimension that a fact refers to.
 Members = Mapping[Type1Dimension, DataFrame]
 
+NULL_KEYS = "_null_keys"
+
 
 def dimension_table(warehouse: Warehouse, entity: Entity) -> VersionedTable:
     """Where an entity's dimension is stored."""
@@ -60,6 +65,11 @@ def tally_table(warehouse: Warehouse) -> VersionedTable:
     return warehouse.gold("order_tally")
 
 
+def waiting_table(warehouse: Warehouse) -> VersionedTable:
+    """Where the order rows that went into the fact with a null key wait for their members."""
+    return warehouse.gold("waiting_orders")
+
+
 def stored_members(warehouse: Warehouse) -> Members:
     """The keys and audit dates in both dimensions. One that was never loaded has no members."""
     return {
@@ -70,6 +80,11 @@ def stored_members(warehouse: Warehouse) -> Members:
     }
 
 
+def natural_keys(members: Members) -> list[str]:
+    """The columns by which an order names its members."""
+    return [dimension.natural_key for dimension in members]
+
+
 def load_dimension(
     table: VersionedTable,
     dimension: Type1Dimension,
@@ -83,15 +98,17 @@ def load_dimension(
     ``seen_at`` feeds the audit dates: the load's clock, or a column of ``silver`` when it spans
     several deliveries. Members that ``silver`` lacks stay as they are.
     """
-    stored = table.current()
-    if stored.has_reached(mark):
-        return
     latest_by = arrival_order(silver)
-    offered = dimension.offered(silver, latest_by, seen_at)
-    new_keys = dimension.new_keys(silver, seen_at, table.read() if stored.exists else None)
+
+    def merge(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        last_key = greatest_key(table.read(), dimension.surrogate_key) if table.exists() else 0
+        new_keys = dimension.new_keys(offered, stored, last_key)
+        return dimension.merge(stored, offered, new_keys, latest_by)
+
     table.rewrite(
-        silver.select(dimension.natural_key),
-        lambda members: dimension.merge(members, offered, new_keys, latest_by),
+        dimension.offered(silver, latest_by, seen_at),
+        dimension.natural_key,
+        merge,
         schema=dimension.schema(silver.schema),
         mark=mark,
     )
@@ -112,22 +129,20 @@ def inspect_orders(orders: DataFrame, members: Members) -> Inspection:
 
 
 def inspect_orders_so_far(
-    tally: VersionedTable, new_orders: DataFrame, members: Members, mark: Mark
+    tally: VersionedTable, new_orders: DataFrame, members: Members, marks: Marks
 ) -> Inspection:
-    """Like `inspect_orders` for all orders up to ``mark``, reading only the new ones.
+    """Like `inspect_orders` for all orders up to ``marks``, reading only the new ones.
 
     ``tally`` holds the running counts, and so also lists the members that orders are waiting for.
     """
-    stored = tally.current()
-    counts = _tally(new_orders, members, earlier=tally.read() if stored.exists else None)
-    # New members change the tally even when there are no new orders.
-    tally.overwrite(counts, mark=None if stored.has_reached(mark) else mark)
+    earlier = tally.read() if tally.exists() else None
+    tally.overwrite(_tally(new_orders, members, earlier), mark=marks)
     return _logged(inspection_of(tally.read()))
 
 
 def resolve_orders(orders: DataFrame, members: Members, as_of: str | None = None) -> DataFrame:
-    """The valid order rows with their surrogate keys; see `Type1Dimension.resolve`."""
-    rows = orders.where(passes(ORDER_RULES))
+    """Each order's latest valid row with its surrogate keys; see `Type1Dimension.resolve`."""
+    rows = current_orders(orders.drop(SOURCE_FILE, INGEST_BATCH))
     for dimension, known in members.items():
         rows = dimension.resolve(rows, known, as_of=as_of, origin=orders)
     return rows
@@ -136,13 +151,16 @@ def resolve_orders(orders: DataFrame, members: Members, as_of: str | None = None
 def upsert_fact(
     fact: VersionedTable, orders: DataFrame, members: Members, as_of: str | None = None
 ) -> None:
-    """Store each order's latest valid row, with surrogate keys in place of the natural ones."""
-    fact.upsert(
-        resolve_orders(orders, members, as_of),
-        ["order_id"],
-        latest_by=arrival_order(orders),
-        leave_out=[*raw_columns(orders), *_natural_keys(members)],
-        origin=orders,
+    """Store each order's latest valid row, with surrogate keys in place of the natural ones.
+
+    The rewritten ranges have to pass `verify_fact` before they become part of the table.
+    """
+    rows = resolve_orders(orders, members, as_of)
+    fact.rewrite(
+        rows.drop(*raw_columns(orders), *natural_keys(members)),
+        ORDERS.key,
+        lambda stored, offered: upsert_rows(stored, offered, [ORDERS.key]),
+        check=verify_fact,
     )
 
 
@@ -157,45 +175,52 @@ def load_fact(
     inspection = inspect_orders(orders, members)
     enforce_gate(inspection, limit)
     upsert_fact(fact, orders, members)
-    verify_fact(fact)
+    log.info("The order fact holds %d orders", fact.current().rows_total)
     return inspection
 
 
-def advance_fact(
-    fact: VersionedTable, orders: DataFrame, members: Members, mark: Mark, *, repair: bool = False
-) -> None:
+def advance_fact(fact: VersionedTable, orders: DataFrame, members: Members, mark: Mark) -> None:
     """Like `upsert_fact`, for cleaned orders that may be older than the stored ones.
 
-    To compare the two, this fact keeps the natural keys as ``_raw_`` columns. They also let
-    ``repair`` fill in, in the same write, the null keys whose members have arrived since.
+    To compare the two, this fact keeps the natural keys as ``_raw_`` columns.
     """
-    stored, offered = fact.current(), resolve_orders(orders, members)
-    order_ids = orders.select("order_id")
-    if repair and stored.exists:
-        repairs = _newly_resolved(fact, members)
-        offered = offered.unionByName(repairs, allowMissingColumns=True)
-        order_ids = order_ids.union(repairs.select("order_id"))
-    fact.upsert(
-        set_aside(offered, *_natural_keys(members)),
-        ["order_id"],
-        latest_by=arrival_order(orders),
-        only_newer=True,
-        origin=order_ids,
-        # New members call for a repair even when there are no new orders.
-        mark=None if repair and stored.has_reached(mark) else mark,
-    )
+    _store_if_newer(fact, resolve_orders(orders, members), members, mark)
 
 
-def verify_fact(fact: VersionedTable) -> None:
-    """Raise unless the stored fact has the recorded number of rows and one row per order."""
-    per_order = fact.read().groupBy("order_id").count()
-    rows, orders = per_order.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("order_id")).first()
-    recorded = fact.current().rows_total
-    if not rows == orders == recorded:
-        raise RuntimeError(
-            f"{fact.location} has {rows} rows for {orders} orders; its history records {recorded}"
-        )
-    log.info("The order fact holds %d orders", orders)
+def advance_and_repair_fact(
+    fact: VersionedTable, waiting: VersionedTable, orders: DataFrame, members: Members, marks: Marks
+) -> None:
+    """`advance_fact`, and in the same write fill in the keys of members that have arrived since.
+
+    The rows that lack a key are kept in ``waiting``, so the fact is never searched for them. That
+    table is written last, so it is its marks that say which orders are new.
+    """
+    if waiting.current().has_reached(marks):
+        return
+    orders = orders.withColumn(NULL_KEYS, F.lit(len(members) + 1))
+    if waiting.exists():
+        orders = orders.unionByName(waiting.read(), allowMissingColumns=True)
+    with scratch_step(fact.spark):
+        rows = materialize(resolve_orders(orders, members))
+        improved = rows.where(_null_keys(members) < F.col(NULL_KEYS)).drop(NULL_KEYS)
+        _store_if_newer(fact, improved, members, marks)
+        waiting.overwrite(still_waiting(rows, members), mark=marks)
+
+
+def still_waiting(resolved: DataFrame, members: Members) -> DataFrame:
+    """Those rows from `resolve_orders` that lack a key, with the number they lack as `NULL_KEYS`."""
+    rows = resolved.withColumn(NULL_KEYS, _null_keys(members)).where(F.col(NULL_KEYS) > 0)
+    return rows.drop(*[dimension.surrogate_key for dimension in members])
+
+
+def verify_fact(before: DataFrame, after: DataFrame) -> None:
+    """Raise unless rewritten ranges hold one row per order, for the old and the inserted ones."""
+    old = before.select(ORDERS.key, F.lit(0).alias("found"), F.lit(1).alias("expected"))
+    new = after.select(ORDERS.key, F.lit(1), (F.col(ACTION) == INSERTED).cast("int"))
+    per_order = old.union(new).groupBy(ORDERS.key).sum("found", "expected").toDF(*old.columns)
+    faults = per_order.where(f"found <> 1 OR expected <> 1 OR {ORDERS.key} IS NULL")
+    for order, found, _ in faults.orderBy(ORDERS.key).take(1):
+        raise RuntimeError(f"The fact would have {found} rows for order {order}")
 
 
 def repair_fact_keys(fact: VersionedTable, orders: DataFrame, members: Members) -> DataFrame:
@@ -208,10 +233,12 @@ def repair_fact_keys(fact: VersionedTable, orders: DataFrame, members: Members)
     stored = fact.read()
     keys = [dimension.surrogate_key for dimension in members]
     version = ["order_id", *arrival_order(stored)]
-    loaded_rows = latest_per_key(orders.where(passes(ORDER_RULES)), version)
-    natural_keys = loaded_rows.select(*version, *_natural_keys(members))
+    incomplete = materialize(stored.where(" OR ".join(f"{key} IS NULL" for key in keys)))
+    valid = orders.where(passes(ORDER_RULES))
+    wanted = lookup(valid, incomplete.select(version), version, "left_semi")
+    loaded = latest_per_key(wanted, version).select(*version, *natural_keys(members))
 
-    rows = waiting = materialize(stored.where(_any_null(keys)).join(natural_keys, version, "left"))
+    rows = waiting = materialize(incomplete.join(loaded, version, "left"))
     for dimension, known in members.items():
         key = dimension.surrogate_key
         rows = dimension.resolve(rows.withColumnRenamed(key, "_stored"), known, origin=waiting)
@@ -247,18 +274,16 @@ def _logged(inspection: Inspection) -> Inspection:
     return inspection
 
 
-def _newly_resolved(fact: VersionedTable, members: Members) -> DataFrame:
-    """The rows stored by `advance_fact` that would now get a key they lack, with all their keys."""
-    keys = [dimension.surrogate_key for dimension in members]
-    null_keys = sum(F.isnull(key).cast("int") for key in keys)
-    waiting = fact.read().where(_any_null(keys)).withColumn("_null_keys", null_keys).drop(*keys)
-    resolved = resolve_orders(take_back(waiting, *_natural_keys(members)), members)
-    return materialize(resolved.where(null_keys < F.col("_null_keys")).drop("_null_keys"))
-
-
-def _natural_keys(members: Members) -> list[str]:
-    return [dimension.natural_key for dimension in members]
+def _store_if_newer(fact: VersionedTable, rows: DataFrame, members: Members, marks: Marks) -> None:
+    rows = set_aside(rows, *natural_keys(members))
+    newer_by = precedence(rows.columns, [ORDERS.key], arrival_order(rows))
+    fact.rewrite(
+        rows,
+        ORDERS.key,
+        lambda stored, offered: upsert_rows(stored, offered, [ORDERS.key], newer_by=newer_by),
+        mark=marks,
+    )
 
 
-def _any_null(columns: list[str]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
+def _null_keys(members: Members) -> Column:
+    return sum(F.isnull(dimension.surrogate_key).cast("int") for dimension in members)

@@ -1,13 +1,11 @@
 """Rebuild the sales star, five dimensions and a fact, from one state of silver."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from starloom.concurrency import for_each
-from starloom.operators.dimensions import RebuiltDimension
+from starloom.operators.dimensions import RebuiltDimension, build_together
 from starloom.operators.numbering import number_rows
+from starloom.sources.tables import VersionedTable
 from starloom.sources.warehouse import Warehouse
 
 MEASURES = ("quantity", "unit_price")
@@ -26,24 +24,23 @@ DIMENSIONS = {
 }
 
 
-def rebuild_sales_star(silver: DataFrame, warehouse: Warehouse) -> None:
+def rebuild_sales_star(sales: VersionedTable, warehouse: Warehouse) -> None:
     """Replace the five dimensions, side by side, and then the fact.
 
     Keys are renumbered, so the fact must never be rebuilt without its dimensions. The order
     dimension is as large as the fact; both are cut from the same numbered rows, which saves
     joining them.
     """
-    rebuilds: list[Callable[[], DataFrame]] = [
-        partial(rebuild_order_dimension, silver, warehouse),
-        *[partial(rebuild_dimension, name, silver, warehouse) for name in DIMENSIONS],
-    ]
-    rows, *stored = for_each(warehouse.spark, lambda rebuild: rebuild(), rebuilds)
-    for dimension, members in zip(DIMENSIONS.values(), stored):
-        rows = dimension.resolve(rows, members, origin=silver)
+    version = sales.version()
+    silver = sales.read(version.number)
+    rebuilds = [rebuild_order_dimension, _rebuild_other_dimensions]
+    rows, _ = for_each(warehouse.spark, lambda rebuild: rebuild(silver, warehouse), rebuilds)
+    for name, dimension in DIMENSIONS.items():
+        rows = dimension.resolve(rows, warehouse.gold(name).read(), origin=silver)
 
     keys = [dimension.surrogate_key for dimension in DIMENSIONS.values()]
     fact = rows.select(*keys, ORDER_KEY, *MEASURES)
-    warehouse.gold(FACT).overwrite(fact, expected_rows=silver.count())
+    warehouse.gold(FACT).overwrite(fact, expected_rows=version.rows_total)
 
 
 def rebuild_dimension(name: str, silver: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -58,3 +55,8 @@ def rebuild_order_dimension(silver: DataFrame, warehouse: Warehouse) -> DataFram
     numbered = number_rows(silver, ["order_id"], ORDER_KEY).select(ORDER_KEY, *silver.columns)
     warehouse.gold(ORDER_DIMENSION).overwrite(numbered.drop(*MEASURES))
     return numbered
+
+
+def _rebuild_other_dimensions(silver: DataFrame, warehouse: Warehouse) -> None:
+    members = dict(zip(DIMENSIONS, build_together(list(DIMENSIONS.values()), silver)))
+    for_each(warehouse.spark, lambda name: warehouse.gold(name).overwrite(members[name]), members)

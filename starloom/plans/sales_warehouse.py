@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starloom.functions.times import EPOCH, instant, load_clock
 from starloom.operators.latest import deciding_columns, latest_per_key
 from starloom.plans.sales_star import rebuild_sales_star
-from starloom.scratch import materialize
 from starloom.sources.tables import VersionedTable
 from starloom.sources.versions import Mark, Version
 from starloom.sources.warehouse import Warehouse
@@ -36,7 +35,7 @@ def load_sales_warehouse(
     load_sales_increment(source, warehouse, mark_column=mark_column, now=now)
     if backfill:
         backfill_sales(source, silver, now=now)
-    rebuild_sales_star(silver.read(), warehouse)
+    rebuild_sales_star(silver, warehouse)
 
 
 def load_sales_increment(
@@ -70,7 +69,7 @@ def backfill_sales(
     stored = silver.read_or_empty(values.schema).select("order_id", F.struct("*").alias("_stored"))
     is_current = F.struct(*values.columns).eqNullSafe(F.col("_stored"))
     missed = latest.join(stored, "order_id", "left").where(~is_current).drop("_stored")
-    return upsert_sales(silver, materialize(missed), now=now)
+    return upsert_sales(silver, missed, now=now)
 
 
 def extract_to_bronze(

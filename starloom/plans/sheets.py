@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
-from starloom.scratch import materialize
 from starloom.sources.csv_exports import read_export
 from starloom.sources.tables import VersionedTable
 from starloom.sources.versions import Version
@@ -41,8 +40,7 @@ def apply_change_file(
 
     Its header may be spelled differently, as long as it cleans to the table's column names.
     """
-    # A merge reads its source several times; parsing the CSV once is cheaper.
-    changes = materialize(read_export(table.spark, export, table.version().schema))
+    changes = read_export(table.spark, export, table.version().schema)
     return table.merge(changes, on, latest_by=latest_by)
 
 

@@ -63,7 +63,7 @@ def top_products_per_year(spark: SparkSession, folder: str) -> DataFrame:
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The orders of every member of the customer dimension, also of those who have none."""
     customers = Archive(spark, folder).read("customer_drops")
-    members = CUSTOMER_DIMENSION.new_keys(customers, DELIVERED_AT)
+    members = CUSTOMER_DIMENSION.new_keys(CUSTOMER_DIMENSION.first_seen(customers, DELIVERED_AT))
     return revenue.customer_order_summary(_orders(spark, folder), members)
 
 

@@ -12,7 +12,7 @@ from starloom.reports.file_audits import column_coverage, rows_per_run
 from starloom.scratch import scratch_folder
 from starloom.sources.archive import Archive, land, populated_columns
 from starloom.sources.schemas import DELIVERED_ORDER_COLUMNS, ORDER_COLUMNS
-from starloom.streaming.ingest import ingest_files, ingest_with_rescue
+from starloom.streaming.ingest import ingest_files
 
 _LINEAGE = "_ingested_at timestamp, _source_file string"
 
@@ -22,7 +22,7 @@ def bronze_ingest_entities(spark: SparkSession, folder: str) -> DataFrame:
     landing, warehouse = scratch_folder(spark, "landing"), scratch_warehouse(spark)
     names, runs = [entity.name for entity in ENTITIES], []
     for now in replay_deliveries(Archive(spark, folder), landing, ENTITIES):
-        ingest_entities(landing, warehouse, names, now=now)
+        ingest_entities(landing, warehouse, ENTITIES, now=now)
         runs.append(now)
     bronze = {name: stored_rows(warehouse.bronze(name), _LINEAGE) for name in names}
     return stack_labelled("entity", {name: rows_per_run(bronze[name], runs) for name in names})
@@ -60,5 +60,5 @@ def stream_mixed_schema_ingest(spark: SparkSession, folder: str) -> DataFrame:
     landed = Archive(spark, folder).pattern("order_drops", "drifted_order_drops")
     bronze = scratch_warehouse(spark).bronze("orders")
     agreed = StructType.fromDDL(DELIVERED_ORDER_COLUMNS)
-    ingest_with_rescue(landed, bronze, agreed)
+    ingest_files(landed, bronze, agreed, new_columns=False)
     return bronze.read().select(*agreed.names, rescued_columns().alias("rescued_columns"))

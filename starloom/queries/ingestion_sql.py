@@ -2,7 +2,7 @@
 
 from starloom.queries.common_sql import WITH_DROPS, decimal_number, whole_number
 
-_WITH_DRIFT = f"""{WITH_DROPS},
+WITH_DRIFT = f"""{WITH_DROPS},
 drifted_rows AS (
     SELECT * REPLACE (timezone('UTC', delivered_at) AS delivered_at) FROM drifted_order_drops),
 typed AS (
@@ -37,7 +37,7 @@ FROM runs LEFT JOIN entity_rows USING (entity)
 GROUP BY ALL
 """
 
-LANDING_SCHEMA_TRACKING = f"""{_WITH_DRIFT},
+LANDING_SCHEMA_TRACKING = f"""{WITH_DRIFT},
 cells AS (
     SELECT * FROM drifted_rows
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_at))))),
@@ -49,13 +49,13 @@ FROM runs JOIN cells ON delivered_at <= run_at
 GROUP BY ALL HAVING count(cell) > 0
 """
 
-RESCUE_MISFIT_VALUES = f"""{_WITH_DRIFT}
+RESCUE_MISFIT_VALUES = f"""{WITH_DRIFT}
 SELECT * EXCLUDE (misfits),
        nullif(to_json(map_from_entries(misfits))::VARCHAR, '{{}}') AS _rescued_data
 FROM rescued
 """
 
-STREAM_MIXED_SCHEMA_INGEST = f"""{_WITH_DRIFT}
+STREAM_MIXED_SCHEMA_INGEST = f"""{WITH_DRIFT}
 SELECT * EXCLUDE (misfits),
        nullif(array_to_string(list_transform(misfits, lambda pair: pair[1]), ','), '')
            AS rescued_columns

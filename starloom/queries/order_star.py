@@ -1,10 +1,5 @@
 """Bronze to silver, the two type-1 dimensions and the order fact."""
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +8,6 @@ from starloom.functions.times import instant
 from starloom.operators.dimensions import CREATED
 from starloom.operators.latest import deciding_columns
 from starloom.operators.numbering import sparse_keys
-from starloom.operators.quality import TooManyUnresolvedKeys
 from starloom.operators.shapes import stack_labelled
 from starloom.plans.entities import (
     CUSTOMER_DIMENSION,
@@ -49,6 +43,7 @@ from starloom.plans.order_star import (
 from starloom.queries.trial import (
     FEEDS,
     backfill_dimensions,
+    later_runs_go_on,
     replay_deliveries,
     scratch_warehouse,
     stored_rows,
@@ -57,8 +52,6 @@ from starloom.reports.file_audits import key_mapping
 from starloom.scratch import scratch_folder
 from starloom.sources.archive import Archive
 
-log = logging.getLogger(__name__)
-
 CUSTOMER_COLUMNS = """
     DimCustomerKey bigint, customer_id bigint, email string, city string, segment string,
     region_id bigint, domains string, full_name string,
@@ -78,7 +71,7 @@ def file_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole file load after each delivery; the final fact with names and prices."""
     landing, warehouse = scratch_folder(spark, "landing"), scratch_warehouse(spark)
     for now in replay_deliveries(Archive(spark, folder), landing, ENTITIES):
-        with _later_runs_go_on(now):
+        with later_runs_go_on(now):
             load_file_warehouse(landing, warehouse, now=now)
     return describe_orders(
         stored_rows(fact_table(warehouse), FACT_COLUMNS).drop(DELIVERED_AT),
@@ -124,7 +117,7 @@ def gold_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     for now in archive.arrival_times("order_drops"):
         is_known = F.col(CREATED) <= instant(now)
         known = {dimension: rows.where(is_known) for dimension, rows in members.items()}
-        with _later_runs_go_on(now):
+        with later_runs_go_on(now):
             load_fact(fact, clean_orders(archive.delivery("order_drops", now)), known)
     return stored_rows(fact, FACT_COLUMNS)
 
@@ -202,11 +195,3 @@ def _dimension(spark: SparkSession, folder: str, entity: Entity, columns: str) -
         silver = entity.clean(archive.delivery(FEEDS[entity], now))
         load_dimension(table, entity.dimension, silver, instant(now))
     return stored_rows(table, columns)
-
-
-@contextmanager
-def _later_runs_go_on(now: datetime) -> Iterator[None]:
-    try:
-        yield
-    except TooManyUnresolvedKeys as refusal:
-        log.warning("The fact was not loaded at %s: %s", now, refusal)

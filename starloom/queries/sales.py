@@ -169,7 +169,7 @@ def _rebuilt_star(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     silver = warehouse.silver("sales")
     silver.overwrite(_complete_silver(spark, folder))
-    sales_star.rebuild_sales_star(silver.read(), warehouse)
+    sales_star.rebuild_sales_star(silver, warehouse)
     return warehouse
 
 

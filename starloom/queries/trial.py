@@ -1,6 +1,8 @@
 """Scratch places in which an archive is replayed."""
 
+import logging
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.concurrency import for_each
+from starloom.operators.quality import TooManyUnresolvedKeys
 from starloom.plans.entities import (
     CUSTOMERS,
     DELIVERED_AT,
@@ -23,6 +26,8 @@ from starloom.sources.archive import Archive
 from starloom.sources.tables import VersionedTable
 from starloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The archive feed that holds each entity's deliveries.
 FEEDS = {
     CUSTOMERS: "customer_drops",
@@ -59,3 +64,12 @@ def backfill_dimensions(archive: Archive, warehouse: Warehouse) -> Members:
 def stored_rows(table: VersionedTable, columns: str) -> DataFrame:
     """Some columns of a table, given as DDL; no rows if no load ever created it."""
     return table.read_or_empty(StructType.fromDDL(columns))
+
+
+@contextmanager
+def later_runs_go_on(now: datetime) -> Iterator[None]:
+    """Log a fact load that its gate stops, as a scheduler would, instead of ending the replay."""
+    try:
+        yield
+    except TooManyUnresolvedKeys as refusal:
+        log.warning("The fact was not loaded at %s: %s", now, refusal)

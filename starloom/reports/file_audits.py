@@ -28,6 +28,14 @@ def rows_per_run(bronze: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     return per_run.withColumn("rows_total", _so_far("rows_added"))
 
 
+def id_counts(ids: DataFrame) -> DataFrame:
+    """From rows of ``id`` and ``copies``: the rows and the repeated ids, per all other columns."""
+    tables = ids.drop("id", "copies").columns
+    per_id = ids.groupBy(*tables, "id").agg(F.sum("copies").alias("copies"))
+    repeated = F.count_if(F.isnotnull("id") & (F.col("copies") > 1)).alias("repeated_ids")
+    return per_id.groupBy(tables).agg(F.sum("copies").alias("row_count"), repeated)
+
+
 def column_coverage(bronze: DataFrame) -> DataFrame:
     """Per ingest run and column known by then: whether it came, and how full bronze is in it."""
     fields = landed_columns(bronze.schema).fields

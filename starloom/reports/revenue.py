@@ -24,6 +24,14 @@ LEFT JOIN gold_dim_sales_payments USING (DimPaymentKey)
 """
 
 
+def revenue_per_member(orders: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Every row of a dimension with its ``order_count`` and ``revenue``, both 0 without orders."""
+    totals = orders.groupBy(key).agg(
+        F.count("*").alias("order_count"), money_sum(cents(F.col("total_amount"))).alias("revenue")
+    )
+    return members.join(totals, key, "left").fillna({"order_count": 0, "revenue": 0})
+
+
 def revenue_by_segment_year(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, customers, units and revenue per segment and year. Unknown customers have none."""
     return (

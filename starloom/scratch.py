@@ -1,6 +1,10 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +12,8 @@ from starloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without one."""
@@ -26,13 +32,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), label)
 
 
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes in the block when the block ends."""
+    with files.folder_for_now(spark, shared_folder(spark), "step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage in a way that survives lost executors, fixes any non-deterministic
-    values, and tells the optimizer the true size of the result.
+    values, and tells the optimizer the true size of the result. The table lasts to the end of
+    the `scratch_step` that it is made in, or else of the application.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    spark, step = rows.sparkSession, _step_folder.get()
+    folder = f"{step}/{uuid4().hex}" if step else scratch_folder(spark, "stage")
     rows.write.mode("append").parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)

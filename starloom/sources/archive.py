@@ -20,19 +20,20 @@ from starloom.functions.times import from_micros, instant
 from starloom.scratch import scratch_folder
 from starloom.session import shuffle_partitions
 from starloom.sources import files
-from starloom.sources.schemas import DELIVERED_ORDER_COLUMNS, SALE_COLUMNS
+from starloom.sources.schemas import (
+    DELIVERED_CUSTOMER_COLUMNS,
+    DELIVERED_ORDER_COLUMNS,
+    DELIVERED_PRODUCT_COLUMNS,
+    DELIVERED_REGION_COLUMNS,
+    SALE_COLUMNS,
+)
 
 # The feeds of an archive, and their columns.
 SCHEMAS = {
     "order_drops": DELIVERED_ORDER_COLUMNS,
-    "customer_drops": """
-        customer_id bigint, first_name string, last_name string, email string, city string,
-        segment string, region_id bigint, delivered_at timestamp""",
-    "product_drops": """
-        product_id bigint, product_name string, category string, brand string,
-        description string, price double, delivered_at timestamp""",
-    "region_drops": """
-        region_id bigint, region_name string, territory string, delivered_at timestamp""",
+    "customer_drops": DELIVERED_CUSTOMER_COLUMNS,
+    "product_drops": DELIVERED_PRODUCT_COLUMNS,
+    "region_drops": DELIVERED_REGION_COLUMNS,
     "drifted_order_drops": """
         order_id string, customer_id string, product_id string, order_date string,
         quantity string, total_amount string, sales_channel string, coupon_code string,
@@ -70,8 +71,8 @@ class Archive:
     def stream(self, feed: str) -> DataFrame:
         """A feed as a file stream, read in place in batches that suit the cluster's size."""
         batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
-        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        return reader.schema(SCHEMAS[feed]).parquet(self.pattern(feed))
+        reader = self.spark.readStream.schema(SCHEMAS[feed]).options(**files.FILES_OF_ANY_AGE)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self.pattern(feed))
 
     def pattern(self, *feeds: str) -> str:
         """A glob for the feeds' files. Unlike a plain path, it lets a stream read a single file."""
@@ -94,6 +95,7 @@ class Archive:
         """Land each feed in its folder, one delivery at a time, and yield the time of each.
 
         A feed is split into its deliveries in one pass; landing one then only moves its files.
+        Drifted orders are written again, without the columns that their files did not have.
         """
         waiting = scratch_folder(self.spark, "deliveries")
 
@@ -109,7 +111,11 @@ class Archive:
         for at, feeds in sorted(feeds_at.items()):
             for feed in feeds:
                 delivery = f"{waiting}/{feed}/_at={at}"
-                files.move(self.spark, delivery, f"{landing_folders[feed]}/{at}")
+                place = f"{landing_folders[feed]}/{feed}-{at}"
+                if feed == "drifted_order_drops":
+                    land(populated_columns(self.spark.read.parquet(delivery)), place)
+                else:
+                    files.move(self.spark, delivery, place)
             yield from_micros(at)
 
     def export_csv(self, feed: str, folder: str) -> None:

@@ -27,18 +27,21 @@ CANDIDATE_TYPES = (IntegerType(), LongType(), DoubleType(), DateType())
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
     """An export's records as text, under its cleaned header.
 
-    ``path`` is a file, or a folder of files with the same header. Blank lines are skipped,
-    surplus fields ignored, and empty or missing fields are null.
+    ``path`` is a file, or a folder of files with the same header. Lines that are empty or only
+    spaces are skipped, surplus fields ignored, and empty or missing fields are null.
     """
+    lines, is_invisible = spark.read.text(path), F.col("value").rlike(r"\A[\x00-\x20]*\z")
     # Spark's own header handling renames repeated names, which would hide a clash.
-    first_line = spark.read.text(path).where("trim(value) <> ''").first()
+    first_line = lines.where(~is_invisible).first()
     if first_line is None:
         raise ValueError(f"{path} has no header")
     headers = next(csv.reader([first_line.value]))
     names = clean_headers(headers)
     as_text = StructType([StructField(header, StringType()) for header in headers])
     records = spark.read.csv(path, as_text, header=True, escape='"', enforceSchema=False)
-    return records.toDF(*names)
+    # The CSV reader also skips lines of tabs and control characters, which are one field each.
+    skipped = lines.where(is_invisible & (F.trim("value") != "")).toDF(names[0])
+    return records.toDF(*names).unionByName(skipped, allowMissingColumns=True)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -1,27 +1,25 @@
 """Small-file and folder access on any file system that Spark can read."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips a new file whose modification time is a week behind the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path. Spark's readers take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return 0 if matches is None else len(matches)
-
-
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files in and below a folder; 0 if it does not exist."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly this path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
@@ -77,6 +75,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+@contextmanager
+def folder_for_now(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder under a new, random name, and remove it when the block ends."""
+    path = make_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

@@ -6,6 +6,17 @@ ORDER_COLUMNS = """
 
 DELIVERED_ORDER_COLUMNS = f"{ORDER_COLUMNS}, delivered_at timestamp"
 
+DELIVERED_CUSTOMER_COLUMNS = """
+    customer_id bigint, first_name string, last_name string, email string, city string,
+    segment string, region_id bigint, delivered_at timestamp"""
+
+DELIVERED_PRODUCT_COLUMNS = """
+    product_id bigint, product_name string, category string, brand string,
+    description string, price double, delivered_at timestamp"""
+
+DELIVERED_REGION_COLUMNS = """
+    region_id bigint, region_name string, territory string, delivered_at timestamp"""
+
 SALE_COLUMNS = """
     order_id bigint, order_date date, customer_id bigint, customer_name string,
     customer_email string, product_id bigint, product_name string, product_category string,

@@ -2,60 +2,51 @@
 
 Spark cannot overwrite a Parquet table that it is reading, and a write that stops midway leaves
 one unreadable. So a write here goes to a new folder, and then a small JSON record names the
-folders and files that make up the new version::
+folders that make up the new version::
 
-    <table>/data/<write id>/part-*.parquet    never changed or removed once written
-    <table>/versions/<number>.json            published last; the highest number is current
-    <table>/progress/                         checkpoints of the streams that feed the table
+    <table>/data/<write id>/[_range=<n>/]    never changed or removed once written
+    <table>/versions/<number>.json           published last; the highest number is current
+    <table>/progress/                        checkpoints of the streams that feed the table
 
-This is an output convention for one writer at a time. All work on rows is ordinary Spark jobs.
+Rows that are merged by key get a folder per range of keys, and a later merge rewrites only the
+ranges that it has keys in. This is an output convention for one writer at a time.
 """
 
-import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.functions.names import quoted
 from starloom.operators import changes
-from starloom.operators.changes import ACTION, INSERTED, KEPT, UPDATED
+from starloom.operators.changes import ACTION, DELETED, INSERTED, KEPT, UPDATED
 from starloom.operators.latest import latest_per_key
-from starloom.operators.lookup import is_broadcastable, lookup
 from starloom.operators.shapes import cast_to, empty_like, widen
-from starloom.scratch import materialize
+from starloom.scratch import materialize, scratch_step
 from starloom.sources import files
-from starloom.sources.versions import Mark, Version, VersionRecords
+from starloom.sources.ranges import RANGE, RANGE_WIDTH, KeyRanges
+from starloom.sources.versions import Marks, Version, VersionRecords
 
 SIGN = "_sign"
-_FILE = "_file"
-
-# Up to this size, rewriting a whole table takes less time than finding the files to rewrite.
-SMALL_TABLE_ROWS = 250_000
 
 
 class NoSuchVersion(LookupError):
     """A table, or the requested version of it, does not exist."""
 
 
-@dataclass(frozen=True)
-class _Write:
-    """A new folder of rows, None if there were none, and what they mean for the table."""
-
-    folder: str | None = None
-    inserted: int = 0
-    updated: int = 0
-
-
 class VersionedTable:
-    """A table in the folder ``location``. Its first write creates it and any missing parents."""
+    """A table in the folder ``location``. Its first write creates it and any missing parents.
+
+    ``range_width`` should be so many consecutive keys that their rows fill a file or a few.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, range_width: int = RANGE_WIDTH):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._range_width = range_width
         self._records = VersionRecords(spark, f"{self.location}/versions")
 
     def current(self) -> Version:
@@ -91,21 +82,18 @@ class VersionedTable:
         record = self.version(version)
         if record.operation != "MERGE":
             raise ValueError(f"Version {record.number} of {self.location} is not a merge")
-        rewritten = [part for part in record.parts if part == record.written]
-        untouched = [part for part in record.parts if part != record.written]
-        with_action = StructType([*record.schema, StructField(ACTION, StringType())])
+        untouched = [part for part in record.parts if not part.startswith(record.written)]
         kept = self._scan(record.schema, untouched).withColumn(ACTION, F.lit(KEPT))
-        return self._scan(with_action, rewritten).union(kept)
+        return self._written(record).union(kept)
 
     def read_changes(self, since: int | None, until: int) -> DataFrame:
         """Rows whose `SIGN`, +1 or -1, adds up to the difference between two versions.
 
-        Files that the versions share are not read. Without ``since``, every row is new.
+        Folders that the versions share are not read. Without ``since``, every row is new.
         """
         after = self.version(until)
         before = Version() if since is None else self.version(since)
-        old = self._files(set(before.parts) - set(after.parts))
-        new = self._files(set(after.parts) - set(before.parts))
+        old, new = set(before.parts), set(after.parts)
         added = self._scan(after.schema, new - old).withColumn(SIGN, F.lit(1))
         return added.union(self._scan(after.schema, old - new).withColumn(SIGN, F.lit(-1)))
 
@@ -131,18 +119,6 @@ class VersionedTable:
             F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"),
         )
 
-    def expired_files(self, keep_versions: int) -> list[str]:
-        """The data files that none of the newest versions needs, for the owner to remove.
-
-        They include what failed writes left behind, so do not ask while a write is under way.
-        """
-        if keep_versions < 1:
-            raise ValueError("The current version must be kept")
-        numbers = range(self.current().number + 1)[-keep_versions:]
-        needed = {part for number in numbers for part in self._records.get(number).parts}
-        folders = set(files.matching_names(self.spark, f"{self.location}/data/*"))
-        return self._paths(self._files(folders - needed) - needed)
-
     def progress_folder(self, stream: str) -> str:
         """Where a stream into this table keeps its checkpoint. A drop starts it afresh."""
         return f"{self.location}/progress/{stream}-{self.current().drops}"
@@ -150,7 +126,8 @@ class VersionedTable:
     def create(self, schema: StructType) -> Version:
         """Create the table without rows, or leave an existing one as it is."""
         base = self.current()
-        return base if base.exists else self._commit(base, "CREATE", schema, [], _Write())
+        created = replace(base, operation="CREATE", columns=schema.toNullable().jsonValue())
+        return base if base.exists else self._records.publish(created, after=base)
 
     def create_as(self, rows: DataFrame) -> Version:
         """Create the table from a query, or leave an existing one as it is."""
@@ -158,45 +135,46 @@ class VersionedTable:
         return base if base.exists else self.overwrite(rows)
 
     def overwrite(
-        self, rows: DataFrame, *, expected_rows: int | None = None, mark: Mark | None = None
+        self, rows: DataFrame, *, expected_rows: int | None = None, mark: Marks = None
     ) -> Version:
         """Replace all rows and the schema. Any other number than ``expected_rows`` is an error."""
         base = self.current()
         if base.has_reached(mark):
             return base
-        write = self._write(rows)
-        if expected_rows not in (None, write.inserted):
+        new = self._write(replace(base, rows_total=0, columns=None, parts=[], ranges=None), rows)
+        if expected_rows not in (None, new.rows_total):
             raise ValueError(
-                f"{self.location} would have {write.inserted} rows, not {expected_rows}"
+                f"{self.location} would have {new.rows_total} rows, not {expected_rows}"
             )
-        return self._commit(replace(base, rows_total=0), "WRITE", rows.schema, [], write, mark)
+        return self._publish(new, "WRITE", mark)
 
-    def append(self, rows: DataFrame, *, mark: Mark | None = None) -> Version:
-        """Add rows. New columns widen the schema, and rows read null in columns they lack."""
+    def append(self, rows: DataFrame, *, key: str | None = None, mark: Marks = None) -> Version:
+        """Add rows, by ranges of ``key`` if given. New columns widen the schema."""
         base = self.current()
         if base.has_reached(mark):
             return base
-        schema = widen(base.schema, rows.schema)
-        return self._commit(base, "APPEND", schema, base.parts, self._write(rows), mark)
+        ranges = self._ranges(base, key) if key else None
+        if base.ranges and ranges != KeyRanges(**base.ranges):
+            ranges = None
+        return self._publish(self._write(base, rows, ranges), "APPEND", mark)
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> Version:
-        """Set columns where ``condition`` is true, rewriting only the files with such rows."""
-        base = self.version()
-        touched, matches = self._locate(base, self._tagged_scan(base).where(condition))
-        rows = changes.update_rows(self._scan(base.schema, touched), condition, assignments)
-        write = _Write(self._write(rows).folder, updated=matches) if matches else _Write()
-        return self._commit(base, "UPDATE", base.schema, self._without(base.parts, touched), write)
+        """Set columns where ``condition`` is true, rewriting only the folders with such rows."""
+        return self._publish(self._change_where(condition, UPDATED, assignments), "UPDATE")
+
+    def delete(self, condition: Column) -> Version:
+        """Leave out the rows where ``condition`` is true. If there are none, nothing is stored."""
+        new = self._change_where(condition, DELETED, {})
+        return self._publish(new, "DELETE") if new.rows_deleted else self.current()
 
     def merge(
         self, source: DataFrame, on: Sequence[str], *, latest_by: Sequence[str] | None = None
     ) -> Version:
         """Merge into a table whose keys may repeat or be null; see `changes.merge_rows`."""
-        schema = self.version().schema if self.exists() else source.schema
         return self.rewrite(
-            cast_to(source, schema).select([quoted(key) for key in on]),
-            lambda stored: changes.merge_rows(stored, source, on, latest_by),
-            schema=schema,
-            keys_repeat=True,
+            cast_to(source, self.version().schema) if self.exists() else source,
+            on[0],
+            lambda stored, offered: changes.merge_rows(stored, offered, on, latest_by),
         )
 
     def upsert(
@@ -206,75 +184,53 @@ class VersionedTable:
         *,
         latest_by: Sequence[str],
         only_newer: bool = False,
-        leave_out: Sequence[str] = (),
-        origin: DataFrame | None = None,
-        mark: Mark | None = None,
+        mark: Marks = None,
     ) -> Version:
         """Keep one row per key: the latest in ``source`` replaces the stored one, or is added.
 
-        With ``only_newer`` it must also be later than the stored one. The ``leave_out`` columns
-        help to pick the latest row but are not stored. A null key is an error. The files to rewrite
-        are found from the keys in ``origin``, if that has them all and is cheaper than ``source``.
+        With ``only_newer`` it must also be later than the stored one. See `changes.upsert_rows`.
         """
-        latest = latest_per_key(source, on, latest_by).drop(*leave_out)
         newer_by = latest_by if only_newer else None
         return self.rewrite(
-            (source if origin is None else origin).select([quoted(key) for key in on]),
-            lambda stored: changes.upsert_rows(stored, latest, on, newer_by=newer_by),
-            schema=latest.schema,
+            latest_per_key(source, on, latest_by),
+            on[0],
+            lambda stored, offered: changes.upsert_rows(stored, offered, on, newer_by=newer_by),
             mark=mark,
         )
 
     def rewrite(
         self,
-        keys: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
+        source: DataFrame,
+        key: str,
+        change: Callable[[DataFrame, DataFrame], DataFrame],
         *,
-        schema: StructType,
-        keys_repeat: bool = False,
-        mark: Mark | None = None,
+        schema: StructType | None = None,
+        check: Callable[[DataFrame, DataFrame], None] | None = None,
+        mark: Marks = None,
     ) -> Version:
-        """Replace the stored rows that have any of ``keys`` with ``change`` of them.
-
-        ``change`` may be given other stored rows too, and must keep those. It returns the table's
-        columns, widened by ``schema``, and `ACTION`. ``keys_repeat`` says that a stored key may be
-        hot.
+        """Replace the ranges in which ``source`` has a ``key`` with ``change(stored, source)``.
 
-        A scan of the key columns finds the stored keys that are hit, and only their files are
-        rewritten. If those keys are few enough for Spark to broadcast, the other rows of the files
-        are copied without a shuffle.
+        The change returns `ACTION` and the table's columns, widened by ``schema`` or else by those
+        of the source. ``check`` gets those ranges as they were and as they have been written, and
+        can raise to keep the version from being published.
         """
         base = self.current()
         if base.has_reached(mark):
             return base
-        schema = widen(base.schema, schema)
-        if base.rows_total <= SMALL_TABLE_ROWS:
-            touched = set(base.parts)
-            rows = change(self._scan(schema, touched))
-        else:
-            hits = self._stored_keys_among(base, keys, keys_repeat)
-            touched, _ = self._locate(base, hits)
-            stored = self._scan(schema, touched)
-            if is_broadcastable(hits):
-                rows = changes.change_matching(stored, hits.drop(_FILE), change)
-            else:
-                rows = change(stored)
-        write = self._write(
-            rows,
-            inserted=F.count_if(F.col(ACTION) == INSERTED),
-            updated=F.count_if(F.col(ACTION) == UPDATED),
-        )
-        return self._commit(base, "MERGE", schema, self._without(base.parts, touched), write, mark)
-
-    def cluster(self, by: Sequence[str]) -> Version:
-        """Rewrite the same rows into even files that each hold a narrow range of ``by``.
-
-        Run now and then, this merges small files, and lets changes to a range of keys, such as
-        recent orders, leave all other files alone.
-        """
-        base = self.version()
-        ordered = self._scan(base.schema, base.parts).orderBy([quoted(name) for name in by])
-        return self._commit(base, "CLUSTER", base.schema, [], _Write(self._write(ordered).folder))
+        ranges = self._ranges(base, key)
+        with scratch_step(self.spark):
+            source, touched = self._stage(base, source, ranges)
+            stored = self._scan(widen(base.schema, schema or source.schema), touched)
+            new = self._write(base, change(stored, source), ranges, replacing=touched)
+        if check:
+            check(stored, self._written(new))
+        return self._publish(new, "MERGE", mark)
+
+    def beside(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """``rows``, computed once, and the stored rows of the ranges that they have a key in."""
+        base = self.current()
+        rows, touched = self._stage(base, rows, self._ranges(base, key))
+        return rows, self._scan(widen(base.schema, rows.schema), touched)
 
     def drop(self) -> None:
         """Forget the table's rows, schema, marks and stream progress, if it exists.
@@ -294,79 +250,74 @@ class VersionedTable:
     def _paths(self, parts: Iterable[str]) -> list[str]:
         return [f"{self.location}/data/{part}" for part in sorted(parts)]
 
-    def _files(self, parts: Iterable[str]) -> set[str]:
-        """Expand parts, each either ``<write id>`` or ``<write id>/<file>``, to the latter."""
-        found = {part for part in parts if "/" in part}
-        for folder in set(parts) - found:
-            names = files.matching_names(self.spark, f"{self.location}/data/{folder}/*.parquet")
-            found.update(f"{folder}/{name}" for name in names)
-        return found
-
-    def _without(self, parts: Sequence[str], unwanted: set[str]) -> list[str]:
-        """What is left of ``parts``. A folder that loses a file is replaced by its other files."""
-        others = set(parts) - unwanted
-        split = others & {file.split("/")[0] for file in unwanted}
-        return sorted((others - split) | (self._files(split) - unwanted))
-
-    def _tagged_scan(self, version: Version) -> DataFrame:
-        """The rows with a checksum of their file's name, which shuffles faster than the name."""
-        tag = "crc32(binary(_metadata.file_name))" if version.parts else "0"
-        return self._scan(version.schema, version.parts).withColumn(_FILE, F.expr(tag))
-
-    def _stored_keys_among(self, version: Version, keys: DataFrame, may_be_hot: bool) -> DataFrame:
-        """Those of ``keys`` that are stored, tagged with their files.
-
-        For numeric ids, row groups outside their range are skipped by their statistics.
-        """
-        names = [quoted(name) for name in keys.columns]
-        stored = self._tagged_scan(version)
-        if isinstance(keys.schema[0].dataType, IntegralType):
-            least, greatest = keys.agg(F.min(names[0]), F.max(names[0])).first()
-            stored = stored.where(F.col(names[0]).between(least, greatest))
-        join = lookup if may_be_hot else DataFrame.join
-        hits = join(stored.select(*names, _FILE), keys.distinct(), keys.columns, "left_semi")
-        return materialize(hits.distinct())
-
-    def _locate(self, version: Version, tagged: DataFrame) -> tuple[set[str], int]:
-        """The files that tagged rows came from, and the number of those rows.
-
-        Should two checksums collide, one file more than necessary is named.
-        """
-        counts = dict(tagged.groupBy(_FILE).count().collect())
-        found = {
-            file
-            for file in self._files(version.parts)
-            if zlib.crc32(file.split("/")[1].encode()) in counts
-        }
-        return found, sum(counts.values())
-
-    def _write(self, rows: DataFrame, **counts: Column) -> _Write:
-        """Write to a new folder, taking ``counts`` on the way. By default every row is inserted."""
-        folder, observation = uuid4().hex, Observation()
-        counts = {"rows": F.count("*"), "inserted": F.count("*"), **counts}
-        observed = rows.observe(observation, *[each.alias(name) for name, each in counts.items()])
-        observed.write.parquet(f"{self.location}/data/{folder}")
-        found = observation.get
-        return _Write(folder if found.pop("rows") else None, **found)
-
-    def _commit(
+    def _written(self, version: Version) -> DataFrame:
+        parts = [part for part in version.parts if part.startswith(version.written)]
+        return self._scan(StructType([*version.schema, StructField(ACTION, StringType())]), parts)
+
+    def _ranges(self, base: Version, key: str) -> KeyRanges:
+        is_same_key = base.ranges and base.ranges["key"] == key.lower()
+        return KeyRanges(key.lower(), base.ranges["width"] if is_same_key else self._range_width)
+
+    def _stage(self, base: Version, rows: DataFrame, ranges: KeyRanges) -> tuple[DataFrame, set]:
+        """Materialize ``rows``, and note on the way which folders may hold their keys."""
+        seen = Observation()
+        rows = materialize(rows.observe(seen, F.collect_set(ranges.of(rows)).alias("ranges")))
+        if base.ranges not in (None, asdict(ranges)):
+            return rows, set(base.parts)
+        names = {f"{RANGE}={number}" for number in seen.get["ranges"]}
+        # A folder that is not divided may hold any key.
+        names |= {""} if names else set()
+        return rows, {part for part in base.parts if part.partition("/")[2] in names}
+
+    def _change_where(
+        self, condition: Column, action: str, assignments: Mapping[str, Column]
+    ) -> Version:
+        base, touched = self.version(), set()
+        if base.parts:
+            part = F.regexp_extract("_metadata.file_path", rf"(\w+(/{RANGE}=-?\d+)?)/[^/]+$", 1)
+            matches = self._scan(base.schema, base.parts).where(condition)
+            touched.update(matches.agg(F.collect_set(part)).first()[0])
+        rows = self._scan(base.schema, touched)
+        rows = rows.withColumn(ACTION, F.when(condition, action).otherwise(KEPT))
+        ranges = KeyRanges(**base.ranges) if base.ranges else None
+        return self._write(base, changes.update_rows(rows, condition, assignments), ranges, touched)
+
+    def _write(
         self,
         base: Version,
-        operation: str,
-        schema: StructType,
-        kept: Sequence[str],
-        write: _Write,
-        mark: Mark | None = None,
+        rows: DataFrame,
+        ranges: KeyRanges | None = None,
+        replacing: set[str] | None = None,
     ) -> Version:
-        version = Version(
-            operation=operation,
-            rows_inserted=write.inserted,
-            rows_updated=write.updated,
-            rows_total=base.rows_total + write.inserted,
-            drops=base.drops,
+        """Write a new folder and return ``base`` with it. Rows that replace some have `ACTION`."""
+        name, seen = uuid4().hex, Observation()
+        folder, parts = f"{self.location}/data/{name}", [name]
+        action = F.lit(INSERTED) if replacing is None else F.col(ACTION)
+        schema = widen(base.schema, (rows if replacing is None else rows.drop(ACTION)).schema)
+        counts = [F.count_if(action == each).alias(each) for each in changes.ACTIONS]
+        if ranges:
+            rows = rows.withColumn(RANGE, ranges.of(rows)).hint("rebalance", RANGE)
+        rows = rows.observe(seen, *counts).where(action != DELETED)
+        if ranges:
+            rows.write.partitionBy(RANGE).parquet(folder)
+            found = files.matching_names(self.spark, f"{files.escape_glob(folder)}/{RANGE}=*")
+            parts = [f"{name}/{each}" for each in found]
+        else:
+            rows.write.parquet(folder)
+        inserted, updated, deleted, kept = map(seen.get.get, changes.ACTIONS)
+        others = [part for part in base.parts if part not in (replacing or ())]
+        return replace(
+            base,
+            rows_inserted=inserted,
+            rows_updated=updated,
+            rows_deleted=deleted,
+            rows_total=base.rows_total + inserted - deleted,
             columns=schema.toNullable().jsonValue(),
-            written=write.folder,
-            parts=[*kept, write.folder] if write.folder else [*kept],
-            marks={**base.marks, mark.name: mark.position} if mark else base.marks,
+            written=name,
+            parts=others + parts if inserted + updated + kept else others,
+            ranges=asdict(ranges) if ranges else base.ranges,
         )
-        return self._records.publish(version, after=base)
+
+    def _publish(self, new: Version, operation: str, mark: Marks = None) -> Version:
+        """``new`` still has the number and time of the version that it was made from."""
+        return self._records.publish(replace(new, operation=operation).reaching(mark), after=new)

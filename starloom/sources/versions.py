@@ -1,6 +1,8 @@
-"""The numbered records that say which Parquet files make up a table."""
+"""The numbered records that say which Parquet folders make up a table."""
 
 import json
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +17,25 @@ class Mark:
     """How far a load has come: a batch number, a day, a version of another table.
 
     It is stored in the same record as the rows it stands for. A write whose mark the table has
-    reached already is skipped, so loads can be repeated after a stop.
+    reached already is skipped, so loads can be repeated after a stop. ``origin`` names the stream
+    that counted the position, as the numbers of two streams cannot be compared.
     """
 
     name: str
     position: int
+    origin: str | None = None
+
+
+Marks = Mark | Sequence[Mark] | None
 
 
 @dataclass(frozen=True)
 class Version:
     """The record of one write. The defaults describe a table that has never been written.
 
-    ``parts`` are the folders and files that hold the rows, and ``written`` is the one among them
-    that this write added. ``drops`` counts how often the table has been dropped.
+    ``parts`` are the folders that hold the rows; those that this write added start with
+    ``written``. ``ranges`` has the fields of the table's `KeyRanges`, if it has any. ``drops``
+    counts how often the table has been dropped.
     """
 
     number: int = -1
@@ -35,12 +43,15 @@ class Version:
     committed_micros: int = 0
     rows_inserted: int = 0
     rows_updated: int = 0
+    rows_deleted: int = 0
     rows_total: int = 0
     drops: int = 0
     columns: dict | None = None
     written: str | None = None
     parts: list[str] = field(default_factory=list)
+    ranges: dict | None = None
     marks: dict[str, int] = field(default_factory=dict)
+    origins: dict[str, str] = field(default_factory=dict)
 
     @property
     def exists(self) -> bool:
@@ -50,10 +61,20 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns) if self.exists else StructType()
 
-    def has_reached(self, mark: Mark | None) -> bool:
-        if mark is None or mark.name not in self.marks:
-            return False
-        return self.marks[mark.name] >= mark.position
+    def has_reached(self, marks: Marks) -> bool:
+        """Whether there are marks and all were reached. One from another stream is an error."""
+        for mark in (marks := _listed(marks)):
+            if mark.origin and self.origins.get(mark.name, mark.origin) != mark.origin:
+                raise RuntimeError(f"The progress of {mark.name} was lost; reload the table")
+        return bool(marks) and all(
+            mark.name in self.marks and self.marks[mark.name] >= mark.position for mark in marks
+        )
+
+    def reaching(self, marks: Marks) -> "Version":
+        """This record with the marks added."""
+        positions = {mark.name: mark.position for mark in _listed(marks)}
+        origins = {mark.name: mark.origin for mark in _listed(marks) if mark.origin}
+        return replace(self, marks=self.marks | positions, origins=self.origins | origins)
 
 
 @dataclass(frozen=True)
@@ -64,7 +85,15 @@ class VersionRecords:
     folder: str
 
     def newest(self) -> Version:
-        count = files.count_matches(self.spark, f"{self.folder}/*.json")
+        """Found by doubling and halving, so a long history is never listed."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.folder}/{number}.json")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing)
         return self.get(count - 1) if count else Version()
 
     def get(self, number: int) -> Version:
@@ -89,3 +118,7 @@ class VersionRecords:
             *counts,
             "timestamp_micros(committed_micros) AS committed_at",
         )
+
+
+def _listed(marks: Marks) -> Sequence[Mark]:
+    return [marks] if isinstance(marks, Mark) else marks or []

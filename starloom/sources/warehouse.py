@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.names import quoted
 from starloom.sources import files
+from starloom.sources.ranges import RANGE_WIDTH
 from starloom.sources.tables import VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
@@ -12,13 +13,15 @@ LAYERS = ("bronze", "silver", "gold")
 class Warehouse:
     """The tables under ``location``. A layer comes into being with the first write to it."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, range_width: int = RANGE_WIDTH):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._range_width = range_width
 
     def table(self, layer: str, name: str) -> VersionedTable:
         """A table, whether or not it exists yet. As in SQL, case in its name is ignored."""
-        return VersionedTable(self.spark, f"{self.location}/{layer.lower()}/{name.lower()}")
+        location = f"{self.location}/{layer.lower()}/{name.lower()}"
+        return VersionedTable(self.spark, location, self._range_width)
 
     def bronze(self, name: str) -> VersionedTable:
         """A table of rows as they arrived."""
@@ -34,15 +37,31 @@ class Warehouse:
 
     def tables(self) -> dict[str, VersionedTable]:
         """The tables that exist, by ``<layer>_<table>``."""
-        found = {
-            f"{layer}_{name}": self.table(layer, name)
-            for layer in LAYERS
-            for name in files.matching_names(self.spark, f"{self.location}/{layer}/*")
-        }
-        return {name: table for name, table in found.items() if table.exists()}
+        return {name: table for name, table in self._ever_written().items() if table.exists()}
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Let ``spark.table`` and SQL read every table as ``<prefix><layer>_<table>``.
+
+        A view shows the version that is current now, so call this again after a load. The views of
+        dropped tables are removed. Returns the names that can be read.
+        """
+        registered = []
+        for name, table in self._ever_written().items():
+            if table.exists():
+                table.read().createOrReplaceTempView(quoted(prefix + name))
+                registered.append(prefix + name)
+            else:
+                self.spark.catalog.dropTempView(prefix + name)
+        return registered
 
     def sql(self, query: str) -> DataFrame:
         """Run SQL in which the current version of every table is the view ``<layer>_<table>``."""
-        for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(quoted(name))
+        self.register_views()
         return self.spark.sql(query)
+
+    def _ever_written(self) -> dict[str, VersionedTable]:
+        return {
+            f"{layer}_{name}": self.table(layer, name)
+            for layer in LAYERS
+            for name in files.matching_names(self.spark, f"{self.location}/{layer}/*")
+        }

@@ -1,9 +1,11 @@
 """Feed a stream into versioned tables exactly once."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 
+from starloom.scratch import scratch_step
 from starloom.sources.tables import VersionedTable
 from starloom.sources.versions import Mark
 
@@ -17,15 +19,16 @@ def drain(
     """Call ``load`` on every batch that is available now, then stop.
 
     Progress is kept with ``table`` under ``name``. After a stop Spark offers the last batch again
-    under the same number, so ``load`` gets that number as a mark to pass to its writes.
+    under the same number, so ``load`` gets that number as a mark to pass to its writes. If the
+    progress is lost, batches counted anew would pass for repeats, so that is an error.
     """
-    stored_batch = table.current().marks.get(name, -1)
+    stored_batch, stream_id = table.current().marks.get(name, -1), Future()
 
     def load_batch(rows: DataFrame, number: int) -> None:
-        # Batches counted from 0 again would all pass for repeats, and their rows be lost.
         if number < stored_batch:
             raise RuntimeError(f"The progress of {name} is behind what {table.location} holds")
-        load(rows, Mark(name, number))
+        with scratch_step(rows.sparkSession):
+            load(rows, Mark(name, number, origin=stream_id.result()))
 
     query = (
         stream.writeStream.foreachBatch(load_batch)
@@ -34,6 +37,7 @@ def drain(
         .start()
     )
     try:
+        stream_id.set_result(query.id)
         query.awaitTermination()
     finally:
         query.stop()

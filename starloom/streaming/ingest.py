@@ -1,95 +1,76 @@
 """Append the unseen Parquet files of a landing folder to a bronze table."""
 
-import logging
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.functions.times import instant, load_clock, to_micros
 from starloom.operators.rescue import RESCUED, rescue_misfits
-from starloom.operators.shapes import SchemaConflict, stack, widen
+from starloom.operators.shapes import stack
 from starloom.sources import files
 from starloom.sources.tables import VersionedTable
 from starloom.sources.versions import Mark
 from starloom.streaming.batches import drain
 
-log = logging.getLogger(__name__)
-
 # The lineage of a bronze row: its file, when it was taken, and the number of that batch.
-SOURCE_FILE, INGESTED_AT, INGEST_BATCH = "_source_file", "_ingested_at", "_ingest_batch"
+LINEAGE = SOURCE_FILE, INGESTED_AT, INGEST_BATCH = "_source_file", "_ingested_at", "_ingest_batch"
 
 # The field metadata that says when a column first landed, in microseconds since 1970.
 FIRST_SEEN = "first_seen_micros"
 
-_LISTING_OPTIONS = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
 _STREAM_OPTIONS = {
-    **_LISTING_OPTIONS,
-    # By default Spark skips a new file whose modification time is a week behind the newest.
-    "maxFileAge": "36500d",
+    **files.FILES_OF_ANY_AGE,
+    "pathGlobFilter": "*.parquet",
+    "recursiveFileLookup": "true",
     "maxFilesPerTrigger": "10000",
 }
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STREAM_NAME = "ingest"
 
 
-def ingest_files(landing: str, bronze: VersionedTable, *, now: datetime | None = None) -> int:
+def ingest_files(
+    landing: str,
+    bronze: VersionedTable,
+    agreed: StructType | None = None,
+    *,
+    new_columns: bool = True,
+    now: datetime | None = None,
+) -> int:
     """Append every unseen file once, with row lineage, and return the number of rows added.
 
-    The table's schema gains each new column of the files and never loses one. While the folder
-    holds files that disagree with it on a type, it is taken as agreed by `ingest_with_rescue`.
-    """
-    spark, now = bronze.spark, load_clock(now)
-    before, file_count = bronze.current(), files.count_files(spark, landing)
-    known = landed_columns(before.schema)
-    try:
-        schema = track_schema(spark, landing, known, now) if file_count else StructType()
-    except SchemaConflict as conflict:
-        if not known.names:
-            raise
-        log.warning("%s; rescuing the values that do not fit %s", conflict, bronze.location)
-        return ingest_with_rescue(landing, bronze, known, now=now)
-    if not schema.names:
-        return 0
-
-    def append(rows: DataFrame, mark: Mark) -> None:
-        # The stream may have listed a file that landed after the schema was inferred.
-        has_grown = files.count_files(spark, landing) != file_count
-        if has_grown and track_schema(spark, landing, schema, now).names != schema.names:
-            raise RuntimeError(f"New columns landed in {landing} during the run; start it again")
-        bronze.append(_stamped(rows, now, mark), mark=mark)
-
-    stream = spark.readStream.schema(schema).options(**_STREAM_OPTIONS).parquet(landing)
-    drain(_with_source_file(stream), _STREAM_NAME, bronze, append)
-    return bronze.current().rows_total - before.rows_total
-
-
-def ingest_with_rescue(
-    landing: str, bronze: VersionedTable, agreed: StructType, *, now: datetime | None = None
-) -> int:
-    """Like `ingest_files`, but hold the table to ``agreed`` and rescue what does not fit it.
+    A column has the type that the table has for it, or else the ``agreed`` one, or else that of
+    the files that first bring it: text if they disagree. Values that do not fit are rescued; see
+    `rescue_misfits`. The table never loses a column. Without ``new_columns`` it gains none that
+    was not agreed, and their values are rescued too.
 
     A Parquet stream fails on a file whose types differ from its schema. So this streams the
-    folder's listing instead, and reads each batch with one scan per distinct file schema. Both
-    functions share their progress, so either can take over from the other.
+    folder's listing instead, and opens only the files of each batch.
     """
     spark, now = bronze.spark, load_clock(now)
-    if not files.count_matches(spark, landing):
+    if not files.matching_names(spark, landing):
         return 0
 
-    def conformed(paths: list[str]) -> DataFrame:
-        rows = _with_source_file(spark.read.parquet(*paths))
-        return rescue_misfits(rows, StructType([*agreed, rows.schema[SOURCE_FILE]]))
-
     def append(listing: DataFrame, mark: Mark) -> None:
-        if scans := [conformed(paths) for paths in _paths_by_schema(listing)]:
-            bronze.append(_stamped(stack(scans), now, mark), mark=mark)
+        stored = bronze.current()
+        if stored.has_reached(mark) or not (scans := _scans(spark, listing)):
+            return
+        schema = _grown(landed_columns(stored.schema), [agreed or StructType()], now)
+        if new_columns:
+            schema = _grown(schema, [landed_columns(scan.schema) for scan in scans], now)
+        schema = StructType([*schema, StructField(SOURCE_FILE, StringType())])
+        rows = stack(
+            rescue_misfits(scan.withColumn(SOURCE_FILE, F.col("_metadata.file_path")), schema)
+            for scan in scans
+        )
+        batch = F.lit(mark.position).cast("bigint")
+        bronze.append(rows.withColumns({INGESTED_AT: instant(now), INGEST_BATCH: batch}), mark=mark)
 
     before = bronze.current()
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
@@ -98,48 +79,52 @@ def ingest_with_rescue(
     return bronze.current().rows_total - before.rows_total
 
 
-def track_schema(spark: SparkSession, landing: str, known: StructType, now: datetime) -> StructType:
-    """``known`` plus the columns that are new in the landed files. Tasks read the footers."""
-    try:
-        landed = spark.read.options(**_LISTING_OPTIONS).parquet(landing, mergeSchema=True).schema
-    except (PySparkException, Py4JJavaError) as error:
-        if "[UNABLE_TO_INFER_SCHEMA]" in str(error):
-            return known
-        if "[CANNOT_MERGE_SCHEMAS]" in str(error):
-            raise SchemaConflict(f"The files in {landing} disagree on a column's type") from error
-        raise
-    stamp = {FIRST_SEEN: to_micros(now)}
-    stamped = [StructField(field.name, field.dataType, metadata=stamp) for field in landed]
-    return widen(known, StructType(stamped))
-
-
 def landed_columns(bronze: StructType) -> StructType:
     """A bronze schema without the columns that ingestion adds."""
-    added = (SOURCE_FILE, INGESTED_AT, INGEST_BATCH, RESCUED)
-    return StructType([field for field in bronze if field.name not in added])
+    return StructType([field for field in bronze if field.name not in (*LINEAGE, RESCUED)])
+
+
+def is_loaded_into(target: VersionedTable) -> Column:
+    """Whether an ingested row is of a batch that ``target`` has loaded."""
+    return F.col(INGEST_BATCH) <= target.current().marks.get(_STREAM_NAME, -1)
 
 
 def pending_rows(source: VersionedTable, target: VersionedTable) -> tuple[DataFrame, Mark]:
     """The ingested rows of ``source`` that ``target`` has not loaded, and the mark for doing so."""
     version = source.version()
     mark = Mark(_STREAM_NAME, version.marks[_STREAM_NAME])
-    loaded = target.current().marks.get(_STREAM_NAME, -1)
-    if loaded > mark.position:
+    if target.current().marks.get(_STREAM_NAME, -1) > mark.position:
         raise RuntimeError(f"{source.location} was reloaded; drop {target.location} as well")
-    return source.read(version.number).where(F.col(INGEST_BATCH) > loaded), mark
-
-
-def _with_source_file(scan: DataFrame) -> DataFrame:
-    return scan.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-
-
-def _stamped(rows: DataFrame, now: datetime, mark: Mark) -> DataFrame:
-    batch = F.lit(mark.position).cast("bigint")
-    return rows.withColumns({INGESTED_AT: instant(now), INGEST_BATCH: batch})
+    return source.read(version.number).where(~is_loaded_into(target)), mark
+
+
+def _grown(known: StructType, others: Sequence[StructType], now: datetime) -> StructType:
+    """``known`` and then the columns that only ``others`` have, stamped as first seen ``now``."""
+    taken, new = {name.lower() for name in known.names}, defaultdict(list)
+    for field in (field for schema in others for field in schema):
+        if field.name.lower() not in taken:
+            new[field.name.lower()].append(field)
+    schema = StructType([*known])
+    for first, *rest in new.values():
+        is_agreed = all(field.dataType == first.dataType for field in rest)
+        kind = first.dataType if is_agreed else StringType()
+        schema.add(first.name, kind, metadata={FIRST_SEEN: to_micros(now)})
+    return schema
+
+
+def _scans(spark: SparkSession, listing: DataFrame) -> list[DataFrame]:
+    """Scans of a batch's files, at most ``maxFilesPerTrigger``: one, unless their types differ."""
+    paths = [files.escape_glob(row.path) for row in listing.collect()]
+    try:
+        return [spark.read.parquet(*paths, mergeSchema=True)] if paths else []
+    except (PySparkException, Py4JJavaError) as error:
+        if "[CANNOT_MERGE_SCHEMAS]" not in str(error):
+            raise
+    return [spark.read.parquet(*alike) for alike in _paths_by_schema(listing)]
 
 
 def _paths_by_schema(listing: DataFrame) -> list[list[str]]:
-    """Group a batch's files, at most ``maxFilesPerTrigger``, by schema. Tasks read the footers."""
+    """Group a batch's files by schema. Tasks read the footers."""
 
     # Nested, so that it is sent by value and executors need not have this package.
     def read_footers(batches: Iterator) -> Iterator:
@@ -157,4 +142,4 @@ def _paths_by_schema(listing: DataFrame) -> list[list[str]]:
     groups = defaultdict(list)
     for path, layout in listing.mapInArrow(read_footers, "path string, layout string").collect():
         groups[layout].append(files.escape_glob(path))
-    return list(groups.values())
+    return sorted(map(sorted, groups.values()))

@@ -35,11 +35,14 @@ def route_orders(orders: DataFrame, silver: VersionedTable, quarantine: Versione
     drain(orders, "route_orders", silver, load)
 
 
-def append_first_seen(records: DataFrame, table: VersionedTable) -> None:
-    """Append each distinct record once, however long after the first a copy arrives."""
+def append_first_seen(records: DataFrame, table: VersionedTable, key: str = "order_id") -> None:
+    """Append each distinct record once, however long after the first a copy arrives.
+
+    A batch is compared only with the stored records in the same ranges of ``key``.
+    """
 
     def load(batch: DataFrame, mark: Mark) -> None:
-        table.append(unseen_rows(batch, table.read_or_empty(batch.schema)), mark=mark)
+        table.append(unseen_rows(*table.beside(batch.distinct(), key)), key=key, mark=mark)
 
     drain(records, "first_seen", table, load)
 

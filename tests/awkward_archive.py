@@ -50,7 +50,8 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[tuple]]:
             ["", "Y", "N,surplus"],
         )
         texts = [",".join(record[: pick([7, 7, 7, 4, 1])]) for record in records]
-        return [(3 * number, text) for number, text in enumerate(["", "  ", ",,,,,,", *texts])]
+        texts += ["", "  ", ",,,,,,", "\t", " \t\t ", "\t,\t"]
+        return [(3 * number, text) for number, text in enumerate(texts)]
 
     ids_and_date, absent = [*[NUMBER_TEXTS] * 3, ORDER_DATES], [None]
     members = list(range(-3, 40))

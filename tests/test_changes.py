@@ -137,4 +137,5 @@ def test_comparison_counts_copies_across_schemas(spark):
 
 def test_unseen_rows_treat_nulls_as_equal(spark):
     rows = frame(spark, PAIRS, [(None, None), (1, "a"), (1, "b"), (1, "b")])
-    assert_rows(unseen_rows(rows, frame(spark, PAIRS, [(None, None), (1, "a")])), [(1, "b")])
+    seen = frame(spark, PAIRS, [(None, None), (1, "a")])
+    assert_rows(unseen_rows(rows.distinct(), seen), [(1, "b")])

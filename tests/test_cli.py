@@ -20,13 +20,12 @@ def test_a_csv_table_is_loaded_changed_and_inspected(table, tmp_path, capsys):
         ["load-csv", str(export), table.location],
         ["update", table.location, "--where", "Item_No = 1", "--set", "Units_Sold", "2 * 25"],
         ["merge-csv", str(changes), table.location, "--on", "Item_No", "--latest-by", "Units_Sold"],
-        ["cluster", table.location, "--by", "Item_No"],
         ["describe", table.location],
     ):
         assert main(command) == 0
     assert "MERGE" in capsys.readouterr().out
     assert_rows(table.read(), [(1, 50), (2, 8), (3, 9)])
-    assert main(["show", table.location, "--version", "4"]) == 1
+    assert main(["show", table.location, "--version", "3"]) == 1
 
 
 def test_a_stopped_fact_load_sets_the_exit_status(sample, warehouse, tmp_path, capsys):

@@ -22,6 +22,8 @@ from starloom.queries import (
     sheets_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
 )
 from starloom.sources.schemas import SHEET_COLUMNS
 from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
@@ -29,6 +31,10 @@ from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
 # The queries whose whole result SQL can state. The others have tests of their own.
 EXPECTED = {
     order_star.file_warehouse_load: order_star_sql.FILE_WAREHOUSE_LOAD,
+    upkeep.drifted_warehouse_load: upkeep_sql.DRIFTED_WAREHOUSE_LOAD,
+    upkeep.warehouse_tables_by_name: upkeep_sql.WAREHOUSE_TABLES_BY_NAME,
+    upkeep.order_delivery_withdrawal: upkeep_sql.ORDER_DELIVERY_WITHDRAWAL,
+    upkeep.customer_history_load: upkeep_sql.CUSTOMER_HISTORY_LOAD,
     order_star.silver_customers: order_star_sql.SILVER_CUSTOMERS,
     order_star.silver_orders: order_star_sql.SILVER_ORDERS,
     order_star.silver_products: order_star_sql.SILVER_PRODUCTS,

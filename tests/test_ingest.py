@@ -6,10 +6,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from starloom.operators.rescue import RESCUED, rescue_misfits
-from starloom.operators.shapes import SchemaConflict
 from starloom.sources.versions import Mark
 from starloom.streaming.batches import drain
-from starloom.streaming.ingest import ingest_files, ingest_with_rescue, pending_rows
+from starloom.streaming.ingest import ingest_files, pending_rows
 from tests.support import assert_rows, day, frame, stops_at_write, write_file
 
 
@@ -18,13 +17,11 @@ def landing(tmp_path):
     return tmp_path / "landing zone"
 
 
-@pytest.fixture(params=["tracked", "rescued"])
+@pytest.fixture(params=["inferred", "agreed"])
 def ingest(request, landing, table):
-    """Either kind of ingestion, for files with a column ``id``."""
-    if request.param == "tracked":
-        return lambda now=None: ingest_files(str(landing), table, now=now)
-    agreed = StructType.fromDDL("id int")
-    return lambda now=None: ingest_with_rescue(str(landing), table, agreed, now=now)
+    """Ingestion of files with a column ``id``, with or without an agreed schema."""
+    agreed = StructType.fromDDL("id int") if request.param == "agreed" else None
+    return lambda now=None: ingest_files(str(landing), table, agreed, now=now)
 
 
 def test_a_folder_without_parquet_files_adds_nothing(ingest, landing, table):
@@ -74,6 +71,25 @@ def test_lost_progress_is_an_error_rather_than_lost_rows(spark, landing, table):
         ingest_files(str(landing), table)
 
 
+def test_progress_lost_after_the_first_batch_is_an_error_too(landing, table, tmp_path):
+    write_file(landing / "a.parquet", "id int", [(1,)])
+    ingest_files(str(landing), table)
+    write_file(landing / "b.parquet", "id int", [(2,)])
+    with mock.patch.object(table, "progress_folder", return_value=str(tmp_path / "empty")):
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="progress of ingest was lost"):
+                ingest_files(str(landing), table)
+
+
+def test_files_that_were_taken_are_not_opened_again(ingest, landing):
+    write_file(landing / "a.parquet", "id int", [(1,)])
+    ingest()
+    # Corrupted on purpose, so that reading its footer would fail.
+    (landing / "a.parquet").write_bytes(b"not parquet")
+    write_file(landing / "b.parquet", "id int", [(2,)])
+    assert ingest() == 1
+
+
 def test_a_table_cannot_be_ahead_of_its_source(spark, warehouse, table):
     rows, bronze = frame(spark, "_ingest_batch bigint", [(0,)]), warehouse.bronze("reloaded")
     bronze.append(rows, mark=Mark("ingest", 0))
@@ -104,20 +120,22 @@ def test_files_that_disagree_on_types_are_rescued(landing, table):
             (1, None),
             (2, None),
             (3, None),
-            (None, '{"id":"n/a","note":"x"}'),
+            (None, '{"id":"n/a"}'),
             (None, '{"ID":2.5}'),
             (None, '{"id":1099511627776}'),
         ],
     )
+    write_file(landing / "e.parquet", "id int, size int", [(4, 40)])
+    ingest_files(str(landing), table)
+    assert_rows(table.read().select("note", "size").dropna("all"), [("x", None), (None, 40)])
 
 
-def test_a_first_delivery_that_disagrees_with_itself_needs_an_agreed_schema(landing, table):
+@pytest.mark.parametrize("agreed, expected", [("", ["1", "2"]), ("id int", [1, 2])])
+def test_a_first_delivery_may_disagree_with_itself(landing, table, agreed, expected):
     write_file(landing / "a.parquet", "id int", [(1,)])
     write_file(landing / "b.parquet", "id string", [("2",)])
-    with pytest.raises(SchemaConflict, match="disagree"):
-        ingest_files(str(landing), table)
-    ingest_with_rescue(str(landing), table, StructType.fromDDL("id int"))
-    assert_rows(table.read().select("id"), [(1,), (2,)])
+    ingest_files(str(landing), table, StructType.fromDDL(agreed) if agreed else None)
+    assert_rows(table.read().select("id"), zip(expected))
 
 
 def test_a_column_that_lands_during_a_run_is_not_lost(landing, table):
@@ -127,9 +145,7 @@ def test_a_column_that_lands_during_a_run_is_not_lost(landing, table):
 
     write_file(landing / "a.parquet", "id int", [(1,)])
     with mock.patch("starloom.streaming.ingest.drain", drain_after_a_late_file):
-        with pytest.raises(StreamingQueryException, match="New columns landed"):
-            ingest_files(str(landing), table)
-    ingest_files(str(landing), table)
+        ingest_files(str(landing), table)
     assert_rows(table.read().select("id", "note"), [(1, None), (2, "n")])
 
 

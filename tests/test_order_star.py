@@ -1,10 +1,19 @@
 """The file load and its steps. All names and addresses are made up for the tests."""
 
+import re
+
 import pytest
 
 from starloom.functions.times import instant
 from starloom.operators.quality import Inspection, TooManyUnresolvedKeys
-from starloom.plans.entities import CUSTOMER_DIMENSION, CUSTOMERS, PRODUCT_DIMENSION, clean_orders
+from starloom.plans.customer_history import load_customer_history
+from starloom.plans.entities import (
+    CUSTOMER_DIMENSION,
+    CUSTOMERS,
+    ENTITIES,
+    PRODUCT_DIMENSION,
+    clean_orders,
+)
 from starloom.plans.file_warehouse import load_file_warehouse, publish_silver, reset_entities
 from starloom.plans.order_star import (
     dimension_table,
@@ -12,8 +21,9 @@ from starloom.plans.order_star import (
     load_dimension,
     load_fact,
     repair_fact_keys,
-    verify_fact,
+    waiting_table,
 )
+from starloom.plans.withdrawals import withdraw_order_delivery
 from starloom.sources.schemas import DELIVERED_ORDER_COLUMNS, ORDER_COLUMNS
 from starloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, day, frame, rows_of, stops_at_write, write_file
@@ -77,12 +87,31 @@ def test_stored_keys_and_create_dates_never_change(spark, table, as_if_large):
     )
 
 
+def test_repeating_history_loads_changes_no_version(spark, table):
+    deliveries = {1: [(2, "a"), (3, None)], 2: [(1, "a"), (2, "b"), (3, None)], 3: [(2, "a")]}
+    for at in (1, 2, 2, 1, 3):
+        rows = [(*member, day(at)) for member in deliveries[at]]
+        columns = "customer_id bigint, city string, delivered_at timestamp"
+        load_customer_history(table, frame(spark, columns, rows))
+    assert_rows(
+        table.read().select("CustomerVersionKey", "customer_id", "city", "valid_from", "valid_to"),
+        [
+            (1, 2, "a", day(1), day(2)),
+            (2, 3, None, day(1), None),
+            (3, 1, "a", day(2), None),
+            (4, 2, "b", day(2), day(3)),
+            (5, 2, "a", day(3), None),
+        ],
+    )
+
+
 def test_silver_is_overwritten_and_has_no_rescue_column(spark, warehouse):
     columns = f"{LANDED_CUSTOMERS}, _rescued_data string"
     bronze = frame(spark, columns, [(1, "A", "B", "a@x.test", "{}")])
     publish_silver(warehouse, CUSTOMERS, bronze)
     silver = publish_silver(warehouse, CUSTOMERS, bronze)
-    assert not {"_rescued_data", "first_name", "last_name"} & set(silver.columns)
+    assert warehouse.silver("customers").read().columns == silver.columns
+    assert silver.columns == ["customer_id", "email", "domains", "full_name"]
     assert_rows(silver.select("customer_id", "domains", "full_name"), [(1, "x.test", "A B")])
 
 
@@ -124,10 +153,22 @@ def test_a_null_measure_is_refused_without_counting_as_an_issue(spark, table):
     assert not any("customer_id" in name or "product_id" in name for name in table.read().columns)
 
 
-def test_a_repeated_order_in_the_stored_fact_is_noticed(spark, table):
-    table.overwrite(frame(spark, "order_id bigint", [(1,), (1,)]))
-    with pytest.raises(RuntimeError, match="2 rows for 1 orders"):
-        verify_fact(table)
+def test_a_repeated_order_is_noticed_before_the_fact_is_published(spark, table):
+    broken = table.overwrite(frame(spark, "order_id bigint", [(1,), (1,)]))
+    with pytest.raises(RuntimeError, match="2 rows for order 1"):
+        load_fact(table, orders_of(spark, (2, 1, 1, 1, 1)), members_of(spark, [1], [1]))
+    assert table.current() == broken
+
+
+@pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
+def test_repeating_a_stopped_fact_load_changes_nothing(spark, table, committed):
+    members = members_of(spark, [1, 2], [1])
+    load_fact(table, orders_of(spark, (1, 1, 1, 1, 1), (2, 1, 1, 1, 1)), members)
+    second = orders_of(spark, (2, 2, 1, 1, 2), (3, 1, 1, 1, 2))
+    assert stops_at_write(0, lambda: load_fact(table, second, members), committed=committed)
+    load_fact(table, second, members)
+    assert_rows(keys_of(table), [(1, 101, 101), (2, 102, 101), (3, 101, 101)])
+    assert table.current().rows_total == 3
 
 
 def test_repair_fills_null_keys_from_the_version_that_was_loaded(spark, table):
@@ -196,6 +237,56 @@ def test_drifting_files_reach_gold(tmp_path, warehouse):
     assert_rows(sizes, [(1, None), (2, 40)])
 
 
+@pytest.mark.parametrize("typed", [[], [(1, 7, 1)]], ids=["all text", "mixed"])
+def test_a_drifted_first_delivery_loads_and_loads_again_after_a_reset(tmp_path, warehouse, typed):
+    land(tmp_path, "first", customers=[7], products=[1], orders=typed)
+    as_text = re.sub("bigint|int|double", "string", ORDER_COLUMNS)
+    write_file(tmp_path / "orders" / "text.parquet", as_text, [("2", "7", "1", "", "1", "9.5")])
+    for _ in range(2):
+        reset_entities(warehouse, ENTITIES)
+        load_file_warehouse(str(tmp_path), warehouse)
+        assert_rows(keys_of(fact_table(warehouse)), [(2, 1, 1), *[(1, 1, 1) for _ in typed]])
+
+
+def test_agreed_types_and_tie_breakers_can_be_given(tmp_path, warehouse):
+    land(tmp_path, "first", customers=[7], products=[1])
+    tied = [(1, 7, 1, None, 1, 9.5, *further) for further in ("ab", "ba")]
+    write_file(tmp_path / "orders" / "a.parquet", f"{ORDER_COLUMNS}, x string, y string", tied)
+    agreed = {"product": "product_id bigint, price decimal(9,2)"}
+    load_file_warehouse(str(tmp_path), warehouse, agreed=agreed, tie_breakers=["y", "z", "x"])
+    assert dict(warehouse.bronze("product").read().dtypes)["price"] == "decimal(9,2)"
+    assert_rows(fact_table(warehouse).read().select("x", "y"), [("a", "b")])
+
+
+def test_a_run_without_new_files_writes_nothing(tmp_path, warehouse):
+    def run():
+        load_file_warehouse(str(tmp_path), warehouse, unresolved_limit=1)
+        return {name: table.current().number for name, table in warehouse.tables().items()}
+
+    land(tmp_path, "first", customers=[7], products=[1], orders=[(1, 7, 1), (2, 8, 1)])
+    assert run() == run()
+    assert_rows(waiting_table(warehouse).read().select("order_id"), [(2,)])
+
+
+def test_a_withdrawal_survives_stops_and_later_runs(tmp_path, warehouse):
+    def run(at):
+        return load_file_warehouse(str(tmp_path), warehouse, unresolved_limit=1, now=day(at))
+
+    land(tmp_path, "first", customers=[7], products=[1], orders=[(1, 7, 1), (2, 8, 1)])
+    run(1)
+    land(tmp_path, "bad", orders=[(2, 7, 1), (3, 8, 1)])
+    run(2)
+    while stops_at_write(2, lambda: withdraw_order_delivery(warehouse, day(2))):
+        pass
+    assert_rows(keys_of(fact_table(warehouse)), [(1, 1, 1), (2, None, 1)])
+
+    land(tmp_path, "third", customers=[8])
+    assert run(3).input_rows == 2
+    assert_rows(keys_of(fact_table(warehouse)), [(1, 1, 1), (2, 2, 1)])
+    tables = warehouse.bronze("orders"), warehouse.silver("orders"), fact_table(warehouse)
+    assert {(table.read().count(), table.current().rows_total) for table in tables} == {(2, 2)}
+
+
 def test_a_row_without_a_delivery_time_counts_from_its_ingestion(tmp_path, warehouse):
     dated = f"{LANDED_PRODUCTS}, delivered_at timestamp"
     write_file(tmp_path / "product" / "dated.parquet", dated, [(1, 9.0, day(1))])
@@ -230,8 +321,8 @@ def test_restarts_after_stops_end_with_the_same_tables(spark, tmp_path):
     def run():
         load_file_warehouse(str(tmp_path), troubled, now=day(2))
 
-    # Each attempt stores one more of the run's ten tables and leaves other writes unfinished.
-    for _ in range(10):
+    # Each attempt stores one more of the run's eleven tables and leaves other writes unfinished.
+    for _ in range(11):
         assert stops_at_write(0, run, committed=True)
     run()
     assert troubled.tables().keys() == steady.tables().keys()

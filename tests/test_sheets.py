@@ -55,6 +55,12 @@ def test_files_of_one_export_must_share_their_header(export, tmp_path, table):
         load_sheet(str(tmp_path / "parts"), table)
 
 
+def test_appended_rows_may_bring_a_new_column(export, table):
+    load_sheet(export("id,units\n1,2\n"), table)
+    table.append(table.read().withColumn("Country", F.lit("Ostland")))
+    assert_rows(table.read(), [(1, 2, None), (1, 2, "Ostland")])
+
+
 def test_a_change_file_must_have_every_column(export, table):
     load_sheet(export("id,units\n1,2\n"), table)
     with pytest.raises(ValueError, match="units"):

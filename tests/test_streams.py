@@ -1,5 +1,7 @@
 """The streaming loads on shuffled batches, with a stop in every run and so a replay of each."""
 
+import os
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ from starloom.plans.entities import CUSTOMERS, DELIVERED_AT
 from starloom.queries import audits_sql, streams, streams_sql
 from starloom.queries.trial import backfill_dimensions
 from starloom.sources.archive import SCHEMAS, Archive
+from starloom.sources.ranges import RANGE_WIDTH
 from starloom.streaming import loads
 from tests.awkward_archive import awkward_feeds
 from tests.support import assert_matches_sql, rows_of, run_sql, stops_at_write, write_file
@@ -23,13 +26,18 @@ def growing(spark, tmp_path):
 
 @pytest.fixture
 def trickle(tmp_path, growing):
-    """Deliver a feed in three shuffled parts, and stop and rerun ``job`` after each of them."""
+    """Deliver a feed in three shuffled parts, and stop and rerun ``job`` after each of them.
+
+    The last file looks decades older than the others.
+    """
 
     def run(feed, job, after_each=lambda: None):
         rows = Random(3).sample(FEEDS[feed], len(FEEDS[feed]))
         for part in range(3):
             path = tmp_path / f"{feed}.parquet" / f"{part}.parquet"
             write_file(path, SCHEMAS[feed], rows[part::3])
+            if part == 2:
+                os.utime(path, (1, 1))
             assert stops_at_write(0, lambda: job(growing.stream(feed)), committed=part != 1)
             job(growing.stream(feed))
             after_each()
@@ -54,6 +62,22 @@ def test_copies_in_later_batches_are_dropped(trickle, growing, table):
     assert_holds(table, growing, streams_sql.STREAM_ORDER_DEDUP)
 
 
+def test_a_batch_is_compared_only_with_its_own_key_ranges(growing, table, tmp_path, as_if_large):
+    def deliver(name, *ids):
+        rows = [(order_id, *FEEDS["order_drops"][0][1:]) for order_id in ids]
+        write_file(tmp_path / "order_drops.parquet" / name, SCHEMAS["order_drops"], rows)
+        loads.append_first_seen(growing.stream("order_drops"), table)
+
+    deliver("first.parquet", 1, RANGE_WIDTH)
+    # Corrupted on purpose, so that reading the first range would fail.
+    for path in Path(table.location).glob("data/*/_range=0/*.parquet"):
+        path.write_bytes(b"not parquet")
+    deliver("second.parquet", RANGE_WIDTH, RANGE_WIDTH + 1)
+    assert table.current().rows_total == 3
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
 def test_streamed_members_keep_their_keys(trickle, growing, table):
     keys = {}
 

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.sources.tables import VersionedTable
 from tests.support import assert_rows, frame, rows_of, settings
 
 COLUMNS = "shop int, item string, units int"
@@ -23,7 +24,8 @@ def merged_by_hand(stored, offered):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_every_version_equals_the_list(spark, table, seed):
+def test_every_version_equals_the_list(spark, tmp_path, seed):
+    table = VersionedTable(spark, str(tmp_path), range_width=2)
     random, states = Random(seed), []
 
     def some_rows():
@@ -43,12 +45,13 @@ def test_every_version_equals_the_list(spark, table, seed):
         table.update(F.col("shop") == target, {"units": F.col("units") + 10})
         return [(shop, item, units + 10 * (shop == target)) for shop, item, units in stored]
 
-    def cluster(stored, _):
-        table.cluster(KEY)
-        return stored
+    def delete(stored, _):
+        target = stored[0][2]
+        table.delete(F.col("units") == target)
+        return [row for row in stored if row[2] != target]
 
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
-        for write in [append, *random.sample([append, cluster, *[merge] * 3, *[update] * 2], 7)]:
+        for write in [append, *random.sample([append, delete, *[merge] * 3, *[update] * 2], 7)]:
             states.append(write(states[-1] if states else [], some_rows()))
 
     for number, rows in enumerate(states):

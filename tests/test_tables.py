@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.shapes import SchemaConflict
-from starloom.scratch import materialize, shared_folder
+from starloom.scratch import materialize, scratch_step, shared_folder
 from starloom.sources.tables import SIGN, NoSuchVersion, VersionedTable
 from starloom.sources.versions import Mark
+from starloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame, rows_of, settings, stops_at_write
 
 PAIRS = "id int, value string"
@@ -22,10 +23,15 @@ def pairs(spark):
 
 
 @pytest.fixture
-def three_files(spark, table, pairs):
-    """A table with the ids 1 to 6, two to a file."""
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
-        table.overwrite(pairs(*[(number, "old") for number in range(1, 7)]).coalesce(1))
+def table(spark, tmp_path):
+    return VersionedTable(spark, str(tmp_path / "a table"), range_width=2)
+
+
+@pytest.fixture
+def three_files(table, pairs):
+    """A table with the ids 0 to 5, two to a range."""
+    table.upsert(pairs(*[(number, "old") for number in range(6)]), ["id"], latest_by=[])
+    assert len(table.read().inputFiles()) == 3
     return set(table.read().inputFiles())
 
 
@@ -72,19 +78,19 @@ def test_a_missing_table_cannot_be_read(table):
 def test_update_rewrites_only_the_files_with_matches(table, three_files):
     table.update(F.col("id") == 3, {"value": F.lit("new")})
     assert len(three_files & set(table.read().inputFiles())) == 2
-    assert_rows(table.read(), [(n, "new" if n == 3 else "old") for n in range(1, 7)])
+    assert_rows(table.read(), [(n, "new" if n == 3 else "old") for n in range(6)])
 
 
 @pytest.mark.parametrize("method", ["merge", "upsert"])
 def test_merges_rewrite_only_the_files_with_matches(table, pairs, three_files, method):
     getattr(table, method)(pairs((3, "new"), (7, "new")), ["id"], latest_by=[])
     assert len(three_files & set(table.read().inputFiles())) == 2
-    kept = [(n, "old", "kept") for n in (1, 2, 4, 5, 6)]
+    kept = [(n, "old", "kept") for n in (0, 1, 2, 4, 5)]
     assert_rows(table.read_merged(), [*kept, (3, "new", "updated"), (7, "new", "inserted")])
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["few keys", "many keys"])
-def test_merging_file_by_file_keeps_copies_and_null_keys(spark, table, threshold):
+def test_merging_keeps_copies_and_null_keys(spark, table, threshold):
     def rows(*values):
         return frame(spark, "value string, id int", values).coalesce(1)
 
@@ -112,32 +118,44 @@ def test_changes_come_from_the_rewritten_files_alone(table, pairs, three_files):
     table.append(pairs((7, "new")))
     assert_rows(
         table.read_changes(0, 2),
-        [(3, "old", -1), (4, "old", -1), (3, "new", 1), (4, "old", 1), (7, "new", 1)],
+        [(3, "old", -1), (2, "old", -1), (3, "new", 1), (2, "old", 1), (7, "new", 1)],
     )
     assert_rows(table.read_changes(None, 2).drop(SIGN), rows_of(table.read()))
 
 
-def test_clustering_confines_later_changes_to_a_range_of_files(spark, table, as_if_large):
-    table.overwrite(spark.range(1000).withColumn("value", F.lit("old")).repartition(8, "id"))
-    table.cluster(["id"])
-    clustered = set(table.read().inputFiles())
-    table.upsert(spark.range(990, 1010).withColumn("value", F.lit("new")), ["id"], latest_by=[])
-    assert len(clustered - set(table.read().inputFiles())) == 1 < len(clustered)
-    assert_rows(table.read(), [(n, "old" if n < 990 else "new") for n in range(1010)])
-    assert table.current().rows_total == 1010
+def test_corrections_to_recent_keys_leave_older_ranges_alone(spark, tmp_path, as_if_large):
+    table = VersionedTable(spark, str(tmp_path), range_width=100)
+    table.upsert(spark.range(1000).withColumn("load", F.lit(0)), ["id"], latest_by=[])
+    first = set(table.read().inputFiles())
+    for load in (1, 2, 3):
+        recent = spark.range(890 + 100 * load, 1000 + 100 * load).withColumn("load", F.lit(load))
+        VersionedTable(spark, table.location).upsert(recent, ["id"], latest_by=[])
+    assert len(first & set(table.read().inputFiles())) == 9
+    assert_rows(table.read(), [(n, min(max((n - 890) // 100, 0), 3)) for n in range(1300)])
+    assert (table.current().rows_total, len(table.current().parts)) == (1300, 13)
 
 
-def test_kept_versions_do_not_need_the_expired_files(table, pairs, three_files):
-    table.update(F.col("id") == 1, {"value": F.lit("new")})
-    assert stops_at_write(0, lambda: table.append(pairs((9, "lost"))))
-    table.update(F.col("id") == 3, {"value": F.lit("new")})
-    kept = {number: rows_of(table.read(number)) for number in (1, 2)}
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_an_upsert_keeps_a_stored_null_key(spark, table, pairs, threshold):
+    table.append(pairs((None, "a"), (1, "b")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        table.upsert(pairs((1, "c")), ["id"], latest_by=[])
+    assert_rows(table.read(), [(None, "a"), (1, "c")])
+
 
-    assert [len(table.expired_files(keep)) for keep in (9, 2, 1)] == [1, 2, 3]
-    for path in table.expired_files(keep_versions=2):
-        Path(path).unlink()
-    for number, rows in kept.items():
-        assert_rows(table.read(number), rows)
+def test_rows_are_found_after_their_key_or_the_merge_key_changes(table, pairs, three_files):
+    table.update(F.col("id") == 0, {"id": F.lit(9), "value": F.lit("moved")})
+    assert table.merge(pairs((9, "v7")), ["id"]).rows_updated == 1
+    assert table.merge(pairs((-8, "v7")), ["value"]).rows_updated == 1
+    assert_rows(table.read(), [(-8, "v7"), *[(n, "old") for n in range(1, 6)]])
+
+
+def test_delete_rewrites_only_the_ranges_with_matches(table, three_files):
+    deleted = table.delete(F.col("id") > 2)
+    assert (deleted.rows_deleted, deleted.rows_total) == (3, 3)
+    assert table.delete(F.col("id") > 2) == deleted
+    assert len(three_files & set(table.read().inputFiles())) == 1
+    assert_rows(table.read(), [(n, "old") for n in range(3)])
 
 
 def test_detail_counts_the_current_files(table, three_files):
@@ -193,12 +211,12 @@ def test_unfinished_writes_leave_the_previous_version_current(spark, table, pair
 def test_a_write_that_was_overtaken_fails(table, pairs):
     table.overwrite(pairs((1, "a")))
 
-    def overtaken(stored):
+    def overtaken(stored, offered):
         table.append(pairs((2, "b")))
         return stored.withColumn("_action", F.lit("kept"))
 
     with pytest.raises(FileExistsError):
-        table.rewrite(pairs((1, "a")).select("id"), overtaken, schema=StructType())
+        table.rewrite(pairs((1, "a")), "id", overtaken)
     assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
@@ -224,6 +242,25 @@ def test_warehouse_tables_are_views_in_sql(warehouse, pairs):
     assert_rows(warehouse.sql(query), [("a",)])
 
 
+def test_names_follow_loads_and_drops_in_any_session(spark, warehouse, pairs):
+    things, later = warehouse.gold("things"), spark.newSession()
+    for rows in ([(1, "a")], [(2, "b")]):
+        things.overwrite(pairs(*rows))
+        assert Warehouse(later, warehouse.location).register_views() == ["gold_things"]
+        assert_rows(later.table("gold_things"), rows)
+    things.drop()
+    with pytest.raises(PySparkException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        Warehouse(later, warehouse.location).sql("SELECT * FROM gold_things")
+
+
+def test_a_step_removes_its_own_scratch_tables(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_step(spark):
+        [uri] = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    assert not Path(urlparse(uri).path).exists()
+    assert lasting.count() == 3
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     [path] = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
