@@ -3,8 +3,9 @@
 The method is that of Xie et al., "Data Selection for Language Models via Importance Resampling"
 (2023). Two bag-of-n-grams models over hashed unigrams and bigrams are counted, one on the target
 documents and one on the whole corpus. A document's log weight is the log ratio of its likelihoods
-under the two. Adding Gumbel noise and taking the k largest samples k documents without
-replacement, in proportion to their weights.
+under the two. The method assumes texts of one length, so the weights of longer ones are scaled
+down to it. Adding Gumbel noise and taking the k largest samples k documents without replacement,
+in proportion to their weights.
 """
 
 from dataclasses import dataclass
@@ -22,12 +23,16 @@ from starloom.llm.words import SPACE, Words, hash_pairs, rolling_hashes
 from starloom.operators.numbering import number_rows
 
 _IS_LETTER_OR_DIGIT = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-# Stands for a token that repeats the one before it, so that all stuttering shares its n-grams.
+# Stands for a word that repeats the one before it, so that all stuttering shares its n-grams.
 _DITTO = np.uint64(1)
 # The target model is pulled towards the raw one by this many n-grams per bucket.
-_PRIOR_PER_BUCKET = 5
+_PRIOR_PER_BUCKET = 1
+# The number of n-grams in a text of the usual length, 128 tokens.
+_USUAL_NGRAMS = 256
 # Steps per unit of asinh(log weight) at which the labelled documents are counted.
 _CUT_RESOLUTION = 50
+# Losing a good document counts as keeping this many bad ones.
+_COST_OF_LOSS = 10
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> Ragged:
@@ -45,11 +50,12 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> Ragged:
     bounds = np.searchsorted(starts, words.spaced.offsets[words.bounds])
 
     unigrams = hash_pairs(tokens.dictionary)[0][tokens.indices.to_numpy()]
-    filled = np.diff(bounds) > 0
-    firsts, lasts = bounds[:-1][filled], bounds[1:][filled] - 1
-    repeats = ~run_starts(unigrams)
-    repeats[firsts] = False
-    unigrams[repeats] = _DITTO
+    spelled = words.spaced.to_binary()
+    repeats = np.zeros(len(spelled) + 1, bool)
+    repeats[1:-1] = pc.equal(spelled[1:], spelled[:-1]).to_numpy(zero_copy_only=False)
+    repeats[words.bounds] = False
+    unigrams[repeats[np.cumsum(data[starts] == SPACE) - 1]] = _DITTO
+    lasts = bounds[1:][np.diff(bounds) > 0] - 1
     bigrams = rolling_hashes(unigrams, 2)
     bigrams[lasts] = rolling_hashes(unigrams[lasts], 1)
     both = np.column_stack([unigrams, bigrams]).ravel().astype(np.uint32)
@@ -93,7 +99,8 @@ class ImportanceModel:
             weights = [np.zeros(0)]
             for batch in slices([pa.record_batch({"text": texts})]):
                 ngrams = hashed_ngrams(batch["text"], len(self.log_ratios))
-                weights.append(Ragged(self.log_ratios[ngrams.values], ngrams.offsets).sums())
+                total = Ragged(self.log_ratios[ngrams.values], ngrams.offsets).sums()
+                weights.append(total / np.maximum(ngrams.lengths / _USUAL_NGRAMS, 1))
             return pa.array(np.concatenate(weights))
 
         return log_weight(text)
@@ -123,7 +130,7 @@ class QualitySample:
         size: int | None = None,
         id_column: str = "doc_id",
         text_column: str = "text",
-        buckets: int = 1 << 14,
+        buckets: int = 4096,
         max_target_docs: int = 200_000,
         seed: int = 0,
     ):
@@ -166,12 +173,14 @@ def _size_from_labels(scores: DataFrame, verdicts: DataFrame) -> int:
     histogram = counted.groupBy("step").agg(
         F.sum("count"), F.count_if("good"), F.count_if(~F.col("good"))
     )
-    _, rows, good, bad = np.array(sorted(histogram.collect()), np.int64).reshape(-1, 4).T
+    steps, rows, good, bad = np.array(sorted(histogram.collect()), np.int64).reshape(-1, 4).T
     if not (good.any() and bad.any()):
         return int(rows.sum())
-    mistakes = np.append(0, np.cumsum(good - bad))
-    # Of equally good cuts the lowest is taken: a document is kept unless labels speak against it.
-    return int(rows[np.argmin(mistakes) :].sum())
+    # Cut i lies between edges i and i + 1. Of equally good cuts, the middle is taken.
+    mistakes = np.append(0, np.cumsum(_COST_OF_LOSS * good - bad))
+    edges = np.array([-1e300, *np.sinh(steps / _CUT_RESOLUTION), 1e300])
+    best = np.flatnonzero(mistakes == mistakes.min())
+    return int(rows[edges[1:-1] >= (edges[best[0]] + edges[best[-1] + 1]) / 2].sum())
 
 
 def _kth_largest(rows: DataFrame, column: str, k: int) -> float:
