@@ -65,6 +65,7 @@ _ENDS = {
 
 TAG_NUMBER = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 _ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
+_IN_COMPOUNDS = re.compile("sidebar|footer|cookie|advert|comment(?!ary)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names such as has-sidebar or tag-social describe a page rather than name a part of it.
 _DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -95,7 +96,7 @@ def parse_page(html: str) -> PageTree:
     """Read any text as HTML. References are decoded, and white space in a block is one space.
 
     Scripts, styles, form controls and hidden elements are left out. Missing end tags are implied,
-    and stray ones are ignored.
+    and stray ones are ignored. One line break is white space, and two end a block.
     """
     builder = _TreeBuilder()
     builder.feed(html)
@@ -107,7 +108,8 @@ def parse_page(html: str) -> PageTree:
 @lru_cache(maxsize=1 << 14)
 def role_of(names: str) -> int:
     """The most specific role among the words in a tag's name and attributes."""
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTION.sub("", names))
+    names = _DESCRIPTION.sub("", names)
+    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", names) + _IN_COMPOUNDS.findall(names)
     return int(max((_ROLE_OF_WORD.get(word.lower(), 0) for word in words), default=0))
 
 
@@ -120,13 +122,15 @@ class _TreeBuilder(HTMLParser):
         self._open_counts: dict[str, int] = {}
         self._pieces: list[str] = []
         self._linked = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
-            if tag == "hr":
+            if tag == "hr" or tag == "br" and self._after_break:
                 self.end_block()
             elif tag == "br":
                 self.handle_data(" ")
+                self._after_break = True
             return
         is_block = tag in TAG_NUMBER
         if is_block and self._open[-1][0] not in _UNREAD:
@@ -137,10 +141,12 @@ class _TreeBuilder(HTMLParser):
         node, values = self._open[-1][1], dict(attrs)
         if tag in _UNREAD or "hidden" in values or _HIDING_STYLE.search(values.get("style") or ""):
             node = None
-        elif is_block and node is not None:
-            self.end_block()
-            names = [tag, *filter(None, map(values.get, ("class", "id", "role", "itemprop")))]
-            node = self.tree.add(node, tag, role_of(" ".join(names)))
+        elif node is not None and (is_block or values):
+            names = filter(None, map(values.get, ("class", "id", "role", "itemprop")))
+            role = role_of(" ".join([tag, *names]))
+            if is_block or role == Role.ADVERT:
+                self.end_block()
+                node = self.tree.add(node, tag if is_block else "div", role)
         self._open.append((tag, node))
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
@@ -148,7 +154,7 @@ class _TreeBuilder(HTMLParser):
         closed = None if self._open_counts.get(tag) else tag
         while closed != tag:
             closed, node = self._open[-1]
-            if closed in TAG_NUMBER and node is not None:
+            if node not in (None, self._open[-2][1]):
                 self.end_block()
             self._open.pop()
             self._open_counts[closed] -= 1
@@ -156,6 +162,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._open[-1][1] is not None:
             self._pieces.append(data)
+            self._after_break = self._after_break and data.isspace()
             if self._open_counts.get("a"):
                 self._linked += len(data)
 

@@ -21,7 +21,7 @@ from starloom.llm.ragged import offsets_of
 from starloom.llm.tasks import Batches, ship_package, slices, text_or_empty
 from starloom.llm.tree_model import Evidence, Forest, TreeModel
 
-_TEMPLATES = 12
+_TEMPLATES = 14
 _VALUES_PER_TEMPLATE = 256
 _PAGES_PER_STEP = 16
 
@@ -103,6 +103,7 @@ def _evidence(trees: Sequence[PageTree]) -> Evidence:
     linked = np.digitize(1 - prose / np.maximum(characters, 1), [0.01, 0.3, 0.6, 0.9])
     share = prose / np.maximum(prose[root], 1)
     ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in texts])
+    has_copyright = np.array(["©" in text for text in texts]) & (length < 6)
 
     # A form or a "sidebar layout" around the headline and most of the text is just a wrapper.
     is_headline = np.isin(tags, [TAG_NUMBER["h1"], TAG_NUMBER["main"]])
@@ -112,30 +113,40 @@ def _evidence(trees: Sequence[PageTree]) -> Evidence:
     roles = np.where(wraps, Role.NONE, roles)
     furniture = forest.hand_down(np.where(roles > Role.HEADER, roles, 0))
     in_header = forest.hand_down(roles == Role.HEADER)
-    in_content = forest.hand_down(roles == Role.CONTENT) + 2 * forest.hand_down(roles == Role.ARTICLE)
+    in_article = forest.hand_down(roles == Role.ARTICLE)
+    in_content = forest.hand_down(roles == Role.CONTENT) + 2 * in_article
     place = in_content + 4 * has_article[root]
     headlines_so_far = np.cumsum(is_headline & (furniture == 0) & ~(in_header & (in_content == 0)))
     after_headline = headlines_so_far > headlines_so_far[root]
 
-    # Of the text outside all furniture, how much lies in the element around this block.
+    # Of the text outside all furniture, how much lies in the element around a block, and how much
+    # in the blocks right beside it.
     plain = forest.gather_up(np.where(is_text & (furniture == 0), prose, 0))
     is_paragraph = np.bincount(parents[~is_text], minlength=len(tags)) == 0
     block = np.where(is_text & is_paragraph[parents], parents, np.arange(len(tags)))
     around = np.where(is_paragraph[block], parents[block], block)
-    weight = np.digitize(plain[around] / np.maximum(plain[root], 1), [0.02, 0.1, 0.3, 0.5, 0.8])
+    beside = np.bincount(around[is_text], plain[is_text], len(tags))
+    weight, company = (
+        np.digitize(mass[around] / np.maximum(plain[root], 1), [0.02, 0.1, 0.3, 0.5, 0.8])
+        for mass in (plain, beside)
+    )
 
     own_tag = np.where(is_text, tags[parents], tags)
+    # A table around the headline lays out the page; any other holds data.
+    table = forest.hand_down((tags == TAG_NUMBER["table"]) * (1 + has_headline))
     templates = [
+        own_tag * 3 + table,
         own_tag,
         tags[around],
         roles,
         furniture,
         (furniture > 0) * 2 + (characters > 0),
         in_header * 8 + place,
-        length * 2 + ends_sentence,
+        np.where(has_copyright, 16, length * 2 + ends_sentence),
         linked,
         linked[around] * 5 + linked,
         weight * 2 + (around == root),
+        (company * 6 + weight) * 2 + (in_content > 0),
         after_headline * 4 + has_headline[around] * 2 + has_headline[root],
         own_tag * 2 + (in_content > 0),
     ]
