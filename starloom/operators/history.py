@@ -39,9 +39,8 @@ class Type2Dimension:
         )
         differs = (F.col(VALID_FROM) > F.col("_since")) & (attributes != F.col("_was"))
         changed = offered.join(current, key, "left").where(F.isnull("_since") | differs)
-        opened = number_rows(
-            changed.drop("_was", "_since"), [VALID_FROM, key], self.surrogate_key, start=last_key + 1
-        )
+        changed = changed.drop("_was", "_since")
+        opened = number_rows(changed, [VALID_FROM, key], self.surrogate_key, start=last_key + 1)
         ends = F.isnull(VALID_TO) & F.isnotnull("_next")
         closed = stored.join(opened.select(key, F.col(VALID_FROM).alias("_next")), key, "left")
         closed = closed.withColumns(
@@ -62,4 +61,5 @@ class Type2Dimension:
         begun = F.size(F.filter("_versions", lambda each: each[VALID_FROM] <= F.col(at)))
         in_force = F.get("_versions", F.greatest(begun - 1, F.lit(0)))[self.surrogate_key]
         rows = lookup(facts, versions, [self.natural_key])
-        return rows.withColumn(self.surrogate_key, F.when(F.isnotnull(at), in_force)).drop("_versions")
+        rows = rows.withColumn(self.surrogate_key, F.when(F.isnotnull(at), in_force))
+        return rows.drop("_versions")

@@ -1,4 +1,4 @@
-"""Keep every version of each customer, and tie each order to the one in force when it was placed."""
+"""Keep every version of each customer, and tie each order to the one in force at its time."""
 
 from pyspark.sql import DataFrame
 

@@ -208,7 +208,7 @@ def advance_and_repair_fact(
 
 
 def still_waiting(resolved: DataFrame, members: Members) -> DataFrame:
-    """Those rows from `resolve_orders` that lack a key, with the number they lack as `NULL_KEYS`."""
+    """The rows from `resolve_orders` that lack keys, with how many they lack as `NULL_KEYS`."""
     rows = resolved.withColumn(NULL_KEYS, _null_keys(members)).where(F.col(NULL_KEYS) > 0)
     return rows.drop(*[dimension.surrogate_key for dimension in members])
 

@@ -83,7 +83,8 @@ def warehouse_tables_by_name(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.register_views(prefix)
     counts = id_counts(stack(steps + _ids_by_name(spark, prefix, None)))
     is_there = F.isnotnull("run_at") | (F.col("layer") != "gold")
-    return counts.withColumns({n: F.when(is_there, F.col(n)) for n in ("row_count", "repeated_ids")})
+    figures = ("row_count", "repeated_ids")
+    return counts.withColumns({name: F.when(is_there, F.col(name)) for name in figures})
 
 
 def order_delivery_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
