@@ -264,10 +264,10 @@ class VersionedTable:
         rows = materialize(rows.observe(seen, F.collect_set(ranges.of(rows)).alias("ranges")))
         if base.ranges not in (None, asdict(ranges)):
             return rows, set(base.parts)
-        names = {f"{RANGE}={number}" for number in seen.get["ranges"]}
+        numbers = set(map(str, seen.get["ranges"]))
         # A folder that is not divided may hold any key.
-        names |= {""} if names else set()
-        return rows, {part for part in base.parts if part.partition("/")[2] in names}
+        undivided = {part for part in base.parts if numbers and "=" not in part}
+        return rows, undivided | {part for part in base.parts if part.partition("=")[2] in numbers}
 
     def _change_where(
         self, condition: Column, action: str, assignments: Mapping[str, Column]
