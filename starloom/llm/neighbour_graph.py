@@ -6,11 +6,11 @@ every node its circle: its neighbours and the best of the nodes that have it as
 a circle are neighbours of neighbours. They are compared, and each keeps the best it has met.
 
 Circles have a bounded size, so hubs cost nothing extra. They are handled in blocks of a bounded
-number of nodes, and a vector is sent to a block once, at one byte per component.
+number of nodes. A vector is sent to a block once, at one byte per component, and all that one block
+has for another travels in a single row.
 """
 
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,9 @@ from starloom.llm.tasks import Batches, map_batches, stage
 from starloom.llm.words import scramble
 
 _GRAPH = "node long, code binary, neighbours array<long>, cosines array<float>, gained long"
-_OFFERS = "node long, neighbours array<long>, cosines array<float>"
+_REQUESTS = "block long, nodes binary, sender long"
+_MEMBERS = "block long, nodes binary, codes binary, worst binary"
+_OFFERS = "block long, nodes binary, neighbours binary, cosines binary"
 # Below any cosine: the similarity of a neighbour that has not been compared yet.
 _UNKNOWN = -2.0
 # In each circle, a member is offered this many of the others.
@@ -63,20 +65,20 @@ class Descent:
         return (F.col(node) % self.blocks).alias("block")
 
     def links(self, nodes: DataFrame) -> DataFrame:
-        """From rows of ``node`` and ``vector``: each ``node`` with the ``links`` to search along."""
+        """From rows of ``node`` and ``vector``: each ``node`` with its ``links``."""
         graph = stage(map_batches(nodes, self._random_graph, _GRAPH))
-        for number in count(1):
+        for _ in range(self.max_rounds):
             progress = Observation()
             graph = stage(self._improved(graph).observe(progress, F.sum("gained").alias("gained")))
             gained = progress.get["gained"] or 0
-            if gained <= self.tolerance * self.size * self.degree or number == self.max_rounds:
+            if gained <= self.tolerance * self.size * self.degree:
                 break
         jumps = [F.xxhash64("node", F.lit(each)) for each in range(1, _SHORTCUTS)]
         far = F.array(*[F.pmod(to, F.lit(max(self.size, 1))) for to in [F.col("node") + 1, *jumps]])
         return self._circles(graph).select("node", F.array_union("members", far).alias("links"))
 
     def _circles(self, graph: DataFrame) -> DataFrame:
-        arcs = graph.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "cosines")))
+        arcs = graph.selectExpr("node AS source", "inline(arrays_zip(neighbours, cosines))")
         best_first = Window.partitionBy("neighbours").orderBy(F.desc("cosines"), "source")
         incoming = (
             arcs.withColumn("place", F.row_number().over(best_first))
@@ -87,21 +89,22 @@ class Descent:
         )
         members = F.concat(F.array("node"), "neighbours", F.coalesce("sources", F.array()))
         joined = graph.join(incoming, "node", "left")
-        return joined.select("node", F.sort_array(F.array_distinct(members)).alias("members"))
+        return joined.select("node", F.array_distinct(members).alias("members"))
 
     def _improved(self, graph: DataFrame) -> DataFrame:
-        def by_block(rows: DataFrame):
-            return rows.select("*", self.block_of("node")).groupBy("block")
-
-        circles = self._circles(graph)
-        wanted = circles.select(self.block_of("node"), F.explode("members").alias("node"))
-        worst = F.coalesce(F.get("cosines", self.degree - 1), F.lit(_UNKNOWN)).alias("worst")
-        members = wanted.distinct().join(graph.select("node", "code", worst), "node")
-        offers = by_block(circles).cogroup(members.groupBy("block")).applyInArrow(
-            lambda circles, members: self._compare(circles, members), _OFFERS
+        circles, known = (
+            rows.select("*", self.block_of("node")).groupBy("block")
+            for rows in (self._circles(graph), graph)
         )
-        return by_block(graph).cogroup(by_block(offers)).applyInArrow(
-            lambda graph, offers: self._accept(graph, offers), _GRAPH
+        requests = circles.applyInArrow(lambda rows: self._request(rows), _REQUESTS)
+        members = known.cogroup(requests.groupBy("block")).applyInArrow(
+            lambda rows, asked: self._supply(rows, asked), _MEMBERS
+        )
+        offers = circles.cogroup(members.groupBy("block")).applyInArrow(
+            lambda rows, supplied: self._compare(rows, supplied), _OFFERS
+        )
+        return known.cogroup(offers.groupBy("block")).applyInArrow(
+            lambda rows, offered: self._accept(rows, offered), _GRAPH
         )
 
     def _random_graph(self, batches: Batches) -> Batches:
@@ -122,15 +125,33 @@ class Descent:
                 }
             )
 
+    def _request(self, circles: pa.Table) -> pa.Table:
+        requests = self._addressed(np.unique(Ragged.from_lists(circles["members"]).values))
+        return requests.append_column("sender", pa.repeat(circles["block"][0], len(requests)))
+
+    def _supply(self, graph: pa.Table, requests: pa.Table) -> pa.Table:
+        """The vector of each requested node, and the cosine of its worst neighbour."""
+        graph = graph.sort_by("node")
+        asked, bounds = Ragged.from_binary(requests["nodes"], np.int64)
+        rows = np.searchsorted(graph["node"].to_numpy(), asked)
+        worst = Ragged.from_lists(graph["cosines"]).padded(self.degree, np.float32(_UNKNOWN))[:, -1]
+        codes = Ragged.from_binary(graph["code"]).take(rows).merge_rows(bounds)
+        return pa.table(
+            {
+                "block": requests["sender"],
+                "nodes": requests["nodes"],
+                "codes": codes.to_binary(),
+                "worst": Ragged(worst[rows], bounds).to_binary(),
+            }
+        )
+
     def _compare(self, circles: pa.Table, members: pa.Table) -> pa.Table:
         """Offer each member the others in its circles that beat its worst neighbour."""
-        members = members.sort_by("node")
-        nodes = members["node"].to_numpy()
+        nodes, order = np.unique(_unpacked(members["nodes"], np.int64), return_index=True)
         # One more row stands for the empty places of smaller circles.
-        codes = Ragged.from_binary(members["code"], np.int8).values.reshape(len(nodes), -1)
-        codes = np.vstack([codes, np.ones_like(codes[:1])])
+        codes = _unpacked(members["codes"], np.int8).reshape(len(nodes), -1)[np.append(order, 0)]
+        worst = np.append(_unpacked(members["worst"], np.float32)[order], np.float32(np.inf))
         scales = np.einsum("ij,ij->i", codes, codes, dtype=np.float32) ** -0.5
-        worst = np.append(members["worst"].to_numpy(), np.inf).astype(np.float32)
         listed, bounds = Ragged.from_lists(circles["members"])
         places = Ragged(np.searchsorted(nodes, listed), bounds)
         places = places.padded(max(places.lengths.max(), _OFFERS_PER_CIRCLE), len(nodes))
@@ -148,21 +169,23 @@ class Descent:
             offered = some[cells // width**2, cells % width]
             found.append((some.ravel()[cells // width], nodes[offered], cosines.ravel()[cells]))
         neighbours, cosines = self._best(*map(np.concatenate, zip(*found)), len(nodes))
-        offers = {"node": nodes, "neighbours": neighbours.to_lists(), "cosines": cosines.to_lists()}
-        return pa.table(offers).filter(neighbours.lengths > 0)
+        return self._addressed(
+            nodes[neighbours.row_of_value], neighbours=neighbours.values, cosines=cosines.values
+        )
 
     def _accept(self, graph: pa.Table, offers: pa.Table) -> pa.Table:
         graph = graph.sort_by("node")
-        nodes, columns = graph["node"].to_numpy(), ["node", "neighbours", "cosines"]
-        parts = [graph.select(columns), offers.select(columns)]
-        both = pa.concat_tables(parts, promote_options="permissive")
-        offered, scores = Ragged.from_lists(both["neighbours"]), Ragged.from_lists(both["cosines"])
-        rows = np.repeat(np.searchsorted(nodes, both["node"].to_numpy()), offered.lengths)
+        nodes = graph["node"].to_numpy()
+        old, scores = Ragged.from_lists(graph["neighbours"]), Ragged.from_lists(graph["cosines"])
         known = scores.values > _UNKNOWN
+        offered_to = np.searchsorted(nodes, _unpacked(offers["nodes"], np.int64))
         neighbours, cosines = self._best(
-            rows[known], offered.values[known], scores.values[known], len(nodes)
+            np.append(old.row_of_value[known], offered_to),
+            np.append(old.values[known], _unpacked(offers["neighbours"], np.int64)),
+            np.append(scores.values[known], _unpacked(offers["cosines"], np.float32)),
+            len(nodes),
         )
-        before = Ragged.from_lists(graph["neighbours"]).padded(self.degree, -1)
+        before = old.padded(self.degree, -1)
         is_new = (before[neighbours.row_of_value] != neighbours.values[:, None]).all(axis=1)
         return pa.table(
             {
@@ -174,6 +197,17 @@ class Descent:
             }
         )
 
+    def _addressed(self, nodes: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        """One row for each block, with its share of ``nodes`` and of the other columns."""
+        blocks = (nodes % self.blocks).astype(np.min_scalar_type(self.blocks))
+        order = np.argsort(blocks, kind="stable")
+        bounds = np.append(np.flatnonzero(run_starts(blocks[order])), len(order))
+        packed = {
+            name: Ragged(values[order], bounds).to_binary()
+            for name, values in {"nodes": nodes, **columns}.items()
+        }
+        return pa.table({"block": blocks[order[bounds[:-1]]].astype(np.int64), **packed})
+
     def _best(
         self, rows: np.ndarray, nodes: np.ndarray, cosines: np.ndarray, row_count: int
     ) -> tuple[Ragged, Ragged]:
@@ -185,3 +219,7 @@ class Descent:
         ranked = Ragged(order, offsets_of(np.bincount(rows[order], minlength=row_count)))
         chosen, offsets = ranked.where(ranked.position_in_row < self.degree)
         return Ragged(nodes[chosen], offsets), Ragged(cosines[chosen], offsets)
+
+
+def _unpacked(column: pa.ChunkedArray, dtype) -> np.ndarray:
+    return Ragged.from_binary(column, dtype).values

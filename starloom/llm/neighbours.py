@@ -119,7 +119,7 @@ class NeighbourIndex:
         """One more than ``k`` nodes, and ids of each, are enough: only one id is left out."""
         smallest_first = Window.partitionBy("vector").orderBy(F.asc_nulls_last("vec_id"))
         ids = self._rows.distinct().withColumn("place", F.row_number().over(smallest_first))
-        ids = ids.where(F.col("place") <= k + 1).join(self._nodes, "vector").select("node", "vec_id")
+        ids = ids.where(F.col("place") <= k + 1).join(self._nodes, "vector").drop("vector")
         beams = lookup(asked, state.drop("frontier"), ["vector"])
         by_query = Window.partitionBy("query", "query_id")
         nearest_first = by_query.orderBy("negated", F.asc_nulls_last("vec_id"))
@@ -170,6 +170,7 @@ def _score(requests: pa.Table, block: pa.Table, dimensions: int, width: int) ->
         best = best[np.argsort(-cosines[best], kind="stable")[:width]]
         negated.append(-cosines[best])
         found.append(nodes[places[best]])
-    pairs = pa.StructArray.from_arrays(list(map(np.concatenate, (negated, found))), ["negated", "node"])
+    fields = [np.concatenate(negated), np.concatenate(found)]
+    pairs = pa.StructArray.from_arrays(fields, ["negated", "node"])
     offsets = pa.array(offsets_of([len(each) for each in found[1:]]), pa.int32())
     return pa.table({"query": requests["query"], "found": pa.ListArray.from_arrays(offsets, pairs)})
