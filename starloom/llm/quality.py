@@ -137,12 +137,12 @@ class QualitySample:
         ship_package(docs.sparkSession)
         self._rows = ids_and_texts(docs, id_column, text_column, F.struct("*").alias("row"))
         self._seed = seed
-        verdicts = _verdicts(labels, id_column)
-        good = verdicts.where("good").orderBy(F.xxhash64("doc_id"), "doc_id")
+        judged = _one_label_each(labels, id_column)
+        good = judged.where("good").orderBy(F.xxhash64("doc_id"), "doc_id")
         target_ids = good.limit(max_target_docs).toArrow()["doc_id"].combine_chunks()
         self.model = ImportanceModel.fit(self._rows.drop("row"), target_ids, buckets)
         self._scores = stage(self._keyed().select("doc_id", "log_weight", "sample_key"))
-        size = _size_from_labels(self._scores, verdicts) if size is None else size
+        size = _size_from_labels(self._scores, judged) if size is None else size
         self._is_selected = F.col("sample_key") >= _kth_largest(self._scores, "sample_key", size)
 
     def scores(self) -> DataFrame:
@@ -160,16 +160,16 @@ class QualitySample:
         return weighed.withColumn("sample_key", F.col("log_weight") + gumbel)
 
 
-def _verdicts(labels: DataFrame, id_column: str) -> DataFrame:
+def _one_label_each(labels: DataFrame, id_column: str) -> DataFrame:
     doc_id = F.col(quoted(id_column)).cast("bigint").alias("doc_id")
     known = labels.select(doc_id, (F.col("quality").cast("int") > 0).alias("good")).dropna()
     return known.groupBy("doc_id").agg(F.min("good").alias("good"))
 
 
-def _size_from_labels(scores: DataFrame, verdicts: DataFrame) -> int:
+def _size_from_labels(scores: DataFrame, judged: DataFrame) -> int:
     """Collects a histogram on a logarithmic scale, which has a few thousand steps at most."""
     step = F.floor(F.asinh("log_weight") * _CUT_RESOLUTION).alias("step")
-    counted = scores.groupBy("doc_id", step).count().join(verdicts, "doc_id", "left")
+    counted = scores.groupBy("doc_id", step).count().join(judged, "doc_id", "left")
     histogram = counted.groupBy("step").agg(
         F.sum("count"), F.count_if("good"), F.count_if(~F.col("good"))
     )

@@ -54,7 +54,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of their ids and of the decoded text."""
     docs = read_table(spark, folder, "documents")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encode_documents(docs, vocabulary_path(), round_trip=True).select(

@@ -23,7 +23,8 @@ judged AS (
         size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
     FROM windows),
 marked AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM judged)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
