@@ -8,8 +8,10 @@ only, and the rest are each predicted there and nowhere else.
 """
 
 import math
+from collections import namedtuple
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,8 +19,13 @@ import numpy as np
 from starloom.llm.ragged import Ragged, offsets_of, ranges
 
 NO_TOKEN = -1
-# Logits are held within this range, so that exp needs no search for their maximum.
+# Logits are held within this range, so that exp needs no maximum for each row.
 _LOGIT_LIMIT = 35.0
+# The arrays for this many windows stay in a processor's cache.
+_CACHED_WINDOWS = 128
+_MOST_LOGITS = 1 << 18
+# NumPy compares with an array of zeros several times faster than with the number.
+_zeros = lru_cache(maxsize=4)(np.zeros)
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,14 @@ class Architecture:
     def span(self) -> int:
         return self.overlap + self.stride
 
+    @property
+    def distances(self) -> np.ndarray:
+        """How far each input of a window lies behind each query; negative if it lies ahead."""
+        return np.arange(self.overlap, self.span)[:, None] - np.arange(self.span)
+
+
+_Activations = namedtuple("_Activations", "inputs queries keys values odds mixed raised states")
+
 
 class AttentionModel:
     """An untrained model for tokens that occur ``counts`` times, the last being the end of a text.
@@ -60,6 +75,7 @@ class AttentionModel:
         firsts = np.searchsorted(mass, np.arange(shape.classes) * mass[-1] / shape.classes)
         self._bounds = np.unique([*firsts, vectors])
         self._class_of = (np.digitize(np.arange(len(counts)), self._bounds) - 1).astype(np.int16)
+        self._row_of = np.minimum(np.arange(len(counts)), vectors)
         totals = np.add.reduceat(smoothed, self._bounds)
         self._log_share = np.log(smoothed / totals[self._class_of]).astype(np.float32)
 
@@ -70,17 +86,16 @@ class AttentionModel:
             "by_distance": (shape.heads, shape.span),
             "up": (width, hidden),
             "down": (hidden, width),
-            "class_vectors": (len(totals), width),
-            "class_biases": (len(totals),),
-            "token_vectors": (vectors, width),
-            "token_biases": (vectors,),
+            # A row for each token that has a vector, and then one for each class.
+            "outputs": (vectors + len(totals), width),
+            "biases": (vectors + len(totals),),
         }
         size = sum(map(math.prod, self._layout.values()))
         self.parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         weights = self._named(self.parameters)
         weights.by_distance[:] = -np.outer(16.0 ** -np.arange(shape.heads), np.arange(shape.span))
-        weights.class_biases[:] = np.log(totals / totals.sum())
-        weights.token_biases[:] = self._log_share[:vectors]
+        weights.biases[:] = [*self._log_share[:vectors], *np.log(totals / totals.sum())]
+        self._head_columns = np.eye(shape.heads, dtype=np.float32).repeat(width // shape.heads, 1)
 
     def windows(self, texts: Ragged) -> np.ndarray:
         """Rows of ranks in which each token is once among the last ``stride``.
@@ -96,58 +111,52 @@ class AttentionModel:
         firsts = np.repeat(starts[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
         return np.lib.stride_tricks.sliding_window_view(padded, before + stride)[firsts]
 
-    def log_probabilities(self, texts: Ragged, batch: int = 768) -> Ragged:
+    def log_probabilities(self, texts: Ragged, batch: int = 1536) -> Ragged:
         """The natural log of each token's probability, given those before it in its window."""
-        windows = self.windows(texts)
-        parts = [self.evaluate(windows[at : at + batch]) for at in range(0, len(windows), batch)]
-        return Ragged(np.concatenate([np.zeros(0, np.float32), *parts]), texts.offsets)
+        windows, weights = self.windows(texts), self._prepared()
+        targets, stride = self._targets(windows), self.shape.stride
+        totals = np.empty(len(targets), self.parameters.dtype)
+        states = np.empty((batch * stride, self.shape.width), totals.dtype)
+        for many in _spans(len(windows), batch):
+            tokens = slice(many.start * stride, many.stop * stride)
+            wanted, found = targets[tokens], totals[tokens]
+            for few in _spans(many.stop - many.start, _CACHED_WINDOWS):
+                rows = slice(few.start * stride, few.stop * stride)
+                states[rows] = fresh = self._read(windows[many][few], weights).states
+                found[rows] = self._pick_class(fresh, wanted[rows], weights)[0]
+            found += self._pick_token(states[: len(wanted)], wanted, weights)[0]
+        return Ragged(totals[targets != NO_TOKEN], texts.offsets)
 
     def descend(self, windows: np.ndarray, rates: tuple[float, float], batch: int = 96) -> None:
         """One pass of Adam over ``windows``, at a rate that moves from the first to the second."""
         mean, square = np.zeros((2, len(self.parameters)), self.parameters.dtype)
         firsts = range(0, len(windows), batch)
         for step, (first, rate) in enumerate(zip(firsts, np.linspace(*rates, len(firsts))), 1):
-            slope = np.zeros_like(mean)
-            self.evaluate(windows[first : first + batch], slope)
+            slope = self.gradient(windows[first : first + batch])
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             rate = float(rate) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             self.parameters -= rate * mean / (np.sqrt(square) + 0.05)
 
-    def evaluate(self, windows: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
-        """The log probabilities of the tokens that ``windows`` predict.
-
-        The gradient of their negated sum is written to ``gradient``, which must hold zeros.
-        """
-        shape, weights = self.shape, self._named(self.parameters)
-        slopes = None if gradient is None else self._named(gradient)
-        inputs = np.clip(windows[:, :-1], 0, self._vectors)
-        current, targets = inputs[:, shape.overlap :], windows[:, -shape.stride :].ravel()
-
-        tables = weights.embedding @ weights.projections
-        queries, keys, values = (
-            self._split_heads(table.take(ids, axis=0))
-            for table, ids in zip(tables, (current, inputs, inputs))
+    def gradient(self, windows: np.ndarray) -> np.ndarray:
+        """The gradient of the negative log probability of the tokens that ``windows`` predict."""
+        shape, weights, gradient = self.shape, self._prepared(), np.zeros_like(self.parameters)
+        slopes, targets = self._named(gradient), self._targets(windows)
+        inputs, queries, keys, values, odds, mixed, raised, states = self._read(windows, weights)
+        real, d_states = np.flatnonzero(targets != NO_TOKEN), np.zeros_like(states)
+        d_states[real] = sum(
+            pick(states[real], targets[real], weights, slopes)[1]
+            for pick in (self._pick_class, self._pick_token)
         )
-        distance = np.arange(shape.overlap, shape.span)[:, None] - np.arange(shape.span)
-        attention = _bounded_exp(queries @ keys.swapaxes(2, 3))
-        attention *= np.exp(weights.by_distance[:, distance]) * (distance >= 0)
-        attention *= 1 / _row_sums(attention)[..., None]
-        mixed = self._join_heads(attention @ values)
-        mixed += weights.embedding.take(current.ravel(), axis=0)
-        raised = np.maximum(mixed @ weights.up, 0)
-        states = raised @ weights.down + mixed
-        log_probabilities, d_states = self._predict(states, targets, weights, slopes)
-        if slopes is None:
-            return log_probabilities
 
         d_raised = (d_states @ weights.down.T) * (raised > 0)
         d_mixed = d_states + d_raised @ weights.up.T
         slopes.down[:], slopes.up[:] = raised.T @ d_states, mixed.T @ d_raised
         d_heads = self._split_heads(d_mixed.reshape(len(windows), shape.stride, shape.width))
+        attention = odds / _row_sums(odds)[..., None]
         d_logits = (d_heads @ values.swapaxes(2, 3)) * attention
         d_logits -= attention * _row_sums(d_logits)[..., None]
-        np.add.at(slopes.by_distance, (slice(None), distance), d_logits.sum(axis=0))
+        np.add.at(slopes.by_distance, (slice(None), shape.distances), d_logits.sum(axis=0))
         d_projected = (
             d_logits @ keys,
             d_logits.swapaxes(2, 3) @ queries,
@@ -163,50 +172,58 @@ class AttentionModel:
             d_embedded[:, used] += d_rows.reshape(len(windows), -1, shape.width)
         cells = inputs[:, :, None] * shape.width + np.arange(shape.width)
         np.add.at(slopes.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
-        return log_probabilities
-
-    def _predict(
-        self,
-        states: np.ndarray,
-        targets: np.ndarray,
-        weights: SimpleNamespace,
-        slopes: SimpleNamespace | None,
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probability of each real target, and the gradient by the states."""
-        real = np.flatnonzero(targets != NO_TOKEN)
-        order = np.argsort(self._class_of[targets[real]], kind="stable")
-        rows, wanted = states.take(real[order], axis=0), targets[real[order]]
-        totals = np.where(wanted < self._vectors, 0, self._log_share[wanted]).astype(states.dtype)
-        d_rows = None if slopes is None else np.zeros_like(rows)
-        for level, options, chosen, answers in self._choices(wanted):
-            vectors, biases = f"{level}_vectors", f"{level}_biases"
-            odds = rows[chosen] @ getattr(weights, vectors)[options].T
-            odds += getattr(weights, biases)[options]
-            sums, right = _row_sums(_bounded_exp(odds)), (np.arange(len(odds)), answers)
-            totals[chosen] += np.log(odds[right] / sums)
-            if slopes is not None:
-                odds /= sums[:, None]
-                odds[right] -= 1
-                getattr(slopes, vectors)[options] = odds.T @ rows[chosen]
-                getattr(slopes, biases)[options] = odds.sum(axis=0)
-                d_rows[chosen] += odds @ getattr(weights, vectors)[options]
-        in_order = np.empty_like(totals)
-        in_order[order] = totals
-        if slopes is None:
-            return in_order, None
-        d_states = np.zeros_like(states)
-        d_states[real[order]] = d_rows
-        return in_order, d_states
-
-    def _choices(self, wanted: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """Each softmax: its level, its options, the targets that it serves and their answers."""
-        classes = self._class_of[wanted]
-        yield "class", slice(None), slice(None), classes
-        bounds = self._bounds.tolist()
-        cuts = np.searchsorted(classes, np.arange(len(bounds))).tolist()
-        for first, end, start, stop in zip(bounds, bounds[1:], cuts, cuts[1:]):
-            if start < stop and end - first > 1:
-                yield "token", slice(first, end), slice(start, stop), wanted[start:stop] - first
+        return gradient
+
+    def _targets(self, windows: np.ndarray) -> np.ndarray:
+        return windows[:, -self.shape.stride :].astype(np.intp).ravel()
+
+    def _prepared(self) -> SimpleNamespace:
+        """The parameters by name, with what follows from them alone worked out once."""
+        weights, distances = self._named(self.parameters), self.shape.distances
+        weights.tables = weights.embedding @ weights.projections
+        weights.causal = np.exp(weights.by_distance.take(distances, axis=1)) * (distances >= 0)
+        return weights
+
+    def _read(self, windows: np.ndarray, weights: SimpleNamespace) -> _Activations:
+        """The attention and feed-forward blocks. Only the last ``stride`` inputs ask a query."""
+        shape, inputs = self.shape, self._row_of.take(windows[:, :-1])
+        current = inputs[:, shape.overlap :]
+        queries, keys, values = (
+            self._split_heads(table.take(ids, axis=0))
+            for table, ids in zip(weights.tables, (current, inputs, inputs))
+        )
+        odds = _bounded_exp(queries @ np.ascontiguousarray(keys.swapaxes(2, 3)))
+        odds *= weights.causal
+        sums, mixed = _row_sums(odds), np.empty((current.size, shape.width), odds.dtype)
+        np.matmul(odds, values, out=self._split_heads(mixed.reshape(*current.shape, -1)))
+        mixed *= (1 / sums).swapaxes(1, 2).reshape(-1, shape.heads) @ self._head_columns
+        mixed += weights.embedding.take(current.ravel(), axis=0)
+        raised = mixed @ weights.up
+        np.maximum(raised, _zeros(raised.shape, raised.dtype), out=raised)
+        states = raised @ weights.down
+        states += mixed
+        return _Activations(inputs, queries, keys, values, odds, mixed, raised, states)
+
+    def _pick_class(self, states: np.ndarray, targets: np.ndarray, weights, slopes=None) -> tuple:
+        """`_softmax` for the class of each target."""
+        classes = self._class_of.take(targets).astype(np.intp)
+        return _softmax(states, slice(self._vectors, None), classes, weights, slopes)
+
+    def _pick_token(self, states: np.ndarray, targets: np.ndarray, weights, slopes=None) -> tuple:
+        """`_softmax` for each target within its class."""
+        classes, bounds = self._class_of.take(targets), self._bounds.tolist()
+        members = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
+        logs, d_states = self._log_share.take(targets).astype(states.dtype), None
+        if slopes:
+            d_states = np.zeros_like(states)
+        for first, end, chosen in zip(bounds, bounds[1:], members):
+            for span in _spans(len(chosen), _MOST_LOGITS // (end - first) + 1):
+                some = chosen[span]
+                rows, answers = states.take(some, axis=0), targets.take(some) - first
+                logs[some], d_rows = _softmax(rows, slice(first, end), answers, weights, slopes)
+                if slopes:
+                    d_states[some] = d_rows
+        return logs, d_states
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
         parts = np.split(flat, np.cumsum([math.prod(each) for each in self._layout.values()]))
@@ -220,8 +237,35 @@ class AttentionModel:
         return heads.swapaxes(1, 2).reshape(-1, self.shape.width)
 
 
+def _softmax(
+    states: np.ndarray, options: slice, answers: np.ndarray, weights, slopes
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of each answer among some rows of the outputs.
+
+    Given ``slopes``, it adds to those of the outputs and also returns the gradient by the states.
+    Options run down the columns, since NumPy is slow along a short last axis.
+    """
+    vectors, priors = weights.outputs[options], np.exp(weights.biases[options])
+    odds = _bounded_exp(vectors @ states.T)
+    sums, right = priors @ odds, answers * len(states) + np.arange(len(states))
+    logs = np.log(odds.take(right) * priors.take(answers) / sums)
+    if slopes is None:
+        return logs, None
+    odds *= priors[:, None] / sums
+    odds.ravel()[right] -= 1
+    slopes.outputs[options] += odds @ states
+    slopes.biases[options] += odds.sum(axis=1)
+    return logs, odds.T @ vectors
+
+
+def _spans(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, min(first + size, length)) for first in range(0, length, size))
+
+
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    if logits.max() > _LOGIT_LIMIT or logits.min() < -_LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -52,8 +52,8 @@ def word_starts(texts: Ragged, special: re.Pattern | None) -> np.ndarray:
 
 
 def _matches(texts: Ragged, pattern: re.Pattern | None) -> np.ndarray:
-    bounds = texts.offsets.tolist() if pattern else []
     content = texts.values.data
+    bounds = texts.offsets.tolist() if pattern and pattern.search(content) else []
     spans = [
         match.span()
         for start, end in zip(bounds, bounds[1:])

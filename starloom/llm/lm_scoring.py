@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.attention import Architecture, AttentionModel
 from starloom.llm.bpe import ENCODING_SLICE_BYTES, Tokenizer, load_tokenizer
-from starloom.llm.ragged import Ragged, offsets_of, ranges
+from starloom.llm.ragged import Ragged, offsets_of, ranges, whole
 from starloom.llm.tasks import Batches, ids_and_texts, map_batches, slices, stage
 from starloom.llm.words import Words, scramble
 from starloom.operators.lookup import lookup
@@ -103,9 +103,9 @@ class LanguageScorer:
         scored = map_batches(ids_and_texts(docs, *self._columns), score, _SCORED)
         scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = scored.select("row", F.explode("rare").alias("word"))
-        rest = lookup(rare, self._counts, ["word"], "inner").groupBy("row").agg(
-            F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 0.5)).alias("more_logs")
-        )
+        known = lookup(rare, self._counts, ["word"], "inner").groupBy("row")
+        logs = F.sum(F.log10(F.col("count") + 0.5))
+        rest = known.agg(F.count("*").alias("more_known"), logs.alias("more_logs"))
         log_total = math.log10(self.train_tokens + 0.5 * (self._distinct_tokens + 1))
         base_score = F.col("log_counts") + F.col("more_logs") - F.col("n_tokens") * log_total
         unknown = F.col("n_tokens") - F.col("n_known")
@@ -118,13 +118,15 @@ class LanguageScorer:
         )
 
     def _most_frequent(self, limit: int) -> pa.Table:
-        """At most ``limit`` counts, cut off at a power of two so that no sort is needed."""
+        """At most ``limit`` words with their counts and ids. A power of two cuts them off."""
         size = F.floor(F.log2("count")).alias("size")
         smallest, taken = math.inf, 0
         for each, words in sorted(self._counts.groupBy(size).count().collect(), reverse=True):
             if (taken := taken + words) <= limit:
                 smallest = each
-        return self._counts.where(size >= smallest).toArrow().combine_chunks()
+        frequent = self._counts.where(size >= smallest).toArrow().combine_chunks()
+        ids = self._tokenizer.value.encode(frequent["word"])
+        return frequent.append_column("ids", ids.to_binary())
 
 
 def _lower_words(batch: pa.RecordBatch) -> Words:
@@ -170,7 +172,7 @@ def _draw_windows(
     """The windows of passages drawn by hash, each with a random number that places it."""
 
     def draw(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in slices(batches, size=ENCODING_SLICE_BYTES):
             spaced, bounds = _lower_words(batch)
             passages = np.diff(bounds) // _PASSAGE_WORDS + 1
             owner = np.repeat(np.arange(len(batch)), passages)
@@ -232,13 +234,16 @@ def _score_batch(
     batch: pa.RecordBatch, tokenizer: Tokenizer, model: AttentionModel, frequent: pa.Table
 ) -> pa.RecordBatch:
     vocabulary, indices = _lower_words(batch).distinct()
-    ids = tokenizer.encode(vocabulary).take(indices.values).merge_rows(indices.offsets)
-    score = model.log_probabilities(ids.append_to_rows(tokenizer.vocabulary_size)).sums()
-
     tokens = indices.append_to_rows(len(vocabulary))
     vocabulary = pa.concat_arrays([vocabulary, pa.array([_END])])
-    counts = frequent["count"].take(pc.index_in(vocabulary, frequent["word"]))
-    counts = counts.fill_null(0).to_numpy()
+    listed = frequent.select(["count", "ids"]).take(pc.index_in(vocabulary, frequent["word"]))
+    counts, by_word = listed["count"].fill_null(0).to_numpy(), whole(listed["ids"])
+
+    others = tokenizer.encode(vocabulary.filter(by_word.is_null())).to_binary()
+    by_word = pc.replace_with_mask(by_word, by_word.is_null(), others)
+    ids = Ragged.from_binary(by_word.take(indices.values), np.int32).merge_rows(indices.offsets)
+    score = model.log_probabilities(ids.append_to_rows(tokenizer.vocabulary_size)).sums()
+
     is_frequent = counts[tokens.values] > 0
     known, rare = tokens.where(is_frequent), tokens.where(~is_frequent)
     rare_words = vocabulary.take(rare.values)
