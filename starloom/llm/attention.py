@@ -9,7 +9,7 @@ only, and the rest are each predicted there and nowhere else.
 
 import math
 from collections import namedtuple
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from types import SimpleNamespace
@@ -24,6 +24,8 @@ _LOGIT_LIMIT = 35.0
 # The arrays for this many windows stay in a processor's cache.
 _CACHED_WINDOWS = 128
 _MOST_LOGITS = 1 << 18
+# The gradient of fewer windows is too noisy to step by.
+_LEAST_BATCH = 32
 # NumPy compares with an array of zeros several times faster than with the number.
 _zeros = lru_cache(maxsize=4)(np.zeros)
 
@@ -127,9 +129,10 @@ class AttentionModel:
             found += self._pick_token(states[: len(wanted)], wanted, weights)[0]
         return Ragged(totals[targets != NO_TOKEN], texts.offsets)
 
-    def descend(self, windows: np.ndarray, rates: tuple[float, float], batch: int = 96) -> None:
+    def descend(self, windows: np.ndarray, rates: Sequence[float], steps: int) -> None:
         """One pass of Adam over ``windows``, at a rate that moves from the first to the second."""
         mean, square = np.zeros((2, len(self.parameters)), self.parameters.dtype)
+        batch = max(-(-len(windows) // steps), _LEAST_BATCH)
         firsts = range(0, len(windows), batch)
         for step, (first, rate) in enumerate(zip(firsts, np.linspace(*rates, len(firsts))), 1):
             slope = self.gradient(windows[first : first + batch])

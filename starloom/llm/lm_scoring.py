@@ -3,8 +3,8 @@
 A text is its words, with A-Z lower-cased, and then one end. The `AttentionModel` reads the words'
 subword ids. A unigram model over whole words gives a baseline to hold its scores against.
 
-Words and subwords are counted over all training documents. Gradient descent runs in rounds: each
-task takes the current model through one bounded shard of windows, and the results are averaged.
+Both learn from every token of every training document. Gradient descent runs in rounds: each task
+takes the current model through one shard of a bounded size, and the results are averaged.
 """
 
 import math
@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from starloom.llm.attention import Architecture, AttentionModel
 from starloom.llm.bpe import ENCODING_SLICE_BYTES, Tokenizer, load_tokenizer
-from starloom.llm.ragged import Ragged, offsets_of, ranges, whole
+from starloom.llm.ragged import Ragged, whole
 from starloom.llm.tasks import Batches, ids_and_texts, map_batches, slices, stage
-from starloom.llm.words import Words, scramble
+from starloom.llm.words import Words
 from starloom.operators.lookup import lookup
 
 # Words are kept with the space before them, so the end of a text can be the empty word.
 _END = b""
-_PASSAGE_WORDS = 64
 # A task adds up its word counts until it holds this many.
 _COUNTS_AT_ONCE = 1_000_000
 
@@ -38,26 +37,23 @@ _SCORED = (
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long gradient descent runs.
+    """Gradient descent goes through all text ``epochs`` times, each time in ``rounds`` parts.
 
-    It sees ``epochs`` times the words of the corpus, in passages drawn evenly from all documents.
-    A small corpus is gone through more often, up to ``max_epochs``, to reach ``min_words``.
+    A task takes about ``shard_tokens`` words in at most ``steps`` steps. The learning rate falls
+    from ``rate`` to a twentieth of it.
     """
 
-    epochs: float = 1 / 32
-    min_words: int = 1_000_000
-    max_epochs: float = 4
+    epochs: int = 1
     rounds: int = 4
-    shard_windows: int = 40_000
+    shard_tokens: int = 1_000_000
+    steps: int = 400
     rate: float = 0.02
 
-    def epochs_for(self, words: int) -> float:
-        return max(self.epochs, min(self.max_epochs, self.min_words / max(words, 1)))
-
 
 class LanguageScorer:
     """Both models, learnt from all rows of ``docs``. Null and blank texts are an end alone.
 
+    A repeated row counts each time in the word counts, and once in gradient descent.
     The ``frequent_words`` commonest counts are broadcast and all others are joined, which affects
     only the speed. Without any training text, the models are uniform.
     """
@@ -83,8 +79,8 @@ class LanguageScorer:
         self._frequent = self._most_frequent(frequent_words)
 
         self.model = AttentionModel(_count_subwords(self._counts, self._tokenizer), architecture)
-        epochs = schedule.epochs_for(self.train_tokens)
-        _train(self.model, _draw_windows(texts, self._tokenizer, self.model, epochs), schedule)
+        shards = self.train_tokens // (schedule.rounds * schedule.shard_tokens) + 1
+        _train(self.model, texts, self._tokenizer, shards, schedule)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for every row of ``docs``, repeated or not, with its ``doc_id`` as it is and:
@@ -166,65 +162,43 @@ def _count_subwords(word_counts: DataFrame, tokenizer: Broadcast) -> np.ndarray:
     return _summed(map_batches(word_counts, count, "index long, value long"), end + 1)
 
 
-def _draw_windows(
-    texts: DataFrame, tokenizer: Broadcast, model: AttentionModel, epochs: float
+def _train(
+    model: AttentionModel, texts: DataFrame, tokenizer: Broadcast, shards: int, schedule: Schedule
+) -> None:
+    """Documents are dealt by hash, so the model does not depend on how they were partitioned."""
+    rates = np.linspace(schedule.rate, schedule.rate / 20, schedule.epochs * schedule.rounds + 1)
+    for number, both_rates in enumerate(zip(rates, rates[1:])):
+        epoch, part = divmod(number, schedule.rounds)
+        placed = texts.withColumn("place", F.xxhash64(F.lit(epoch), "doc_id", "text"))
+        dealt = placed.withColumn("shard", F.pmod("place", F.lit(schedule.rounds * shards)))
+        share = dealt.where(F.col("shard") % schedule.rounds == part).distinct()
+        changes = _descend_by_shard(share, model, tokenizer, both_rates, schedule.steps)
+        model.parameters += _summed(changes, len(model.parameters)) / shards
+
+
+def _descend_by_shard(
+    dealt: DataFrame, model: AttentionModel, tokenizer: Broadcast, rates: tuple, steps: int
 ) -> DataFrame:
-    """The windows of passages drawn by hash, each with a random number that places it."""
-
-    def draw(batches: Batches) -> Batches:
-        for batch in slices(batches, size=ENCODING_SLICE_BYTES):
-            spaced, bounds = _lower_words(batch)
-            passages = np.diff(bounds) // _PASSAGE_WORDS + 1
-            owner = np.repeat(np.arange(len(batch)), passages)
-            number = ranges(np.zeros_like(passages), passages)
-            first = bounds[owner] + number * _PASSAGE_WORDS
-            size = np.minimum(bounds[owner + 1] - first, _PASSAGE_WORDS)
-            draws = (batch["seed"].to_numpy()[owner] + number).view(np.uint64)
-            for epoch in range(math.ceil(epochs)):
-                draws = scramble(draws)
-                chosen = np.flatnonzero(draws / 2.0**64 < epochs - epoch)
-                words = spaced.take(ranges(first[chosen], size[chosen])).to_binary()
-                ids = tokenizer.value.encode(words).merge_rows(offsets_of(size[chosen]))
-                ids = ids.append_to_rows(tokenizer.value.vocabulary_size)
-                # Only a text's last passage is short, and only that keeps its end.
-                is_real = np.ones(len(ids.values), bool)
-                is_real[ids.offsets[1:] - 1] = size[chosen] < _PASSAGE_WORDS
-                ids = ids.where(is_real)
-                counts = -(-ids.lengths // model.shape.stride)
-                places = scramble(ranges(draws[chosen].view(np.int64) + 1, counts).view(np.uint64))
-                windows = Ragged.from_matrix(model.windows(ids)).to_binary()
-                yield pa.record_batch({"place": places.view(np.int64), "window": windows})
-
-    seeded = texts.select(F.xxhash64("doc_id", "text").alias("seed"), "text")
-    return stage(map_batches(seeded, draw, "place long, window binary").distinct())
-
-
-def _train(model: AttentionModel, windows: DataFrame, schedule: Schedule) -> None:
-    shards = windows.count() // (schedule.rounds * schedule.shard_windows) + 1
-    dealt = windows.withColumn("shard", F.pmod("place", F.lit(schedule.rounds * shards)))
-    rates = np.linspace(schedule.rate, schedule.rate / 20, schedule.rounds + 1)
-    for number in range(schedule.rounds):
-        share = dealt.where(F.col("shard") % schedule.rounds == number)
-        model.parameters += _mean_step(model, share, shards, (rates[number], rates[number + 1]))
-
-
-def _mean_step(
-    model: AttentionModel, dealt: DataFrame, shards: int, rates: tuple[float, float]
-) -> np.ndarray:
+    """How far each shard moves each parameter."""
+
     def descend(shard: pa.Table) -> pa.Table:
-        windows = Ragged.from_binary(shard.sort_by("place")["window"], np.int32)
+        windows = []
+        for batch in slices(shard.sort_by("place").to_batches(), size=ENCODING_SLICE_BYTES):
+            vocabulary, indices = _lower_words(batch).distinct()
+            ids = tokenizer.value.encode(vocabulary).take(indices.values)
+            ended = ids.merge_rows(indices.offsets).append_to_rows(tokenizer.value.vocabulary_size)
+            windows.append(model.windows(ended))
         own = deepcopy(model)
-        own.descend(windows.values.reshape(len(shard), -1), rates)
-        step = own.parameters - model.parameters
-        return pa.table({"index": np.arange(len(step)), "value": step})
+        own.descend(np.random.default_rng(0).permutation(np.concatenate(windows)), rates, steps)
+        change = own.parameters - model.parameters
+        return pa.table({"index": np.arange(len(change)), "value": change})
 
-    steps = dealt.groupBy("shard").applyInArrow(descend, "index long, value float")
-    return _summed(steps, len(model.parameters)) / shards
+    return dealt.groupBy("shard").applyInArrow(descend, "index long, value float")
 
 
 def _summed(parts: DataFrame, size: int) -> np.ndarray:
     """Add up rows of ``index`` and ``value`` into an array of a fixed size."""
-    indices, sums = parts.groupBy("index").sum("value").toArrow().columns
+    indices, sums = stage(parts.groupBy("index").sum("value")).toArrow().columns
     totals = np.zeros(size)
     totals[indices.to_numpy()] = sums.to_numpy()
     return totals

@@ -75,7 +75,7 @@ def test_a_token_affects_only_its_window_and_the_overlap_into_the_next():
 def test_the_model_learns_word_order_from_several_shards(spark):
     random, cycle = Random(0), "one two three four five six seven eight nine ten".split() * 9
     training = [(n, " ".join(cycle[n % 10 :][: 40 + n % 30])) for n in range(200)]
-    schedule = Schedule(rounds=2, shard_windows=1_000)
+    schedule = Schedule(epochs=2, rounds=2, shard_tokens=3_000)
     scorer = LanguageScorer(documents(spark, training), vocabulary_path(), schedule=schedule)
     unseen = [(1, " ".join(cycle[:80])), (2, " ".join(random.sample(cycle[:80], 80)))]
     ordered, shuffled = scorer.score(documents(spark, unseen)).orderBy("doc_id").collect()
@@ -85,7 +85,7 @@ def test_the_model_learns_word_order_from_several_shards(spark):
 
 @pytest.mark.parametrize("training", [awkward_rows()[3:], []], ids=["awkward", "empty"])
 def test_word_counts_are_exact_for_rare_words_too(spark, training):
-    schedule = Schedule(rounds=1, min_words=2_000)
+    schedule = Schedule(rounds=1)
     scorer = LanguageScorer(
         documents(spark, training), vocabulary_path(), schedule=schedule, frequent_words=20
     )
