@@ -1,7 +1,5 @@
 """Labelled samples for a `SecretModel`, for corpora that come without any."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +21,6 @@ CODE_WORDS = """
     session set settings size source start state static status storage stream string system table
     test thread timeout token transaction type update user utils validate value version view window
 """.split()
-# Rulers and placeholders, such as -------- and xxxxxxxx, repeat one of these.
-_FILLERS = string.ascii_letters + string.digits + "+/_-" * 4
 
 
 def samples_from_corpus(
@@ -67,13 +63,11 @@ def _labelled(sample: Column, is_random: bool) -> Column:
 
 def _identifiers(phrase: Column) -> list[Column]:
     number = F.pmod(F.hash(phrase), F.lit(10_000)).cast("string")
-    filler = F.substring(F.lit(_FILLERS), F.pmod(F.hash(phrase), F.lit(len(_FILLERS))) + 1, 1)
     return [
         F.translate(F.initcap(phrase), " ", ""),
         F.translate(F.lower(phrase), " ", "_"),
         F.translate(F.upper(phrase), " ", "_"),
         F.concat_ws("-", F.translate(F.lower(phrase), " ", "-"), number, F.right(number, F.lit(2))),
-        F.repeat(filler, 8),
         F.concat_ws("/", number, F.translate(phrase, " ", "/")),
     ]
 

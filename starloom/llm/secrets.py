@@ -77,7 +77,9 @@ class SecretModel:
         for is_random, pair, count in counted.collect():
             counts[bool(is_random)][pair] = count
         random, ordinary = _transitions(counts[True]), _transitions(counts[False])
-        return cls({pair: math.log(random[pair] / ordinary[pair]) for pair in random})
+        ratios = {pair: math.log(random[pair] / ordinary[pair]) for pair in random}
+        # A first-order chain would add up a long run of one character as evidence of randomness.
+        return cls(ratios | {a + a: min(ratios[a + a], 0) for a in _ALPHABET})
 
     def log_ratio(self, candidate: Column) -> Column:
         """The log-likelihood ratio of a string of key characters; positive means random."""

@@ -75,7 +75,7 @@ def test_unseen_random_strings_are_told_from_unseen_identifiers(spark, model):
     identifiers = """
         calculateMonthlyInterestRate MAXIMUM_RECURSION_DEPTH internationalization
         docs/getting-started/installation test_parses_nested_brackets annual-report-2023-final
-        XMLHttpRequestUpload Donaudampfschifffahrt ---------------- aaaaaaaaaaaaaaaaaaah
+        XMLHttpRequestUpload Donaudampfschifffahrt ---------------- nooooooooooooooooooo
     """.split()
     texts = [f"see {each}, then" for each in keys + identifiers]
     scanned = scan_secrets(documents(spark, enumerate(texts)), model)
