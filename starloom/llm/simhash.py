@@ -101,15 +101,16 @@ def drop_near_duplicates(
     rows = ids_and_texts(docs, id_column, text_column, F.struct("*").alias("row"))
     prints = _staged_fingerprints(rows, shingle_words)
     # The checksum of the text tells apart rows that share an id or have none.
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "checksum")
-    firsts = _with_roots(prints, F.min(identity), radius).groupBy("root").agg(F.min("least"))
-    copies = Window.partitionBy("identity").orderBy("doc_id")
+    identity = ["doc_id IS NULL AS unnamed", "coalesce(doc_id, 0) AS id", "checksum"]
+    least = F.min(F.struct(*map(F.expr, identity)))
+    firsts = _with_roots(prints, least, radius).groupBy("root").agg(F.min("least").alias("first"))
+    firsts = firsts.select("first.*")
     return (
         rows.withColumn("checksum", F.xxhash64("text"))
-        .select("row", "doc_id", identity.alias("identity"))
-        .withColumn("copy", F.row_number().over(copies))
+        .selectExpr("row", *identity)
+        .withColumn("copy", F.row_number().over(Window.partitionBy(firsts.columns).orderBy("id")))
         .where("copy = 1")
-        .join(firsts.toDF("root", "identity"), "identity", "left_semi")
+        .join(firsts, firsts.columns, "left_semi")
         .select("row.*")
     )
 
