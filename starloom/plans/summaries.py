@@ -21,7 +21,7 @@ def refresh_summary(
 ) -> Version:
     """Bring ``order_count`` and ``sums`` per group up to the current version of ``detail``.
 
-    Only the detail files that changed since the last refresh are read: rows that left them are
+    Only the key ranges that changed since the last refresh are read: rows that left them are
     subtracted and rows that came are added, so a corrected order leaves its old group. The summary
     records the version it reflects, so nothing is counted twice. Null terms count as 0.
     """
