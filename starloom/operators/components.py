@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import lookup
-from starloom.scratch import materialize
+from starloom.scratch import LoopState
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -16,10 +16,11 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     That least node is named ``root``. Roots themselves and unlinked nodes get no row.
     """
-    ends = links.toDF("a", "b").where("a <> b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    ends, state = links.toDF("a", "b").where("a <> b"), LoopState()
+    edges = ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = state.replace(edges.distinct())
     while True:
-        stepped = materialize(_small_star(materialize(_large_star(edges))))
+        stepped = state.replace(_small_star(state.replace(_large_star(edges))))
         edges = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
             return edges.toDF("node", "root")

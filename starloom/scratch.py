@@ -29,18 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), label)
+    return files.TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes in the block when the block ends."""
-    with files.folder_for_now(spark, shared_folder(spark), "step") as folder:
-        outer = _step_folder.set(folder)
-        try:
-            yield
-        finally:
-            _step_folder.reset(outer)
+    folder = files.TemporaryFolder(spark, shared_folder(spark), "step")
+    outer = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -52,5 +53,26 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark, step = rows.sparkSession, _step_folder.get()
     folder = f"{step}/{uuid4().hex}" if step else scratch_folder(spark, "stage")
+    return _written(rows, folder, compression)
+
+
+class LoopState:
+    """The scratch table of a loop in which each round reads only the round before it."""
+
+    def __init__(self) -> None:
+        self._folder: files.TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then remove the earlier state, whose scans no longer work."""
+        spark = rows.sparkSession
+        folder = files.TemporaryFolder(spark, _step_folder.get() or shared_folder(spark), "round")
+        state = _written(rows, folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return state
+
+
+def _written(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     rows.write.mode("append").parquet(folder, compression=compression)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

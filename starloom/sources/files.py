@@ -1,8 +1,7 @@
 """Small-file and folder access on any file system that Spark can read."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -66,27 +65,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"Cannot move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder under a new, random name, and have it removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder made under a new, random name. It is removed when the application ends."""
 
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
 
-@contextmanager
-def folder_for_now(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Make a folder under a new, random name, and remove it when the block ends."""
-    path = make_temporary_folder(spark, parent, label)
-    try:
-        yield path
-    finally:
-        system, location = _locate(spark, path)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+    def remove(self) -> None:
+        """Remove it now."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)
 
 
+@lru_cache(maxsize=8)
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

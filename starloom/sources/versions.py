@@ -77,24 +77,27 @@ class Version:
         return replace(self, marks=self.marks | positions, origins=self.origins | origins)
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionRecords:
     """A folder of JSON files named ``0.json``, ``1.json`` and so on, without gaps."""
 
     spark: SparkSession
     folder: str
+    _last_seen: Version = field(default_factory=Version, init=False)
 
     def newest(self) -> Version:
-        """Found by doubling and halving, so a long history is never listed."""
+        """Found by doubling and halving from the last one seen, so no history is ever listed."""
+        seen = self._last_seen
 
-        def is_missing(number: int) -> bool:
-            return not files.exists(self.spark, f"{self.folder}/{number}.json")
+        def is_missing(ahead: int) -> bool:
+            return not files.exists(self.spark, f"{self.folder}/{seen.number + ahead}.json")
 
         beyond = 1
         while not is_missing(beyond):
             beyond *= 2
-        count = bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing)
-        return self.get(count - 1) if count else Version()
+        if newer := bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing):
+            self._last_seen = seen = self.get(seen.number + newer)
+        return seen
 
     def get(self, number: int) -> Version:
         return Version(**json.loads(files.read_text(self.spark, f"{self.folder}/{number}.json")))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.shapes import SchemaConflict
-from starloom.scratch import materialize, scratch_step, shared_folder
+from starloom.scratch import LoopState, materialize, scratch_step, shared_folder
 from starloom.sources.tables import SIGN, NoSuchVersion, VersionedTable
-from starloom.sources.versions import Mark
+from starloom.sources.versions import Mark, Version, VersionRecords
 from starloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame, rows_of, settings, stops_at_write
 
@@ -261,6 +261,24 @@ def test_a_step_removes_its_own_scratch_tables(spark):
     assert lasting.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_round(spark):
+    loop, state, uris = LoopState(), spark.range(3, numPartitions=1), []
+    for _ in range(3):
+        state = loop.replace(state.selectExpr("2 * id AS id"))
+        uris += state.inputFiles()
+    assert [Path(urlparse(uri).path).exists() for uri in uris] == [False, False, True]
+    assert_rows(state, [(0,), (8,), (16,)])
+
+
+def test_a_reader_catches_up_with_any_number_of_new_versions(spark, tmp_path):
+    reader, writer = (VersionRecords(spark, str(tmp_path)) for _ in range(2))
+    newest = Version()
+    for writes in (0, 1, 0, 2, 3, 4, 7):
+        for _ in range(writes):
+            newest = writer.publish(newest, after=newest)
+        assert reader.newest() == VersionRecords(spark, str(tmp_path)).newest() == newest
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     [path] = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
