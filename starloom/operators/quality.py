@@ -1,9 +1,9 @@
 """Row-level rules, and the checks that guard a fact table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.names import quoted
@@ -143,16 +143,33 @@ def inspection_of(tally: DataFrame) -> Inspection:
     """The totals of a `tally_facts`."""
     keys = tally.drop("measure", "row_count").columns
     subject = F.coalesce("measure", *[F.when(F.isnotnull(key), key) for key in keys])
-    found = dict(tally.groupBy(subject).sum("row_count").collect())
-    return Inspection(
-        input_rows=found.pop("input_rows", 0),
-        valid_rows=found.pop("valid_rows", 0),
-        unresolved={key: found.pop(key, 0) for key in keys},
-        issues={issue: count for issue, count in sorted(found.items()) if count},
-    )
+    return _inspection(dict(tally.groupBy(subject).sum("row_count").collect()), keys)
+
+
+def inspect_on_write(
+    tally: DataFrame, rules: Sequence[Rule], write: Callable[[DataFrame], object]
+) -> Inspection:
+    """Like `inspection_of`, but added up while ``write`` stores the tally."""
+    keys, seen = tally.drop("measure", "row_count").columns, Observation()
+    measures = ["input_rows", "valid_rows", *[rule.issue for rule in rules]]
+    subjects = {name: F.col("measure") == name for name in measures}
+    subjects |= {key: F.isnotnull(key) for key in keys}
+    count = F.col("row_count")
+    totals = [F.sum(F.when(is_about, count)).alias(name) for name, is_about in subjects.items()]
+    write(tally.observe(seen, *totals))
+    return _inspection({name: total or 0 for name, total in seen.get.items()}, keys)
 
 
 def enforce_gate(inspection: Inspection, limit: float = UNRESOLVED_LIMIT) -> None:
     """Raise if more than ``limit`` of the lookups miss. Exactly the limit passes."""
     if inspection.unresolved_ratio > limit:
         raise TooManyUnresolvedKeys(inspection, limit)
+
+
+def _inspection(totals: dict[str, int], keys: Sequence[str]) -> Inspection:
+    return Inspection(
+        input_rows=totals.pop("input_rows", 0),
+        valid_rows=totals.pop("valid_rows", 0),
+        unresolved={key: totals.pop(key, 0) for key in keys},
+        issues={issue: count for issue, count in sorted(totals.items()) if count},
+    )

@@ -121,26 +121,31 @@ def load_entities(
     now: datetime | None = None,
     append_silver: bool = False,
 ) -> None:
-    """Take each entity, side by side, through bronze and silver to its dimension if it has one."""
+    """Take each entity, side by side, through bronze to silver and to its dimension, if any."""
     now = load_clock(now)
 
-    def load(entity: Entity) -> None:
+    def load_silver(entity: Entity) -> None:
         bronze, silver = warehouse.bronze(entity.name), warehouse.silver(entity.plural)
-        added = ingest_entity(landing, warehouse, entity, now=now)
-        if not bronze.exists():
-            log.warning("No files have landed in %s/%s yet", landing, entity.name)
-            return
-        log.info("%d new rows in %s", added, bronze.location)
         landed, mark = pending_rows(bronze, silver)
         if append_silver:
             silver.append(entity.silver(landed), mark=mark)
         else:
             publish_silver(warehouse, entity, bronze.read(), mark)
-        if entity.dimension:
-            table = dimension_table(warehouse, entity)
-            landed, mark = pending_rows(bronze, table)
-            cleaned = entity.clean(landed)
-            load_dimension(table, entity.dimension, cleaned, F.col(INGESTED_AT), mark=mark)
+
+    def load_members(entity: Entity) -> None:
+        table = dimension_table(warehouse, entity)
+        landed, mark = pending_rows(warehouse.bronze(entity.name), table)
+        load_dimension(table, entity.dimension, entity.clean(landed), F.col(INGESTED_AT), mark=mark)
+
+    def load(entity: Entity) -> None:
+        added = ingest_entity(landing, warehouse, entity, now=now)
+        bronze = warehouse.bronze(entity.name)
+        if not bronze.exists():
+            log.warning("No files have landed in %s/%s yet", landing, entity.name)
+            return
+        log.info("%d new rows in %s", added, bronze.location)
+        steps = [load_silver, load_members] if entity.dimension else [load_silver]
+        for_each(warehouse.spark, lambda step: step(entity), steps)
 
     for_each(warehouse.spark, load, entities)
 

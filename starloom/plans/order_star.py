@@ -6,7 +6,8 @@ stores no natural keys, so `repair_fact_keys` needs the order rows to fill in nu
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from starloom.operators.quality import (
     Inspection,
     enforce_gate,
     failing_rows,
+    inspect_on_write,
     inspection_of,
     passes,
     tally_facts,
@@ -135,9 +137,10 @@ def inspect_orders_so_far(
 
     ``tally`` holds the running counts, and so also lists the members that orders are waiting for.
     """
-    earlier = tally.read() if tally.exists() else None
-    tally.overwrite(_tally(new_orders, members, earlier), mark=marks)
-    return _logged(inspection_of(tally.read()))
+    if tally.current().has_reached(marks):
+        return _logged(inspection_of(tally.read()))
+    counts = _tally(new_orders, members, tally.read() if tally.exists() else None)
+    return _logged(inspect_on_write(counts, ORDER_RULES, partial(tally.overwrite, mark=marks)))
 
 
 def resolve_orders(orders: DataFrame, members: Members, as_of: str | None = None) -> DataFrame:
@@ -201,9 +204,9 @@ def advance_and_repair_fact(
     if waiting.exists():
         orders = orders.unionByName(waiting.read(), allowMissingColumns=True)
     with scratch_step(fact.spark):
-        rows = materialize(resolve_orders(orders, members))
-        improved = rows.where(_null_keys(members) < F.col(NULL_KEYS)).drop(NULL_KEYS)
-        _store_if_newer(fact, improved, members, marks)
+        is_improved = _null_keys(members) < F.col(NULL_KEYS)
+        rows, within = fact.ranges(ORDERS.key).stage(resolve_orders(orders, members), is_improved)
+        _store_if_newer(fact, rows.where(is_improved).drop(NULL_KEYS), members, marks, within)
         waiting.overwrite(still_waiting(rows, members), mark=marks)
 
 
@@ -274,13 +277,20 @@ def _logged(inspection: Inspection) -> Inspection:
     return inspection
 
 
-def _store_if_newer(fact: VersionedTable, rows: DataFrame, members: Members, marks: Marks) -> None:
+def _store_if_newer(
+    fact: VersionedTable,
+    rows: DataFrame,
+    members: Members,
+    marks: Marks,
+    within: Sequence[int] | None = None,
+) -> None:
     rows = set_aside(rows, *natural_keys(members))
     newer_by = precedence(rows.columns, [ORDERS.key], arrival_order(rows))
     fact.rewrite(
         rows,
         ORDERS.key,
         lambda stored, offered: upsert_rows(stored, offered, [ORDERS.key], newer_by=newer_by),
+        within=within,
         mark=marks,
     )
 

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from starloom.functions.names import quoted
+from starloom.scratch import materialize
 
 RANGE = "_range"
 RANGE_WIDTH = 1 << 20
@@ -35,3 +36,9 @@ class KeyRanges:
             return F.lit(-1)
         number = F.call_function("div", key.cast("bigint"), F.lit(self.width).cast("bigint"))
         return F.coalesce(F.pmod(number, F.lit(_RANGES)), F.lit(-1))
+
+    def stage(self, rows: DataFrame, only: Column | None = None) -> tuple[DataFrame, list[int]]:
+        """Materialize ``rows``, and note on the way the ranges of all, or of ``only`` some."""
+        seen, number = Observation(), self.of(rows)
+        numbers = F.collect_set(number if only is None else F.when(only, number))
+        return materialize(rows.observe(seen, numbers.alias("ranges"))), seen.get["ranges"]

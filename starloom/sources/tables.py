@@ -25,7 +25,7 @@ from starloom.operators import changes
 from starloom.operators.changes import ACTION, DELETED, INSERTED, KEPT, UPDATED
 from starloom.operators.latest import latest_per_key
 from starloom.operators.shapes import cast_to, empty_like, widen
-from starloom.scratch import materialize, scratch_step
+from starloom.scratch import scratch_step
 from starloom.sources import files
 from starloom.sources.ranges import RANGE, RANGE_WIDTH, KeyRanges
 from starloom.sources.versions import Marks, Version, VersionRecords
@@ -206,20 +206,24 @@ class VersionedTable:
         *,
         schema: StructType | None = None,
         check: Callable[[DataFrame, DataFrame], None] | None = None,
+        within: Sequence[int] | None = None,
         mark: Marks = None,
     ) -> Version:
         """Replace the ranges in which ``source`` has a ``key`` with ``change(stored, source)``.
 
         The change returns `ACTION` and the table's columns, widened by ``schema`` or else by those
         of the source. ``check`` gets those ranges as they were and as they have been written, and
-        can raise to keep the version from being published.
+        can raise to keep the version from being published. A source that has been through
+        `KeyRanges.stage` is not staged again if the ranges it lies ``within`` are given.
         """
         base = self.current()
         if base.has_reached(mark):
             return base
         ranges = self._ranges(base, key)
         with scratch_step(self.spark):
-            source, touched = self._stage(base, source, ranges)
+            if within is None:
+                source, within = ranges.stage(source)
+            touched = _parts_within(base, ranges, within)
             stored = self._scan(widen(base.schema, schema or source.schema), touched)
             new = self._write(base, change(stored, source), ranges, replacing=touched)
         if check:
@@ -229,9 +233,15 @@ class VersionedTable:
     def beside(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """``rows``, computed once, and the stored rows of the ranges that they have a key in."""
         base = self.current()
-        rows, touched = self._stage(base, rows, self._ranges(base, key))
+        ranges = self._ranges(base, key)
+        rows, numbers = ranges.stage(rows)
+        touched = _parts_within(base, ranges, numbers)
         return rows, self._scan(widen(base.schema, rows.schema), touched)
 
+    def ranges(self, key: str) -> KeyRanges:
+        """The ranges by which the next write on ``key`` divides the rows."""
+        return self._ranges(self.current(), key)
+
     def drop(self) -> None:
         """Forget the table's rows, schema, marks and stream progress, if it exists.
 
@@ -258,17 +268,6 @@ class VersionedTable:
         is_same_key = base.ranges and base.ranges["key"] == key.lower()
         return KeyRanges(key.lower(), base.ranges["width"] if is_same_key else self._range_width)
 
-    def _stage(self, base: Version, rows: DataFrame, ranges: KeyRanges) -> tuple[DataFrame, set]:
-        """Materialize ``rows``, and note on the way which folders may hold their keys."""
-        seen = Observation()
-        rows = materialize(rows.observe(seen, F.collect_set(ranges.of(rows)).alias("ranges")))
-        if base.ranges not in (None, asdict(ranges)):
-            return rows, set(base.parts)
-        numbers = set(map(str, seen.get["ranges"]))
-        # A folder that is not divided may hold any key.
-        undivided = {part for part in base.parts if numbers and "=" not in part}
-        return rows, undivided | {part for part in base.parts if part.partition("=")[2] in numbers}
-
     def _change_where(
         self, condition: Column, action: str, assignments: Mapping[str, Column]
     ) -> Version:
@@ -321,3 +320,12 @@ class VersionedTable:
     def _publish(self, new: Version, operation: str, mark: Marks = None) -> Version:
         """``new`` still has the number and time of the version that it was made from."""
         return self._records.publish(replace(new, operation=operation).reaching(mark), after=new)
+
+
+def _parts_within(version: Version, ranges: KeyRanges, numbers: Iterable[int]) -> set[str]:
+    """The folders that may hold keys of some ranges. One that is not divided may hold any key."""
+    if version.ranges not in (None, asdict(ranges)):
+        return set(version.parts)
+    wanted = set(map(str, numbers))
+    undivided = {part for part in version.parts if wanted and "=" not in part}
+    return undivided | {part for part in version.parts if part.partition("=")[2] in wanted}
