@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.ragged import Ragged, offsets_of, run_starts
-from starloom.llm.tasks import Batches, map_batches, stage
+from starloom.llm.tasks import Batches, map_batches, stage_round
 from starloom.llm.words import scramble
+from starloom.scratch import LoopState
 
 _GRAPH = "node long, code binary, neighbours array<long>, cosines array<float>, gained long"
 _REQUESTS = "block long, nodes binary, sender long"
@@ -66,10 +67,12 @@ class Descent:
 
     def links(self, nodes: DataFrame) -> DataFrame:
         """From rows of ``node`` and ``vector``: each ``node`` with its ``links``."""
-        graph = stage(map_batches(nodes, self._random_graph, _GRAPH))
+        loop = LoopState()
+        graph = stage_round(map_batches(nodes, self._random_graph, _GRAPH), loop)
         for _ in range(self.max_rounds):
             progress = Observation()
-            graph = stage(self._improved(graph).observe(progress, F.sum("gained").alias("gained")))
+            improved = self._improved(graph).observe(progress, F.sum("gained").alias("gained"))
+            graph = stage_round(improved, loop)
             gained = progress.get["gained"] or 0
             if gained <= self.tolerance * self.size * self.degree:
                 break

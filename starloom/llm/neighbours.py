@@ -4,8 +4,13 @@ Every query keeps a beam of the best nodes it has met. In each round a join foll
 the nodes that are new in the beam, and the blocks that hold their ends score them, in double
 precision on the original vectors. A query is done when a round leaves the head of its beam as it
 was. Neither the graph nor the vectors are ever gathered in one place.
+
+How wide a beam must be depends on the vectors and grows with their number. So every search holds a
+sample of its queries against brute force, and starts over with a wider beam if it misses too much.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -13,10 +18,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.names import quoted
 from starloom.llm.neighbour_graph import Descent, as_matrix
+from starloom.llm.neighbour_recall import RecallAudit
 from starloom.llm.ragged import Ragged, offsets_of, run_starts
-from starloom.llm.tasks import Batches, map_batches, stage
+from starloom.llm.tasks import Batches, map_batches, stage, stage_round
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
+from starloom.scratch import LoopState
+
+log = logging.getLogger(__name__)
 
 # Sorting by this negated cosine, and then by node, puts the nearest first.
 _BEAM = "array<struct<negated: double, node: long>>"
@@ -49,23 +58,49 @@ class NeighbourIndex:
         size, dimensions = self._nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
         self._descent = Descent(size, dimensions or 1, **options)
         self._links = stage(self._descent.links(self._nodes))
+        self.measured_recall: float | None = None
 
-    def search(self, queries: DataFrame, k: int, *, beam: int = 128) -> DataFrame:
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        *,
+        beam: int = 128,
+        max_beam: int = 4096,
+        least_recall: float = 0.92,
+        audited_queries: int = 512,
+    ) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id, rank, vec_id, score``.
 
         ``queries`` has the columns of the indexed rows. Rows with the query's own id are left out,
-        and a repeated row or query counts once. Ties go to the smaller id, null last. A wider
-        ``beam`` finds more of the true neighbours and takes longer.
+        and a repeated row or query counts once. Ties go to the smaller id, null last.
+
+        A wider ``beam`` finds more of the true neighbours and takes longer. It is doubled until
+        the recall on ``audited_queries`` of the queries reaches ``least_recall``; if ``max_beam``
+        is not enough, a warning is logged. The last figure is left in ``measured_recall``.
         """
         asked = stage(_usable(queries, *self._columns).distinct().toDF("query_id", "vector"))
-        state, width = self._start(asked), max(beam, 4 * (k + 1))
+        start, width, loop = self._start(asked), max(beam, 4 * (k + 1)), LoopState()
+        audit = RecallAudit(start, self._nodes, self._descent.dimensions, k, audited_queries)
+        while True:
+            state = self._walk(start, width, loop)
+            recall = self.measured_recall = audit.recall(state)
+            if recall >= least_recall or width >= max_beam:
+                break
+            width = min(2 * width, max_beam)
+        level = logging.INFO if recall >= least_recall else logging.WARNING
+        log.log(level, "A beam of %d finds %.1f%% of the true neighbours", width, 100 * recall)
+        return self._ranked(asked, state, k)
+
+    def _walk(self, state: DataFrame, width: int, loop: LoopState) -> DataFrame:
+        """Follow the links until the head of every beam stays as it is."""
         offered = state.select("query", F.col("frontier").alias("offered"))
         while True:
-            progress = Observation()
+            progress, still_open = Observation(), F.max(F.size("frontier")).alias("open")
             advanced = self._advance(state, offered, width)
-            state = stage(advanced.observe(progress, F.max(F.size("frontier")).alias("open")))
+            state = stage_round(advanced.observe(progress, still_open), loop)
             if not progress.get["open"]:
-                return self._ranked(asked, state, k)
+                return state
             steps = state.select("query", F.explode("frontier").alias("node"))
             ends = F.flatten(F.collect_list("links")).alias("offered")
             offered = steps.join(self._links, "node").groupBy("query").agg(ends)
@@ -79,6 +114,7 @@ class NeighbourIndex:
             placed.select(
                 F.monotonically_increasing_id().alias("query"),
                 "vector",
+                F.col("node").alias("own"),
                 F.array().cast(_BEAM).alias("beam"),
                 F.array_compact(F.array_append(entries, F.col("node"))).alias("frontier"),
             )

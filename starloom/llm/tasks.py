@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.names import quoted
-from starloom.scratch import materialize, scratch_folder
+from starloom.scratch import LoopState, materialize, scratch_folder
 from starloom.sources import files
 
 # Tasks work through their texts in slices of this size, which bounds their memory.
@@ -52,13 +53,24 @@ def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> I
 
 def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led up to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, compression)
+
+
+def stage_round(rows: DataFrame, loop: LoopState) -> DataFrame:
+    """Like `stage` for a round of a loop, and free the table of the round before it too."""
+    with _freeing_shuffles(rows.sparkSession):
+        return loop.replace(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @cache

@@ -39,6 +39,19 @@ def test_new_queries_find_their_neighbours_across_blocks_and_beside_many_copies(
     assert [row[2] for row in found[:10]] == [0, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
+def test_a_beam_that_misses_too_much_is_widened(spark, caplog):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(1500, 48)).tolist()))
+    asked, expected = frame(spark, VECTORS, rows[:40]), list(brute_force(rows, rows[:40], 5))
+    index = NeighbourIndex(frame(spark, VECTORS, rows), degree=6, max_rounds=1)
+
+    narrow = recall(rows_of(index.search(asked, k=5, beam=24, max_beam=24)), expected)
+    assert index.measured_recall == narrow < 0.8
+    assert "A beam of 24 finds" in caplog.text
+
+    widened = recall(rows_of(index.search(asked, k=5, beam=24, least_recall=0.8)), expected)
+    assert index.measured_recall == widened >= 0.8
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(5, [1, 0]), (2, [2, 0]), (9, [1, 0]), (None, [4, 0]), (4, [0, 1]), (3, [-1, 0])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1]]
@@ -56,6 +69,11 @@ def test_without_candidates_there_are_no_neighbours(spark, rows):
     assert NeighbourIndex(frame(spark, VECTORS, rows)).search(asked, k=5).count() == 0
 
 
+def test_without_queries_there_are_no_neighbours(spark):
+    index = NeighbourIndex(frame(spark, VECTORS, [(1, [1.0, 2.0]), (2, [2.0, 1.0])]))
+    assert index.search(frame(spark, VECTORS, []), k=5).count() == 0
+
+
 def test_the_query_recalls_the_true_neighbours(spark, data_folder):
     folder = str(data_folder / "sf0.1")
     rows = rows_of(queries.read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
