@@ -23,6 +23,7 @@ NO_TOKEN = -1
 _LOGIT_LIMIT = 35.0
 # The arrays for this many windows stay in a processor's cache.
 _CACHED_WINDOWS = 128
+_CACHED_TRAINING_WINDOWS = 40
 _MOST_LOGITS = 1 << 18
 # The gradient of fewer windows is too noisy to step by.
 _LEAST_BATCH = 32
@@ -56,7 +57,9 @@ class Architecture:
         return np.arange(self.overlap, self.span)[:, None] - np.arange(self.span)
 
 
-_Activations = namedtuple("_Activations", "inputs queries keys values odds mixed raised states")
+_Activations = namedtuple(
+    "_Activations", "inputs queries keys values odds sums mixed raised states"
+)
 
 
 class AttentionModel:
@@ -131,50 +134,35 @@ class AttentionModel:
 
     def descend(self, windows: np.ndarray, rates: Sequence[float], steps: int) -> None:
         """One pass of Adam over ``windows``, at a rate that moves from the first to the second."""
-        mean, square = np.zeros((2, len(self.parameters)), self.parameters.dtype)
+        mean, square, spare = np.zeros((3, len(self.parameters)), self.parameters.dtype)
         batch = max(-(-len(windows) // steps), _LEAST_BATCH)
         firsts = range(0, len(windows), batch)
         for step, (first, rate) in enumerate(zip(firsts, np.linspace(*rates, len(firsts))), 1):
             slope = self.gradient(windows[first : first + batch])
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            rate = float(rate) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            self.parameters -= rate * mean / (np.sqrt(square) + 0.05)
+            _blend(square, np.square(slope, out=spare), 0.01)
+            _blend(mean, slope, 0.1)
+            np.sqrt(square, out=spare)
+            spare += 0.05
+            np.divide(mean, spare, out=spare)
+            spare *= float(rate) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            self.parameters -= spare
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the negative log probability of the tokens that ``windows`` predict."""
-        shape, weights, gradient = self.shape, self._prepared(), np.zeros_like(self.parameters)
+        weights, gradient = self._prepared(), np.zeros_like(self.parameters)
         slopes, targets = self._named(gradient), self._targets(windows)
-        inputs, queries, keys, values, odds, mixed, raised, states = self._read(windows, weights)
-        real, d_states = np.flatnonzero(targets != NO_TOKEN), np.zeros_like(states)
-        d_states[real] = sum(
-            pick(states[real], targets[real], weights, slopes)[1]
-            for pick in (self._pick_class, self._pick_token)
-        )
-
-        d_raised = (d_states @ weights.down.T) * (raised > 0)
-        d_mixed = d_states + d_raised @ weights.up.T
-        slopes.down[:], slopes.up[:] = raised.T @ d_states, mixed.T @ d_raised
-        d_heads = self._split_heads(d_mixed.reshape(len(windows), shape.stride, shape.width))
-        attention = odds / _row_sums(odds)[..., None]
-        d_logits = (d_heads @ values.swapaxes(2, 3)) * attention
-        d_logits -= attention * _row_sums(d_logits)[..., None]
-        np.add.at(slopes.by_distance, (slice(None), shape.distances), d_logits.sum(axis=0))
-        d_projected = (
-            d_logits @ keys,
-            d_logits.swapaxes(2, 3) @ queries,
-            attention.swapaxes(2, 3) @ d_heads,
-        )
-        embedded = weights.embedding.take(inputs, axis=0)
-        d_embedded = np.zeros_like(embedded)
-        d_embedded[:, shape.overlap :] = d_mixed.reshape(len(windows), shape.stride, shape.width)
-        for role, d_split in enumerate(d_projected):
-            used, d_rows = slice(-d_split.shape[2], None), self._join_heads(d_split)
-            slopes.projections[role] = embedded[:, used].reshape(-1, shape.width).T @ d_rows
-            d_rows = d_rows @ weights.projections[role].T
-            d_embedded[:, used] += d_rows.reshape(len(windows), -1, shape.width)
-        cells = inputs[:, :, None] * shape.width + np.arange(shape.width)
-        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
+        spans = list(_spans(len(windows), _CACHED_TRAINING_WINDOWS))
+        parts = [self._read(windows[few], weights) for few in spans]
+        states = np.concatenate([part.states for part in parts])
+
+        real = np.flatnonzero(targets != NO_TOKEN)
+        predicting = states.take(real, axis=0), targets.take(real), weights, slopes
+        d_real, d_states = self._pick_class(*predicting)[1], np.zeros_like(states)
+        d_real += self._pick_token(*predicting)[1]
+        d_states[real] = d_real
+        by_window = d_states.reshape(len(windows), -1)
+        for few, part in zip(spans, parts):
+            self._read_back(part, by_window[few].reshape(part.states.shape), weights, slopes)
         return gradient
 
     def _targets(self, windows: np.ndarray) -> np.ndarray:
@@ -197,15 +185,44 @@ class AttentionModel:
         )
         odds = _bounded_exp(queries @ np.ascontiguousarray(keys.swapaxes(2, 3)))
         odds *= weights.causal
-        sums, mixed = _row_sums(odds), np.empty((current.size, shape.width), odds.dtype)
-        np.matmul(odds, values, out=self._split_heads(mixed.reshape(*current.shape, -1)))
+        sums, mixed = _row_sums(odds), self._mix(odds, values)
         mixed *= (1 / sums).swapaxes(1, 2).reshape(-1, shape.heads) @ self._head_columns
         mixed += weights.embedding.take(current.ravel(), axis=0)
         raised = mixed @ weights.up
         np.maximum(raised, _zeros(raised.shape, raised.dtype), out=raised)
         states = raised @ weights.down
         states += mixed
-        return _Activations(inputs, queries, keys, values, odds, mixed, raised, states)
+        return _Activations(inputs, queries, keys, values, odds, sums, mixed, raised, states)
+
+    def _read_back(self, read: _Activations, d_states: np.ndarray, weights, slopes) -> None:
+        """Carry the gradient by the states back through `_read`, and add it to ``slopes``."""
+        shape, count = self.shape, len(read.inputs)
+        d_raised = d_states @ weights.down.T.copy()
+        d_raised *= read.raised > 0
+        d_mixed = d_raised @ weights.up.T.copy()
+        d_mixed += d_states
+        slopes.down += read.raised.T @ d_states
+        slopes.up += read.mixed.T @ d_raised
+
+        d_heads = self._split_heads(d_mixed.reshape(count, shape.stride, shape.width))
+        attention = read.odds * (1 / read.sums)[..., None]
+        d_logits = d_heads @ np.ascontiguousarray(read.values.swapaxes(2, 3))
+        d_logits -= _row_sums(d_logits * attention)[..., None]
+        d_logits *= attention
+        np.add.at(slopes.by_distance, (slice(None), shape.distances), d_logits.sum(axis=0))
+
+        def unproject(role: int, inputs: np.ndarray, d_projected: np.ndarray) -> np.ndarray:
+            slopes.projections[role] += inputs.reshape(-1, shape.width).T @ d_projected
+            return (d_projected @ weights.projections[role].T.copy()).reshape(inputs.shape)
+
+        embedded = weights.embedding.take(read.inputs, axis=0)
+        d_current = unproject(0, embedded[:, shape.overlap :], self._mix(d_logits, read.keys))
+        d_current += d_mixed.reshape(d_current.shape)
+        d_embedded = unproject(1, embedded, self._mix(d_logits.swapaxes(2, 3), read.queries))
+        d_embedded += unproject(2, embedded, self._mix(attention.swapaxes(2, 3), d_heads))
+        d_embedded[:, shape.overlap :] += d_current
+        cells = _cell_numbers(*slopes.embedding.shape).take(read.inputs, axis=0)
+        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
 
     def _pick_class(self, states: np.ndarray, targets: np.ndarray, weights, slopes=None) -> tuple:
         """`_softmax` for the class of each target."""
@@ -236,8 +253,11 @@ class AttentionModel:
     def _split_heads(self, rows: np.ndarray) -> np.ndarray:
         return rows.reshape(*rows.shape[:2], self.shape.heads, -1).swapaxes(1, 2)
 
-    def _join_heads(self, heads: np.ndarray) -> np.ndarray:
-        return heads.swapaxes(1, 2).reshape(-1, self.shape.width)
+    def _mix(self, shares: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """``shares @ heads`` for each window and head, written straight into full-width rows."""
+        rows = np.empty((len(shares), shares.shape[2], self.shape.width), shares.dtype)
+        np.matmul(shares, heads, out=self._split_heads(rows))
+        return rows.reshape(-1, self.shape.width)
 
 
 def _softmax(
@@ -254,11 +274,24 @@ def _softmax(
     logs = np.log(odds.take(right) * priors.take(answers) / sums)
     if slopes is None:
         return logs, None
-    odds *= priors[:, None] / sums
-    odds.ravel()[right] -= 1
-    slopes.outputs[options] += odds @ states
-    slopes.biases[options] += odds.sum(axis=1)
-    return logs, odds.T @ vectors
+    # The gradient by the logits is these odds times the priors, which go into the smaller factors.
+    odds *= 1 / sums
+    odds.ravel()[right] -= 1 / priors.take(answers)
+    slopes.outputs[options] += priors[:, None] * (odds @ states)
+    slopes.biases[options] += priors * _row_sums(odds)
+    return logs, odds.T @ (priors[:, None] * vectors)
+
+
+def _blend(average: np.ndarray, latest: np.ndarray, share: float) -> None:
+    """Move a running average towards ``latest``, which is overwritten."""
+    latest -= average
+    latest *= share
+    average += latest
+
+
+@lru_cache(maxsize=1)
+def _cell_numbers(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
 
 
 def _spans(length: int, size: int) -> Iterator[slice]:

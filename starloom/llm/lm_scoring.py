@@ -170,8 +170,11 @@ def _train(
     for number, both_rates in enumerate(zip(rates, rates[1:])):
         epoch, part = divmod(number, schedule.rounds)
         placed = texts.withColumn("place", F.xxhash64(F.lit(epoch), "doc_id", "text"))
-        dealt = placed.withColumn("shard", F.pmod("place", F.lit(schedule.rounds * shards)))
-        share = dealt.where(F.col("shard") % schedule.rounds == part).distinct()
+        lot = F.pmod("place", F.lit(schedule.rounds * shards))
+        share = placed.where(lot % schedule.rounds == part).distinct()
+        # Placed by number, since hashing would give some tasks several shards and others none.
+        share = share.withColumn("shard", F.floor(lot / schedule.rounds).cast("int"))
+        share = share.repartitionById(shards, "shard")
         changes = _descend_by_shard(share, model, tokenizer, both_rates, schedule.steps)
         model.parameters += _summed(changes, len(model.parameters)) / shards
 
