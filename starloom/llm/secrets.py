@@ -100,14 +100,17 @@ class SecretModel:
         return _let(F.split(F.lit(listed), ",").cast("array<double>"), added_up)
 
 
-def secret_spans(text: Column, model: SecretModel, threshold: float = 8.0) -> Column:
+def secret_spans(
+    text: Column, model: SecretModel, threshold: float = 8.0, *, whole_matches: bool = False
+) -> Column:
     """The ``kind``, ``start`` and ``end`` of the secrets in a text that is not null.
 
     They are sorted by start, and then by kind in the order of `RULES`. Spans of different kinds
     may overlap. A candidate whose log-likelihood ratio exceeds ``threshold`` is added as ``random``
-    unless a rule has found that very span.
+    unless a rule has found that very span. A rule's span is its secret alone, or with
+    ``whole_matches`` also the lead before it, such as ``token = "``.
     """
-    found = [_spans(text, rule, rank) for rank, rule in enumerate(RULES)]
+    found = [_spans(text, rule, rank, whole=whole_matches) for rank, rule in enumerate(RULES)]
     random = _spans(text, CANDIDATES, len(RULES), lambda run: model.log_ratio(run) > threshold)
     kinds = F.lit([rule.kind for rule in (*RULES, CANDIDATES)])
 
@@ -128,6 +131,7 @@ def scan_secrets(
     model: SecretModel,
     *,
     threshold: float = 8.0,
+    whole_matches: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -135,7 +139,7 @@ def scan_secrets(
 
     Null and empty texts have none. See `secret_spans`.
     """
-    spans = secret_spans(text_or_empty(text_column), model, threshold)
+    spans = secret_spans(text_or_empty(text_column), model, threshold, whole_matches=whole_matches)
     return docs.select(F.col(quoted(id_column)).alias("doc_id"), spans.alias("spans"))
 
 
@@ -184,21 +188,31 @@ def _transitions(counts: Counter) -> dict[str, float]:
 
 
 def _spans(
-    text: Column, rule: Rule, rank: int, accept: Callable[[Column], Column] = F.isnotnull
+    text: Column,
+    rule: Rule,
+    rank: int,
+    accept: Callable[[Column], Column] = F.isnotnull,
+    whole: bool = False,
 ) -> Column:
     """Spark reports no positions of matches, so they are summed up from matches and gaps."""
     pattern = F.lit(rule.pattern)
 
     def located(secrets: Column) -> Column:
+        matches = F.regexp_extract_all(text, pattern, 0)
         steps = F.zip_with(
             F.split(text, rule.pattern),
-            F.regexp_extract_all(text, pattern, 0),
+            matches,
             lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0)),
         )
-        spans = F.zip_with(
+        lengths = F.zip_with(
             secrets,
+            matches if whole else secrets,
+            lambda secret, reported: F.when(passes(secret), F.length(reported)),
+        )
+        spans = F.zip_with(
+            lengths,
             F.slice(_scan(steps, lambda a, b: a + b), 2, F.size(secrets)),
-            lambda secret, end: F.when(passes(secret), _span(end - F.length(secret), rank, end)),
+            lambda length, end: F.when(length.isNotNull(), _span(end - length, rank, end)),
         )
         return F.when(F.exists(secrets, passes), F.array_compact(spans)).otherwise(F.array())
 

@@ -24,9 +24,9 @@ FRAGMENTS = ["token", "PassWd", "api_key", "APIKEY", "=", ": ", '"', " ", "\n",
 FRAGMENTS += ["token=", "Q7ZX2M4", "0123abcd", "deadbeef", "hunter2hunter2", "toKen="]
 
 
-def by_rule(text: str | None) -> list[tuple]:
+def by_rule(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -99,8 +99,17 @@ def test_the_query_counts_and_digests_the_spans_found_by_rule(spark, tmp_path, r
     write_file(tmp_path / "documents.parquet", "doc_id long, text string", rows)
     results = queries.secret_findings(spark, str(tmp_path)).collect()
     for (_, text), row in zip(rows, results, strict=True):
-        listed = [":".join(map(str, span)) for span in by_rule(text)]
+        listed = [":".join(map(str, span)) for span in by_rule(text, whole_matches=True)]
         counts = [sum(each.startswith(kind) for each in listed) for kind, *_ in PATTERNS]
         assert [row.n_assign, row.n_access, row.n_hex] == counts
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    rows = [(1, 'é😀 Token = "0123456789abcdef" password = "elevenchars"')]
+    write_file(tmp_path / "documents.parquet", "doc_id long, text string", rows)
+    [row] = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert row.spans == "assign:3:28,hex:12:28"
+    assert row.base_sha256 == hashlib.sha256(b"assign:3:28,hex:12:28").hexdigest()
