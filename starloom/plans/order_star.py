@@ -111,6 +111,7 @@ def load_dimension(
         dimension.offered(silver, latest_by, seen_at),
         dimension.natural_key,
         merge,
+        keeps_others=True,
         schema=dimension.schema(silver.schema),
         mark=mark,
     )
@@ -158,11 +159,13 @@ def upsert_fact(
 
     The rewritten ranges have to pass `verify_fact` before they become part of the table.
     """
-    rows = resolve_orders(orders, members, as_of)
+    rows, upsert = resolve_orders(orders, members, as_of), partial(upsert_rows, on=[ORDERS.key])
     fact.rewrite(
         rows.drop(*raw_columns(orders), *natural_keys(members)),
         ORDERS.key,
-        lambda stored, offered: upsert_rows(stored, offered, [ORDERS.key]),
+        upsert,
+        keeps_others=True,
+        insert=upsert,
         check=verify_fact,
     )
 
@@ -286,12 +289,9 @@ def _store_if_newer(
 ) -> None:
     rows = set_aside(rows, *natural_keys(members))
     newer_by = precedence(rows.columns, [ORDERS.key], arrival_order(rows))
+    upsert = partial(upsert_rows, on=[ORDERS.key], newer_by=newer_by)
     fact.rewrite(
-        rows,
-        ORDERS.key,
-        lambda stored, offered: upsert_rows(stored, offered, [ORDERS.key], newer_by=newer_by),
-        within=within,
-        mark=marks,
+        rows, ORDERS.key, upsert, keeps_others=True, insert=upsert, within=within, mark=marks
     )
 
 

@@ -29,11 +29,19 @@ def rows_per_run(bronze: DataFrame, runs: Sequence[datetime]) -> DataFrame:
 
 
 def id_counts(ids: DataFrame) -> DataFrame:
-    """From rows of ``id`` and ``copies``: the rows and the repeated ids, per all other columns."""
+    """From rows of ``id`` and ``copies``: the rows and the repeated ids, per all other columns.
+
+    Ids are whole numbers. Sixteen neighbours are counted side by side and share a shuffled row.
+    """
     tables = ids.drop("id", "copies").columns
-    per_id = ids.groupBy(*tables, "id").agg(F.sum("copies").alias("copies"))
-    repeated = F.count_if(F.isnotnull("id") & (F.col("copies") > 1)).alias("repeated_ids")
-    return per_id.groupBy(tables).agg(F.sum("copies").alias("row_count"), repeated)
+    counters = [F.expr(f"sum(if(id & 15 = {n}, copies, 0)) AS _id_{n}") for n in range(16)]
+    blocks = ids.groupBy(*tables, F.shiftright("id", 4))
+    counted = blocks.agg(F.sum("copies").alias("copies"), *counters)
+    repeated = F.expr(" + ".join(f"int(_id_{n} > 1)" for n in range(16)))
+    return counted.groupBy(tables).agg(
+        F.sum("copies").alias("row_count"),
+        F.coalesce(F.sum(repeated), F.lit(0)).alias("repeated_ids"),
+    )
 
 
 def column_coverage(bronze: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The codec for whole rows. Bare keys would shrink so far that Spark broadcast too many of them.
+ROW_CODEC = "zstd"
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 

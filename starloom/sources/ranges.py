@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from starloom.functions.names import quoted
-from starloom.scratch import materialize
+from starloom.scratch import ROW_CODEC, materialize
 
 RANGE = "_range"
 RANGE_WIDTH = 1 << 20
@@ -41,4 +41,5 @@ class KeyRanges:
         """Materialize ``rows``, and note on the way the ranges of all, or of ``only`` some."""
         seen, number = Observation(), self.of(rows)
         numbers = F.collect_set(number if only is None else F.when(only, number))
-        return materialize(rows.observe(seen, numbers.alias("ranges"))), seen.get["ranges"]
+        staged = materialize(rows.observe(seen, numbers.alias("ranges")), ROW_CODEC)
+        return staged, seen.get["ranges"]

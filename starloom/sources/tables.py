@@ -14,6 +14,7 @@ ranges that it has keys in. This is an output convention for one writer at a tim
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,13 +25,19 @@ from starloom.functions.names import quoted
 from starloom.operators import changes
 from starloom.operators.changes import ACTION, DELETED, INSERTED, KEPT, UPDATED
 from starloom.operators.latest import latest_per_key
+from starloom.operators.screen import KeyScreen
 from starloom.operators.shapes import cast_to, empty_like, widen
-from starloom.scratch import scratch_step
+from starloom.scratch import ROW_CODEC, scratch_step
 from starloom.sources import files
 from starloom.sources.ranges import RANGE, RANGE_WIDTH, KeyRanges
 from starloom.sources.versions import Marks, Version, VersionRecords
 
 SIGN = "_sign"
+# Each merge can add files to a range. Beyond this many, the next one gathers its rows again.
+MAX_FILES_PER_RANGE = 16
+
+# From stored and offered rows to the rows that replace the stored ones, with their `ACTION`.
+Change = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class NoSuchVersion(LookupError):
@@ -175,6 +182,7 @@ class VersionedTable:
             cast_to(source, self.version().schema) if self.exists() else source,
             on[0],
             lambda stored, offered: changes.merge_rows(stored, offered, on, latest_by),
+            keeps_others=True,
         )
 
     def upsert(
@@ -190,11 +198,13 @@ class VersionedTable:
 
         With ``only_newer`` it must also be later than the stored one. See `changes.upsert_rows`.
         """
-        newer_by = latest_by if only_newer else None
+        upsert = partial(changes.upsert_rows, on=on, newer_by=latest_by if only_newer else None)
         return self.rewrite(
-            latest_per_key(source, on, latest_by),
+            source,
             on[0],
-            lambda stored, offered: changes.upsert_rows(stored, offered, on, newer_by=newer_by),
+            lambda stored, offered: upsert(stored, latest_per_key(offered, on, latest_by)),
+            keeps_others=True,
+            insert=upsert,
             mark=mark,
         )
 
@@ -202,8 +212,10 @@ class VersionedTable:
         self,
         source: DataFrame,
         key: str,
-        change: Callable[[DataFrame, DataFrame], DataFrame],
+        change: Change,
         *,
+        keeps_others: bool = False,
+        insert: Change | None = None,
         schema: StructType | None = None,
         check: Callable[[DataFrame, DataFrame], None] | None = None,
         within: Sequence[int] | None = None,
@@ -215,6 +227,10 @@ class VersionedTable:
         of the source. ``check`` gets those ranges as they were and as they have been written, and
         can raise to keep the version from being published. A source that has been through
         `KeyRanges.stage` is not staged again if the ranges it lies ``within`` are given.
+
+        A change that ``keeps_others`` leaves the stored rows of keys that the source lacks as they
+        are, so those are copied past it without a shuffle. Source rows that share their key with
+        no other row then pass it too, if ``insert`` is given: that gets them and no stored rows.
         """
         base = self.current()
         if base.has_reached(mark):
@@ -225,7 +241,13 @@ class VersionedTable:
                 source, within = ranges.stage(source)
             touched = _parts_within(base, ranges, within)
             stored = self._scan(widen(base.schema, schema or source.schema), touched)
-            new = self._write(base, change(stored, source), ranges, replacing=touched)
+            if keeps_others and (touched or insert not in (None, change)):
+                rows, copied = _change_shared_keys(stored, source, key, change, insert)
+                if not _is_well_divided(base, ranges, touched, stored):
+                    rows, copied = rows.unionByName(copied), None
+            else:
+                rows, copied = change(stored, source), None
+            new = self._write(base, rows, ranges, touched, copied)
         if check:
             check(stored, self._written(new))
         return self._publish(new, "MERGE", mark)
@@ -287,8 +309,12 @@ class VersionedTable:
         rows: DataFrame,
         ranges: KeyRanges | None = None,
         replacing: set[str] | None = None,
+        copied: DataFrame | None = None,
     ) -> Version:
-        """Write a new folder and return ``base`` with it. Rows that replace some have `ACTION`."""
+        """Write a new folder and return ``base`` with it. Rows that replace some have `ACTION`.
+
+        ``copied`` are further rows, which come from files that are divided by ``ranges`` already.
+        """
         name, seen = uuid4().hex, Observation()
         folder, parts = f"{self.location}/data/{name}", [name]
         action = F.lit(INSERTED) if replacing is None else F.col(ACTION)
@@ -296,13 +322,17 @@ class VersionedTable:
         counts = [F.count_if(action == each).alias(each) for each in changes.ACTIONS]
         if ranges:
             rows = rows.withColumn(RANGE, ranges.of(rows)).hint("rebalance", RANGE)
+        if copied is not None:
+            rows = rows.unionByName(copied.withColumn(RANGE, ranges.of(copied)))
         rows = rows.observe(seen, *counts).where(action != DELETED)
         if ranges:
-            rows.write.partitionBy(RANGE).parquet(folder)
+            # The writer sorts by range anyway, and rows in the order of their keys compress better.
+            rows = rows.sortWithinPartitions(RANGE, quoted(ranges.key))
+            rows.write.partitionBy(RANGE).parquet(folder, compression=ROW_CODEC)
             found = files.matching_names(self.spark, f"{files.escape_glob(folder)}/{RANGE}=*")
             parts = [f"{name}/{each}" for each in found]
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=ROW_CODEC)
         inserted, updated, deleted, kept = map(seen.get.get, changes.ACTIONS)
         others = [part for part in base.parts if part not in (replacing or ())]
         return replace(
@@ -322,6 +352,27 @@ class VersionedTable:
         return self._records.publish(replace(new, operation=operation).reaching(mark), after=new)
 
 
+def _change_shared_keys(
+    stored: DataFrame, source: DataFrame, key: str, change: Change, insert: Change | None
+) -> tuple[DataFrame, DataFrame]:
+    """What becomes of the source and the stored rows that it may match; and the other rows."""
+    keys = stored.select(quoted(key)).union(source.select(quoted(key)))
+    shared = KeyScreen.of_repeats(keys, key).staged()
+    matched, others = shared.split(stored)
+    if insert:
+        offered, new = shared.split(source)
+        rows = change(matched, offered).unionByName(insert(stored.limit(0), new))
+    else:
+        rows = change(matched, source)
+    return rows, others.withColumn(ACTION, F.lit(KEPT))
+
+
+def _is_well_divided(version: Version, ranges: KeyRanges, parts: set[str], scan: DataFrame) -> bool:
+    """Whether each of some folders holds one of ``ranges``, and they do so in few files."""
+    is_divided = version.ranges == asdict(ranges) and all("=" in part for part in parts)
+    return is_divided and len(scan.inputFiles()) <= MAX_FILES_PER_RANGE * len(parts)
+
+
 def _parts_within(version: Version, ranges: KeyRanges, numbers: Iterable[int]) -> set[str]:
     """The folders that may hold keys of some ranges. One that is not divided may hold any key."""
     if version.ranges not in (None, asdict(ranges)):
