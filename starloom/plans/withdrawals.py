@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import instant
 from starloom.operators.changes import ACTION, DELETED, UPDATED, upsert_rows
 from starloom.operators.lookup import lookup
+from starloom.operators.screen import KeyScreen
 from starloom.plans.entities import DELIVERED_AT, ORDERS, set_aside
 from starloom.plans.order_star import (
     fact_table,
@@ -48,6 +49,7 @@ def _revert_fact(warehouse: Warehouse, delivered_at: datetime) -> None:
         return
     members = stored_members(warehouse)
     others = warehouse.silver(ORDERS.plural).read().where(~is_withdrawn & is_loaded_into(fact))
+    others, _ = KeyScreen.of(affected, ORDERS.key).staged().split(others)
     earlier = resolve_orders(lookup(others, affected, [ORDERS.key], "left_semi"), members)
     earlier = materialize(earlier)
 
@@ -61,4 +63,4 @@ def _revert_fact(warehouse: Warehouse, delivered_at: datetime) -> None:
         return upsert_rows(stored, offered, [ORDERS.key]).withColumn(ACTION, action)
 
     replacements = affected.join(set_aside(earlier, *natural_keys(members)), ORDERS.key, "left")
-    fact.rewrite(replacements, ORDERS.key, revert)
+    fact.rewrite(replacements, ORDERS.key, revert, keeps_others=True)

@@ -5,8 +5,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.plans.file_warehouse import load_file_warehouse
+from starloom.plans.order_star import fact_table
+from starloom.plans.withdrawals import withdraw_order_delivery
 from starloom.reports.file_audits import id_counts
 from starloom.sources import tables
+from starloom.sources.archive import land
 from tests.support import assert_rows, day, frame, shuffled_bytes
 
 ROWS = 4_000
@@ -68,3 +72,15 @@ def test_neighbouring_ids_are_counted_in_one_shuffled_row(spark):
     ids = spark.range(-50_000, 50_000, numPartitions=2).union(further)
     counts = id_counts(ids.selectExpr("'orders' AS entity", "id", "1 AS copies"))
     assert shuffled_bytes(spark, lambda: assert_rows(counts, [("orders", 100_006, 3)])) < 200_000
+
+
+def test_a_withdrawal_shuffles_only_the_affected_orders(spark, as_if_large, tmp_path, warehouse):
+    delivered = orders(spark, 0, ROWS, day(1)).union(orders(spark, ROWS - 2, ROWS + 2, day(2)))
+    land(delivered, f"{tmp_path}/landing/orders")
+    for folder, key in {"customers": "customer_id", "product": "product_id"}.items():
+        land(spark.range(7, numPartitions=1).toDF(key), f"{tmp_path}/landing/{folder}")
+    load_file_warehouse(f"{tmp_path}/landing", warehouse)
+    sent = shuffled_bytes(spark, lambda: withdraw_order_delivery(warehouse, day(2)))
+    assert sent < NOTE_BYTES / 4
+    remaining = fact_table(warehouse).read().select("order_id", "delivered_at")
+    assert_rows(remaining, [(n, day(1)) for n in range(ROWS)])
