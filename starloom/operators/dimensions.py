@@ -11,6 +11,7 @@ from starloom.operators.changes import upsert_rows
 from starloom.operators.latest import latest_per_key
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
+from starloom.operators.screen import KeyScreen
 from starloom.scratch import materialize
 
 CREATED, UPDATED = "create_date", "update_date"
@@ -41,7 +42,9 @@ class Type1Dimension:
         """
         members = source.where(F.isnotnull(self.natural_key))
         dates = {CREATED: F.min(seen_at), UPDATED: F.max(seen_at)}
-        return latest_per_key(members, [self.natural_key], latest_by, **dates)
+        repeated, alone = KeyScreen.of_repeats(members, self.natural_key).split(members)
+        latest = latest_per_key(repeated, [self.natural_key], latest_by, **dates)
+        return latest.union(alone.withColumns(dict.fromkeys(dates, seen_at)))
 
     def first_seen(self, source: DataFrame, seen_at: Column | str) -> DataFrame:
         """Each natural key in ``source`` with the time it was first seen."""

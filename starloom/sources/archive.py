@@ -17,7 +17,7 @@ from starloom.concurrency import for_each
 from starloom.functions.names import quoted
 from starloom.functions.positions import row_in_partition
 from starloom.functions.times import from_micros, instant
-from starloom.scratch import scratch_folder
+from starloom.scratch import ROW_CODEC, scratch_folder
 from starloom.session import shuffle_partitions
 from starloom.sources import files
 from starloom.sources.schemas import (
@@ -101,7 +101,7 @@ class Archive:
 
         def split(feed: str) -> list[str]:
             rows = self.read(feed).withColumn("_at", F.unix_micros(_arrival(feed)))
-            rows.write.partitionBy("_at").parquet(f"{waiting}/{feed}")
+            rows.write.partitionBy("_at").parquet(f"{waiting}/{feed}", compression=ROW_CODEC)
             return files.matching_names(self.spark, f"{waiting}/{feed}/_at=*")
 
         feeds_at = defaultdict(list)
@@ -130,7 +130,7 @@ class Archive:
 
 def land(rows: DataFrame, folder: str) -> None:
     """Add rows to a landing folder as new Parquet files."""
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=ROW_CODEC)
 
 
 def populated_columns(delivery: DataFrame) -> DataFrame:

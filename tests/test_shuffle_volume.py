@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.plans.entities import CUSTOMER_DIMENSION
 from starloom.plans.file_warehouse import load_file_warehouse
 from starloom.plans.order_star import fact_table
 from starloom.plans.withdrawals import withdraw_order_delivery
@@ -84,3 +85,16 @@ def test_a_withdrawal_shuffles_only_the_affected_orders(spark, as_if_large, tmp_
     assert sent < NOTE_BYTES / 4
     remaining = fact_table(warehouse).read().select("order_id", "delivered_at")
     assert_rows(remaining, [(n, day(1)) for n in range(ROWS)])
+
+
+def test_text_is_landed_and_stored_compactly(spark, tmp_path, table):
+    land(noted(spark, 0, ROWS), f"{tmp_path}/landing")
+    table.append(spark.read.parquet(f"{tmp_path}/landing"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 1.3 * NOTE_BYTES
+
+
+def test_members_that_are_sent_once_are_offered_without_a_shuffle(spark, as_if_large):
+    rows = noted(spark, 0, ROWS).union(noted(spark, 0, 2)).toDF("customer_id", "note")
+    offered = CUSTOMER_DIMENSION.offered(rows, [], F.lit(day(1)))
+    assert shuffled_bytes(spark, offered.collect) < NOTE_BYTES / 4
+    assert_rows(offered.drop("note"), [(n, day(1), day(1)) for n in range(ROWS)])
