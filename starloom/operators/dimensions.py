@@ -1,6 +1,6 @@
 """Dimensions with surrogate keys, and looking those keys up for a fact."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -9,10 +9,10 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from starloom.operators.changes import upsert_rows
 from starloom.operators.latest import latest_per_key
-from starloom.operators.lookup import lookup
+from starloom.operators.lookup import is_broadcastable, lookup
 from starloom.operators.numbering import number_rows
 from starloom.operators.screen import KeyScreen
-from starloom.scratch import materialize
+from starloom.scratch import ROW_CODEC, materialize
 
 CREATED, UPDATED = "create_date", "update_date"
 
@@ -154,11 +154,37 @@ def build_together(dimensions: Sequence[RebuiltDimension], rows: DataFrame) -> l
     which = F.coalesce(*[F.when(F.grouping(each[0]) == 0, n) for n, each in enumerate(sets)])
     members, sizes = rows.groupingSets(sets, *names).agg(which.alias("_which")), Observation()
     counts = [F.count_if(F.col("_which") < n).alias(str(n)) for n in range(len(sets))]
-    members = materialize(members.observe(sizes, *counts))
-    numbered = number_rows(members, ["_which", *names], "_number")
+    members = materialize(members.observe(sizes, *counts), ROW_CODEC)
+    numbered = number_rows(members, ["_which", *names], "_number", compression=ROW_CODEC)
     return [
         numbered.where(F.col("_which") == n).select(
             (F.col("_number") - sizes.get[str(n)]).alias(dimension.surrogate_key), *sets[n]
         )
         for n, dimension in enumerate(dimensions)
     ]
+
+
+def resolve_together(members: Mapping[RebuiltDimension, DataFrame], rows: DataFrame) -> DataFrame:
+    """The rows that some dimensions were built from, with their keys in place of their columns.
+
+    An id with a single variant can only match that one. So its other columns are blanked on both
+    sides before a shuffle, and only the rows of ids with several variants carry them along.
+    """
+    origin, shuffled = rows, {}
+    for dimension, known in members.items():
+        if is_broadcastable(known):
+            rows = dimension.resolve(rows, known)
+            continue
+        if details := dimension.columns[1:]:
+            varying = KeyScreen.of_repeats(known, dimension.columns[0]).staged()
+            sides = rows, origin, known
+            rows, origin, known = (_blanked(each, details, varying) for each in sides)
+        shuffled[dimension] = known
+    for dimension, known in shuffled.items():
+        rows = dimension.resolve(rows, known, origin=origin)
+    return rows.drop(*[name for each in members for name in (*each.columns, *each.derived)])
+
+
+def _blanked(rows: DataFrame, columns: Sequence[str], unless: KeyScreen) -> DataFrame:
+    kept = {name: F.when(F.col("_is_kept"), F.col(name)) for name in columns}
+    return unless.flag(rows, "_is_kept").withColumns(kept).drop("_is_kept")

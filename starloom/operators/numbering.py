@@ -19,10 +19,15 @@ _ROW_ID = "_row_id"
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, *, start: int = 1
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    *,
+    start: int = 1,
+    compression: str | None = None,
 ) -> DataFrame:
     """Add ``name``, a BIGINT that counts from ``start`` without gaps in the given order."""
-    sliced = _ordered_slices(rows, order)
+    sliced = _ordered_slices(rows, order, compression)
     ahead = _size_of_earlier_slices(sliced, F.count("*")) + row_in_partition(F.col(_ROW_ID))
     return sliced.withColumn(name, ahead + start).drop(_ROW_ID)
 
@@ -45,7 +50,9 @@ def sparse_keys(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id() + 1))
 
 
-def _ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _ordered_slices(
+    rows: DataFrame, order: Sequence[Column | str], compression: str | None = None
+) -> DataFrame:
     # The input partition is the last range key, so that a huge run of ties is split as well.
     ordered = (
         rows.withColumn("_input", F.spark_partition_id())
@@ -53,7 +60,7 @@ def _ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
         .sortWithinPartitions(*order)
         .drop("_input")
     )
-    return materialize(ordered.withColumn(_ROW_ID, F.monotonically_increasing_id()))
+    return materialize(ordered.withColumn(_ROW_ID, F.monotonically_increasing_id()), compression)
 
 
 def _size_of_earlier_slices(sliced: DataFrame, size: Column) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from starloom.concurrency import for_each
-from starloom.operators.dimensions import RebuiltDimension, build_together
+from starloom.operators.dimensions import RebuiltDimension, build_together, resolve_together
 from starloom.operators.numbering import number_rows
+from starloom.scratch import ROW_CODEC, scratch_step
 from starloom.sources.tables import VersionedTable
 from starloom.sources.warehouse import Warehouse
 
@@ -35,12 +36,12 @@ def rebuild_sales_star(sales: VersionedTable, warehouse: Warehouse) -> None:
     silver = sales.read(version.number)
     rebuilds = [rebuild_order_dimension, _rebuild_other_dimensions]
     rows, _ = for_each(warehouse.spark, lambda rebuild: rebuild(silver, warehouse), rebuilds)
-    for name, dimension in DIMENSIONS.items():
-        rows = dimension.resolve(rows, warehouse.gold(name).read(), origin=silver)
+    members = {dimension: warehouse.gold(name).read() for name, dimension in DIMENSIONS.items()}
 
     keys = [dimension.surrogate_key for dimension in DIMENSIONS.values()]
-    fact = rows.select(*keys, ORDER_KEY, *MEASURES)
-    warehouse.gold(FACT).overwrite(fact, expected_rows=version.rows_total)
+    with scratch_step(warehouse.spark):
+        fact = resolve_together(members, rows).select(*keys, ORDER_KEY, *MEASURES)
+        warehouse.gold(FACT).overwrite(fact, expected_rows=version.rows_total)
 
 
 def rebuild_dimension(name: str, silver: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -52,7 +53,8 @@ def rebuild_dimension(name: str, silver: DataFrame, warehouse: Warehouse) -> Dat
 
 def rebuild_order_dimension(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the order dimension, and return its rows with their measures still attached."""
-    numbered = number_rows(silver, ["order_id"], ORDER_KEY).select(ORDER_KEY, *silver.columns)
+    numbered = number_rows(silver, ["order_id"], ORDER_KEY, compression=ROW_CODEC)
+    numbered = numbered.select(ORDER_KEY, *silver.columns)
     warehouse.gold(ORDER_DIMENSION).overwrite(numbered.drop(*MEASURES))
     return numbered
 

@@ -5,6 +5,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.dimensions import resolve_together
+from starloom.plans import sales_star
 from starloom.plans.entities import CUSTOMER_DIMENSION
 from starloom.plans.file_warehouse import load_file_warehouse
 from starloom.plans.order_star import fact_table
@@ -98,3 +100,17 @@ def test_members_that_are_sent_once_are_offered_without_a_shuffle(spark, as_if_l
     offered = CUSTOMER_DIMENSION.offered(rows, [], F.lit(day(1)))
     assert shuffled_bytes(spark, offered.collect) < NOTE_BYTES / 4
     assert_rows(offered.drop("note"), [(n, day(1), day(1)) for n in range(ROWS)])
+
+
+def test_only_ids_with_several_variants_are_looked_up_by_their_texts(spark, as_if_large, table):
+    dimension = sales_star.DIMENSIONS["dim_sales_products"]
+    columns = "id bigint, product_id bigint, product_name string, product_category string"
+    variants = frame(spark, columns, [(-3, None, "a", "b"), (-2, 0, None, None), (-1, 0, "", None)])
+    sales = variants.union(noted(spark, 0, ROWS).selectExpr("id", "id", "note", "'Toys'"))
+    table.overwrite(dimension.build(sales))
+    expected = [(-3, None), *[(n, n + 4) for n in range(-2, ROWS)]]
+
+    def resolve():
+        assert_rows(resolve_together({dimension: table.read()}, sales), expected)
+
+    assert shuffled_bytes(spark, resolve) < NOTE_BYTES / 4
