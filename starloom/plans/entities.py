@@ -46,7 +46,11 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """Parse the order date, null if unreadable, and add its UTC year."""
-    rows = set_aside(_admitted(bronze), "order_date")
+    return with_order_date(set_aside(_admitted(bronze), "order_date"))
+
+
+def with_order_date(rows: DataFrame) -> DataFrame:
+    """Add ``order_date`` and ``year``, which follow from the landed date alone."""
     landed = F.col(f"{RAW}order_date")
     is_instant = rows.select(landed).dtypes[0][1] == "timestamp"
     parsed = landed if is_instant else parse_instant(landed.cast("string"))

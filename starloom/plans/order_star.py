@@ -28,6 +28,7 @@ from starloom.operators.quality import (
     passes,
     tally_facts,
 )
+from starloom.operators.shapes import with_columns_in_order
 from starloom.plans.entities import (
     DIMENSION_ENTITIES,
     ORDER_RULES,
@@ -37,6 +38,7 @@ from starloom.plans.entities import (
     current_orders,
     raw_columns,
     set_aside,
+    with_order_date,
 )
 from starloom.scratch import materialize, scratch_step
 from starloom.sources.tables import VersionedTable
@@ -206,9 +208,13 @@ def advance_and_repair_fact(
     orders = orders.withColumn(NULL_KEYS, F.lit(len(members) + 1))
     if waiting.exists():
         orders = orders.unionByName(waiting.read(), allowMissingColumns=True)
+    keys = [dimension.surrogate_key for dimension in members]
     with scratch_step(fact.spark):
         is_improved = _null_keys(members) < F.col(NULL_KEYS)
-        rows, within = fact.ranges(ORDERS.key).stage(resolve_orders(orders, members), is_improved)
+        # The date is parsed again afterwards, so that it is shuffled and staged in one form only.
+        resolved = resolve_orders(orders.drop("order_date", "year"), members)
+        rows, within = fact.ranges(ORDERS.key).stage(resolved, is_improved)
+        rows = with_columns_in_order(with_order_date(rows), [*orders.columns, *keys])
         _store_if_newer(fact, rows.where(is_improved).drop(NULL_KEYS), members, marks, within)
         waiting.overwrite(still_waiting(rows, members), mark=marks)
 
@@ -263,7 +269,9 @@ def describe_orders(fact: DataFrame, customers: DataFrame, products: DataFrame)
     """Fact rows with their customer's name and their product's discounted price, by key."""
     names = customers.select("DimCustomerKey", "full_name")
     prices = products.select("DimProductsKey", "discounted_price")
-    return lookup(lookup(fact, names, ["DimCustomerKey"]), prices, ["DimProductsKey"], origin=fact)
+    # Names are wider than prices, so they come last and go through no further shuffle.
+    rows = lookup(lookup(fact, prices, ["DimProductsKey"]), names, ["DimCustomerKey"], origin=fact)
+    return with_columns_in_order(rows, ["full_name", "discounted_price"])
 
 
 def _tally(orders: DataFrame, members: Members, earlier: DataFrame | None = None) -> DataFrame:

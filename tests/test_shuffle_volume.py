@@ -9,7 +9,7 @@ from starloom.operators.dimensions import resolve_together
 from starloom.plans import sales_star
 from starloom.plans.entities import CUSTOMER_DIMENSION
 from starloom.plans.file_warehouse import load_file_warehouse
-from starloom.plans.order_star import fact_table
+from starloom.plans.order_star import describe_orders, fact_table
 from starloom.plans.withdrawals import withdraw_order_delivery
 from starloom.reports.file_audits import id_counts
 from starloom.sources import tables
@@ -114,3 +114,11 @@ def test_only_ids_with_several_variants_are_looked_up_by_their_texts(spark, as_i
         assert_rows(resolve_together({dimension: table.read()}, sales), expected)
 
     assert shuffled_bytes(spark, resolve) < NOTE_BYTES / 4
+
+
+def test_customer_names_are_shuffled_once(spark, as_if_large):
+    fact = spark.range(ROWS).selectExpr("id AS DimCustomerKey", "id AS DimProductsKey")
+    names = noted(spark, 0, ROWS).toDF("DimCustomerKey", "full_name")
+    described = describe_orders(fact, names, fact.withColumn("discounted_price", F.lit(9.0)))
+    assert described.columns == [*fact.columns, "full_name", "discounted_price"]
+    assert shuffled_bytes(spark, described.collect) < 1.5 * NOTE_BYTES
