@@ -8,10 +8,15 @@ from starloom.scratch import materialize
 from starloom.sources.tables import VersionedTable
 
 
-def with_list_value(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the category, and quantity times price; both null without a price above zero."""
+def with_list_value(
+    orders: DataFrame, products: DataFrame, *, origin: DataFrame | None = None
+) -> DataFrame:
+    """Add the category, and quantity times price; both null without a price above zero.
+
+    See `lookup` for ``origin``.
+    """
     priced = products.where("price > 0").select("product_id", "category", "price")
-    joined = lookup(orders, priced, ["product_id"])
+    joined = lookup(orders, priced, ["product_id"], origin=origin)
     return joined.withColumn("list_value", F.col("quantity") * F.col("price")).drop("price")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import quoted, spelled_as
+from starloom.operators.screen import KeyScreen
 
 
 def precedence(columns: Sequence[str], keys: Sequence[str], by: Sequence[str]) -> list[str]:
@@ -32,6 +33,15 @@ def latest_per_key(
     return grouped.select(*columns, *aggregates)
 
 
+def latest_of_repeats(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """`latest_per_key` for stored rows of which most are alone with their key.
+
+    Those are neither sorted nor shuffled. In return, ``rows`` is read twice, and its keys again.
+    """
+    repeated, alone = KeyScreen.of_repeats(rows, key).split(rows)
+    return latest_per_key(repeated, [key], by).union(alone)
+
+
 def deciding_columns(
     rows: DataFrame, keys: Sequence[str], by: Sequence[str], wanted: Sequence[str]
 ) -> DataFrame:

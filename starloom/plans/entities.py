@@ -16,7 +16,7 @@ from starloom.functions.names import quoted
 from starloom.functions.text import email_domain, full_name
 from starloom.functions.times import parse_instant, utc_year
 from starloom.operators.dimensions import Type1Dimension
-from starloom.operators.latest import deciding_columns, latest_per_key
+from starloom.operators.latest import deciding_columns, latest_of_repeats, latest_per_key
 from starloom.operators.quality import passes, positive, required
 from starloom.operators.rescue import RESCUED
 from starloom.sources import schemas
@@ -117,7 +117,7 @@ DIMENSION_ENTITIES = (CUSTOMERS, PRODUCTS)
 
 def current_orders(orders: DataFrame) -> DataFrame:
     """Each order's latest valid row: what the fact holds when no load has been stopped."""
-    return ORDERS.current(orders.where(passes(ORDER_RULES)))
+    return latest_of_repeats(orders.where(passes(ORDER_RULES)), ORDERS.key, arrival_order(orders))
 
 
 def arrival_order(rows: DataFrame) -> list[str]:

@@ -117,8 +117,9 @@ def order_amount_model(spark: SparkSession, folder: str) -> DataFrame:
     """The amount to expect of each order, from a line per category through its list values."""
     coefficients = scratch_warehouse(spark).gold("amount_coefficients")
     rows = Archive(spark, folder).read("order_drops")
-    valued = amounts.with_list_value(rows, _current(spark, folder, PRODUCTS))
-    return amounts.expected_amounts(current_orders(valued), coefficients)
+    products = _current(spark, folder, PRODUCTS)
+    valued = amounts.with_list_value(current_orders(rows), products, origin=rows)
+    return amounts.expected_amounts(valued, coefficients)
 
 
 def customer_value_segments(spark: SparkSession, folder: str) -> DataFrame:

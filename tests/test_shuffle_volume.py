@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import resolve_together
 from starloom.plans import sales_star
-from starloom.plans.entities import CUSTOMER_DIMENSION
+from starloom.plans.entities import CUSTOMER_DIMENSION, current_orders
 from starloom.plans.file_warehouse import load_file_warehouse
 from starloom.plans.order_star import describe_orders, fact_table
 from starloom.plans.withdrawals import withdraw_order_delivery
@@ -122,3 +122,10 @@ def test_customer_names_are_shuffled_once(spark, as_if_large):
     described = describe_orders(fact, names, fact.withColumn("discounted_price", F.lit(9.0)))
     assert described.columns == [*fact.columns, "full_name", "discounted_price"]
     assert shuffled_bytes(spark, described.collect) < 1.5 * NOTE_BYTES
+
+
+def test_only_orders_with_several_rows_are_sorted_and_shuffled(spark, as_if_large):
+    latest = current_orders(orders(spark, 0, ROWS, day(1)).union(orders(spark, 0, 3, day(2))))
+    assert shuffled_bytes(spark, latest.collect) < NOTE_BYTES / 4
+    expected = [(n, day(2 if n < 3 else 1)) for n in range(ROWS)]
+    assert_rows(latest.select("order_id", "delivered_at"), expected)
