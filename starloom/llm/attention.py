@@ -21,14 +21,16 @@ from starloom.llm.ragged import Ragged, offsets_of, ranges
 NO_TOKEN = -1
 # Logits are held within this range, so that exp needs no maximum for each row.
 _LOGIT_LIMIT = 35.0
-# The arrays for this many windows stay in a processor's cache.
+# The arrays for this many windows, or of this many numbers, stay in a processor's cache.
 _CACHED_WINDOWS = 128
 _CACHED_TRAINING_WINDOWS = 40
+_CACHED_NUMBERS = 1 << 15
 _MOST_LOGITS = 1 << 18
 # The gradient of fewer windows is too noisy to step by.
 _LEAST_BATCH = 32
 # NumPy compares with an array of zeros several times faster than with the number.
 _zeros = lru_cache(maxsize=4)(np.zeros)
+_ones = lru_cache(maxsize=256)(np.ones)
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ class AttentionModel:
 
     def log_probabilities(self, texts: Ragged, batch: int = 1536) -> Ragged:
         """The natural log of each token's probability, given those before it in its window."""
-        windows, weights = self.windows(texts), self._prepared()
+        windows, weights = self.windows(texts), self._prepared(np.arange(self._vectors + 1))
         targets, stride = self._targets(windows), self.shape.stride
         totals = np.empty(len(targets), self.parameters.dtype)
         states = np.empty((batch * stride, self.shape.width), totals.dtype)
@@ -134,22 +136,21 @@ class AttentionModel:
 
     def descend(self, windows: np.ndarray, rates: Sequence[float], steps: int) -> None:
         """One pass of Adam over ``windows``, at a rate that moves from the first to the second."""
-        mean, square, spare = np.zeros((3, len(self.parameters)), self.parameters.dtype)
+        means, squares = np.zeros((2, len(self.parameters)), self.parameters.dtype)
         batch = max(-(-len(windows) // steps), _LEAST_BATCH)
         firsts = range(0, len(windows), batch)
         for step, (first, rate) in enumerate(zip(firsts, np.linspace(*rates, len(firsts))), 1):
-            slope = self.gradient(windows[first : first + batch])
-            _blend(square, np.square(slope, out=spare), 0.01)
-            _blend(mean, slope, 0.1)
-            np.sqrt(square, out=spare)
-            spare += 0.05
-            np.divide(mean, spare, out=spare)
-            spare *= float(rate) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            self.parameters -= spare
+            slopes = self.gradient(windows[first : first + batch])
+            pace = float(rate) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            for some in _spans(len(slopes), _CACHED_NUMBERS):
+                _blend(squares[some], np.square(slopes[some]), 0.01)
+                _blend(means[some], slopes[some], 0.1)
+                self.parameters[some] -= means[some] / (np.sqrt(squares[some]) + 0.05) * pace
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the negative log probability of the tokens that ``windows`` predict."""
-        weights, gradient = self._prepared(), np.zeros_like(self.parameters)
+        used = np.flatnonzero(np.bincount(self._row_of.take(windows[:, :-1]).ravel()))
+        weights, gradient = self._prepared(used), np.zeros_like(self.parameters)
         slopes, targets = self._named(gradient), self._targets(windows)
         spans = list(_spans(len(windows), _CACHED_TRAINING_WINDOWS))
         parts = [self._read(windows[few], weights) for few in spans]
@@ -159,7 +160,7 @@ class AttentionModel:
         predicting = states.take(real, axis=0), targets.take(real), weights, slopes
         d_real, d_states = self._pick_class(*predicting)[1], np.zeros_like(states)
         d_real += self._pick_token(*predicting)[1]
-        d_states[real] = d_real
+        _put_rows(d_states, real, d_real)
         by_window = d_states.reshape(len(windows), -1)
         for few, part in zip(spans, parts):
             self._read_back(part, by_window[few].reshape(part.states.shape), weights, slopes)
@@ -168,20 +169,26 @@ class AttentionModel:
     def _targets(self, windows: np.ndarray) -> np.ndarray:
         return windows[:, -self.shape.stride :].astype(np.intp).ravel()
 
-    def _prepared(self) -> SimpleNamespace:
-        """The parameters by name, with what follows from them alone worked out once."""
+    def _prepared(self, used: np.ndarray) -> SimpleNamespace:
+        """The parameters by name, with what follows from them alone worked out once.
+
+        Only the ``used`` rows of the embedding are projected; ``places`` finds them in the tables.
+        """
         weights, distances = self._named(self.parameters), self.shape.distances
-        weights.tables = weights.embedding @ weights.projections
+        weights.tables = weights.embedding.take(used, axis=0) @ weights.projections
+        weights.places = np.zeros(len(weights.embedding), np.intp)
+        weights.places[used] = np.arange(len(used))
+        weights.priors = np.exp(weights.biases)
         weights.causal = np.exp(weights.by_distance.take(distances, axis=1)) * (distances >= 0)
         return weights
 
     def _read(self, windows: np.ndarray, weights: SimpleNamespace) -> _Activations:
         """The attention and feed-forward blocks. Only the last ``stride`` inputs ask a query."""
         shape, inputs = self.shape, self._row_of.take(windows[:, :-1])
-        current = inputs[:, shape.overlap :]
+        current, places = inputs[:, shape.overlap :], weights.places.take(inputs)
         queries, keys, values = (
             self._split_heads(table.take(ids, axis=0))
-            for table, ids in zip(weights.tables, (current, inputs, inputs))
+            for table, ids in zip(weights.tables, (places[:, shape.overlap :], places, places))
         )
         odds = _bounded_exp(queries @ np.ascontiguousarray(keys.swapaxes(2, 3)))
         odds *= weights.causal
@@ -198,7 +205,7 @@ class AttentionModel:
         """Carry the gradient by the states back through `_read`, and add it to ``slopes``."""
         shape, count = self.shape, len(read.inputs)
         d_raised = d_states @ weights.down.T.copy()
-        d_raised *= read.raised > 0
+        d_raised *= (read.raised > 0).astype(d_raised.dtype)
         d_mixed = d_raised @ weights.up.T.copy()
         d_mixed += d_states
         slopes.down += read.raised.T @ d_states
@@ -221,8 +228,7 @@ class AttentionModel:
         d_embedded = unproject(1, embedded, self._mix(d_logits.swapaxes(2, 3), read.queries))
         d_embedded += unproject(2, embedded, self._mix(attention.swapaxes(2, 3), d_heads))
         d_embedded[:, shape.overlap :] += d_current
-        cells = _cell_numbers(*slopes.embedding.shape).take(read.inputs, axis=0)
-        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
+        _add_rows(slopes.embedding, read.inputs, d_embedded)
 
     def _pick_class(self, states: np.ndarray, targets: np.ndarray, weights, slopes=None) -> tuple:
         """`_softmax` for the class of each target."""
@@ -242,7 +248,7 @@ class AttentionModel:
                 rows, answers = states.take(some, axis=0), targets.take(some) - first
                 logs[some], d_rows = _softmax(rows, slice(first, end), answers, weights, slopes)
                 if slopes:
-                    d_states[some] = d_rows
+                    _put_rows(d_states, some, d_rows)
         return logs, d_states
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
@@ -268,7 +274,7 @@ def _softmax(
     Given ``slopes``, it adds to those of the outputs and also returns the gradient by the states.
     Options run down the columns, since NumPy is slow along a short last axis.
     """
-    vectors, priors = weights.outputs[options], np.exp(weights.biases[options])
+    vectors, priors = weights.outputs[options], weights.priors[options]
     odds = _bounded_exp(vectors @ states.T)
     sums, right = priors @ odds, answers * len(states) + np.arange(len(states))
     logs = np.log(odds.take(right) * priors.take(answers) / sums)
@@ -276,7 +282,7 @@ def _softmax(
         return logs, None
     # The gradient by the logits is these odds times the priors, which go into the smaller factors.
     odds *= 1 / sums
-    odds.ravel()[right] -= 1 / priors.take(answers)
+    np.subtract.at(odds.ravel(), right, 1 / priors.take(answers))
     slopes.outputs[options] += priors[:, None] * (odds @ states)
     slopes.biases[options] += priors * _row_sums(odds)
     return logs, odds.T @ (priors[:, None] * vectors)
@@ -289,6 +295,21 @@ def _blend(average: np.ndarray, latest: np.ndarray, share: float) -> None:
     average += latest
 
 
+def _put_rows(table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    """``table[ids] = rows``, with each row copied as one item."""
+    item = np.dtype((np.void, table.shape[1] * table.itemsize))
+    table.view(item).put(ids, rows.view(item))
+
+
+def _add_rows(table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    """``table[ids] += rows`` for ids that repeat. As complex numbers, cells go two at a time."""
+    if table.shape[1] % 2 == 0:
+        pairs = np.result_type(table.dtype, np.complex64)
+        table, rows = table.view(pairs), rows.view(pairs)
+    cells = _cell_numbers(*table.shape).take(ids, axis=0)
+    np.add.at(table.reshape(-1), cells.ravel(), rows.ravel())
+
+
 @lru_cache(maxsize=1)
 def _cell_numbers(rows: int, columns: int) -> np.ndarray:
     return np.arange(rows * columns).reshape(rows, columns)
@@ -299,12 +320,16 @@ def _spans(length: int, size: int) -> Iterator[slice]:
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    if logits.max() > _LOGIT_LIMIT or logits.min() < -_LOGIT_LIMIT:
-        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return np.exp(logits, out=logits)
+    flat = logits.ravel()
+    for first in range(0, len(flat), _CACHED_NUMBERS):
+        some = flat[first : first + _CACHED_NUMBERS]
+        if some[some.argmax()] > _LOGIT_LIMIT or some[some.argmin()] < -_LOGIT_LIMIT:
+            some.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=some)
+        np.exp(some, out=some)
+    return flat.reshape(logits.shape)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, which a product with ones gives several times faster."""
-    ones = np.ones(values.shape[-1], values.dtype)
+    ones = _ones(values.shape[-1], values.dtype)
     return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape[:-1])

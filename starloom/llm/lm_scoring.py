@@ -76,11 +76,12 @@ class LanguageScorer:
         self._counts = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
         totals = self._counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"))
         self.train_tokens, self._distinct_tokens = totals.first()
-        self._frequent = self._most_frequent(frequent_words)
+        context = docs.sparkSession.sparkContext
+        self._frequent = context.broadcast(self._most_frequent(frequent_words))
 
         self.model = AttentionModel(_count_subwords(self._counts, self._tokenizer), architecture)
         shards = self.train_tokens // (schedule.rounds * schedule.shard_tokens) + 1
-        _train(self.model, texts, self._tokenizer, shards, schedule)
+        _train(self.model, texts, self._tokenizer, self._frequent, shards, schedule)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for every row of ``docs``, repeated or not, with its ``doc_id`` as it is and:
@@ -89,12 +90,12 @@ class LanguageScorer:
         - ``base_score``: its log10 probability by word counts, to each of which 0.5 is added.
         - ``score``: its log10 probability by the attention model.
         """
-        tokenizer = self._tokenizer
-        shared = docs.sparkSession.sparkContext.broadcast((self.model, self._frequent))
+        tokenizer, frequent = self._tokenizer, self._frequent
+        model = docs.sparkSession.sparkContext.broadcast(self.model)
 
         def score(batches: Batches) -> Batches:
             for batch in slices(batches, size=ENCODING_SLICE_BYTES):
-                yield _score_batch(batch, tokenizer.value, *shared.value)
+                yield _score_batch(batch, tokenizer.value, model.value, frequent.value)
 
         scored = map_batches(ids_and_texts(docs, *self._columns), score, _SCORED)
         scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -163,7 +164,12 @@ def _count_subwords(word_counts: DataFrame, tokenizer: Broadcast) -> np.ndarray:
 
 
 def _train(
-    model: AttentionModel, texts: DataFrame, tokenizer: Broadcast, shards: int, schedule: Schedule
+    model: AttentionModel,
+    texts: DataFrame,
+    tokenizer: Broadcast,
+    frequent: Broadcast,
+    shards: int,
+    schedule: Schedule,
 ) -> None:
     """Documents are dealt by hash, so the model does not depend on how they were partitioned."""
     rates = np.linspace(schedule.rate, schedule.rate / 20, schedule.epochs * schedule.rounds + 1)
@@ -175,12 +181,17 @@ def _train(
         # Placed by number, since hashing would give some tasks several shards and others none.
         share = share.withColumn("shard", F.floor(lot / schedule.rounds).cast("int"))
         share = share.repartitionById(shards, "shard")
-        changes = _descend_by_shard(share, model, tokenizer, both_rates, schedule.steps)
+        changes = _descend_by_shard(share, model, tokenizer, frequent, both_rates, schedule.steps)
         model.parameters += _summed(changes, len(model.parameters)) / shards
 
 
 def _descend_by_shard(
-    dealt: DataFrame, model: AttentionModel, tokenizer: Broadcast, rates: tuple, steps: int
+    dealt: DataFrame,
+    model: AttentionModel,
+    tokenizer: Broadcast,
+    frequent: Broadcast,
+    rates: tuple,
+    steps: int,
 ) -> DataFrame:
     """How far each shard moves each parameter."""
 
@@ -188,9 +199,8 @@ def _descend_by_shard(
         windows = []
         for batch in slices(shard.sort_by("place").to_batches(), size=ENCODING_SLICE_BYTES):
             vocabulary, indices = _lower_words(batch).distinct()
-            ids = tokenizer.value.encode(vocabulary).take(indices.values)
-            ended = ids.merge_rows(indices.offsets).append_to_rows(tokenizer.value.vocabulary_size)
-            windows.append(model.windows(ended))
+            listed = _listed(vocabulary, frequent.value)
+            windows.append(model.windows(_subwords(vocabulary, indices, listed, tokenizer.value)))
         own = deepcopy(model)
         own.descend(np.random.default_rng(0).permutation(np.concatenate(windows)), rates, steps)
         change = own.parameters - model.parameters
@@ -207,19 +217,31 @@ def _summed(parts: DataFrame, size: int) -> np.ndarray:
     return totals
 
 
+def _listed(vocabulary: pa.Array, frequent: pa.Table) -> pa.Table:
+    """The ``count`` and ``ids`` of each word, or nulls if it is not frequent."""
+    return frequent.select(["count", "ids"]).take(pc.index_in(vocabulary, frequent["word"]))
+
+
+def _subwords(
+    vocabulary: pa.Array, indices: Ragged, listed: pa.Table, tokenizer: Tokenizer
+) -> Ragged:
+    """Each text's subword ids and then its end. Only words that are not listed are encoded."""
+    by_word = whole(listed["ids"])
+    others = tokenizer.encode(vocabulary.filter(by_word.is_null())).to_binary()
+    by_word = pc.replace_with_mask(by_word, by_word.is_null(), others)
+    ids = Ragged.from_binary(by_word.take(indices.values), np.int32).merge_rows(indices.offsets)
+    return ids.append_to_rows(tokenizer.vocabulary_size)
+
+
 def _score_batch(
     batch: pa.RecordBatch, tokenizer: Tokenizer, model: AttentionModel, frequent: pa.Table
 ) -> pa.RecordBatch:
     vocabulary, indices = _lower_words(batch).distinct()
     tokens = indices.append_to_rows(len(vocabulary))
     vocabulary = pa.concat_arrays([vocabulary, pa.array([_END])])
-    listed = frequent.select(["count", "ids"]).take(pc.index_in(vocabulary, frequent["word"]))
-    counts, by_word = listed["count"].fill_null(0).to_numpy(), whole(listed["ids"])
-
-    others = tokenizer.encode(vocabulary.filter(by_word.is_null())).to_binary()
-    by_word = pc.replace_with_mask(by_word, by_word.is_null(), others)
-    ids = Ragged.from_binary(by_word.take(indices.values), np.int32).merge_rows(indices.offsets)
-    score = model.log_probabilities(ids.append_to_rows(tokenizer.vocabulary_size)).sums()
+    listed = _listed(vocabulary, frequent)
+    counts = listed["count"].fill_null(0).to_numpy()
+    score = model.log_probabilities(_subwords(vocabulary, indices, listed, tokenizer)).sums()
 
     is_frequent = counts[tokens.values] > 0
     known, rare = tokens.where(is_frequent), tokens.where(~is_frequent)

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -56,6 +57,44 @@ def test_the_gradient_matches_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
+def test_a_gradient_does_no_work_on_the_embeddings_of_absent_tokens():
+    model = AttentionModel(COUNTS, TINY)
+    windows = model.windows(as_texts([6, 0, 3, 6, 6, 0, 11]))
+    expected = model.gradient(windows)
+    absent = np.setdiff1d(np.arange(TINY.max_vectors), windows)
+    model._named(model.parameters).embedding[absent] = np.inf
+    with np.errstate(invalid="raise"):
+        assert model.gradient(windows) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("shape", [TINY, replace(TINY, width=9, heads=3), Architecture()])
+def test_a_large_batch_gives_what_its_texts_give_alone(shape, monkeypatch):
+    monkeypatch.setattr("starloom.llm.attention._MOST_LOGITS", 50)
+    model, random = AttentionModel(COUNTS, shape), np.random.default_rng(2)
+    model.parameters = random.normal(0, 0.2, len(model.parameters))
+    texts = [random.integers(12, size=length).tolist() for length in range(1, 50)]
+    together, alone = as_texts(*texts), [as_texts(text) for text in texts]
+    logs = np.concatenate([model.log_probabilities(text).values for text in alone])
+    slopes = sum(model.gradient(model.windows(text)) for text in alone)
+    assert model.log_probabilities(together).values == pytest.approx(logs, abs=1e-9)
+    assert model.gradient(model.windows(together)) == pytest.approx(slopes, abs=1e-9)
+
+
+def test_descent_takes_the_steps_of_adam_over_every_window(monkeypatch):
+    monkeypatch.setattr("starloom.llm.attention._CACHED_NUMBERS", 100)
+    model, plain = AttentionModel(COUNTS, TINY), AttentionModel(COUNTS, TINY)
+    model.parameters, plain.parameters = np.array([model.parameters] * 2, float)
+    windows = model.windows(as_texts(np.random.default_rng(3).integers(12, size=430).tolist()))
+    mean = square = 0
+    for step, rate in enumerate([0.04, 0.03, 0.02, 0.01], 1):
+        slope = plain.gradient(windows[32 * (step - 1) : 32 * step])
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        pace = rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        plain.parameters -= pace * mean / (np.sqrt(square) + 0.05)
+    model.descend(windows, (0.04, 0.01), steps=4)
+    assert model.parameters == pytest.approx(plain.parameters, abs=1e-9)
+
+
 @pytest.mark.parametrize("length", [0, 3, 4, 9])
 def test_the_next_token_has_a_proper_distribution(length):
     context = list(range(length))
@@ -95,6 +134,15 @@ def test_word_counts_are_exact_for_rare_words_too(spark, training):
     assert scorer.score(documents(spark, [])).count() == 0
 
 
+def test_the_model_does_not_depend_on_which_words_are_broadcast(spark):
+    docs, schedule = documents(spark, awkward_rows()), Schedule(rounds=1)
+    without, with_some = (
+        LanguageScorer(docs, vocabulary_path(), schedule=schedule, frequent_words=limit).model
+        for limit in (0, 200)
+    )
+    assert np.array_equal(without.parameters, with_some.parameters)
+
+
 def test_the_query_learns_nothing_from_held_out_documents(spark, tmp_path):
     rows = [(number, f"{prose(number, 30)} only{number}") for number in range(40)]
     write_file(tmp_path / "documents.parquet", "doc_id long, text string", rows)
