@@ -11,7 +11,7 @@ import math
 from collections import namedtuple
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from types import SimpleNamespace
 
 import numpy as np
@@ -31,6 +31,7 @@ _LEAST_BATCH = 32
 # NumPy compares with an array of zeros several times faster than with the number.
 _zeros = lru_cache(maxsize=4)(np.zeros)
 _ones = lru_cache(maxsize=256)(np.ones)
+_item = lru_cache(maxsize=4)(np.dtype)
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class Architecture:
     def span(self) -> int:
         return self.overlap + self.stride
 
-    @property
+    @cached_property
     def distances(self) -> np.ndarray:
         """How far each input of a window lies behind each query; negative if it lies ahead."""
         return np.arange(self.overlap, self.span)[:, None] - np.arange(self.span)
@@ -62,6 +63,8 @@ class Architecture:
 _Activations = namedtuple(
     "_Activations", "inputs queries keys values odds sums mixed raised states"
 )
+# Some rows of the outputs, and for each state which of them is right.
+_Choice = namedtuple("_Choice", "options answers")
 
 
 class AttentionModel:
@@ -103,6 +106,8 @@ class AttentionModel:
         weights.by_distance[:] = -np.outer(16.0 ** -np.arange(shape.heads), np.arange(shape.span))
         weights.biases[:] = [*self._log_share[:vectors], *np.log(totals / totals.sum())]
         self._head_columns = np.eye(shape.heads, dtype=np.float32).repeat(width // shape.heads, 1)
+        cells = np.arange(shape.heads * shape.span).reshape(shape.heads, shape.span)
+        self._distance_cells = cells.take(shape.distances, axis=1).ravel()
 
     def windows(self, texts: Ragged) -> np.ndarray:
         """Rows of ranks in which each token is once among the last ``stride``.
@@ -130,8 +135,8 @@ class AttentionModel:
             for few in _spans(many.stop - many.start, _CACHED_WINDOWS):
                 rows = slice(few.start * stride, few.stop * stride)
                 states[rows] = fresh = self._read(windows[many][few], weights).states
-                found[rows] = self._pick_class(fresh, wanted[rows], weights)[0]
-            found += self._pick_token(states[: len(wanted)], wanted, weights)[0]
+                found[rows] = _log_softmax(fresh, self._class_choice(wanted[rows]), weights)
+            found += self._token_logs(states[: len(wanted)], wanted, weights)
         return Ragged(totals[targets != NO_TOKEN], texts.offsets)
 
     def descend(self, windows: np.ndarray, rates: Sequence[float], steps: int) -> None:
@@ -145,7 +150,11 @@ class AttentionModel:
             for some in _spans(len(slopes), _CACHED_NUMBERS):
                 _blend(squares[some], np.square(slopes[some]), 0.01)
                 _blend(means[some], slopes[some], 0.1)
-                self.parameters[some] -= means[some] / (np.sqrt(squares[some]) + 0.05) * pace
+                move = np.sqrt(squares[some], out=slopes[some])
+                move += 0.05
+                np.divide(means[some], move, out=move)
+                move *= pace
+                self.parameters[some] -= move
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the negative log probability of the tokens that ``windows`` predict."""
@@ -157,10 +166,10 @@ class AttentionModel:
         states = np.concatenate([part.states for part in parts])
 
         real = np.flatnonzero(targets != NO_TOKEN)
-        predicting = states.take(real, axis=0), targets.take(real), weights, slopes
-        d_real, d_states = self._pick_class(*predicting)[1], np.zeros_like(states)
-        d_real += self._pick_token(*predicting)[1]
+        classes, d_states = self._class_choice(targets.take(real)), np.zeros_like(states)
+        d_real = _softmax_back(states.take(real, axis=0), classes, weights, slopes)
         _put_rows(d_states, real, d_real)
+        d_states += self._tokens_back(states, targets, weights, slopes)
         by_window = d_states.reshape(len(windows), -1)
         for few, part in zip(spans, parts):
             self._read_back(part, by_window[few].reshape(part.states.shape), weights, slopes)
@@ -216,7 +225,7 @@ class AttentionModel:
         d_logits = d_heads @ np.ascontiguousarray(read.values.swapaxes(2, 3))
         d_logits -= _row_sums(d_logits * attention)[..., None]
         d_logits *= attention
-        np.add.at(slopes.by_distance, (slice(None), shape.distances), d_logits.sum(axis=0))
+        np.add.at(slopes.by_distance.ravel(), self._distance_cells, d_logits.sum(axis=0).ravel())
 
         def unproject(role: int, inputs: np.ndarray, d_projected: np.ndarray) -> np.ndarray:
             slopes.projections[role] += inputs.reshape(-1, shape.width).T @ d_projected
@@ -230,26 +239,36 @@ class AttentionModel:
         d_embedded[:, shape.overlap :] += d_current
         _add_rows(slopes.embedding, read.inputs, d_embedded)
 
-    def _pick_class(self, states: np.ndarray, targets: np.ndarray, weights, slopes=None) -> tuple:
-        """`_softmax` for the class of each target."""
-        classes = self._class_of.take(targets).astype(np.intp)
-        return _softmax(states, slice(self._vectors, None), classes, weights, slopes)
+    def _class_choice(self, targets: np.ndarray) -> _Choice:
+        return _Choice(slice(self._vectors, None), self._class_of.take(targets).astype(np.intp))
+
+    def _token_choices(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, _Choice]]:
+        """The places of each class's targets, and their choice within it.
 
-    def _pick_token(self, states: np.ndarray, targets: np.ndarray, weights, slopes=None) -> tuple:
-        """`_softmax` for each target within its class."""
+        The last class, in which `NO_TOKEN` also falls, has no outputs to choose from.
+        """
         classes, bounds = self._class_of.take(targets), self._bounds.tolist()
-        members = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
-        logs, d_states = self._log_share.take(targets).astype(states.dtype), None
-        if slopes:
-            d_states = np.zeros_like(states)
-        for first, end, chosen in zip(bounds, bounds[1:], members):
-            for span in _spans(len(chosen), _MOST_LOGITS // (end - first) + 1):
-                some = chosen[span]
-                rows, answers = states.take(some, axis=0), targets.take(some) - first
-                logs[some], d_rows = _softmax(rows, slice(first, end), answers, weights, slopes)
-                if slopes:
-                    _put_rows(d_states, some, d_rows)
-        return logs, d_states
+        order = np.argsort(classes, kind="stable")
+        starts = offsets_of(np.bincount(classes)).tolist()
+        answers = (targets - self._bounds.take(classes)).take(order)
+        for first, end, start, stop in zip(bounds, bounds[1:], starts, starts[1:]):
+            for some in _spans(stop, _MOST_LOGITS // (end - first) + 1, start):
+                yield order[some], _Choice(slice(first, end), answers[some])
+
+    def _token_logs(self, states: np.ndarray, targets: np.ndarray, weights) -> np.ndarray:
+        """The log probability of each target within its class."""
+        logs = self._log_share.take(targets).astype(states.dtype)
+        for some, choice in self._token_choices(targets):
+            logs[some] = _log_softmax(states.take(some, axis=0), choice, weights)
+        return logs
+
+    def _tokens_back(self, states: np.ndarray, targets: np.ndarray, weights, slopes) -> np.ndarray:
+        """`_softmax_back` for each target within its class."""
+        d_states = np.zeros_like(states)
+        for some, choice in self._token_choices(targets):
+            d_some = _softmax_back(states.take(some, axis=0), choice, weights, slopes)
+            _put_rows(d_states, some, d_some)
+        return d_states
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
         parts = np.split(flat, np.cumsum([math.prod(each) for each in self._layout.values()]))
@@ -266,26 +285,36 @@ class AttentionModel:
         return rows.reshape(-1, self.shape.width)
 
 
-def _softmax(
-    states: np.ndarray, options: slice, answers: np.ndarray, weights, slopes
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each answer among some rows of the outputs.
+def _odds(states: np.ndarray, vectors: np.ndarray, priors: np.ndarray) -> tuple:
+    """The odds of each option without its prior, and each state's sum of them with the priors.
 
-    Given ``slopes``, it adds to those of the outputs and also returns the gradient by the states.
     Options run down the columns, since NumPy is slow along a short last axis.
     """
-    vectors, priors = weights.outputs[options], weights.priors[options]
     odds = _bounded_exp(vectors @ states.T)
-    sums, right = priors @ odds, answers * len(states) + np.arange(len(states))
-    logs = np.log(odds.take(right) * priors.take(answers) / sums)
-    if slopes is None:
-        return logs, None
+    return odds, priors @ odds
+
+
+def _log_softmax(states: np.ndarray, choice: _Choice, weights) -> np.ndarray:
+    """The log probability of each answer."""
+    options, answers = choice
+    priors = weights.priors[options]
+    odds, sums = _odds(states, weights.outputs[options], priors)
+    right = answers * len(states) + np.arange(len(states))
+    return np.log(odds.take(right) * priors.take(answers) / sums)
+
+
+def _softmax_back(states: np.ndarray, choice: _Choice, weights, slopes) -> np.ndarray:
+    """The gradient of minus `_log_softmax` by the states. It also adds to ``slopes``."""
+    options, answers = choice
+    vectors, priors = weights.outputs[options], weights.priors[options]
+    odds, sums = _odds(states, vectors, priors)
+    right = answers * len(states) + np.arange(len(states))
     # The gradient by the logits is these odds times the priors, which go into the smaller factors.
-    odds *= 1 / sums
-    np.subtract.at(odds.ravel(), right, 1 / priors.take(answers))
+    odds *= np.reciprocal(sums)
+    odds.ravel()[right] -= np.reciprocal(priors).take(answers)
     slopes.outputs[options] += priors[:, None] * (odds @ states)
     slopes.biases[options] += priors * _row_sums(odds)
-    return logs, odds.T @ (priors[:, None] * vectors)
+    return odds.T @ (priors[:, None] * vectors)
 
 
 def _blend(average: np.ndarray, latest: np.ndarray, share: float) -> None:
@@ -297,7 +326,7 @@ def _blend(average: np.ndarray, latest: np.ndarray, share: float) -> None:
 
 def _put_rows(table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
     """``table[ids] = rows``, with each row copied as one item."""
-    item = np.dtype((np.void, table.shape[1] * table.itemsize))
+    item = _item((np.void, table.shape[1] * table.itemsize))
     table.view(item).put(ids, rows.view(item))
 
 
@@ -315,8 +344,8 @@ def _cell_numbers(rows: int, columns: int) -> np.ndarray:
     return np.arange(rows * columns).reshape(rows, columns)
 
 
-def _spans(length: int, size: int) -> Iterator[slice]:
-    return (slice(first, min(first + size, length)) for first in range(0, length, size))
+def _spans(stop: int, size: int, start: int = 0) -> Iterator[slice]:
+    return (slice(first, min(first + size, stop)) for first in range(start, stop, size))
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
@@ -331,5 +360,6 @@ def _bounded_exp(logits: np.ndarray) -> np.ndarray:
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, which a product with ones gives several times faster."""
-    ones = _ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape[:-1])
+    length = values.shape[-1]
+    ones = _ones(1 << length.bit_length(), values.dtype)[:length]
+    return (values.reshape(-1, length) @ ones).reshape(values.shape[:-1])

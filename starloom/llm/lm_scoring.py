@@ -29,6 +29,8 @@ from starloom.operators.lookup import lookup
 _END = b""
 # A task adds up its word counts until it holds this many.
 _COUNTS_AT_ONCE = 1_000_000
+# A shard's changes to the parameters are shuffled in rows of this many numbers.
+_BLOCK_NUMBERS = 512
 
 _SCORED = (
     "doc_id long, n_tokens long, score double, n_known long, log_counts double, rare array<binary>"
@@ -160,7 +162,8 @@ def _count_subwords(word_counts: DataFrame, tokenizer: Broadcast) -> np.ndarray:
             totals[end] += counts[ids.lengths == 0].sum()
         yield pa.record_batch({"index": np.flatnonzero(totals), "value": totals[totals > 0]})
 
-    return _summed(map_batches(word_counts, count, "index long, value long"), end + 1)
+    counted = map_batches(word_counts, count, "index long, value long")
+    return _as_array(counted.groupBy("index").sum("value"), end + 1)
 
 
 def _train(
@@ -193,7 +196,7 @@ def _descend_by_shard(
     rates: tuple,
     steps: int,
 ) -> DataFrame:
-    """How far each shard moves each parameter."""
+    """How far each shard moves each parameter, as `_blocks`."""
 
     def descend(shard: pa.Table) -> pa.Table:
         windows = []
@@ -203,15 +206,28 @@ def _descend_by_shard(
             windows.append(model.windows(_subwords(vocabulary, indices, listed, tokenizer.value)))
         own = deepcopy(model)
         own.descend(np.random.default_rng(0).permutation(np.concatenate(windows)), rates, steps)
-        change = own.parameters - model.parameters
-        return pa.table({"index": np.arange(len(change)), "value": change})
+        return _blocks(own.parameters - model.parameters)
 
-    return dealt.groupBy("shard").applyInArrow(descend, "index long, value float")
+    return dealt.groupBy("shard").applyInArrow(descend, "start long, values array<float>")
 
 
-def _summed(parts: DataFrame, size: int) -> np.ndarray:
-    """Add up rows of ``index`` and ``value`` into an array of a fixed size."""
-    indices, sums = stage(parts.groupBy("index").sum("value")).toArrow().columns
+def _blocks(array: np.ndarray) -> pa.Table:
+    """An array as rows of consecutive ``values``, each with the index at which they ``start``."""
+    starts = np.arange(0, len(array), _BLOCK_NUMBERS)
+    blocks = Ragged(array, np.append(starts, len(array)))
+    return pa.table({"start": starts, "values": blocks.to_lists()})
+
+
+def _summed(blocks: DataFrame, size: int) -> np.ndarray:
+    """Add up the `_blocks` of arrays of a fixed size. They are taken apart after the shuffle."""
+    cells = blocks.repartition("start").select("start", F.posexplode("values"))
+    added = cells.groupBy("start", "pos").agg(F.sum("col").alias("total"))
+    return _as_array(added.selectExpr("start + pos AS index", "total"), size)
+
+
+def _as_array(indexed: DataFrame, size: int) -> np.ndarray:
+    """Rows of an index and its sum as an array of a fixed size."""
+    indices, sums = stage(indexed).toArrow().columns
     totals = np.zeros(size)
     totals[indices.to_numpy()] = sums.to_numpy()
     return totals

@@ -5,15 +5,16 @@ from dataclasses import replace
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starloom.llm import queries
 from starloom.llm.attention import Architecture, AttentionModel
-from starloom.llm.lm_scoring import LanguageScorer, Schedule
+from starloom.llm.lm_scoring import LanguageScorer, Schedule, _blocks, _summed
 from starloom.llm.queries import vocabulary_path
 from starloom.llm.ragged import Ragged, offsets_of
 from tests.llm.corpus import awkward_rows, documents, prose, words_of
-from tests.support import rows_of, write_file
+from tests.support import rows_of, shuffled_bytes, write_file
 
 TINY = Architecture(width=8, heads=2, hidden=6, stride=4, overlap=3, classes=3, max_vectors=9)
 COUNTS = np.array([9, 0, 4, 7, 1, 1, 30, 2, 0, 5, 3, 6])
@@ -122,6 +123,23 @@ def test_the_model_learns_word_order_from_several_shards(spark):
     assert ordered.score > ordered.base_score + 10 > shuffled.score
 
 
+def test_shards_shuffle_their_changes_without_a_row_for_each_parameter(spark):
+    docs = documents(spark, [(number, prose(number, 30)) for number in range(100)])
+    schedule, trained = Schedule(rounds=1, shard_tokens=250), []
+    sent = shuffled_bytes(
+        spark, lambda: trained.append(LanguageScorer(docs, vocabulary_path(), schedule=schedule))
+    )
+    shards = trained[0].train_tokens // schedule.shard_tokens + 1
+    assert sent < 1.5 * shards * trained[0].model.parameters.nbytes
+
+
+@pytest.mark.parametrize("size", [1, 512, 1300])
+def test_arrays_add_up_across_the_ends_of_their_blocks(spark, size):
+    arrays = np.random.default_rng(4).integers(-99, 99, (3, size)).astype(np.float32)
+    blocks = spark.createDataFrame(pa.concat_tables(map(_blocks, arrays)))
+    assert np.array_equal(_summed(blocks, size), arrays.sum(axis=0))
+
+
 @pytest.mark.parametrize("training", [awkward_rows()[3:], []], ids=["awkward", "empty"])
 def test_word_counts_are_exact_for_rare_words_too(spark, training):
     schedule = Schedule(rounds=1)
